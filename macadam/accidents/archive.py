@@ -4,69 +4,74 @@ Such files differ in encoding and column layout, and some of their lines are bro
 """
 
 import logging
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macadam.accidents.severity import fatality_rate
-from macadam.accidents.tables import CARACT, SPECS, USAGERS
+from macadam.accidents.tables import CARACT, CSV_FORMAT, SPECS, USAGERS
+from macadam.operators.file_audits import file_encodings, header_differences
 from macadam.plans import bronze, silver
 from macadam.runtime import concurrently
 from macadam.sources.delimited import write_csv
-from macadam.sources.raw_files import RawFiles
+from macadam.sources.raw_files import RawFiles, read_lines
 from macadam.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
 
-def audit_headers(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The missing, extra and misplaced columns in the header of each table's files."""
-    layouts = F.create_map(*(F.lit(part) for spec in SPECS for part in (spec.name, spec.columns)))
-    expected = layouts[F.substring_index("file_name", "-", 1)]
-    return RawFiles(spark, archive_dir, bronze.files_of(*SPECS)).header_differences(expected)
-
-
-def audit_encodings(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """For every file, whether its bytes are ASCII, UTF-8, Latin-1 or a mix."""
-    return RawFiles(spark, archive_dir).encodings()
-
-
-def scan_checked(
-    spark: SparkSession, archive_dir: str, spec: TableSpec, refused_dir: str
-) -> DataFrame:
-    """The typed rows of a table's files that have the right header, each with its ``file_name``.
-
-    The other files are listed with their header in a CSV report that replaces ``refused_dir``.
-    """
-    files = RawFiles(spark, archive_dir, rf"\A{spec.name}-")
-    refused = files.refused(spec.schema)
-    write_csv(refused, refused_dir)
-    if not refused.isEmpty():
-        log.warning("some %s files have a wrong header; see %s", spec.name, refused_dir)
-    return files.read_checked(spec.schema).drop("malformed_line")
-
-
-def scan_years(spark: SparkSession, archive_dir: str, spec: TableSpec) -> DataFrame:
-    """All years of a table as one, matching columns by name; rows keep their file and its year."""
-    dated = rf"\A{spec.name}-([0-9]{{4}})-"
-    rows = RawFiles(spark, archive_dir, dated).read_by_name(spec.schema)
-    year = F.regexp_extract("file_name", dated, 1).cast("int")
-    return rows.select("file_name", year.alias("file_year"), *spec.columns)
-
-
-def load_bronze(spark: SparkSession, archive_dir: str, output_dir: str) -> DataFrame:
-    """Load the four bronze tables, quarantine bad lines and files, and report on every file."""
-    return bronze.load_bronze(RawFiles(spark, archive_dir), SPECS, output_dir)
-
-
-def fatality_by_year(spark: SparkSession, archive_dir: str, silver_dir: str) -> DataFrame:
-    """Store all accidents and people as silver; give the percentage killed per year and weather."""
-
-    def load(spec: TableSpec) -> DataFrame:
-        rows = RawFiles(spark, archive_dir, rf"\A{spec.name}-").read_by_name(spec.schema)
-        silver.load_silver(rows.drop("file_name"), spec, silver_dir)
-        return silver.read_silver(spark, silver_dir, spec)
-
-    caract, usagers = concurrently(spark, load, [replace(CARACT, partition_by="an"), USAGERS])
-    return fatality_rate(caract, usagers, ["an", "atm"])
+@dataclass(frozen=True)
+class Archive:
+    """The raw accident files in ``folder``; give ``line_end="\\r\\n"`` for files from Windows."""
+
+    spark: SparkSession
+    folder: str
+    line_end: str = "\n"
+
+    def audit_headers(self) -> DataFrame:
+        """The missing, extra and misplaced columns in the header of each table's files."""
+        headers = self._files(bronze.files_of(*SPECS)).headers
+        return header_differences(headers, bronze.expected_names(SPECS))
+
+    def audit_encodings(self) -> DataFrame:
+        """For every file, whether its bytes are ASCII, UTF-8, Latin-1 or a mix."""
+        return file_encodings(read_lines(self.spark, self.folder))
+
+    def scan_checked(self, spec: TableSpec, refused_dir: str) -> DataFrame:
+        """The typed rows of a table's files that have the right header, with their ``file_name``.
+
+        The other files are listed with their header in a CSV report that replaces ``refused_dir``.
+        """
+        files = self._files(rf"\A{spec.name}-")
+        refused = files.refused_files(spec.schema)
+        write_csv(refused, refused_dir)
+        if not refused.isEmpty():
+            log.warning("some %s files have a wrong header; see %s", spec.name, refused_dir)
+        return files.read_checked(spec.schema).drop("malformed_line")
+
+    def scan_years(self, spec: TableSpec) -> DataFrame:
+        """All years of a table as one, matching columns by name; rows keep their file and year."""
+        dated = rf"\A{spec.name}-([0-9]{{4}})-"
+        year = F.regexp_extract("file_name", dated, 1).cast("int").alias("file_year")
+        return self._files(dated).read_by_name(spec.schema).select("file_name", year, *spec.columns)
+
+    def load_bronze(self, output_dir: str) -> DataFrame:
+        """Load the four bronze tables, quarantine bad lines and files, and report on every file."""
+        return bronze.load_bronze(self._files(bronze.files_of(*SPECS)), SPECS, output_dir)
+
+    def fatality_by_year(self, silver_dir: str) -> DataFrame:
+        """Store accidents and people as silver; give the percentage killed per year and weather."""
+        specs = [replace(CARACT, partition_by="an"), USAGERS]
+        files = self._files(bronze.files_of(*specs))
+
+        def load(spec: TableSpec) -> DataFrame:
+            rows = files.matching(rf"\A{spec.name}-").read_by_name(spec.schema)
+            silver.load_silver(rows.drop("file_name"), spec, silver_dir)
+            return silver.read_silver(self.spark, silver_dir, spec)
+
+        return fatality_rate(*concurrently(self.spark, load, specs), by=["an", "atm"])
+
+    def _files(self, names: str) -> RawFiles:
+        lines = read_lines(self.spark, self.folder, names, self.line_end)
+        return RawFiles.of(lines, CSV_FORMAT.separator)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macadam.accidents.severity import fatal_accidents
 from macadam.operators.aggregates import count_by, with_share
-from macadam.operators.cleaning import require_key
+from macadam.operators.cleaning import computed_once, require_key
 from macadam.operators.clusters import connected_areas
 from macadam.operators.ranking import top_n, top_ranked, with_rank
 
@@ -29,12 +29,16 @@ def commune_ranking(caract: DataFrame, ranks: int = 3) -> DataFrame:
 
 
 def accidents_on_grid(caract: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
-    """Each accident that has both coordinates, once per grid cell in which it is placed."""
+    """Each accident that has both coordinates, once per grid cell in which it is placed.
+
+    Repeated rows thus do no harm, here or in the hotspots built on this.
+    """
     indexes = (
         F.floor(F.col(axis) * cells_per_degree).cast("int").alias(f"cell_{axis}")
         for axis in ("lat", "long")
     )
-    return require_key(caract, "lat", "long").select(*indexes, "num_acc").distinct()
+    placed = computed_once(caract.select(*indexes, "num_acc"), *CELL)
+    return require_key(placed, *placed.columns).distinct()
 
 
 def hotspot_grid(

@@ -10,6 +10,7 @@ from macadam.functions.numbers import total
 from macadam.operators import profiling
 from macadam.operators.aggregates import stack, sum_by, union_all
 from macadam.operators.cleaning import clean_rows, parse_values, to_silver
+from macadam.runtime import concurrently
 from macadam.spec import TableSpec
 
 CATEGORY_COLUMNS = {
@@ -82,12 +83,12 @@ def outlier_audit(raw: AccidentTables) -> DataFrame:
 
 def key_conflicts(raw: AccidentTables) -> DataFrame:
     """Accidents, vehicles and people that are declared several times with different content."""
-    conflicts = {
-        "caract": profiling.key_conflicts(raw.caract, ["num_acc"]),
-        "vehicules": profiling.key_conflicts(raw.vehicules, VEHICLE_KEY),
-        "usagers": profiling.key_conflicts(raw.usagers, PERSON_KEY),
-    }
-    return stack(conflicts, "table_name").select(
+    keys = {"caract": ("num_acc",), "vehicules": VEHICLE_KEY, "usagers": PERSON_KEY}
+
+    def audit(name: str) -> tuple[str, DataFrame]:
+        return name, profiling.key_conflicts(getattr(raw, name), keys[name])
+
+    return stack(dict(concurrently(raw.caract.sparkSession, audit, keys)), "table_name").select(
         "table_name",
         "num_acc",
         F.coalesce("id_vehicule", "id_usager").alias("item_id"),

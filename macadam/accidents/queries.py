@@ -190,12 +190,14 @@ def commune_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accident_hotspot_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 grid cells with the most accidents."""
-    return geography.hotspot_grid(*_silver(spark, tables_dir, CARACT, USAGERS))
+    caract = cleaning.repair_values(read_table(spark, tables_dir, CARACT), CARACT)
+    return geography.hotspot_grid(caract, read_table(spark, tables_dir, USAGERS))
 
 
 def accident_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Touching accident-prone grid cells joined into black-spot areas."""
-    return geography.hotspot_clusters(*_silver(spark, tables_dir, CARACT))
+    caract = cleaning.repair_values(read_table(spark, tables_dir, CARACT), CARACT)
+    return geography.hotspot_clusters(caract)
 
 
 def fatality_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:

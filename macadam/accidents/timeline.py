@@ -7,6 +7,7 @@ from macadam.accidents.tables import KILLED, accident_date
 from macadam.functions.dates import hour_of_day, month_number, month_start, weekday_label
 from macadam.functions.numbers import total
 from macadam.operators.aggregates import count_by
+from macadam.operators.cleaning import computed_once, require_key
 from macadam.operators.timeseries import earlier_value, running_total, trailing_total
 
 
@@ -19,7 +20,8 @@ def accidents_by_weekday_hour(caract: DataFrame) -> DataFrame:
 
 
 def _dated(caract: DataFrame) -> DataFrame:
-    return caract.withColumn("accident_date", accident_date()).where(F.isnotnull("accident_date"))
+    dated = computed_once(caract.withColumn("accident_date", accident_date()), "accident_date")
+    return require_key(dated, "accident_date")
 
 
 def daily_counts(caract: DataFrame) -> DataFrame:

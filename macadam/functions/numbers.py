@@ -1,5 +1,7 @@
 """Parsing, bounding and comparing numbers."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -14,7 +16,7 @@ _DECIMAL = r"\A *+[+-]?([0-9]++[.,]?[0-9]*+|[.,][0-9]++)([eE][+-]?[0-9]++)? *+\z
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities; Spark sorts NaN above infinity."""
-    return F.abs(value) < float("inf")
+    return F.abs(value) < math.inf
 
 
 def parse_integer(text: ColumnOrName, data_type: DataType | str = "int") -> Column:
@@ -26,8 +28,8 @@ def parse_integer(text: ColumnOrName, data_type: DataType | str = "int") -> Colu
 def parse_decimal_comma(text: ColumnOrName) -> Column:
     """Read ``48,85`` or ``48.85`` as a double, ignoring outer spaces; null unless finite."""
     text = as_column(text)
-    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    number = F.when(text.rlike(_DECIMAL), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def within(value: ColumnOrName, bounds: Bounds) -> Column:

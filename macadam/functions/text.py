@@ -28,14 +28,22 @@ def has_non_ascii(raw_line: ColumnOrName) -> Column:
 
 
 def split_cells(line: ColumnOrName, separator: str) -> Column:
-    """Split at each ``separator`` outside double quotes. The cells keep their quotes."""
-    mark = re.escape(separator)
+    """Split at each ``separator`` outside double quotes, and drop the quotes that enclose a cell.
+
+    Nearly all lines quote either no cell or every cell, with no separator inside one. These take
+    a plain split, which is several times faster than the pattern that the others need.
+    """
+    line, mark = as_column(line), re.escape(separator)
+    bare = F.replace(line, F.lit('"'))
+    requoted = F.replace(bare, F.lit(separator), F.lit(f'"{separator}"'))
+    is_simple = (line == bare) | (line == F.concat(F.lit('"'), requoted, F.lit('"')))
+
     cell = f'{mark}((?:[^{mark}"]++|"[^"]*+"?)*+)'
-    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell))
+    quoted_cells = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(cell))
+    return F.when(is_simple, F.split(bare, mark)).otherwise(F.transform(quoted_cells, _unquote))
 
 
-def unquote(cell: Column) -> Column:
-    """Drop one pair of enclosing double quotes."""
+def _unquote(cell: Column) -> Column:
     return F.when(cell.like('"%"'), F.substring(cell, 2, F.length(cell) - 2)).otherwise(cell)
 
 

@@ -53,8 +53,9 @@ class RatingModel:
             nothing = F.array().cast("array<double>").alias("vector")
             return cls(votes.select("user", nothing), votes.select("item", nothing))
 
+        # Counted rather than sampled: the indexes seed ALS, and equal votes should give one model.
         hot_items, hot_users = concurrently(
-            spark, lambda key: HotKeys.find(votes, [key]), ["item", "user"]
+            spark, lambda key: HotKeys.find(votes, [key], fraction=1.0), ["item", "user"]
         )
         residuals = votes.withColumn("rating", F.col("rating") - mean)
         items, residuals = _remove_bias(residuals, "item", hot_items, damping)
@@ -143,7 +144,7 @@ def _remove_bias(
     place = F.row_number().over(Window.partitionBy(bucket).orderBy(key, SLICE)).cast("bigint")
     indexed = checkpoint(biases.withColumn(f"{key}_index", place * n_buckets + bucket))
 
-    joined = hot.scatter(votes).join(indexed, [key, SLICE])
+    joined = hot.scatter(votes, unique=["user", "item"]).join(indexed, [key, SLICE])
     return indexed, joined.withColumn("rating", F.col("rating") - F.col("bias")).drop(SLICE, "bias")
 
 

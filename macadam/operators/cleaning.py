@@ -20,6 +20,17 @@ def require_key(rows: DataFrame, *key: str) -> DataFrame:
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in key)))
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep later filters on costly derived ``columns`` from computing them over and over.
+
+    Spark pushes a filter down by pasting a column's whole expression wherever the filter names it.
+    Passing the columns through a one-row generator stops that, and changes no row.
+    """
+    carried = F.inline(F.array(F.struct(*(F.col(name).alias(f"_{name}") for name in columns))))
+    restored = (F.col(f"_{name}").alias(name) if name in columns else name for name in rows.columns)
+    return rows.select("*", carried).select(*restored)
+
+
 def drop_duplicate_rows(rows: DataFrame) -> DataFrame:
     """Keep one of the rows that are equal in all columns; null equals null.
 

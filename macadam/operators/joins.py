@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from macadam.runtime import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+SLICES_PER_PARTITION = 16
 SLICE = "_slice"
 _SLICES = "_slices"
 
@@ -40,7 +41,8 @@ class HotKeys:
     """The keys that would overload a shuffle partition, with the slices each is cut into.
 
     With P shuffle partitions, a key is hot if it holds more than 1 / 2P of the rows. There are
-    thus fewer than 2P hot keys, and fewer than 6P slices in all, however large the table is.
+    thus fewer than 2P hot keys, however large the table is. A slice is a sixteenth of an average
+    partition, so that the slices which hash to one partition still add up evenly.
     """
 
     keys: tuple[str, ...]
@@ -52,17 +54,18 @@ class HotKeys:
         spark = rows.sparkSession
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        loads = counts.select(*keys, F.ceil(share * 4 * shuffle_partitions(spark)).alias(_SLICES))
-        hot = loads.where(F.col(_SLICES) > 2).toArrow()
+        slices = F.ceil(share * shuffle_partitions(spark) * SLICES_PER_PARTITION).alias(_SLICES)
+        hot = counts.select(*keys, slices).where(F.col(_SLICES) > SLICES_PER_PARTITION / 2).toArrow()
         return cls(tuple(keys), spark.createDataFrame(hot) if hot.num_rows else None)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
+    def scatter(self, rows: DataFrame, unique: Sequence[str] = ()) -> DataFrame:
         """Assign each row to one slice of its key, in the column ``SLICE``.
 
         The choice depends on the row's content and input partition, not on row order or chance,
-        so a task that is run again sends every row to the same place.
+        so a task that is run again sends every row to the same place. If some columns are
+        ``unique``, they alone decide, and the choice is also the same from run to run.
         """
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        spread = F.xxhash64(*(unique or [F.spark_partition_id(), *rows.columns]))
         chosen = F.when(F.col(_SLICES) > 1, F.pmod(spread, _SLICES)).otherwise(0)
         return self._with_slices(rows).withColumn(SLICE, chosen).drop(_SLICES)
 

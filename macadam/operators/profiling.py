@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from macadam.functions.numbers import parse_decimal_comma, percent, total
 from macadam.operators.aggregates import count_by, grand_total
 from macadam.operators.cleaning import drop_duplicate_rows, require_key
+from macadam.operators.joins import lookup_join
+from macadam.sources.scratch import checkpoint
 from macadam.spec import TableSpec
 
 COPIES = "_copies"
@@ -139,11 +141,14 @@ def approx_distinct_profile(rows: DataFrame) -> DataFrame:
         _record(
             column_name=F.lit(name),
             n_values=F.count(name),
-            sketch=F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS),
+            sketch=F.hll_sketch_agg(name, SKETCH_BITS),
         )
         for name in rows.columns
     )
-    mergers = rows.withColumn("_merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+    mergers = rows.select(
+        *(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns),
+        F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)).alias("_merger"),
+    )
     # One row of nulls counts for nothing, but lets an empty table report its columns.
     padding = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("_merger"))
     padded = mergers.unionByName(padding, allowMissingColumns=True)
@@ -180,16 +185,21 @@ def approx_quantile_profile(
 def key_conflicts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that have several different rows, with ``n_versions`` and ``differing_columns``.
 
-    A column differs if its extremes do or if it is null only sometimes, so the versions of a key
+    A first pass over the key columns alone finds the few keys that occur twice at all. For these,
+    a column differs if its extremes do or if it is null only sometimes, so the versions of a key
     are never gathered or compared in pairs.
     """
+    keyed = require_key(rows, *keys)
+    repeated = count_by(keyed, keys, COPIES).where(F.col(COPIES) > 1).drop(COPIES)
+    suspects = lookup_join(keyed, checkpoint(repeated), keys, "left_semi")
+
     n_versions = F.count("*")
     differing = (
         F.when((F.min(name) != F.max(name)) | F.count(name).between(1, n_versions - 1), name)
         for name in rows.columns
         if name not in keys
     )
-    versions = drop_duplicate_rows(require_key(rows, *keys)).groupBy(*keys)
+    versions = drop_duplicate_rows(suspects).groupBy(*keys)
     return versions.agg(
         n_versions.alias("n_versions"), F.concat_ws(",", *differing).alias("differing_columns")
     ).where(F.col("n_versions") > 1)

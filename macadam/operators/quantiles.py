@@ -1,6 +1,6 @@
 """Quantiles per group, and outlier fences built on them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,68 +8,89 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.functions import ColumnOrName, as_column
-from macadam.operators.aggregates import count_by, sum_by
 from macadam.operators.joins import lookup_join
 from macadam.sources.scratch import checkpoint
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
-# Bins per unit of log(1 + |value|) in each narrowing pass of exact_quantiles.
-_BIN_DENSITIES = (2.0**8, 2.0**30)
+_BINS_PER_LOG_UNIT = 256
+_BINS_PER_SPLIT = 4096
 
 
 def exact_quantiles(
-    rows: DataFrame, groups: Sequence[str], value: ColumnOrName, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    groups: Sequence[str],
+    value: ColumnOrName,
+    quantiles: Mapping[str, float],
+    values_per_task: int = 200_000,
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles of each group's finite values; null is a group.
+    """Exact, linearly interpolated quantiles of each group's values; null is a group.
 
     Spark's ``percentile`` holds all values of a group in the memory of one task. This counts
-    them into logarithmic bins instead, keeps only the bins that contain a wanted rank, and does
-    the same inside those with finer bins and at last with the values themselves. A task thus
-    orders at most the subdivisions of one bin, a few million, whatever the size of the group.
+    them into logarithmic bins instead and keeps only the bins that contain a wanted rank. Those
+    are split further until each has a single value or at most ``values_per_task``, and only then
+    are their values sorted. ``rows`` is read once per pass, so it should be a stored table.
     """
-    keyed = rows.select(F.struct(*groups).alias("group"), as_column(value).alias("value"))
-    values = count_by(keyed, ["group", F.col("value").cast("double")]).where(F.isnotnull("value"))
-
-    coarse, *finer = map(_bin, _BIN_DENSITIES)
-    bins = sum_by(values, ["group", coarse.alias("bin")], "n").withColumns(
-        {"size": F.sum("n").over(Window.partitionBy("group")), "below": F.lit(0)}
+    number = F.col("_value")
+    candidates = rows.select(
+        *groups,
+        as_column(value).cast("double").alias("_value"),
+        F.lit(0).alias("_parent"),
+        F.lit(0).alias("_below"),
+        F.lit(None).cast("bigint").alias("_size"),
+    ).where(number.isNotNull() & ~F.isnan(number))
+
+    bin_of = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_LOG_UNIT)
+    while True:
+        binned = candidates.withColumn("_bin", bin_of)
+        wanted = _bins_holding_ranks(binned, groups, quantiles.values())
+        wanted = checkpoint(wanted.withColumn("_id", F.monotonically_increasing_id()))
+        keys = [*groups, "_parent", "_bin"]
+        inside = lookup_join(binned.select(*keys, number), wanted, keys, "inner", match_nulls=True)
+        candidates = inside.withColumn("_parent", F.col("_id"))
+
+        low, high = F.col("_low"), F.col("_high")
+        if wanted.where((F.col("_n") > values_per_task) & (low < high)).isEmpty():
+            break
+        bin_of = F.when(low < high, F.floor((number - low) / (high - low) * _BINS_PER_SPLIT))
+
+    picked = _bins_holding_ranks(candidates.withColumn("_bin", number), groups, quantiles.values())
+    return picked.groupBy(*groups).agg(
+        *(_interpolate(fraction).alias(name) for name, fraction in quantiles.items())
     )
-    wanted = _holding_ranks(bins, ["group"], quantiles.values())
-    for outer, inner in zip([coarse, *finer], [*finer, F.col("value")]):
-        parents = wanted.select("group", F.col("bin").alias("parent"), "size", "below")
-        inside = values.withColumn("parent", outer).join(parents, ["group", "parent"])
-        bins = sum_by(inside, [*parents.columns, inner.alias("bin")], "n")
-        wanted = _holding_ranks(bins, ["group", "parent"], quantiles.values())
-
-    results = (_interpolate(fraction).alias(name) for name, fraction in quantiles.items())
-    return wanted.groupBy("group", "size").agg(*results).select("group.*", *quantiles)
 
 
-def _bin(density: float) -> Column:
-    return F.floor(F.signum("value") * F.log1p(F.abs("value")) * density)
+def _bins_holding_ranks(
+    binned: DataFrame, groups: Sequence[str], fractions: Iterable[float]
+) -> DataFrame:
+    """Count each bin's values ``_n``, those ``_below`` it and its group's ``_size``; then prune."""
+    bins = binned.groupBy(*groups, "_parent", "_below", "_size", "_bin").agg(
+        F.count("*").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    )
+    siblings = Window.partitionBy(*groups, "_parent").orderBy("_bin")
+    so_far, in_all = (
+        F.sum("_n").over(siblings.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    placed = bins.withColumns(
+        {"_below": F.col("_below") + so_far - F.col("_n"), "_size": F.coalesce("_size", in_all)}
+    )
+    holds = (_holds(edge, fraction) for fraction in fractions for edge in (F.floor, F.ceil))
+    return placed.where(reduce(or_, holds))
 
 
 def _position(fraction: float) -> Column:
-    return (F.col("size") - 1) * fraction
-
-
-def _holds(rank: Column) -> Column:
-    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("n"))
+    return (F.col("_size") - 1) * fraction
 
 
-def _holding_ranks(bins: DataFrame, siblings: list[str], fractions: Iterable[float]) -> DataFrame:
-    """Give each bin the number of its group's values ``below`` it; keep the bins that matter."""
-    so_far = Window.partitionBy(*siblings).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    placed = bins.withColumn("below", F.col("below") + F.sum("n").over(so_far) - F.col("n"))
-    ranks = [edge(_position(fraction)) for fraction in fractions for edge in (F.floor, F.ceil)]
-    return placed.where(reduce(or_, map(_holds, ranks)))
+def _holds(edge: Callable[[Column], Column], fraction: float) -> Column:
+    return (edge(_position(fraction)) - F.col("_below")).between(0, F.col("_n") - 1)
 
 
 def _interpolate(fraction: float) -> Column:
-    position = _position(fraction)
-    low, high = (F.max(F.when(_holds(edge(position)), F.col("bin"))) for edge in (F.floor, F.ceil))
-    return F.when(low == high, low).otherwise(low + (position - F.floor(position)) * (high - low))
+    low, high = (F.max(F.when(_holds(edge, fraction), F.col("_low"))) for edge in (F.floor, F.ceil))
+    weight = F.max(_position(fraction) % 1)
+    return F.when(low == high, low).otherwise(low + weight * (high - low))
 
 
 def approx_quantiles(

@@ -1,17 +1,15 @@
 """From a folder of raw files to typed bronze tables, with a quarantine for what does not fit."""
 
 import re
-from collections.abc import Iterable
-from dataclasses import replace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.functions.numbers import indicator
-from macadam.operators.aggregates import sum_by, union_all
-from macadam.operators.joins import lookup_join
+from macadam.operators.aggregates import stack, sum_by, union_all
 from macadam.runtime import concurrently
-from macadam.sources.raw_files import RawFiles, header_matches
+from macadam.sources.raw_files import RawFiles
 from macadam.spec import TableSpec
 
 
@@ -20,32 +18,34 @@ def files_of(*specs: TableSpec) -> str:
     return rf"\A({'|'.join(re.escape(spec.name) for spec in specs)})(-|\z)"
 
 
-def load_bronze(files: RawFiles, specs: Iterable[TableSpec], output_dir: str) -> DataFrame:
-    """Load each table's files and return a report with one row per file.
+def table_name() -> Column:
+    return F.substring_index("file_name", "-", 1)
 
-    Replaces ``bronze/<table>`` with the typed rows of the files whose header is right, and
-    ``quarantine/<table>`` with the bytes of their malformed lines and of all lines of the other
-    files. Both keep the ``file_name``. The report's counts come from what was stored.
-    """
 
-    def load(spec: TableSpec) -> DataFrame:
-        return _load_table(replace(files, names=files_of(spec)), spec, output_dir)
+def expected_names(specs: Sequence[TableSpec]) -> Column:
+    """The column names that the header of the file ``file_name`` should have."""
+    layouts = ((spec.name, [name.lower() for name in spec.columns]) for spec in specs)
+    return F.create_map(*(F.lit(part) for layout in layouts for part in layout))[table_name()]
 
-    return union_all(concurrently(files.spark, load, specs))
 
+def load_bronze(files: RawFiles, specs: Sequence[TableSpec], output_dir: str) -> DataFrame:
+    """Load each table's files and return a report with one row per file.
 
-def _load_table(files: RawFiles, spec: TableSpec, output_dir: str) -> DataFrame:
-    bronze = _store(files.read_checked(spec.schema), f"{output_dir}/bronze/{spec.name}")
+    Replaces ``bronze/<table>`` with the typed rows of the files whose header is right, and
+    ``quarantine`` with the bytes of their malformed lines and of all lines of the other files.
+    Both keep the ``file_name``. The report's counts come from what was stored.
+    """
 
-    malformed = bronze.where(F.isnotnull("malformed_line")).select(
-        "file_name", F.lit("malformed_line").alias("reason"), F.col("malformed_line").alias("line")
-    )
-    refused_files = files.refused(spec.schema).select("file_name")
-    refused = lookup_join(files.lines, refused_files, ["file_name"], "inner").select(
-        "file_name", F.lit("wrong_header").alias("reason"), F.col("line").cast("binary")
-    )
-    quarantine = _store(malformed.unionByName(refused), f"{output_dir}/quarantine/{spec.name}")
-    return _report(files, spec, bronze, quarantine)
+    def load(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+        own = files.matching(files_of(spec))
+        stored = _store(own.read_checked(spec.schema), f"{output_dir}/bronze/{spec.name}")
+        return stored.select("file_name", "malformed_line"), own.refused_lines(spec.schema)
+
+    loaded, refused = map(union_all, zip(*concurrently(files.lines.sparkSession, load, specs)))
+    malformed = loaded.where(F.isnotnull("malformed_line")).toDF("file_name", "line")
+    rejects = stack({"malformed_line": malformed, "wrong_header": refused}, "reason")
+    quarantine = _store(rejects.hint("rebalance"), f"{output_dir}/quarantine")
+    return _report(files.matching(files_of(*specs)).headers, specs, loaded, quarantine)
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
@@ -53,27 +53,25 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _report(files: RawFiles, spec: TableSpec, bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
-    accepted = header_matches(spec.schema)
-    loaded = bronze.select(
-        "file_name",
-        F.lit(1).alias("n_loaded"),
-        indicator(F.isnotnull("malformed_line")).alias("n_malformed"),
-    )
-    refused = quarantine.where(F.col("reason") == "wrong_header").select(
-        "file_name", indicator(F.length("line") > 0).alias("n_refused")
-    )
-    headers = files.headers.select(
-        "file_name",
-        indicator(accepted).alias("accepted"),
-        indicator(~accepted & (F.col("header") != "")).alias("n_refused_headers"),
-    )
-    counts = union_all([headers, loaded, refused])
-    return sum_by(counts, ["file_name"], *counts.columns[1:]).select(
+def _report(
+    headers: DataFrame, specs: Sequence[TableSpec], loaded: DataFrame, quarantine: DataFrame
+) -> DataFrame:
+    one = F.lit(1)
+    refused = quarantine.where((F.col("reason") == "wrong_header") & (F.length("line") > 0))
+    tallies = [
+        loaded.withColumns({"n": one, "n_malformed": indicator(F.isnotnull("malformed_line"))}),
+        refused.select("file_name", one.alias("n")),
+    ]
+    counts = sum_by(union_all(tallies), ["file_name"], "n", "n_malformed")
+    counted = headers.join(counts, "file_name", "left").fillna(0)
+
+    header_ok = F.col("names") == expected_names(specs)
+    quarantined_header = indicator(~header_ok & (F.col("header") != ""))
+    return counted.select(
         "file_name",
-        F.lit(spec.name).alias("table_name"),
-        (F.col("accepted") > 0).alias("header_ok"),
-        (F.col("n_loaded") + F.col("n_refused") - F.col("n_refused_headers")).alias("n_lines"),
-        "n_loaded",
+        table_name().alias("table_name"),
+        header_ok.alias("header_ok"),
+        (F.col("n") - quarantined_header).alias("n_lines"),
+        (F.col("n") * indicator(header_ok)).alias("n_loaded"),
         "n_malformed",
     )

@@ -1,4 +1,7 @@
-"""Prices per square metre and the mix of property types. All functions take valid sales."""
+"""Prices per square metre and the mix of property types.
+
+All functions take valid sales. Exact medians read them several times, so give those a stored table.
+"""
 
 from collections.abc import Sequence
 

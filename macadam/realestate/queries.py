@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macadam.realestate import analyses
 from macadam.realestate.tables import MUTATIONS, valid_sales
 from macadam.sources.parquet import read_table
+from macadam.sources.scratch import materialize
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -13,7 +14,10 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def property_price_per_m2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price per square metre of each property type in each commune."""
-    return analyses.price_per_m2(_sales(spark, tables_dir))
+    sales = _sales(spark, tables_dir).select(
+        *analyses.COMMUNE, "type_local", "valeur_fonciere", "surface_reelle_bati", "price_m2"
+    )
+    return analyses.price_per_m2(materialize(sales, "sales"))
 
 
 def property_commune_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +27,8 @@ def property_commune_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def property_monthly_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each department's price per square metre from month to month."""
-    return analyses.monthly_prices(_sales(spark, tables_dir))
+    sales = _sales(spark, tables_dir).select(analyses.DEPARTMENT, "date_mutation", "price_m2")
+    return analyses.monthly_prices(materialize(sales, "sales"))
 
 
 def property_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plain Parquet tables, with one folder per partition value."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from macadam.sources.storage import Location
 from macadam.spec import TableSpec
 
+PartitionValues = Collection[str | int | date | None]
+
 # The name that Spark gives to the partition of null and of empty text.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,10 +42,16 @@ def read_folders(
     return reader.parquet(*paths).select(*schema.fieldNames())
 
 
-def folders_holding(folders: Iterable[str], values: Iterable[str | int | None]) -> list[str]:
-    """Those of the folders, named ``.../column=value``, that hold one of ``values``."""
-    wanted = {_NULL_PARTITION if value in (None, "") else str(value) for value in values}
-    return [name for name in folders if "=" in name and unquote(name.rpartition("=")[2]) in wanted]
+def partition_value(folder: str) -> str | None:
+    """The value, as text, of a folder named ``.../column=value``."""
+    value = unquote(folder.rpartition("=")[2])
+    return None if value == _NULL_PARTITION else value
+
+
+def folders_holding(folders: Iterable[str], values: PartitionValues) -> list[str]:
+    """Those of the folders that hold one of the partition ``values``."""
+    wanted = {None if value in (None, "") else str(value) for value in values}
+    return [name for name in folders if "=" in name and partition_value(name) in wanted]
 
 
 class PrunedScan(NamedTuple):
@@ -53,7 +62,7 @@ class PrunedScan(NamedTuple):
 
 
 def read_partitions(
-    spark: SparkSession, path: str, schema: StructType, values: Iterable[str | int | None]
+    spark: SparkSession, path: str, schema: StructType, values: PartitionValues
 ) -> PrunedScan:
     """Read some top-level partitions. Unlike with a filter, the others are not even listed."""
     folders = folders_holding(Location(spark, path).names(), values)

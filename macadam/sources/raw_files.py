@@ -8,87 +8,78 @@ own encoding and each file its own columns. Large plain files are still split ov
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from macadam.functions.numbers import indicator, parse_integer
-from macadam.functions.text import decode_line, empty_to_null, has_non_ascii, split_cells, unquote
+from macadam.functions.text import decode_line, empty_to_null, split_cells
+from macadam.operators.cleaning import computed_once
 from macadam.operators.joins import lookup_join
 from macadam.sources.scratch import checkpoint
 
-_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
-_BYTE_ORDER_MARK_BYTES = 3
+_MAX_NAMES_IN_FILTER = 1000
 
 
-@dataclass(frozen=True)
-class RawFiles:
-    """The plain and compressed files in ``folder`` whose name matches the regex ``names``.
+def read_lines(
+    spark: SparkSession, folder: str, names: str = "", line_end: str = "\n"
+) -> DataFrame:
+    """Each raw ``line`` of the plain or compressed files whose name matches the regex ``names``.
 
-    A file too large for one writer may instead be a subfolder ``file_name=<name>`` whose parts, in
+    Other files are never opened. A line comes with its ``file_name`` and its input split, but
+    without a leading byte order mark, which Spark drops.
+
+    Files too large for one writer may instead be subfolders ``file_name=<name>`` whose parts, in
     name order, make up the file. A folder holds either kind, not both.
     """
+    text = spark.read.text(folder, lineSep=line_end)
+    # Spark gives a plain file's name as in a URI, where a plus sign stands for itself.
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.col("file_name").cast("string") if "file_name" in text.columns else own_name
+    return text.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_size").alias("part_bytes"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    ).where(F.col("file_name").rlike(names))
 
-    spark: SparkSession
-    folder: str
-    names: str = ""
-    separator: str = ";"
-    line_end: str = "\n"
-
-    @cached_property
-    def lines(self) -> DataFrame:
-        """Every ``line`` as raw bytes, with its ``file_name`` and the input split it came from.
-
-        Spark drops a leading byte order mark. Files with other names are never opened.
-        """
-        text = self.spark.read.text(self.folder, lineSep=self.line_end)
-        name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
-        return text.select(
-            F.col(name).cast("string").alias("file_name"),
-            F.col("_metadata.file_name").alias("part"),
-            F.col("_metadata.file_size").alias("part_bytes"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
-        ).where(F.col("file_name").rlike(self.names))
-
-    @cached_property
-    def headers(self) -> DataFrame:
-        """Per file, its raw first line ``header`` and the lower-case column ``names`` in it."""
-        heads = self.lines.where(F.col("split_start") == 0)
-        ordered = heads.withColumn("order", F.monotonically_increasing_id())
-        first = ordered.groupBy("file_name").agg(F.min(F.struct("part", "order", "line")).alias("_"))
-        cells = split_cells(F.lower(decode_line("_.line")), self.separator)
-        return checkpoint(
-            first.select(
-                "file_name",
-                F.col("_.part").alias("first_part"),
-                F.col("_.line").alias("header"),
-                F.transform(cells, unquote).alias("names"),
-            )
-        )
 
-    def records(self, headers: DataFrame) -> DataFrame:
-        """The non-empty lines after the first, split into ``cells``, of the files in ``headers``.
+@dataclass(frozen=True)
+class RawFiles:
+    """Some files, each with a header.
 
-        ``headers`` is ``self.headers``, possibly filtered; columns added to it are passed on.
-        """
-        lines = self.lines.where(F.col("line") != "").drop("part_bytes")
-        tagged = lookup_join(lines, headers.drop("names"), ["file_name"], "inner")
-        is_header = F.col("line") == F.col("header")
+    Attributes:
+        lines: All their lines, as ``read_lines`` gives them.
+        headers: Per file, its raw first line ``header`` and the lower-case ``names`` in it.
+        separator: The character between cells.
+    """
 
-        # Lines carry no number, and ids from an earlier scan are void if Spark splits the files
-        # differently this time. So take out all copies of the header, and put back all but one.
-        at_start = (F.col("part") == F.col("first_part")) & (F.col("split_start") == 0)
-        n_repeats = (F.col("count") - indicator(at_start)).cast("int")
-        copies = tagged.where(is_header).groupBy(*tagged.columns).count()
-        repeats = copies.withColumn("line", F.explode(F.array_repeat("line", n_repeats)))
-        body = tagged.where(~is_header).unionByName(repeats.drop("count"))
+    lines: DataFrame
+    headers: DataFrame
+    separator: str
+
+    @classmethod
+    def of(cls, lines: DataFrame, separator: str) -> RawFiles:
+        """Find each file's header now, and keep it for all later reads."""
+        heads = lines.where(F.col("split_start") == 0)
+        heads = heads.withColumn("order", F.monotonically_increasing_id())
+        firsts = heads.groupBy("file_name").agg(
+            F.min(F.struct("part", "order", "line")).alias("first")
+        )
+        headers = firsts.select(
+            "file_name",
+            F.col("first.part").alias("first_part"),
+            F.col("first.line").alias("header"),
+            split_cells(F.lower(decode_line("first.line")), separator).alias("names"),
+        )
+        return cls(lines, checkpoint(headers), separator)
 
-        # As a generated column, the split is not copied into filters that callers push down.
-        cells = F.explode(F.array(split_cells(decode_line("line"), self.separator)))
-        return body.drop("part", "split_start", "first_part", "header").withColumn("cells", cells)
+    def matching(self, names: str) -> RawFiles:
+        """Those of the files whose name matches the regex ``names``."""
+        chosen = F.col("file_name").rlike(names)
+        return RawFiles(self.lines.where(chosen), self.headers.where(chosen), self.separator)
 
     def read_checked(self, schema: StructType) -> DataFrame:
         """Typed rows, led by ``file_name``, of the files whose header is exactly ``schema``'s.
@@ -96,90 +87,65 @@ class RawFiles:
         Missing and unreadable cells are null and extra cells are ignored. Such a row stays, and
         has the bytes of its line in the last column, ``malformed_line``.
         """
-        texts = {f.name: _cell(F.lit(index)) for index, f in enumerate(schema)}
-        records = self.records(self.headers.where(header_matches(schema)))
-        named = records.select(
+        typed = self._records(self.headers.where(header_matches(schema))).select(
             "file_name",
-            F.col("line").cast("binary").alias("_line"),
-            (F.size("cells") != len(schema)).alias("_wrong_length"),
-            *(text.alias(name) for name, text in texts.items()),
-        )
-        unreadable = [F.isnotnull(f.name) & _typed(f).isNull() for f in schema]
-        malformed = F.greatest("_wrong_length", *unreadable)
-        return named.select(
-            "file_name", *map(_typed, schema), F.when(malformed, F.col("_line")).alias("malformed_line")
+            *(_typed(F.lit(place), field) for place, field in enumerate(schema)),
+            F.col("cells").alias("_cells"),
+            F.col("line").cast("binary").alias("malformed_line"),
         )
+        malformed = F.size("_cells") != len(schema)
+        for place, name in enumerate(schema.fieldNames()):
+            malformed |= F.isnull(name) & (F.get("_cells", place) != "")
+        line = F.when(malformed, F.col("malformed_line"))
+        return typed.withColumn("malformed_line", line).drop("_cells")
 
-    def refused(self, schema: StructType) -> DataFrame:
+    def refused_files(self, schema: StructType) -> DataFrame:
         """The ``file_name`` and readable ``header`` of each file that ``read_checked`` skips."""
         wrong = self.headers.where(~header_matches(schema))
         return wrong.select("file_name", decode_line("header").alias("header"))
 
+    def refused_lines(self, schema: StructType) -> DataFrame:
+        """The ``file_name`` and bytes of every ``line`` in the files that ``read_checked`` skips.
+
+        Usually these files are few enough to name in a filter, which spares reading the others.
+        """
+        lines = self.lines.select("file_name", F.col("line").cast("binary"))
+        files = self.refused_files(schema).select("file_name")
+        named = [row.file_name for row in files.take(_MAX_NAMES_IN_FILTER + 1)]
+        if len(named) <= _MAX_NAMES_IN_FILTER:
+            return lines.where(F.col("file_name").isin(named))
+        return lookup_join(lines, files, ["file_name"], "left_semi")
+
     def read_by_name(self, schema: StructType) -> DataFrame:
         """Typed rows, led by ``file_name``, of all files, whatever their column order.
 
         A column takes the cell under the first header name equal to its own, or null without one.
         """
-        places = (F.nullifzero(F.array_position("names", f.name.lower())) - 1 for f in schema)
+        places = (F.array_position("names", field.name.lower()) - 1 for field in schema)
         headers = self.headers.withColumn("places", F.array(*places).cast("array<int>"))
-        texts = (_cell(F.col("places")[index]).alias(f.name) for index, f in enumerate(schema))
-        named = self.records(headers).select("file_name", *texts)
-        return named.select("file_name", *map(_typed, schema))
+        values = (_typed(F.get("places", index), field) for index, field in enumerate(schema))
+        return self._records(headers).select("file_name", *values)
 
-    def header_differences(self, expected: Column) -> DataFrame:
-        """One row per file and ``position`` at which its header differs from ``expected``.
+    def _records(self, headers: DataFrame) -> DataFrame:
+        """The non-empty lines after the first, split into ``cells``, of the files in ``headers``.
 
-        ``expected`` is an array of lower-case names, and may depend on ``file_name``. If neither
-        ``is_missing`` nor ``is_extra`` is true, the columns are only misplaced.
+        Columns that were added to ``headers`` are passed on.
         """
-        pairs = F.posexplode(F.arrays_zip("schema", "names")).alias("index", "pair")
-        zipped = self.headers.withColumn("schema", expected).select("*", pairs)
-        wanted, found = F.col("pair.schema"), F.col("pair.names")
-        return zipped.where(~wanted.eqNullSafe(found)).select(
-            "file_name",
-            (F.col("index") + 1).alias("position"),
-            wanted.alias("expected"),
-            found.alias("found"),
-            (wanted.isNotNull() & ~F.array_contains("names", wanted)).alias("is_missing"),
-            (found.isNotNull() & ~F.array_contains("schema", found)).alias("is_extra"),
-        )
-
-    def encodings(self) -> DataFrame:
-        """Per file, counts of its lines and whether it is ascii, utf8, latin1 or mixed.
+        lines = self.lines.where(F.col("line") != "").drop("part_bytes")
+        tagged = lookup_join(lines, headers.drop("names"), ["file_name"], "inner")
+        is_header = F.col("line") == F.col("header")
 
-        Spark hides a byte order mark, so it is inferred from the bytes that the lines leave
-        unexplained. That cannot be done for compressed files, whose ``has_bom`` is null.
-        """
-        ordered = self.lines.withColumns(
-            {"order": F.monotonically_increasing_id(), "non_ascii": has_non_ascii("line")}
-        )
-        head_order = F.when(F.col("split_start") == 0, F.col("order"))
-        parts = ordered.groupBy("file_name", "part", "part_bytes").agg(
-            F.count("*").alias("n_lines"),
-            F.count_if("non_ascii").alias("n_non_ascii"),
-            F.count_if(~F.is_valid_utf8("line")).alias("n_invalid"),
-            F.sum(F.octet_length("line") + len(self.line_end)).alias("line_bytes"),
-            F.min_by("non_ascii", head_order).alias("head_non_ascii"),
-        )
+        # Lines carry no number, and ids from an earlier scan are void if Spark splits the files
+        # differently this time. So take out all copies of the header, and put back all but one.
+        at_start = (F.col("part") == F.col("first_part")) & (F.col("split_start") == 0)
+        n_repeats = (F.col("count") - indicator(at_start)).cast("int")
+        copies = tagged.where(is_header).groupBy(*tagged.columns).count()
+        repeats = copies.withColumn("line", F.explode(F.array_repeat("line", n_repeats)))
+        body = tagged.where(~is_header).unionByName(repeats.drop("count"))
 
-        # The last line may lack its line end.
-        unexplained = F.col("part_bytes") - F.col("line_bytes") + len(self.line_end)
-        marked = F.when(~F.col("part").rlike(_COMPRESSED), unexplained >= _BYTE_ORDER_MARK_BYTES)
-        only_mark = F.min_by(marked & ~F.col("head_non_ascii"), "part")
-        files = parts.groupBy("file_name").agg(
-            F.sum("n_lines").alias("n_lines"),
-            (F.sum("n_non_ascii") + indicator(only_mark)).alias("n_non_ascii"),
-            F.sum("n_invalid").alias("n_invalid"),
-            F.min_by(marked, "part").alias("has_bom"),
-        )
-        n_non_ascii, n_invalid = F.col("n_non_ascii"), F.col("n_invalid")
-        encoding = (
-            F.when(n_non_ascii == 0, "ascii")
-            .when(n_invalid == 0, "utf8")
-            .when(n_invalid == n_non_ascii, "latin1")
-            .otherwise("mixed")
-        )
-        return files.withColumn("encoding", encoding)
+        decoded = body.withColumn("text", decode_line("line"))
+        split = decoded.withColumn("cells", split_cells("text", self.separator))
+        return computed_once(split, "cells")
 
 
 def header_matches(schema: StructType) -> Column:
@@ -187,11 +153,8 @@ def header_matches(schema: StructType) -> Column:
     return F.col("names") == F.lit([name.lower() for name in schema.fieldNames()])
 
 
-def _cell(index: Column) -> Column:
-    return empty_to_null(unquote(F.get("cells", index)))
-
-
-def _typed(field: StructField) -> Column:
+def _typed(place: Column, field: StructField) -> Column:
+    cell = F.get("cells", place)
     if isinstance(field.dataType, IntegralType):
-        return parse_integer(field.name, field.dataType).alias(field.name)
-    return F.col(field.name).try_cast(field.dataType).alias(field.name)
+        return parse_integer(cell, field.dataType).alias(field.name)
+    return empty_to_null(cell).try_cast(field.dataType).alias(field.name)

@@ -10,18 +10,22 @@ and never deletes: ``unused_folders`` tells a retention job what is no longer re
 """
 
 import json
-from collections.abc import Iterable
+from collections import Counter
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from macadam.sources.parquet import folders_holding, gather_partitions, read_folders
+from macadam.sources.parquet import (
+    PartitionValues,
+    folders_holding,
+    gather_partitions,
+    partition_value,
+    read_folders,
+)
 from macadam.sources.storage import Location
 
-PartitionValues = Iterable[str | int | None]
-
 
 @dataclass(frozen=True)
 class Version:
@@ -33,7 +37,7 @@ class Version:
 
 
 class VersionedTable:
-    """A table at ``path``, optionally partitioned by one text or integer column."""
+    """A table at ``path``, optionally partitioned by one text, integer or date column."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
@@ -79,6 +83,16 @@ class VersionedTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self.replace(rows, partitions=[], batch_id=batch_id)
 
+    def compact(self, max_folders: int = 16) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
+        if self.partition_by:
+            counts = Counter(map(partition_value, self.folders()))
+            scattered = [value for value, count in counts.items() if count > max_folders]
+        else:
+            scattered = None if len(self.folders()) > max_folders else []
+        if self.folders(scattered):
+            self.replace(self.read(scattered), scattered)
+
     def unused_folders(self) -> list[str]:
         """Paths left by earlier versions and by stopped jobs. Ask while no writer is running."""
         current = set(self.folders())

@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from macadam.sources.delimited import CsvFormat
 
+# By default Spark silently skips a file that was last changed a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 def watch_folder(
     spark: SparkSession,
@@ -21,7 +24,7 @@ def watch_folder(
     Subfolders are watched too. Files must appear complete, for instance by being moved in.
     """
     reader = spark.readStream.schema(schema).options(
-        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
     )
     return reader.options(**csv_format.options).csv(folder) if csv_format else reader.parquet(folder)
 

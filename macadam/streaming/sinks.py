@@ -10,16 +10,16 @@ ends; started again, it resumes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from macadam.functions import ColumnOrName
 from macadam.operators.aggregates import latest_per_key, sum_by
 from macadam.plans.merge import partitions_in
+from macadam.runtime import settings
 from macadam.sources.versioned import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -122,25 +122,17 @@ def _start(
 ) -> LiveTable:
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.current().batch_id:
-            apply(batch, batch_id)
+            # A stream with state runs without adaptive execution, and its batches inherit that.
+            # What follows is a plain batch job, which needs it to size its joins and its files.
+            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                apply(batch, batch_id)
         else:
             # The table has this batch, but Spark saves its own state only if the rows are read.
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    spark = stream.sparkSession
+    left_open = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
+    with settings(spark, left_open):
         return LiveTable(writer.option("checkpointLocation", f"{table.path}/stream").start(), table)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the user left open, while a starting stream copies them."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

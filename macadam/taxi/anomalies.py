@@ -1,33 +1,34 @@
-"""Trips whose price per kilometre is unusual for their pickup zone, by Tukey's fences."""
+"""Trips whose price per kilometre is unusual for their pickup zone, by Tukey's fences.
+
+Both functions read their valid trips several times, so these should be a stored table.
+"""
 
 from pyspark.sql import DataFrame
 
 from macadam.operators import quantiles
 from macadam.operators.aggregates import count_by
-from macadam.operators.cleaning import drop_duplicate_rows
 from macadam.operators.joins import join_on
-from macadam.taxi.tables import fare_per_km, possible_trips, valid_trips
+from macadam.taxi.tables import fare_per_km
 
 ZONE = ["pulocationid"]
+FARE_COLUMNS = ("pickup_at", "pulocationid", "fare_amount", "trip_distance")
 
 
-def unusual_fares(raw: DataFrame) -> DataFrame:
-    """Each valid trip beyond its zone's fences, with the exact quartiles and the ``side``."""
-    quartiles = quantiles.exact_quantiles(valid_trips(raw), ZONE, fare_per_km(), quantiles.QUARTILES)
-    return _beyond(raw, quantiles.tukey_fences(quartiles)).select(
-        "pickup_at", *ZONE, "fare_amount", "trip_distance", "fare_per_km", "q1", "q3", "side"
-    )
+def unusual_fares(trips: DataFrame) -> DataFrame:
+    """Each trip beyond its zone's fences, with the exact quartiles and the ``side``."""
+    quartiles = quantiles.exact_quantiles(trips, ZONE, fare_per_km(), quantiles.QUARTILES)
+    flagged = _beyond(trips, quantiles.tukey_fences(quartiles))
+    return flagged.select(*FARE_COLUMNS, "fare_per_km", "q1", "q3", "side")
 
 
-def estimated_fences(raw: DataFrame) -> DataFrame:
+def estimated_fences(trips: DataFrame) -> DataFrame:
     """Each zone's fences from estimated quartiles, with the exact number of trips beyond them."""
-    quartiles = quantiles.approx_quantiles(valid_trips(raw), ZONE, fare_per_km(), quantiles.QUARTILES)
+    quartiles = quantiles.approx_quantiles(trips, ZONE, fare_per_km(), quantiles.QUARTILES)
     fences = quantiles.tukey_fences(quartiles.withColumnRenamed("n", "n_trips"))
-    flagged = count_by(_beyond(raw, fences), ZONE, "n_flagged")
+    flagged = count_by(_beyond(trips, fences), ZONE, "n_flagged")
     return join_on(fences, flagged, ZONE, "left", match_nulls=True).fillna({"n_flagged": 0})
 
 
-def _beyond(raw: DataFrame, fences: DataFrame) -> DataFrame:
-    """Filters first and drops repeats afterwards, so that only the flagged trips are shuffled."""
-    priced = possible_trips(raw).withColumn("fare_per_km", fare_per_km())
-    return drop_duplicate_rows(quantiles.outside_fences(priced, fences, ZONE, "fare_per_km"))
+def _beyond(trips: DataFrame, fences: DataFrame) -> DataFrame:
+    priced = trips.withColumn("fare_per_km", fare_per_km())
+    return quantiles.outside_fences(priced, fences, ZONE, "fare_per_km")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from macadam.sources.parquet import read_table
+from macadam.sources.scratch import materialize
 from macadam.taxi import analyses, anomalies, tips
 from macadam.taxi.tables import TRIPS, ZONES, valid_trips
 
@@ -15,6 +16,10 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_trips(read_table(spark, tables_dir, TRIPS))
 
 
+def _stored_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(_trips(spark, tables_dir).select(*anomalies.FARE_COLUMNS), "fares")
+
+
 def taxi_trip_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration, price per kilometre, tip share and length class of each valid trip."""
     return analyses.with_measures(_trips(spark, tables_dir)).select(
@@ -54,12 +59,12 @@ def taxi_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taxi_fare_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips whose price per kilometre is unusual for their pickup zone."""
-    return anomalies.unusual_fares(read_table(spark, tables_dir, TRIPS))
+    return anomalies.unusual_fares(_stored_fares(spark, tables_dir))
 
 
 def approx_fare_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pickup zone's normal range of price per kilometre, from estimated quartiles."""
-    return anomalies.estimated_fences(read_table(spark, tables_dir, TRIPS))
+    return anomalies.estimated_fences(_stored_fares(spark, tables_dir))
 
 
 def taxi_tip_regression(spark: SparkSession, tables_dir: str) -> DataFrame:

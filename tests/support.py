@@ -1,14 +1,18 @@
 """Helpers to compare Spark results with DuckDB's, and to write small tables."""
 
+import gzip
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from macadam.spec import TableSpec
 
@@ -73,3 +77,28 @@ def write_table(folder: Path, spec: TableSpec, rows: Iterable[Mapping]) -> None:
     """Write ``<name>.parquet``; columns that a row does not mention are null."""
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(spec.schema))
     pq.write_table(table, folder / f"{spec.name}.parquet")
+
+
+def write_lines(path: Path, lines: Iterable[bytes]) -> None:
+    """Write lines, each ended by a line feed; a name that ends in ``.gz`` gets them compressed."""
+    content = b"".join(line + b"\n" for line in lines)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+
+
+def table_of(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> DataFrame:
+    """A DataFrame in which the columns that a row does not mention are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def data_files(folder: Path) -> dict[str, int]:
+    """The Parquet files under a folder, by relative path, with the time of their last change."""
+    return {str(p.relative_to(folder)): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a DataFrame and give the physical plan that Spark settled on."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as output:
+        rows.explain()
+    return output.getvalue().rsplit("== Initial Plan ==", 1)[0]
