@@ -41,7 +41,7 @@ class Archive:
     def scan_checked(self, spec: TableSpec, refused_dir: str) -> DataFrame:
         """The typed rows of a table's files that have the right header, with their ``file_name``.
 
-        The other files are listed with their header in a CSV report that replaces ``refused_dir``.
+        The other files are listed with their header as CSV, in the new folder ``refused_dir``.
         """
         files = self._files(rf"\A{spec.name}-")
         refused = files.refused_files(spec.schema)

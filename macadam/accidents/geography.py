@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macadam.accidents.severity import fatal_accidents
+from macadam.functions.geo import distance_km
 from macadam.operators.aggregates import count_by, with_share
 from macadam.operators.cleaning import computed_once, require_key
 from macadam.operators.clusters import connected_areas
+from macadam.operators.joins import lookup_join
+from macadam.operators.quantiles import exact_quantiles
 from macadam.operators.ranking import top_n, top_ranked, with_rank
+from macadam.sources.scratch import checkpoint
 
 # A hundredth of a degree is about a kilometre.
 CELLS_PER_DEGREE = 100
 CELL = ["cell_lat", "cell_long"]
+POSITION_COLUMNS = ("num_acc", "dep", "lat", "long")
 
 
 def department_ranking(caract: DataFrame) -> DataFrame:
@@ -28,6 +33,27 @@ def commune_ranking(caract: DataFrame, ranks: int = 3) -> DataFrame:
     return shares.select("dep", "com", "n_accidents", "pct_of_department", "rank")
 
 
+def misplaced_accidents(caract: DataFrame, max_km: float = 150.0) -> DataFrame:
+    """Accidents that lie more than ``max_km`` from the median position of their department.
+
+    Range rules miss these: zeroed or swapped coordinates are mostly within bounds. ``is_swapped``
+    says that exchanging the two would bring the accident home. Medians read ``caract`` several
+    times, so it should be a stored table.
+    """
+    located = require_key(caract.select(*POSITION_COLUMNS), *POSITION_COLUMNS)
+    axes = located.unpivot("dep", ["lat", "long"], "axis", "degrees")
+    medians = exact_quantiles(axes, ["dep", "axis"], "degrees", {"median": 0.5})
+    centres = medians.groupBy("dep").pivot("axis", ["lat", "long"]).max("median")
+
+    centre = ("centre_lat", "centre_long")
+    placed = lookup_join(located, checkpoint(centres.toDF("dep", *centre)), ["dep"], "inner")
+    return placed.select(
+        *POSITION_COLUMNS,
+        distance_km(("lat", "long"), centre).alias("distance_km"),
+        (distance_km(("long", "lat"), centre) <= max_km).alias("is_swapped"),
+    ).where(F.col("distance_km") > max_km)
+
+
 def accidents_on_grid(caract: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Each accident that has both coordinates, once per grid cell in which it is placed.
 

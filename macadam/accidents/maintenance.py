@@ -12,14 +12,15 @@ from macadam.sources.versioned import VersionedTable
 from macadam.spec import extend
 
 # Old department codes and their present form: a leading zero, and letters for Corsica.
-DEPARTMENT_RENAMES = {**{f"{digit}": f"0{digit}" for digit in range(1, 10)}, "201": "2A", "202": "2B"}
+DEPARTMENT_RENAMES = {digit: f"0{digit}" for digit in "123456789"} | {"201": "2A", "202": "2B"}
 
 _MONTHLY_SCHEMA = extend(CARACT.silver_schema, "load_name string")
 
 
 def load_months(caract: DataFrame, path: str, load_name: str) -> None:
     """Store silver accidents by year and month, replacing just the months that occur in them."""
-    parquet.overwrite_partitions(caract.withColumn("load_name", F.lit(load_name)), path, "an", "mois")
+    rows = caract.withColumn("load_name", F.lit(load_name))
+    parquet.overwrite_partitions(rows, path, "an", "mois")
 
 
 def reload_year(caract: DataFrame, path: str, year: int, load_name: str) -> None:

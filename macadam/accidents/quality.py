@@ -25,7 +25,8 @@ Profile = Callable[[DataFrame, TableSpec], DataFrame]
 
 
 def _per_table(tables: AccidentTables, profile: Profile) -> DataFrame:
-    return stack({spec.name: profile(rows, spec) for rows, spec in tables.with_specs()}, "table_name")
+    profiles = {spec.name: profile(rows, spec) for rows, spec in tables.with_specs()}
+    return stack(profiles, "table_name")
 
 
 def _per_bounded_column(tables: AccidentTables, profile: Profile) -> DataFrame:

@@ -21,6 +21,7 @@ from macadam.accidents import (
 )
 from macadam.accidents.tables import (
     CARACT,
+    LIEUX,
     NOT_RECORDED,
     USAGERS,
     USAGERS_UPDATES,
@@ -31,7 +32,7 @@ from macadam.operators import cleaning, profiling
 from macadam.operators.joins import HotKeys
 from macadam.plans.silver import load_silver
 from macadam.sources.parquet import read_partitions, read_table
-from macadam.sources.scratch import scratch_folder
+from macadam.sources.scratch import materialize, scratch_folder
 from macadam.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -91,6 +92,12 @@ def code_frequency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.code_frequencies(_raw_tables(spark, tables_dir))
 
 
+def code_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the mix of codes in each accident category moved from one year to the next."""
+    categories = quality.CATEGORY_COLUMNS[CARACT.name]
+    return profiling.code_drift(*_silver(spark, tables_dir, CARACT), categories, "an")
+
+
 def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The estimated number of distinct values in every raw column."""
     return quality.approx_distinct_profile(_raw_tables(spark, tables_dir))
@@ -120,6 +127,16 @@ def fatality_rate_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return severity.fatality_rate_by_weather(*_silver(spark, tables_dir, CARACT, USAGERS))
 
 
+def fatality_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which weather codes are deadlier or safer than average by more than chance."""
+    return severity.fatality_rate_intervals(*_silver(spark, tables_dir, CARACT, USAGERS), ["atm"])
+
+
+def fatality_rate_by_speed_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The percentage killed per speed limit and person category."""
+    return severity.fatality_rate_by_speed_limit(*_silver(spark, tables_dir, LIEUX, USAGERS))
+
+
 def fatality_rate_by_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The percentage killed by light, area, collision, person category, sex and equipment."""
     return severity.fatality_rate_by_factor(*_silver(spark, tables_dir, CARACT, USAGERS))
@@ -188,6 +205,13 @@ def commune_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography.commune_ranking(*_silver(spark, tables_dir, CARACT))
 
 
+def misplaced_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents whose coordinates are within bounds but far from their department."""
+    (caract,) = _silver(spark, tables_dir, CARACT)
+    positions = materialize(caract.select(*geography.POSITION_COLUMNS), "positions")
+    return geography.misplaced_accidents(positions)
+
+
 def accident_hotspot_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 grid cells with the most accidents."""
     caract = cleaning.repair_values(read_table(spark, tables_dir, CARACT), CARACT)
@@ -207,6 +231,11 @@ def fatality_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.score_from_year(examples, NEWEST_YEAR)
 
 
+def fatality_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk model's predicted deaths against the newest year's real ones, per band of risk."""
+    return risk.calibration(fatality_risk_model(spark, tables_dir))
+
+
 def gold_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 rows of the three main summaries, after storing them as Parquet and CSV."""
     caract, usagers = (
@@ -222,14 +251,14 @@ def silver_scan_pruned(
     """A few departments read back from the stored silver table, without touching the others."""
     silver_dir = scratch_folder(spark, "silver")
     load_silver(read_table(spark, tables_dir, CARACT), CARACT, silver_dir)
-    scan = read_partitions(spark, f"{silver_dir}/{CARACT.name}", CARACT.silver_schema, departments)
+    scan = read_partitions(spark, CARACT.path_in(silver_dir), CARACT.silver_schema, departments)
     log.info("reading the partitions %s", scan.folders)
     return scan.rows.select("num_acc", "dep", "com", "an", "mois", "jour", "hrmn", "atm")
 
 
 def silver_year_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly silver table after loading its history, then loading the newest year twice."""
-    path = f"{scratch_folder(spark, 'monthly')}/{CARACT.name}"
+    path = CARACT.path_in(scratch_folder(spark, "monthly"))
     (caract,) = _silver(spark, tables_dir, CARACT)
     maintenance.load_months(caract.where(~F.col("an").eqNullSafe(NEWEST_YEAR)), path, "history")
     maintenance.reload_year(caract, path, NEWEST_YEAR, "current")

@@ -43,3 +43,16 @@ def score_from_year(examples: DataFrame, year: int) -> DataFrame:
     return examples.where(F.col("an") >= year).select(
         "num_acc", "id_usager", "killed", model.probability().alias("p_killed")
     )
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Predicted against actual deaths, per band of ``p_killed`` from ``p_from`` to twice that.
+
+    A model can be trusted as far as the two agree in every band.
+    """
+    band = F.pow(F.lit(2.0), F.floor(F.log2("p_killed"))).alias("p_from")
+    return scored.groupBy(band).agg(
+        F.count("*").alias("n_people"),
+        F.sum("p_killed").alias("expected_killed"),
+        F.count_if("killed").alias("n_killed"),
+    )

@@ -20,7 +20,7 @@ from macadam.accidents.tables import (
     age_band,
     is_killed,
 )
-from macadam.functions.numbers import percent, rounded_percent, total
+from macadam.functions.numbers import percent, rounded_percent, total, wilson_interval
 from macadam.operators.aggregates import count_by, crosstab_counts, latest_per_key, sum_by
 from macadam.operators.cleaning import require_key
 
@@ -53,10 +53,14 @@ def pair_up(tolls: DataFrame, conditions: DataFrame) -> DataFrame:
     return tolls.join(conditions, "num_acc").withColumns(pairs).drop("n_rows")
 
 
+def toll_by(caract: DataFrame, usagers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n_people`` and ``n_killed`` per combination of the accident columns ``by``."""
+    return sum_by(pair_up(toll_per_accident(usagers), accident_conditions(caract, *by)), by, *TOLL)
+
+
 def fatality_rate(caract: DataFrame, usagers: DataFrame, by: Sequence[str]) -> DataFrame:
     """People involved and the percentage killed, per combination of the accident columns ``by``."""
-    pairs = pair_up(toll_per_accident(usagers), accident_conditions(caract, *by))
-    return sum_by(pairs, by, *TOLL).select(
+    return toll_by(caract, usagers, by).select(
         *by, "n_people", rounded_percent("n_killed", "n_people").alias("pct_killed")
     )
 
@@ -67,6 +71,37 @@ def fatality_rate_by_weather(caract: DataFrame, usagers: DataFrame) -> DataFrame
     return rates.orderBy(F.desc("pct_killed"), F.asc_nulls_last("atm"))
 
 
+def fatality_rate_intervals(
+    caract: DataFrame, usagers: DataFrame, by: Sequence[str], z: float = 1.96
+) -> DataFrame:
+    """The percentage killed with its confidence interval, 95 percent by default.
+
+    A rare condition can top the ranking by chance. ``verdict`` is higher or lower only if the whole
+    interval lies on that side of the overall rate, and unclear otherwise. People are treated as
+    independent, which flatters the interval a little where they share an accident.
+    """
+    tolls = toll_by(caract, usagers, by)
+    overall = tolls.agg(percent(F.sum("n_killed"), F.sum("n_people"))).scalar()
+    low, high = wilson_interval("n_killed", "n_people", z)
+    rate = percent("n_killed", "n_people")
+    verdict = (
+        F.when(F.least(low, rate) > overall, "higher")
+        .when(F.greatest(high, rate) < overall, "lower")
+        .otherwise("unclear")
+    )
+    return tolls.withColumns(
+        {"pct_killed": rate, "pct_low": low, "pct_high": high, "verdict": verdict}
+    )
+
+
+def fatality_rate_by_speed_limit(lieux: DataFrame, usagers: DataFrame) -> DataFrame:
+    """The toll per person category and highest speed limit among the accident's locations."""
+    limits = lieux.groupBy("num_acc").agg(F.max("vma").alias("vma"))
+    people = toll_per_accident(usagers, "catu").join(limits, "num_acc")
+    tolls = sum_by(people, ["vma", "catu"], *TOLL)
+    return tolls.withColumn("pct_killed", percent("n_killed", "n_people"))
+
+
 def fatality_rate_by_factor(caract: DataFrame, usagers: DataFrame) -> DataFrame:
     """The toll per code of light, area, collision type, person category, sex and equipment."""
     pairs = pair_up(

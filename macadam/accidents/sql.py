@@ -169,6 +169,22 @@ CODE_FREQUENCY_PROFILE = CLEAN + " UNION ALL ".join(
     for column in columns.split()
 )
 
+CODE_DRIFT_BY_YEAR = f"""{CLEAN},
+shares AS (
+    SELECT column_name, an, code,
+        100 * count(*) / sum(count(*)) OVER (PARTITION BY column_name, an) AS pct
+    FROM clean_caract UNPIVOT INCLUDE NULLS (code FOR column_name IN (lum, agg, "int", atm, col))
+    WHERE an IS NOT NULL GROUP BY column_name, an, code),
+changes AS (
+    SELECT column_name, an, now, was
+    FROM (SELECT column_name, an, [code] AS code, pct AS now FROM shares)
+    FULL JOIN (SELECT column_name, an + 1 AS an, [code] AS code, pct AS was FROM shares)
+        USING (column_name, an, code))
+SELECT column_name, an, sum(abs(coalesce(now, 0) - coalesce(was, 0))) / 2 AS pct_moved,
+    count(*) - count(was) AS n_new_codes, count(*) - count(now) AS n_lost_codes
+FROM changes GROUP BY column_name, an HAVING count(now) > 0 AND count(was) > 0
+"""
+
 FILLED_PEOPLE = f"""{CLEAN}
 SELECT num_acc, id_usager, catu, grav,
     coalesce(u.sexe, -1) AS sexe, coalesce(u.trajet, -1) AS trajet,
@@ -209,6 +225,32 @@ SELECT analysis,
 FROM summaries QUALIFY position <= 20
 """
 
+TOLL_BY_WEATHER = f"""{CLEAN}
+SELECT atm, count(*) AS n_people, count(*) FILTER (grav = 2) AS n_killed, {PCT_KILLED} AS pct_killed
+FROM clean_usagers JOIN clean_caract USING (num_acc) GROUP BY atm
+"""
+
+FATALITY_RATE_INTERVALS = f"""
+SELECT atm, n_people, n_killed, 100 * p AS pct_killed,
+    100 * (centre - margin) AS pct_low, 100 * (centre + margin) AS pct_high,
+    CASE WHEN p > overall AND centre - margin > overall THEN 'higher'
+        WHEN p < overall AND centre + margin < overall THEN 'lower' ELSE 'unclear' END AS verdict
+FROM (
+    SELECT *, n_people AS n, n_killed / n AS p, 1.96::DOUBLE AS z,
+        (p + z * z / (2 * n)) / (1 + z * z / n) AS centre,
+        z / (1 + z * z / n) * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) AS margin,
+        sum(n_killed) OVER () / sum(n_people) OVER () AS overall
+    FROM ({TOLL_BY_WEATHER}))
+"""
+
+FATALITY_RATE_BY_SPEED_LIMIT = f"""{CLEAN}
+SELECT vma, catu, count(*) AS n_people, count(*) FILTER (grav = 2) AS n_killed,
+    100 * n_killed / n_people AS pct_killed
+FROM clean_usagers
+JOIN (SELECT num_acc, max(vma) AS vma FROM silver_lieux GROUP BY ALL) USING (num_acc)
+GROUP BY vma, catu
+"""
+
 FATALITY_RATE_BY_FACTOR = CLEAN + " UNION ALL ".join(
     f"""
     SELECT '{factor}' AS factor, "{factor}" AS code, count(*) AS n_people,
@@ -324,6 +366,21 @@ FROM clean_caract WHERE dep IS NOT NULL AND com IS NOT NULL
 GROUP BY dep, com QUALIFY rank <= 3
 """
 
+_CHORD = """list_distance(
+    [cos({lat}) * cos({long}), cos({lat}) * sin({long}), sin({lat})],
+    [cos(y0) * cos(x0), cos(y0) * sin(x0), sin(y0)])"""
+
+MISPLACED_ACCIDENTS = f"""{CLEAN}
+SELECT num_acc, dep, lat, long,
+    2 * 6371 * asin({_CHORD.format(lat="y", long="x")} / 2) AS distance_km,
+    2 * 6371 * asin({_CHORD.format(lat="x", long="y")} / 2) <= 150 AS is_swapped
+FROM (
+    SELECT *, radians(lat) AS y, radians(long) AS x,
+        median(y) OVER (PARTITION BY dep) AS y0, median(x) OVER (PARTITION BY dep) AS x0
+    FROM silver_caract WHERE dep IS NOT NULL AND lat IS NOT NULL AND long IS NOT NULL)
+WHERE distance_km > 150
+"""
+
 GRID_CELLS = f"""{CLEAN}
 SELECT floor(lat * 100)::INT AS cell_lat, floor(long * 100)::INT AS cell_long,
     count(DISTINCT num_acc) AS n_accidents,
@@ -387,6 +444,19 @@ SELECT * EXCLUDE (update_id, issued_at), 'inserted'
 FROM latest_updates ANTI JOIN silver_usagers USING (num_acc, id_usager)
 """
 
+DEPARTMENT_YEAR_COUNTS = f"""{CLEAN}
+SELECT dep, an, count(*) AS n_accidents FROM clean_caract GROUP BY ALL
+"""
+
+STORED_ACCIDENTS = f"{CLEAN} SELECT * REPLACE (nullif(dep, '') AS dep) FROM silver_caract"
+
+LATEST_CORRECTIONS = f"{CLEAN} FROM latest_updates"
+
+PEOPLE_TO_SCORE = f"""{CLEAN}
+SELECT num_acc, id_usager, grav IS NOT DISTINCT FROM 2 AS killed
+FROM clean_usagers WHERE num_acc IN (SELECT num_acc FROM caract WHERE an >= 2024)
+"""
+
 DISTINCT_PEOPLE = "SELECT DISTINCT * FROM usagers"
 
 ALL_VEHICLES = "SELECT * FROM vehicules"

@@ -74,7 +74,7 @@ def bounded_speed_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicles_stored_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw vehicles, read back from a Parquet table partitioned by their category."""
-    path = f"{scratch_folder(spark, 'partitioned')}/{VEHICULES.name}"
+    path = VEHICULES.path_in(scratch_folder(spark, "partitioned"))
     vehicles = parquet.read_table(spark, tables_dir, VEHICULES)
     parquet.overwrite_table(vehicles, path, VEHICULES.partition_by)
     return parquet.read_partitioned(spark, path, VEHICULES.schema)

@@ -68,17 +68,17 @@ def watch_accidents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def load_taxi(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the valid trips of monthly Parquet files."""
-    return taxi_etl.load_silver(spark, [args.input_path], args.table_dir)
+    return taxi_etl.load_silver(spark, [args.input_path], args.silver_dir)
 
 
 def load_property(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the sales of gzip or plain CSV files."""
-    return property_etl.load_silver(spark, args.input_path, args.table_dir)
+    return property_etl.load_silver(spark, args.input_path, args.silver_dir)
 
 
 def load_ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the votes of rating and film CSV files."""
-    return film_etl.load_silver(spark, args.ratings_path, args.movies_path, args.table_dir)
+    return film_etl.load_silver(spark, args.ratings_path, args.movies_path, args.silver_dir)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -108,9 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     add(load_archive, "archive_dir", "output_dir")
     command = add(watch_accidents, "inbox_dir", "table_dir")
     command.add_argument("--interval", help='keep watching, for instance every "1 minute"')
-    add(load_taxi, "input_path", "table_dir")
-    add(load_property, "input_path", "table_dir")
-    add(load_ratings, "ratings_path", "movies_path", "table_dir")
+    add(load_taxi, "input_path", "silver_dir")
+    add(load_property, "input_path", "silver_dir")
+    add(load_ratings, "ratings_path", "movies_path", "silver_dir")
 
     names = add(query).add_subparsers(required=True, metavar="NAME", dest="name")
     for name, function in named_queries().items():

@@ -56,7 +56,8 @@ def ranking_by_genre(
 def genre_popularity(votes: DataFrame, movies: DataFrame) -> DataFrame:
     """Votes, films, mean rating and share of all votes per genre; null for films without one."""
     films = _totals(votes, "movieid")
-    entries = films.join(movies, "movieid", "left").withColumn("genre", F.explode_outer(genre_list()))
+    described = films.join(movies, "movieid", "left")
+    entries = described.withColumn("genre", F.explode_outer(genre_list()))
     genres = entries.groupBy("genre").agg(
         F.sum("n_votes").alias("n_votes"),
         F.count("*").alias("n_movies"),

@@ -13,7 +13,7 @@ def load_silver(
     spark: SparkSession,
     ratings_path: str,
     movies_path: str,
-    silver_path: str,
+    silver_dir: str,
     csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """Replace the silver table with the votes and their film's details; return the stored rows.
@@ -22,10 +22,11 @@ def load_silver(
     """
     votes = valid_votes(read_csv(spark, ratings_path, RATINGS.schema, csv_format))
     movies = read_csv(spark, movies_path, MOVIES.schema, csv_format)
-    detailed = lookup_join(votes, movies, ["movieid"]).withColumn("rating_year", F.year("rated_at"))
-    parquet.overwrite_table(detailed.to(SILVER_SCHEMA), silver_path, RATINGS.partition_by)
-    return read_silver(spark, silver_path)
+    dated = votes.withColumn("rating_year", F.year("rated_at"))
+    detailed = lookup_join(dated, movies, ["movieid"]).to(SILVER_SCHEMA)
+    parquet.overwrite_table(detailed, RATINGS.path_in(silver_dir), RATINGS.partition_by)
+    return read_silver(spark, silver_dir)
 
 
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    return parquet.read_partitioned(spark, silver_path, SILVER_SCHEMA)
+def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    return parquet.read_partitioned(spark, RATINGS.path_in(silver_dir), SILVER_SCHEMA)

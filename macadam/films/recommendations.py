@@ -22,9 +22,10 @@ def recommend_films(
     votes = materialize(votes.select(*_MODEL_NAMES, "rating"), "votes")
     votes = votes.withColumnsRenamed(_MODEL_NAMES)
     titles = movies.select("movieid", "title").withColumnsRenamed(_MODEL_NAMES)
-    known = count_by(votes, ["item"]).where(F.col("n") >= min_votes).join(titles, "item", "left_semi")
+    well_known = count_by(votes, ["item"]).where(F.col("n") >= min_votes)
+    candidates = well_known.join(titles, "item", "left_semi")
 
-    best = RatingModel.fit(votes).recommend(candidates=known, seen=votes, n=n)
+    best = RatingModel.fit(votes).recommend(candidates, seen=votes, n=n)
     titled = lookup_join(best, titles, ["item"]).withColumnsRenamed(_FILM_NAMES)
     return titled.select("userid", "position", "movieid", "title", "score")
 

@@ -45,7 +45,8 @@ months AS (
     FROM votes GROUP BY month)
 SELECT *,
     (SELECT avg(rating) FROM votes
-     WHERE rated_at >= month - INTERVAL 11 MONTHS AND rated_at < month + INTERVAL 1 MONTH) AS mean_12m
+     WHERE rated_at >= month - INTERVAL 11 MONTHS
+        AND rated_at < month + INTERVAL 1 MONTH) AS mean_12m
 FROM months
 """
 
@@ -54,3 +55,11 @@ SELECT genre, year(rated_at)::INT AS rating_year, count(*) AS n_votes,
     count(DISTINCT userid) AS n_users
 FROM votes JOIN film_genres USING (movieid) GROUP BY genre, ROLLUP (rating_year)
 """
+
+EARLIER_VOTES = f"{VOTES} FROM votes WHERE rated_at < '2024-01-01'"
+
+VOTES_TO_PREDICT = f"""{VOTES}, earlier AS ({EARLIER_VOTES})
+SELECT userid, movieid, rating FROM votes
+WHERE rated_at >= '2024-01-01'
+    AND userid IN (SELECT userid FROM earlier) AND movieid IN (SELECT movieid FROM earlier)
+"""

@@ -28,7 +28,8 @@ def parse_integer(text: ColumnOrName, data_type: DataType | str = "int") -> Colu
 def parse_decimal_comma(text: ColumnOrName) -> Column:
     """Read ``48,85`` or ``48.85`` as a double, ignoring outer spaces; null unless finite."""
     text = as_column(text)
-    number = F.when(text.rlike(_DECIMAL), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+    with_point = F.replace(text, F.lit(","), F.lit("."))
+    number = F.when(text.rlike(_DECIMAL), with_point.try_cast("double"))
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
@@ -67,3 +68,16 @@ def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def whole_cents(amount: ColumnOrName) -> Column:
     """An amount in cents, half up. Sums of these are exact, whatever the order of the rows."""
     return F.rint(F.round(amount, 2) * 100)
+
+
+def without_float_noise(value: ColumnOrName) -> Column:
+    """A double cut to twelve significant digits, so that sums taken in any order compare equal."""
+    return F.format_string("%.11e", value).cast("double")
+
+
+def wilson_interval(hits: ColumnOrName, trials: ColumnOrName, z: float) -> tuple[Column, Column]:
+    """The ends, in percent, of Wilson's score interval for a rate. It suits rare events too."""
+    hits, trials = as_column(hits).cast("double"), as_column(trials).cast("double")
+    centre = hits + z**2 / 2
+    margin = z * F.sqrt(F.try_divide(hits * (trials - hits), trials) + z**2 / 4)
+    return percent(centre - margin, trials + z**2), percent(centre + margin, trials + z**2)

@@ -12,19 +12,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macadam.operators.joins import SLICE, HotKeys, lookup_join
+from macadam.ml.top_items import top_items
+from macadam.operators.joins import SLICE, HotKeys, lookup_join, skew_join
 from macadam.runtime import concurrently, shuffle_partitions
 from macadam.sources.scratch import checkpoint
 
 _VOTES_PER_BLOCK = 2_000_000
 _MIN_VOTES_PER_BLOCK = 30_000
-_SCORES_IN_MEMORY = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -84,47 +82,16 @@ class RatingModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``score`` to the pairs whose user and item the model knows."""
-        for key, side in (("user", self.users), ("item", self.items)):
-            pairs = lookup_join(pairs, side.toDF(key, f"_{key}_vector"), [key], "inner")
+        pairs = skew_join(pairs, self.users.toDF("user", "_user_vector"), ["user"])
+        pairs = lookup_join(pairs, self.items.toDF("item", "_item_vector"), ["item"], "inner")
         products = F.zip_with("_user_vector", "_item_vector", lambda a, b: a * b)
         score = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
         return pairs.withColumn("score", score).drop("_user_vector", "_item_vector")
 
-    def recommend(
-        self,
-        candidates: DataFrame,
-        seen: DataFrame,
-        n: int,
-        users_per_task: int = 10_000,
-        items_per_task: int = 20_000,
-    ) -> DataFrame:
-        """Every user's ``n`` best ``candidates`` outside ``seen``, with ``position`` and ``score``.
-
-        The result is exact. A task multiplies one block of users with one block of items and
-        emits only each user's best; what a user has seen is gathered per item block, which bounds
-        it. Neither a heavy user nor a large catalogue can therefore overload a task.
-        """
+    def recommend(self, candidates: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+        """Each user's ``n`` best ``candidates`` outside ``seen``, as ``top_items`` gives them."""
         items = checkpoint(self.items.join(candidates, "item", "left_semi"))
-        item_blocks = max(math.ceil(items.count() / items_per_task), 1)
-        user_blocks = max(math.ceil(self.users.count() / users_per_task), 1)
-
-        items = items.withColumn("item_block", _block_of("item", item_blocks))
-        seen_items = (
-            lookup_join(seen.select("user", "item"), items.drop("vector"), ["item"], "inner")
-            .groupBy("user", "item_block")
-            .agg(F.collect_set("item").alias("seen"))
-        )
-        user_side = (
-            self.users.withColumn("item_block", _every_block(item_blocks))
-            .join(seen_items, ["user", "item_block"], "left")
-            .withColumn("user_block", _block_of("user", user_blocks))
-        )
-        item_side = items.withColumn("user_block", _every_block(user_blocks))
-        best = _best_per_block(user_side, item_side, n)
-        if item_blocks == 1:
-            return best
-        order = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-        return best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n)
+        return top_items(self.users, items, seen, n)
 
 
 def _remove_bias(
@@ -148,54 +115,10 @@ def _remove_bias(
     return indexed, joined.withColumn("rating", F.col("rating") - F.col("bias")).drop(SLICE, "bias")
 
 
-def _vectors(indexed: DataFrame, key: str, factors: DataFrame, rank: int, *tail: Column) -> DataFrame:
+def _vectors(
+    indexed: DataFrame, key: str, factors: DataFrame, rank: int, *tail: Column
+) -> DataFrame:
     """Each id's factors, averaged over its indexes, followed by the terms that carry the biases."""
     joined = indexed.join(factors.withColumnRenamed("id", f"{key}_index"), f"{key}_index")
     averages = (F.avg(F.col("features")[place]) for place in range(rank))
     return joined.groupBy(key, "bias").agg(F.array(*averages, *tail).alias("vector")).drop("bias")
-
-
-def _block_of(key: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
-
-
-def _every_block(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-
-def _best_per_block(user_side: DataFrame, item_side: DataFrame, n: int) -> DataFrame:
-    def best(users: pa.Table, items: pa.Table) -> pa.Table:
-        items = items.sort_by("item")
-        item_ids = items["item"].to_numpy()
-        keep = min(n, len(items))
-        top = np.empty((len(users), keep), dtype=np.int64)
-        top_scores = np.empty((len(users), keep))
-
-        def matrix(table: pa.Table) -> np.ndarray:
-            return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-
-        step = max(_SCORES_IN_MEMORY // max(len(items), 1), 1)
-        for start in range(0, len(users) if keep else 0, step):
-            chunk = users.slice(start, step)
-            scores = matrix(chunk) @ matrix(items).T
-            seen = chunk["seen"].combine_chunks()
-            seen_places = np.searchsorted(item_ids, seen.flatten().to_numpy())
-            scores[seen.value_parent_indices().to_numpy(), seen_places] = -np.inf
-            places = np.argpartition(scores, -keep, axis=1)[:, -keep:]
-            order = np.argsort(-np.take_along_axis(scores, places, axis=1), axis=1)
-            top[start : start + step] = places = np.take_along_axis(places, order, axis=1)
-            top_scores[start : start + step] = np.take_along_axis(scores, places, axis=1)
-
-        row, position = np.nonzero(np.isfinite(top_scores))
-        return pa.table(
-            {
-                "user": users["user"].take(row),
-                "position": (position + 1).astype(np.int32),
-                "item": item_ids[top[row, position]],
-                "score": top_scores[row, position],
-            }
-        )
-
-    blocks = ["user_block", "item_block"]
-    paired = user_side.groupBy(*blocks).cogroup(item_side.groupBy(*blocks))
-    return paired.applyInArrow(best, "user bigint, position int, item bigint, score double")

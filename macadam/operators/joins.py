@@ -55,7 +55,8 @@ class HotKeys:
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         slices = F.ceil(share * shuffle_partitions(spark) * SLICES_PER_PARTITION).alias(_SLICES)
-        hot = counts.select(*keys, slices).where(F.col(_SLICES) > SLICES_PER_PARTITION / 2).toArrow()
+        is_hot = F.col(_SLICES) > SLICES_PER_PARTITION / 2
+        hot = counts.select(*keys, slices).where(is_hot).toArrow()
         return cls(tuple(keys), spark.createDataFrame(hot) if hot.num_rows else None)
 
     def scatter(self, rows: DataFrame, unique: Sequence[str] = ()) -> DataFrame:

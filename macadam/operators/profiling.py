@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.functions.numbers import parse_decimal_comma, percent, total
-from macadam.operators.aggregates import count_by, grand_total
+from macadam.operators.aggregates import count_by, grand_total, sum_by, union_all, with_share
 from macadam.operators.cleaning import drop_duplicate_rows, require_key
 from macadam.operators.joins import lookup_join
 from macadam.sources.scratch import checkpoint
@@ -118,6 +118,29 @@ def code_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("pct", percent("n", grand_total(counts, "n") / len(columns)))
 
 
+def code_drift(rows: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
+    """How far each category column's mix of codes moved since the ``period`` before.
+
+    ``pct_moved`` is the percentage of rows that would have to change code to restore the earlier
+    mix. ``n_new_codes`` and ``n_lost_codes`` count the codes that only one of the two periods has.
+    A period whose predecessor has no rows is left out.
+    """
+    codes = require_key(rows, period).unpivot(period, list(columns), "column_name", "code")
+    counts = checkpoint(count_by(codes, ["column_name", period, "code"]))
+    shares = with_share(counts, ["column_name", period], "n", "pct")
+    earlier = shares.withColumn(period, F.try_add(period, F.lit(1))).withColumnRenamed("pct", "was")
+    paired = sum_by(union_all([shares, earlier]), ["column_name", period, "code"], "pct", "was")
+
+    now, was = F.col("pct"), F.col("was")
+    drift = paired.groupBy("column_name", period).agg(
+        (F.sum(F.abs(now - was)) / 2).alias("pct_moved"),
+        F.count_if(was == 0).alias("n_new_codes"),
+        F.count_if(now == 0).alias("n_lost_codes"),
+        ((F.max(now) > 0) & (F.max(was) > 0)).alias("_comparable"),
+    )
+    return drift.where("_comparable").drop("_comparable")
+
+
 def group_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with ``n_rows`` and, per column, ``n_<column>_groups``; null is a group."""
     sets = [[name] for name in columns]

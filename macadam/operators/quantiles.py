@@ -100,7 +100,7 @@ def approx_quantiles(
     quantiles: Mapping[str, float],
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Per group, the count ``n`` and values whose rank is within ``rank_error`` of each quantile."""
+    """Per group, the count ``n`` and a value within ``rank_error`` of each quantile's rank."""
     sketch = F.percentile_approx(value, list(quantiles.values()), round(1 / rank_error))
     picks = (sketch[index].alias(name) for index, name in enumerate(quantiles))
     return rows.groupBy(*groups).agg(F.count(value).alias("n"), *picks)

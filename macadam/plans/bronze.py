@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from macadam.functions.numbers import indicator
 from macadam.operators.aggregates import stack, sum_by, union_all
 from macadam.runtime import concurrently
+from macadam.sources.parquet import store
 from macadam.sources.raw_files import RawFiles
 from macadam.spec import TableSpec
 
@@ -31,28 +32,24 @@ def expected_names(specs: Sequence[TableSpec]) -> Column:
 def load_bronze(files: RawFiles, specs: Sequence[TableSpec], output_dir: str) -> DataFrame:
     """Load each table's files and return a report with one row per file.
 
-    Replaces ``bronze/<table>`` with the typed rows of the files whose header is right, and
-    ``quarantine`` with the bytes of their malformed lines and of all lines of the other files.
-    Both keep the ``file_name``. The report's counts come from what was stored.
+    ``bronze/<table>`` gets the typed rows of the files whose header is right, and ``quarantine``
+    the bytes of their malformed lines and of all lines of the other files. Both keep the
+    ``file_name``, and the report counts what they hold. An earlier load is never overwritten, as
+    its quarantine may still await repair: give each load its own ``output_dir``.
     """
 
     def load(spec: TableSpec) -> tuple[DataFrame, DataFrame]:
         own = files.matching(files_of(spec))
-        stored = _store(own.read_checked(spec.schema), f"{output_dir}/bronze/{spec.name}")
+        stored = store(own.read_checked(spec.schema), f"{output_dir}/bronze/{spec.name}")
         return stored.select("file_name", "malformed_line"), own.refused_lines(spec.schema)
 
     loaded, refused = map(union_all, zip(*concurrently(files.lines.sparkSession, load, specs)))
     malformed = loaded.where(F.isnotnull("malformed_line")).toDF("file_name", "line")
     rejects = stack({"malformed_line": malformed, "wrong_header": refused}, "reason")
-    quarantine = _store(rejects.hint("rebalance"), f"{output_dir}/quarantine")
+    quarantine = store(rejects.hint("rebalance"), f"{output_dir}/quarantine")
     return _report(files.matching(files_of(*specs)).headers, specs, loaded, quarantine)
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _report(
     headers: DataFrame, specs: Sequence[TableSpec], loaded: DataFrame, quarantine: DataFrame
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from macadam.functions import ColumnOrName
 from macadam.sources.delimited import write_csv
+from macadam.sources.storage import check_replaceable
 
 
 def publish_summary(summary: DataFrame, order: Sequence[ColumnOrName], path: str) -> DataFrame:
@@ -14,8 +15,10 @@ def publish_summary(summary: DataFrame, order: Sequence[ColumnOrName], path: str
     The summary is computed once and in parallel. Only its result passes through the one task that
     writes a file, so this is for aggregates, not for row-level data.
     """
-    single = summary.repartition(1).sortWithinPartitions(*order)
-    single.write.parquet(f"{path}/parquet", mode="overwrite")
-    stored = summary.sparkSession.read.schema(summary.schema).parquet(f"{path}/parquet")
-    write_csv(stored.coalesce(1).sortWithinPartitions(*order), f"{path}/csv")
+    spark, parquet_path, csv_path = summary.sparkSession, f"{path}/parquet", f"{path}/csv"
+    check_replaceable(spark, parquet_path)
+    check_replaceable(spark, csv_path)
+    summary.repartition(1).sortWithinPartitions(*order).write.parquet(parquet_path, "overwrite")
+    stored = spark.read.schema(summary.schema).parquet(parquet_path)
+    write_csv(stored.coalesce(1).sortWithinPartitions(*order), csv_path, mode="overwrite")
     return stored

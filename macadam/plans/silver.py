@@ -29,12 +29,12 @@ class LoadProfile:
 
 
 def read_silver(spark: SparkSession, silver_dir: str, spec: TableSpec) -> DataFrame:
-    return parquet.read_partitioned(spark, f"{silver_dir}/{spec.name}", spec.silver_schema)
+    return parquet.read_partitioned(spark, spec.path_in(silver_dir), spec.silver_schema)
 
 
 def load_silver(raw: DataFrame, spec: TableSpec, silver_dir: str) -> None:
     """Clean and repair ``raw``, and replace the table ``<silver_dir>/<name>`` with it."""
-    parquet.overwrite_table(to_silver(raw, spec), f"{silver_dir}/{spec.name}", spec.partition_by)
+    parquet.overwrite_table(to_silver(raw, spec), spec.path_in(silver_dir), spec.partition_by)
 
 
 def load_and_profile(raw: DataFrame, spec: TableSpec, silver_dir: str) -> LoadProfile:
@@ -49,7 +49,7 @@ def load_and_profile(raw: DataFrame, spec: TableSpec, silver_dir: str) -> LoadPr
     rows = parse_values(require_key(rows, spec.key).drop(profiling.COPIES), spec)
     rows = _observe(rows, before_bounds, profiling.summary_measures(spec.bounds))
     rows = _observe(bound_values(rows, spec), nulls, profiling.null_measures(spec.columns))
-    parquet.overwrite_gathered(rows, f"{silver_dir}/{spec.name}", spec.partition_by)
+    parquet.overwrite_gathered(rows, spec.path_in(silver_dir), spec.partition_by)
     return LoadProfile(*(json.loads(seen.get["json"]) for seen in (cleaning, before_bounds, nulls)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.functions.dates import month_number, month_start
-from macadam.functions.numbers import percent
+from macadam.functions.numbers import percent, without_float_noise
 from macadam.operators.aggregates import count_by, grand_total, sum_by, with_share
 from macadam.operators.cleaning import require_key
 from macadam.operators.joins import join_on
@@ -42,7 +42,24 @@ def commune_ranking(sales: DataFrame, ranks: int = 5) -> DataFrame:
     communes = require_key(sales, *COMMUNE).groupBy(*COMMUNE).agg(
         F.count("*").alias("n_sales"), F.avg("price_m2").alias("mean_price")
     )
-    return top_ranked(communes, "mean_price", [DEPARTMENT], ranks)
+    comparable = communes.withColumn("level", without_float_noise("mean_price"))
+    return top_ranked(comparable, "level", [DEPARTMENT], ranks).drop("level")
+
+
+def deed_prices(sales: DataFrame) -> DataFrame:
+    """The price per square metre of each whole deed.
+
+    A deed's price is repeated on every property in it, so the price of a single row is too high
+    whenever several were sold together. ``overstatement`` is by how many times, on average.
+    """
+    price, surface = F.max("valeur_fonciere"), F.sum("surface_reelle_bati")
+    return sales.groupBy("id_mutation").agg(
+        F.count("*").alias("n_properties"),
+        price.alias("price"),
+        surface.alias("surface"),
+        (price / surface).alias("price_m2"),
+        (F.avg("price_m2") / (price / surface)).alias("overstatement"),
+    )
 
 
 def monthly_prices(sales: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from macadam.sources.delimited import CsvFormat, read_csv
 def load_silver(
     spark: SparkSession,
     csv_paths: str | Sequence[str],
-    silver_path: str,
+    silver_dir: str,
     csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
-    """Replace the silver table with the sales in gzip or plain CSV files; return the stored rows."""
+    """Replace the silver table with the sales in gzip or plain CSV files, and return its rows."""
     raw = read_csv(spark, csv_paths, MUTATIONS.schema, csv_format)
-    parquet.overwrite_table(valid_sales(raw), silver_path, MUTATIONS.partition_by)
-    return read_silver(spark, silver_path)
+    parquet.overwrite_table(valid_sales(raw), MUTATIONS.path_in(silver_dir), MUTATIONS.partition_by)
+    return read_silver(spark, silver_dir)
 
 
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    return parquet.read_partitioned(spark, silver_path, SALES_SCHEMA)
+def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    return parquet.read_partitioned(spark, MUTATIONS.path_in(silver_dir), SALES_SCHEMA)

@@ -34,3 +34,8 @@ def property_monthly_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def property_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each department's sales divide among houses, flats and other property types."""
     return analyses.type_shares(_sales(spark, tables_dir))
+
+
+def property_deed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price per square metre of whole deeds, which single rows overstate."""
+    return analyses.deed_prices(_sales(spark, tables_dir))

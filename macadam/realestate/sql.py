@@ -43,3 +43,10 @@ SELECT code_departement, type_local, count(*) AS n_sales,
     100 * sum(count(*)) OVER (PARTITION BY type_local) / sum(count(*)) OVER () AS pct_everywhere
 FROM sales GROUP BY code_departement, type_local
 """
+
+DEED_PRICES = f"""{SALES}
+SELECT id_mutation, count(*) AS n_properties, max(valeur_fonciere) AS price,
+    sum(surface_reelle_bati)::BIGINT AS surface, price / surface AS price_m2,
+    avg(sales.price_m2) * surface / price AS overstatement
+FROM sales GROUP BY id_mutation
+"""

@@ -60,8 +60,12 @@ def read_csv(
 
 
 def write_csv(
-    rows: DataFrame, path: str, csv_format: CsvFormat = CsvFormat(), compression: str = "none"
+    rows: DataFrame,
+    path: str,
+    csv_format: CsvFormat = CsvFormat(),
+    compression: str = "none",
+    mode: str = "errorifexists",
 ) -> None:
-    """Replace the folder ``path`` with CSV files that ``read_csv`` reads back unchanged."""
+    """Write a folder of CSV files that ``read_csv`` reads back unchanged."""
     writer = rows.write.options(**csv_format.options, timestampNTZFormat=_MICROSECONDS)
-    writer.csv(path, mode="overwrite", compression=compression)
+    writer.csv(path, mode=mode, compression=compression)

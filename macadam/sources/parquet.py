@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macadam.sources.storage import Location
+from macadam.sources.storage import Location, check_replaceable
 from macadam.spec import TableSpec
 
 PartitionValues = Collection[str | int | date | None]
@@ -69,6 +69,12 @@ def read_partitions(
     return PrunedScan(read_folders(spark, path, folders, schema), folders)
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new, unpartitioned table and return its stored rows."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def gather_partitions(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Shuffle rows for writing: few files for small partitions, many tasks for hot ones."""
     return rows.hint("rebalance", *partition_by)
@@ -76,6 +82,7 @@ def gather_partitions(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 def overwrite_gathered(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the whole table with rows that have been through ``gather_partitions``."""
+    check_replaceable(rows.sparkSession, path, *partition_by)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macadam.sources.parquet import store
 from macadam.sources.storage import Location
 
 
@@ -33,6 +34,4 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute a large result once, as Parquet, so that later passes read only what they need."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")

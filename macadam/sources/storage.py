@@ -56,3 +56,14 @@ class Location:
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder
+
+
+def check_replaceable(spark: SparkSession, path: str, *partition_by: str) -> None:
+    """Refuse to overwrite a folder unless it is new or holds only a table of the same layout.
+
+    A mistyped output path then fails the job instead of wiping whatever lies there.
+    """
+    own = ("_SUCCESS", "_temporary", f"{partition_by[0]}=" if partition_by else "part-")
+    foreign = [name for name in Location(spark, path).names() if not name.startswith(own)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output of this job: it holds {foreign[0]}")

@@ -48,12 +48,18 @@ class VersionedTable:
         self.partition_by = partition_by
         self._data = Location(spark, path) / "data"
         self._versions = Location(spark, path) / "versions"
+        self._newest: int | None = None
 
     def current(self) -> Version:
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if not published:
+        """The newest version. The log is listed once; later calls only look for successors."""
+        if self._newest is None:
+            published = [name for name in self._versions.names() if name.endswith(".json")]
+            self._newest = int(published[-1].removesuffix(".json")) if published else 0
+        while self._version_file(self._newest + 1).exists():
+            self._newest += 1
+        if self._newest == 0:
             return Version()
-        return Version(**json.loads((self._versions / published[-1]).read_text()))
+        return Version(**json.loads(self._version_file(self._newest).read_text()))
 
     def folders(self, partitions: PartitionValues | None = None) -> list[str]:
         """The current folders of the given partitions, or of the whole table."""
@@ -114,4 +120,7 @@ class VersionedTable:
     def _publish(self, version: Version) -> None:
         draft = self._versions / f"draft-{uuid4().hex}"
         draft.write_text(json.dumps(asdict(version)))
-        draft.move_to(self._versions / f"{version.number:010d}.json")
+        draft.move_to(self._version_file(version.number))
+
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number:010d}.json"

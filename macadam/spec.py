@@ -71,6 +71,10 @@ class TableSpec:
             ]
         )
 
+    def path_in(self, layer_dir: str) -> str:
+        """Where this table lies in the folder of a layer."""
+        return f"{layer_dir}/{self.name}"
+
     def with_bounds(self, bounds: Mapping[str, Bounds]) -> TableSpec:
         """Return a copy that uses those of ``bounds`` that name a column of this table."""
         own = {name: limits for name, limits in bounds.items() if name in self.columns}

@@ -26,7 +26,9 @@ def watch_folder(
     reader = spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
     )
-    return reader.options(**csv_format.options).csv(folder) if csv_format else reader.parquet(folder)
+    if csv_format is None:
+        return reader.parquet(folder)
+    return reader.options(**csv_format.options).csv(folder)
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

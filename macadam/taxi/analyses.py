@@ -67,8 +67,10 @@ def revenue_by_weekday_hour(trips: DataFrame) -> DataFrame:
 def monthly_trend(trips: DataFrame) -> DataFrame:
     """Trips and revenue per month of pickup, against the calendar month before."""
     months = revenue_by(trips, month_start("pickup_at").alias("month"))
-    months = months.withColumn("previous_revenue", earlier_value("revenue", month_number("month"), 1))
-    return months.withColumn("pct_of_previous", percent("revenue", "previous_revenue"))
+    previous = earlier_value("revenue", month_number("month"), 1)
+    return months.withColumns(
+        {"previous_revenue": previous, "pct_of_previous": percent("revenue", previous)}
+    )
 
 
 def zone_tip_ranking(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -11,19 +11,19 @@ from macadam.sources import parquet
 from macadam.taxi.tables import TRIPS, trip_rules, valid_trips
 
 
-def load_silver(spark: SparkSession, monthly_paths: Sequence[str], silver_path: str) -> DataFrame:
+def load_silver(spark: SparkSession, monthly_paths: Sequence[str], silver_dir: str) -> DataFrame:
     """Replace the silver table with the valid trips of Parquet files, folders or glob patterns.
 
     Returns the number of rows per ``file_month`` and ``outcome``: kept, duplicate, or the first
     rule that the trip breaks.
     """
     raw = spark.read.schema(TRIPS.schema).parquet(*monthly_paths, recursiveFileLookup=True)
-    parquet.overwrite_table(valid_trips(raw), silver_path, TRIPS.partition_by)
-    return _outcomes(raw, read_silver(spark, silver_path))
+    parquet.overwrite_table(valid_trips(raw), TRIPS.path_in(silver_dir), TRIPS.partition_by)
+    return _outcomes(raw, read_silver(spark, silver_dir))
 
 
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    return parquet.read_partitioned(spark, silver_path, TRIPS.schema)
+def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    return parquet.read_partitioned(spark, TRIPS.path_in(silver_dir), TRIPS.schema)
 
 
 def _outcomes(raw: DataFrame, stored: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def _outcomes(raw: DataFrame, stored: DataFrame) -> DataFrame:
     # A partition folder reads an empty month back as null, so both sides count them alike.
     month = F.coalesce("file_month", F.lit("")).alias("file_month")
     rejected = raw.withColumn("outcome", first_fault(trip_rules())).where(F.isnotnull("outcome"))
-    originals = union_all([drop_duplicate_rows(rejected), stored.withColumn("outcome", F.lit("kept"))])
+    kept = stored.withColumn("outcome", F.lit("kept"))
+    originals = kept.unionByName(drop_duplicate_rows(rejected))
     counts = count_by(originals, [month, "outcome"], "n_rows")
 
     ledger = [count_by(raw, [month], "n_rows"), counts.withColumn("n_rows", -F.col("n_rows"))]

@@ -69,7 +69,7 @@ CHOICES = {
     "rating": [None, NAN, 0.0, -1.0, 0.75, 45.0, *[halves / 2 for halves in range(1, 11)] * 2],
     "rated_at": [*MOMENTS, datetime(2023, 1, 15), datetime(2023, 2, 15)],
     "title": TEXTS[1:] + LINE_BREAKS,
-    "genres": [None, "", "|", "Drama", "Drama", "drama", "Drama|Drama", " Drama | War", "War||Noir"],
+    "genres": [None, "", "|", "Drama", "Drama", "drama", "Drama|Drama", " Drama | War", "War||Spy"],
 }
 CHOICES_BY_TYPE = {"string": TEXTS, "int": CODES, "double": AMOUNTS}
 DURATIONS = [timedelta(minutes=minutes) for minutes in (-5, 0, 1e-6, 7.5, 30, 45, 90, 1440)]

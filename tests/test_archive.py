@@ -26,14 +26,14 @@ def archive(request, spark, folder):
 
 
 def test_checked_scan_keeps_every_later_line_and_reports_refused_files(archive, tmp_path):
-    rows = archive.scan_checked(USAGERS, str(tmp_path))
+    rows = archive.scan_checked(USAGERS, str(tmp_path / "refused"))
     assert rows.columns == ["file_name", *USAGERS.columns]
     first_file = [(1, "Zoé", 2)] * 2 + [(2, "a;b", None)] + [(None, "ID_USAGER", None)] * 2
     second_file = [(3, "p", None), (None, "p", None), (3, "long", 1), (4, "short", None)]
     only_spaces = [(None, None, None)]
     assert_rows(rows.select("num_acc", "id_usager", "grav"), first_file + second_file + only_spaces)
 
-    (report,) = tmp_path.glob("*.csv")
+    (report,) = tmp_path.glob("refused/*.csv")
     assert list(csv.DictReader(report.read_text().splitlines())) == [
         {"file_name": "usagers-2020-0001.csv", "header": "grav;num_acc;grav"}
     ]
@@ -145,11 +145,13 @@ def test_bronze_load_quarantines_what_does_not_fit(
         assert stored.select(*spec.columns).schema == spec.schema
 
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
-    refused = [(row.file_name, line) for row in report if not row.header_ok for line in FILES[row[0]]]
+    refused_names = [row.file_name for row in report if not row.header_ok]
+    refused = [(name, line) for name in refused_names for line in FILES[name]]
     malformed = [("usagers-2019-0001.csv", line) for line in FILES["usagers-2019-0001.csv"][4:]]
     malformed += [("usagers-2019-0002.csv", line) for line in FILES["usagers-2019-0002.csv"][1:]]
     for reason, expected in (("wrong_header", refused), ("malformed_line", malformed)):
-        assert_rows([(r.file_name, bytes(r.line)) for r in quarantine if r.reason == reason], expected)
+        copied = [(row.file_name, bytes(row.line)) for row in quarantine if row.reason == reason]
+        assert_rows(copied, expected)
 
 
 def test_fatality_by_year_counts_a_row_once_across_encodings(spark, folder, tmp_path):

@@ -26,7 +26,8 @@ def check(request, spark):
 
 def test_decimal_comma(check):
     readable = {"48,85": 48.85, " -22,43 ": -22.43, "2.5": 2.5, "+7": 7.0, ",5": 0.5, "1e2": 100.0}
-    unreadable = [None, "", " ", ",", "abc", "1,2,3", "NaN", "inf", "1e999", "-1e999", "1d", "0x1p3"]
+    unreadable = [None, "", " ", ",", "abc", "1,2,3", "1d", "0x1p3"]
+    unreadable += ["NaN", "inf", "1e999", "-1e999"]
     check(numbers.parse_decimal_comma, "string", readable | dict.fromkeys(unreadable))
 
 

@@ -56,7 +56,7 @@ def test_silver_holds_the_clean_rows_in_partitions(spark, typical_tables, finish
         pytest.param("department", sql.DEPARTMENT_RANKING, id="department"),
     ],
 )
-def test_each_summary_is_one_parquet_and_one_csv_file(typical_tables, finished_run, name, statement):
+def test_a_summary_is_one_parquet_and_one_csv_file(typical_tables, finished_run, name, statement):
     output, result = finished_run
     summary = result.summaries[name]
     assert_matches_sql(summary, statement, typical_tables)
@@ -85,7 +85,8 @@ def test_a_second_run_leaves_nothing_of_the_first(spark, tmp_path):
     elsewhere = accident(1, 2024, 1)
     elsewhere[CARACT.columns.index("dep")] = "75"
     first = deliver(tmp_path / "first", caract=[elsewhere], usagers=[person(1)])
-    second = deliver(tmp_path / "second", caract=[accident(2, 2024, 5)], usagers=[person(2, grav=2)])
+    killed = person(2, grav=2)
+    second = deliver(tmp_path / "second", caract=[accident(2, 2024, 5)], usagers=[killed])
     output = tmp_path / "output"
 
     cli.main(["accidents", first, str(output)])
@@ -129,8 +130,8 @@ def test_every_taxi_row_gets_the_first_outcome_that_applies(spark, tmp_path):
         (tmp_path / month).mkdir()
         write_table(tmp_path / month, TRIPS, [{**trip, "file_month": month} for trip in trips])
 
-    silver_path = str(tmp_path / "silver")
-    outcomes = taxi_etl.load_silver(spark, [str(tmp_path / month) for month in months], silver_path)
+    silver_dir = str(tmp_path / "silver")
+    outcomes = taxi_etl.load_silver(spark, [str(tmp_path / month) for month in months], silver_dir)
     assert_rows(
         outcomes,
         [
@@ -142,7 +143,7 @@ def test_every_taxi_row_gets_the_first_outcome_that_applies(spark, tmp_path):
             ("2024-02", "bad_amount", 1),
         ],
     )
-    stored = taxi_etl.read_silver(spark, silver_path).select("file_month", "pickup_at")
+    stored = taxi_etl.read_silver(spark, silver_dir).select("file_month", "pickup_at")
     assert_rows(stored, [(month, good["pickup_at"]) for month in months])
 
 

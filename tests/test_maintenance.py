@@ -47,7 +47,7 @@ def test_recoding_departments_writes_only_the_rows_that_move(spark, tmp_path):
 def people(spark, tmp_path):
     table = maintenance.person_table(spark, str(tmp_path))
     stored = [("a", 1, 1), ("a", 2, 4), ("b", 1, 1), (None, 1, 1), ("c", 3, 1)]
-    rows = ({"num_acc": 1, "id_usager": who, "catu": catu, "grav": grav} for who, catu, grav in stored)
+    rows = (dict(zip(["id_usager", "catu", "grav"], values), num_acc=1) for values in stored)
     maintenance.load_people(table, table_of(spark, USAGERS.schema, rows))
     return table
 

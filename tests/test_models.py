@@ -11,8 +11,9 @@ from macadam.accidents import sql as accident_sql
 from macadam.accidents.tables import CARACT, USAGERS
 from macadam.films import queries as films
 from macadam.films import recommendations
-from macadam.films.sql import VOTES
+from macadam.films.sql import EARLIER_VOTES, VOTES, VOTES_TO_PREDICT
 from macadam.films.tables import RATINGS, valid_votes
+from macadam.ml import top_items
 from macadam.ml.logistic import LogisticModel
 from macadam.ml.recommender import RatingModel
 from macadam.operators.cleaning import to_silver
@@ -56,7 +57,7 @@ def test_tip_model_equals_numpy_least_squares(spark):
         pytest.param([], id="no_trips"),
         pytest.param([(1.0, 5.0, 1.0), (2.0, 9.0, 0.0)], id="two_trips"),
         pytest.param([(0.1, float(n), 1.0) for n in range(30)], id="constant_distance"),
-        pytest.param([(n / 10, 3 + n * 0.7, n % 3.0) for n in range(30)], id="fare_follows_distance"),
+        pytest.param([(n / 10, 3 + n * 0.7, n % 3.0) for n in range(30)], id="collinear"),
     ],
 )
 def test_a_fit_that_is_not_unique_gives_nulls(spark, earlier):
@@ -75,16 +76,14 @@ def test_logistic_model_finds_the_rate_of_each_level(spark):
 
 
 def test_every_person_of_the_newest_year_gets_a_probability(spark, tables):
-    statement = f"""{accident_sql.CLEAN}
-        SELECT num_acc, id_usager, grav IS NOT DISTINCT FROM 2 AS killed FROM clean_usagers
-        WHERE num_acc IN (SELECT num_acc FROM caract WHERE an >= 2024)"""
     scored = accidents.fatality_risk_model(spark, tables)
-    assert_matches_sql(scored.drop("p_killed"), statement, tables)
+    assert_matches_sql(scored.drop("p_killed"), accident_sql.PEOPLE_TO_SCORE, tables)
     assert all(0 <= row.p_killed <= 1 for row in scored.collect())
 
 
 def test_risk_model_separates_the_killed_without_seeing_their_labels(spark, typical_tables):
-    silver = (to_silver(read_table(spark, typical_tables, spec), spec) for spec in (CARACT, USAGERS))
+    specs = (CARACT, USAGERS)
+    silver = (to_silver(read_table(spark, typical_tables, spec), spec) for spec in specs)
     examples = risk.risk_examples(*silver)
     scored = risk.score_from_year(examples, 2024).toPandas()
     killed, others = (scored.p_killed[side].to_numpy() for side in (scored.killed, ~scored.killed))
@@ -98,24 +97,37 @@ def test_risk_model_separates_the_killed_without_seeing_their_labels(spark, typi
     assert sorted(rescored.p_killed) == pytest.approx(sorted(scored.p_killed), rel=1e-6)
 
 
+def test_calibration_sets_expected_against_actual_deaths(spark):
+    people = [(0.01, False), (0.015, True), (0.3, False), (0.4, True), (0.99, True)]
+    bands = risk.calibration(spark.createDataFrame(people, "p_killed double, killed boolean"))
+    assert_rows(bands, [(2.0**-7, 2, 0.025, 1), (0.25, 2, 0.7, 1), (0.5, 1, 0.99, 1)])
+
+
+def test_calibration_covers_everybody_who_is_scored(spark, awkward_tables):
+    people = sql_rows(accident_sql.PEOPLE_TO_SCORE, awkward_tables)
+    bands = accidents.fatality_risk_calibration(spark, awkward_tables)
+    totals = bands.agg(F.sum("n_people"), F.sum("n_killed"))
+    assert_rows(totals, [(len(people), sum(killed for *_, killed in people))])
+
+
 @pytest.mark.parametrize("block", [10_000, 7], ids=["one_block", "many_blocks"])
-def test_recommendations_equal_scoring_every_pair(spark, block):
+def test_recommendations_equal_scoring_every_pair(spark, monkeypatch, block):
+    monkeypatch.setattr(top_items, "_SCORES_IN_MEMORY", 100)
     rng = np.random.default_rng(0)
     users, items = rng.normal(size=(30, 4)), rng.normal(size=(40, 4))
     seen = [(u, i) for u in range(29) for i in range(40) if rng.random() < 1 - u / 20]
-    model = RatingModel(
-        spark.createDataFrame(enumerate(users.tolist()), "user bigint, vector array<double>"),
-        spark.createDataFrame(enumerate(items.tolist()), "item bigint, vector array<double>"),
-    )
     expected = []
     for user, scores in enumerate((users @ items.T).tolist()):
         unseen = [item for item in range(35) if (user, item) not in seen]
         best = sorted(unseen, key=scores.__getitem__, reverse=True)[:5]
         expected += [(user, position, item, scores[item]) for position, item in enumerate(best, 1)]
 
-    candidates = spark.range(35).toDF("item")
+    sides = (
+        spark.createDataFrame(enumerate(vectors.tolist()), f"{key} bigint, vector array<double>")
+        for key, vectors in (("user", users), ("item", items[:35]))
+    )
     votes = spark.createDataFrame(seen, "user bigint, item bigint")
-    assert_rows(model.recommend(candidates, votes, 5, block, block), expected)
+    assert_rows(top_items.top_items(*sides, votes, 5, block, block), expected)
 
 
 def test_rating_model_learns_tastes_when_one_item_has_a_third_of_the_votes(spark):
@@ -160,17 +172,12 @@ def test_every_user_gets_their_best_unseen_films(spark, tables):
 
 
 def test_later_ratings_are_predicted_better_than_by_the_mean(spark, tables):
-    split = f"{VOTES}, earlier AS (FROM votes WHERE rated_at < '2024-01-01')"
-    statement = f"""{split}
-        SELECT userid, movieid, rating FROM votes
-        SEMI JOIN earlier USING (userid) SEMI JOIN earlier e USING (movieid)
-        WHERE rated_at >= '2024-01-01'"""
     result = films.rating_prediction_holdout(spark, tables)
-    assert_matches_sql(result.drop("predicted_rating"), statement, tables)
+    assert_matches_sql(result.drop("predicted_rating"), VOTES_TO_PREDICT, tables)
 
     later = result.toPandas()
     assert later.predicted_rating.between(0.5, 5).all()
-    ((n_earlier, mean),) = sql_rows(f"{split} SELECT count(*), avg(rating) FROM earlier", tables)
+    ((n_earlier, mean),) = sql_rows(f"SELECT count(*), avg(rating) FROM ({EARLIER_VOTES})", tables)
     if n_earlier >= 5000:
         assert rmse(later.predicted_rating - later.rating) <= 0.8 * rmse(mean - later.rating)
 
@@ -180,8 +187,6 @@ def test_later_ratings_do_not_influence_their_prediction(spark, awkward_tables):
     votes = valid_votes(read_table(spark, awkward_tables, RATINGS))
     earlier = F.when(F.year("rated_at") < cutoff.year, F.col("rating"))
     altered = votes.withColumn("rating", earlier.otherwise(0.5))
-    first, second = (
-        {row[:2]: row.predicted_rating for row in recommendations.predict_later(v, cutoff).collect()}
-        for v in (votes, altered)
-    )
+    results = (recommendations.predict_later(rows, cutoff).collect() for rows in (votes, altered))
+    first, second = ({row[:2]: row.predicted_rating for row in result} for result in results)
     assert first and first == pytest.approx(second, rel=1e-4)

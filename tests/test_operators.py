@@ -58,7 +58,8 @@ def test_exact_quantiles_equal_numpy(spark, values_per_task):
         None: [float(rng.randrange(4)) for _ in range(100)],
     }
     pairs = [(group, value) for group, values in samples.items() for value in values]
-    rows = spark.createDataFrame([*pairs, ("pair", None), ("no_values", None)], "g string, v double")
+    pairs += [("pair", None), ("no_values", None)]
+    rows = spark.createDataFrame(pairs, "g string, v double")
     wanted = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
     result = quantiles.exact_quantiles(rows, ["g"], "v", wanted, values_per_task).collect()
     assert {row.g: list(row[1:]) for row in result} == {
@@ -93,9 +94,10 @@ def flood_fill(weights):
 
 
 SPAN = range(-20, 21)
+GRID = [(y, x) for y in SPAN for x in SPAN]
 SHAPES = {
-    "scatter": random.Random(0).sample([(y, x) for y in SPAN for x in SPAN], 620),
-    "serpent": [(y, x) for y in SPAN for x in SPAN if y % 2 == 0 or x == (20 if y % 4 == 1 else -20)],
+    "scatter": random.Random(0).sample(GRID, 620),
+    "serpent": [(y, x) for y, x in GRID if y % 2 == 0 or x == (20 if y % 4 == 1 else -20)],
     "opposite_edges": [(y, x) for y in SPAN for x in (-20, 20)],
     "diagonal": [(y, -y) for y in SPAN],
 }

@@ -45,6 +45,10 @@ STATEMENTS = {
     accidents.commune_ranking: accident_sql.COMMUNE_RANKING,
     accidents.accident_hotspot_grid: accident_sql.HOTSPOT_GRID,
     accidents.accident_hotspot_clusters: accident_sql.HOTSPOT_CLUSTERS,
+    accidents.code_drift_by_year: accident_sql.CODE_DRIFT_BY_YEAR,
+    accidents.fatality_rate_intervals: accident_sql.FATALITY_RATE_INTERVALS,
+    accidents.fatality_rate_by_speed_limit: accident_sql.FATALITY_RATE_BY_SPEED_LIMIT,
+    accidents.misplaced_accidents: accident_sql.MISPLACED_ACCIDENTS,
     steps.repeated_rows: accident_sql.REPEATED_ROWS,
     steps.distinct_people: accident_sql.DISTINCT_PEOPLE,
     steps.keyed_vehicles: accident_sql.KEYED_VEHICLES,
@@ -77,6 +81,7 @@ STATEMENTS = {
     realestate.property_commune_ranking: realestate_sql.COMMUNE_RANKING,
     realestate.property_monthly_prices: realestate_sql.MONTHLY_PRICES,
     realestate.property_type_share: realestate_sql.TYPE_SHARES,
+    realestate.property_deed_prices: realestate_sql.DEED_PRICES,
     films.movies_top_rated: film_sql.TOP_RATED,
     films.genre_popularity: film_sql.GENRE_POPULARITY,
     films.ratings_per_user: film_sql.USER_ACTIVITY,

@@ -49,9 +49,9 @@ def test_csv_files_give_back_what_was_written(spark, tmp_path, multiline):
     schema = schema_of("text string, moment timestamp_ntz, amount double")
     csv_format = CsvFormat(";", multiline=multiline)
     rows = spark.createDataFrame([(text, moment, 0.1 + 0.2) for text in texts], schema)
-    write_csv(rows, str(tmp_path), csv_format)
+    write_csv(rows, str(tmp_path / "rows"), csv_format)
     expected = [(text or None, moment, 0.1 + 0.2) for text in texts]
-    assert_rows(read_csv(spark, str(tmp_path), schema, csv_format), expected)
+    assert_rows(read_csv(spark, str(tmp_path / "rows"), schema, csv_format), expected)
 
 
 @pytest.mark.parametrize("departments", [["01", "75"], ["2A", "2a", None, "a/b=%", " "]])
@@ -69,6 +69,14 @@ def test_overwriting_a_table_drops_old_partitions_whatever_the_session_says(spar
     assert_rows(parquet.read_partitioned(spark, str(tmp_path), SCHEMA), [("02", 1)])
 
 
+@pytest.mark.parametrize("name", ["thesis.txt", "year=2024/part-0.parquet"])
+def test_a_folder_that_holds_something_else_is_not_overwritten(spark, tmp_path, name):
+    write_lines(tmp_path / name, [b"keep"])
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        parquet.overwrite_table(spark.createDataFrame([("01", 1)], SCHEMA), str(tmp_path), "dep")
+    assert (tmp_path / name).exists()
+
+
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
     dep = F.when(F.col("id") < 10, "01").otherwise("75")
     rows = spark.range(200_000, numPartitions=8).select(dep.alias("dep"), F.hash("id").alias("n"))
@@ -105,7 +113,8 @@ def test_replacing_partitions_leaves_others_and_earlier_snapshots_alone(spark, t
 
 
 def test_a_change_that_fails_midway_leaves_the_table_as_it_was(table):
-    failing = table.read().withColumn("n", F.when(F.col("n") > 1, F.raise_error("lost")).otherwise(0))
+    failure = F.when(F.col("n") > 1, F.raise_error("lost")).otherwise(0)
+    failing = table.read().withColumn("n", failure)
     with pytest.raises(SparkRuntimeException, match="lost"):
         table.replace(failing)
     assert_rows(table.read(), [("01", 1), ("75", 2), (None, 3)])
@@ -122,7 +131,7 @@ def test_compaction_rewrites_only_scattered_partitions(spark, table):
     assert_rows(table.read(), rows)
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     stored = materialize(spark.range(3), "numbers")
     shared = shared or spark.sparkContext.getCheckpointDir()

@@ -58,8 +58,7 @@ def check_stream(spark, awkward_tables, tmp_path, monkeypatch):
 
 
 def test_department_counts(check_stream):
-    statement = f"{sql.CLEAN} SELECT dep, an, count(*) AS n_accidents FROM clean_caract GROUP BY ALL"
-    check_stream(CARACT, streams.department_counts, statement)
+    check_stream(CARACT, streams.department_counts, sql.DEPARTMENT_YEAR_COUNTS)
 
 
 def test_toll_by_weather(spark, awkward_tables, check_stream):
@@ -67,31 +66,22 @@ def test_toll_by_weather(spark, awkward_tables, check_stream):
         caract = clean_rows(read_table(spark, awkward_tables, CARACT), CARACT)
         return streams.toll_by_weather(usagers, caract, path)
 
-    statement = f"""{sql.CLEAN}
-        SELECT atm, count(*) AS n_people, count(*) FILTER (grav = 2) AS n_killed,
-            {sql.PCT_KILLED} AS pct_killed
-        FROM clean_usagers JOIN clean_caract USING (num_acc) GROUP BY atm"""
-    check_stream(USAGERS, job, statement)
+    check_stream(USAGERS, job, sql.TOLL_BY_WEATHER)
 
 
 def test_silver_ingest(check_stream):
-    statement = f"{sql.CLEAN} SELECT * REPLACE (nullif(dep, '') AS dep) FROM silver_caract"
-    check_stream(CARACT, streams.ingest_silver, statement)
+    check_stream(CARACT, streams.ingest_silver, sql.STORED_ACCIDENTS)
 
 
 def test_latest_corrections(check_stream):
-    check_stream(USAGERS_UPDATES, streams.latest_corrections, f"{sql.CLEAN} FROM latest_updates")
+    check_stream(USAGERS_UPDATES, streams.latest_corrections, sql.LATEST_CORRECTIONS)
 
 
 def test_hourly_taxi_revenue(spark, awkward_tables, check_stream):
     def job(trips, path):
         return taxi_streams.hourly_revenue(trips, read_table(spark, awkward_tables, ZONES), path)
 
-    statement = f"""{taxi_sql.VALID}
-        SELECT date_trunc('hour', pickup_at) AS hour_start, borough, count(*) AS n_trips,
-            sum(total_amount) AS revenue
-        FROM possible LEFT JOIN taxi_zones ON locationid = pulocationid GROUP BY ALL"""
-    check_stream(TRIPS, job, statement)
+    check_stream(TRIPS, job, taxi_sql.HOURLY_REVENUE)
 
 
 def test_a_running_stream_keeps_its_table_current_and_its_state_on_disk(spark, tmp_path):
