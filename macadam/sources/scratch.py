@@ -29,7 +29,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a modest result once, so that all its readers see the same rows."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Under new column identities, the result can be joined with the table that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -9,6 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# What finished and stopped writes leave beside their data.
+_COMMIT_MARKERS = ("_SUCCESS", "_temporary", "__magic")
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -63,7 +66,7 @@ def check_replaceable(spark: SparkSession, path: str, *partition_by: str) -> Non
 
     A mistyped output path then fails the job instead of wiping whatever lies there.
     """
-    own = ("_SUCCESS", "_temporary", f"{partition_by[0]}=" if partition_by else "part-")
+    own = (*_COMMIT_MARKERS, f"{partition_by[0]}=" if partition_by else "part-")
     foreign = [name for name in Location(spark, path).names() if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output of this job: it holds {foreign[0]}")

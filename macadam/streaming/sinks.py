@@ -33,6 +33,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream with state runs without adaptive execution, and its batches inherit that. Applying a
+# batch is a plain job, though, which needs it to size its joins and its files.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -122,9 +129,7 @@ def _start(
 ) -> LiveTable:
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.current().batch_id:
-            # A stream with state runs without adaptive execution, and its batches inherit that.
-            # What follows is a plain batch job, which needs it to size its joins and its files.
-            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with settings(batch.sparkSession, _BATCH_SETTINGS):
                 apply(batch, batch_id)
         else:
             # The table has this batch, but Spark saves its own state only if the rows are read.

@@ -19,9 +19,16 @@ def folder(tmp_path_factory):
     return str(root)
 
 
-@pytest.fixture(params=["128m", "100"], ids=["whole_files", "many_splits"])
+SESSIONS = {
+    "whole_files": {},
+    "many_splits": {"spark.sql.files.maxPartitionBytes": "100"},
+    "not_adaptive": {"spark.sql.adaptive.enabled": "false"},
+}
+
+
+@pytest.fixture(params=SESSIONS)
 def archive(request, spark, folder):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+    with settings(spark, SESSIONS[request.param]):
         yield Archive(spark, folder)
 
 
