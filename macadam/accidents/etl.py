@@ -54,17 +54,17 @@ def run(
     are computed from the stored silver tables. A wrong header fails the job. ``bounds`` overrides
     plausible ranges by column name, such as the birth years for a newer delivery.
     """
+    silver_dir = f"{output_dir}/silver"
+    raw = {spec.name: read_delivery(spark, input_dir, spec, csv_format) for spec in SPECS}
 
     def load(spec: TableSpec) -> tuple[str, dict[str, Any]]:
-        raw = read_delivery(spark, input_dir, spec, csv_format)
-        profile = silver.load_and_profile(raw, spec.with_bounds(bounds or {}), silver_dir)
+        rules = spec.with_bounds(bounds or {})
+        profile = silver.load_and_profile(raw[spec.name], rules, silver_dir)
         log.info("%s: %s", spec.name, profile.cleaning)
         return spec.name, asdict(profile)
 
-    silver_dir = f"{output_dir}/silver"
-    preview = read_delivery(spark, input_dir, CARACT, csv_format).take(PREVIEW_ROWS)
     report = {
-        "preview": [row.asDict() for row in preview],
+        "preview": [row.asDict() for row in raw[CARACT.name].take(PREVIEW_ROWS)],
         "tables": dict(concurrently(spark, load, SPECS)),
     }
     (Location(spark, output_dir) / "report.json").write_text(json.dumps(report, indent=2))
@@ -77,7 +77,11 @@ def read_delivery(
     spark: SparkSession, input_dir: str, spec: TableSpec, csv_format: CsvFormat = CSV_FORMAT
 ) -> DataFrame:
     """Read a table from the files or folders named after it, such as ``caract-2024.csv``."""
-    return read_csv(spark, f"{input_dir}/{spec.name}-*", spec.schema, csv_format)
+    names = Location(spark, input_dir).names()
+    paths = [f"{input_dir}/{name}" for name in names if name.startswith(f"{spec.name}-")]
+    if not paths:
+        raise FileNotFoundError(f"{input_dir} holds no file named {spec.name}-...")
+    return read_csv(spark, paths, spec.schema, csv_format)
 
 
 def load_table(

@@ -59,7 +59,7 @@ def modernise_departments(table: VersionedTable) -> DataFrame:
 def person_table(spark: SparkSession, path: str) -> VersionedTable:
     """Silver people by category. ``status`` is kept from the first load, updated or inserted."""
     schema = extend(USAGERS.silver_schema, "status string")
-    return VersionedTable(spark, path, schema, USAGERS.partition_by)
+    return VersionedTable(spark, path, schema, USAGERS.partition_by, USAGERS.few_partitions)
 
 
 def load_people(table: VersionedTable, usagers: DataFrame) -> None:

@@ -38,6 +38,7 @@ LIEUX = TableSpec(
     key="num_acc",
     bounds={"vma": Bounds(0, 300)},
     partition_by="catr",
+    few_partitions=True,
 )
 VEHICULES = TableSpec(
     name="vehicules",
@@ -58,6 +59,7 @@ USAGERS = TableSpec(
     key="num_acc",
     bounds={"an_nais": Bounds(1900, 2024)},
     partition_by="catu",
+    few_partitions=True,
 )
 SPECS = (CARACT, LIEUX, VEHICULES, USAGERS)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from macadam.films.tables import MOVIES, RATINGS, SILVER_SCHEMA, valid_votes
 from macadam.operators.joins import lookup_join
+from macadam.plans.silver import write_silver
 from macadam.sources import parquet
 from macadam.sources.delimited import CsvFormat, read_csv
 
@@ -24,7 +25,7 @@ def load_silver(
     movies = read_csv(spark, movies_path, MOVIES.schema, csv_format)
     dated = votes.withColumn("rating_year", F.year("rated_at"))
     detailed = lookup_join(dated, movies, ["movieid"]).to(SILVER_SCHEMA)
-    parquet.overwrite_table(detailed, RATINGS.path_in(silver_dir), RATINGS.partition_by)
+    write_silver(detailed, RATINGS, silver_dir)
     return read_silver(spark, silver_dir)
 
 

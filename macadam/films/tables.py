@@ -10,20 +10,20 @@ RATINGS = TableSpec(
     name="ratings",
     schema=schema_of("userid bigint, movieid bigint, rating double, rated_at timestamp_ntz"),
     partition_by="rating_year",
+    few_partitions=True,
 )
 MOVIES = TableSpec(
     name="movies", schema=schema_of("movieid bigint, title string, genres string"), key="movieid"
 )
 SILVER_SCHEMA = extend(RATINGS.schema, "rating_year int, title string, genres string")
 
-RATING_SCALE = Bounds(0.5, 5.0)
-RATING_STEP = 0.5
+HALF_STARS = [halves / 2 for halves in range(1, 11)]
+RATING_SCALE = Bounds(min(HALF_STARS), max(HALF_STARS))
 
 
 def valid_votes(raw: DataFrame) -> DataFrame:
     """The distinct ratings that lie on the scale of half stars."""
-    rating = F.col("rating")
-    return raw.where(rating.between(*RATING_SCALE) & (rating % RATING_STEP == 0)).distinct()
+    return raw.where(F.col("rating").isin(HALF_STARS)).distinct()
 
 
 def genre_list() -> Column:

@@ -7,14 +7,15 @@ from macadam.functions import ColumnOrName, as_column
 from macadam.functions.numbers import parse_integer, within
 from macadam.spec import Bounds
 
-_FOUR_DIGITS = Bounds(1000, 9999)
+_YEARS = Bounds(1000, 9999)
+_MONTHS = Bounds(1, 12)
 _HOURS = Bounds(0, 23)
 
 
 def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """The date, or null unless the parts make a real day of a four-digit year."""
-    midnight = (F.lit(0), F.lit(0), F.lit(0))
-    return F.try_make_timestamp_ntz(within(year, _FOUR_DIGITS), month, day, *midnight).cast("date")
+    first, day = F.make_date(within(year, _YEARS), within(month, _MONTHS), F.lit(1)), as_column(day)
+    return F.when(day.between(1, F.day(F.last_day(first))), F.date_add(first, day.cast("int") - 1))
 
 
 def hour_of_day(clock_text: ColumnOrName) -> Column:

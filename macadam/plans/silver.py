@@ -32,9 +32,15 @@ def read_silver(spark: SparkSession, silver_dir: str, spec: TableSpec) -> DataFr
     return parquet.read_partitioned(spark, spec.path_in(silver_dir), spec.silver_schema)
 
 
+def write_silver(rows: DataFrame, spec: TableSpec, silver_dir: str) -> None:
+    """Replace the table ``<silver_dir>/<name>`` with clean rows, laid out as ``spec`` says."""
+    path = spec.path_in(silver_dir)
+    parquet.overwrite_table(rows, path, spec.partition_by, gather=not spec.few_partitions)
+
+
 def load_silver(raw: DataFrame, spec: TableSpec, silver_dir: str) -> None:
-    """Clean and repair ``raw``, and replace the table ``<silver_dir>/<name>`` with it."""
-    parquet.overwrite_table(to_silver(raw, spec), spec.path_in(silver_dir), spec.partition_by)
+    """Clean and repair ``raw``, and replace its silver table with the result."""
+    write_silver(to_silver(raw, spec), spec, silver_dir)
 
 
 def load_and_profile(raw: DataFrame, spec: TableSpec, silver_dir: str) -> LoadProfile:
@@ -44,12 +50,14 @@ def load_and_profile(raw: DataFrame, spec: TableSpec, silver_dir: str) -> LoadPr
     whereas earlier stages would count again whatever is recomputed after an executor is lost.
     """
     cleaning, before_bounds, nulls = Observation(), Observation(), Observation()
-    rows = parquet.gather_partitions(profiling.count_copies(raw), spec.partition_by)
+    rows = profiling.count_copies(raw)
+    if not spec.few_partitions:
+        rows = parquet.gather_partitions(rows, spec.partition_by)
     rows = _observe(rows, cleaning, F.struct(*profiling.cleaning_measures(spec.key)))
     rows = parse_values(require_key(rows, spec.key).drop(profiling.COPIES), spec)
     rows = _observe(rows, before_bounds, profiling.summary_measures(spec.bounds))
     rows = _observe(bound_values(rows, spec), nulls, profiling.null_measures(spec.columns))
-    parquet.overwrite_gathered(rows, spec.path_in(silver_dir), spec.partition_by)
+    parquet.overwrite_table(rows, spec.path_in(silver_dir), spec.partition_by, gather=False)
     return LoadProfile(*(json.loads(seen.get["json"]) for seen in (cleaning, before_bounds, nulls)))
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macadam.plans.silver import write_silver
 from macadam.realestate.tables import MUTATIONS, SALES_SCHEMA, valid_sales
 from macadam.sources import parquet
 from macadam.sources.delimited import CsvFormat, read_csv
@@ -17,7 +18,7 @@ def load_silver(
 ) -> DataFrame:
     """Replace the silver table with the sales in gzip or plain CSV files, and return its rows."""
     raw = read_csv(spark, csv_paths, MUTATIONS.schema, csv_format)
-    parquet.overwrite_table(valid_sales(raw), MUTATIONS.path_in(silver_dir), MUTATIONS.partition_by)
+    write_silver(valid_sales(raw), MUTATIONS, silver_dir)
     return read_silver(spark, silver_dir)
 
 

@@ -80,18 +80,18 @@ def gather_partitions(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def overwrite_gathered(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the whole table with rows that have been through ``gather_partitions``."""
+def overwrite_table(rows: DataFrame, path: str, *partition_by: str, gather: bool = True) -> None:
+    """Replace the whole table, leaving no partition of an earlier run.
+
+    Without ``gather``, each task writes the rows that it has, as one file per partition.
+    """
     check_replaceable(rows.sparkSession, path, *partition_by)
+    if gather:
+        rows = gather_partitions(rows, *partition_by)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
-def overwrite_table(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the whole table, leaving no partition of an earlier run."""
-    overwrite_gathered(gather_partitions(rows, *partition_by), path, *partition_by)
-
-
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that occur in ``rows`` and leave the files of all others alone."""
     writer = gather_partitions(rows, *partition_by).write

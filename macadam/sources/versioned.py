@@ -37,15 +37,24 @@ class Version:
 
 
 class VersionedTable:
-    """A table at ``path``, optionally partitioned by one text, integer or date column."""
+    """A table at ``path``, optionally partitioned by one text, integer or date column.
+
+    With ``few_partitions``, rows are written by the task that has them, without a shuffle.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        few_partitions: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.few_partitions = few_partitions
         self._data = Location(spark, path) / "data"
         self._versions = Location(spark, path) / "versions"
         self._newest: int | None = None
@@ -108,8 +117,9 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> list[str]:
         change = f"change=c{uuid4().hex}"
         columns = [self.partition_by] if self.partition_by else []
-        gathered = gather_partitions(rows.to(self.schema), *columns)
-        gathered.write.parquet(f"{self._data.path}/{change}", partitionBy=columns)
+        if not self.few_partitions:
+            rows = gather_partitions(rows, *columns)
+        rows.to(self.schema).write.parquet(f"{self._data.path}/{change}", partitionBy=columns)
         return self._leaves(change)
 
     def _leaves(self, change: str) -> list[str]:

@@ -48,6 +48,8 @@ class TableSpec:
         decimal_comma: Text columns that hold numbers such as ``48,85``.
         bounds: Plausible range per column; silver holds null for anything else.
         partition_by: Column by which the silver table is partitioned.
+        few_partitions: Whether that column has only a handful of values. Every task can then write
+            a good-sized file for each, which saves the shuffle that gathers partitions.
     """
 
     name: str
@@ -56,6 +58,7 @@ class TableSpec:
     decimal_comma: tuple[str, ...] = ()
     bounds: Mapping[str, Bounds] = field(default_factory=dict)
     partition_by: str | None = None
+    few_partitions: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macadam.operators.aggregates import count_by, sum_by, union_all
 from macadam.operators.cleaning import drop_duplicate_rows, first_fault
+from macadam.plans.silver import write_silver
 from macadam.sources import parquet
 from macadam.taxi.tables import TRIPS, trip_rules, valid_trips
 
@@ -18,7 +19,7 @@ def load_silver(spark: SparkSession, monthly_paths: Sequence[str], silver_dir: s
     rule that the trip breaks.
     """
     raw = spark.read.schema(TRIPS.schema).parquet(*monthly_paths, recursiveFileLookup=True)
-    parquet.overwrite_table(valid_trips(raw), TRIPS.path_in(silver_dir), TRIPS.partition_by)
+    write_silver(valid_trips(raw), TRIPS, silver_dir)
     return _outcomes(raw, read_silver(spark, silver_dir))
 
 

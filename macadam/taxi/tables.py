@@ -15,6 +15,7 @@ TRIPS = TableSpec(
         "fare_amount double, tip_amount double, total_amount double, file_month string"
     ),
     partition_by="file_month",
+    few_partitions=True,
 )
 ZONES = TableSpec(
     name="taxi_zones",

@@ -118,6 +118,14 @@ def test_gzip_files_and_windows_line_ends(spark, tmp_path):
     )
 
 
+def test_files_with_other_names_are_never_opened(spark, tmp_path):
+    write_lines(tmp_path / "caract-2019-a+b c.csv", [b"num_acc", b"1"])
+    # This corrupt archive is made up for the test: opening it would fail.
+    (tmp_path / "lieux-2019-1.csv.gz").write_bytes(b"not gzip")
+    rows = Archive(spark, str(tmp_path)).scan_years(CARACT)
+    assert_rows(rows.select("file_name", "num_acc"), [("caract-2019-a+b c.csv", 1)])
+
+
 def test_a_file_may_come_in_parts(spark, tmp_path):
     parts = tmp_path / "archive" / "file_name=usagers-2019-1.csv"
     write_lines(parts / "part-0", [bare(*USAGERS.columns), bare(*person(1))])

@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,7 @@ def test_hour_of_day(check):
 def test_dates_must_be_real_and_have_a_four_digit_year(check):
     real = {parts: date(*parts) for parts in [(2024, 2, 29), (1000, 1, 1), (9999, 12, 31)]}
     unreal = [(2023, 2, 29), (2023, None, 7), (2023, 13, 1), (24, 1, 1), (10_000, 1, 1)]
+    unreal += [(2024, 1, day) for day in (0, 32, -(2**31), 2**31 - 1)]
     check(dates.date_from_parts, "int int int", real | dict.fromkeys(unreal))
 
 
@@ -107,6 +109,21 @@ def test_cells_split_outside_quotes(check):
     check(lambda line: text.split_cells(line, ";"), "string", expected)
 
 
+def test_cells_of_every_short_line_equal_a_walk_over_its_characters(check):
+    def walk(line):
+        cells, in_quotes = [""], False
+        for character in line:
+            in_quotes ^= character == '"'
+            if character == ";" and not in_quotes:
+                cells.append("")
+            else:
+                cells[-1] += character
+        return [c[1:-1] if len(c) > 1 and c[0] == c[-1] == '"' else c for c in cells]
+
+    lines = ("".join(chars) for length in range(9) for chars in product('a;"', repeat=length))
+    check(lambda line: text.split_cells(line, ";"), "string", {line: walk(line) for line in lines})
+
+
 def test_lines_decode_as_utf8_or_else_latin1(check):
     # The invalid byte sequences are made up for the test.
     expected = {"Zoé".encode(): "Zoé", "Zoé".encode("latin-1"): "Zoé", b"\xc0\xaf": "À¯"}

@@ -115,6 +115,13 @@ def test_a_wrong_header_fails_the_load_before_silver_is_touched(spark, tmp_path)
     assert_rows(read_silver(spark, silver_dir, CARACT).select("num_acc"), [(1,)])
 
 
+def test_an_incomplete_delivery_writes_nothing(spark, tmp_path):
+    write_lines(tmp_path / "delivery" / "caract-2024.csv", [bare(*CARACT.columns)])
+    with pytest.raises(FileNotFoundError, match="lieux"):
+        etl.run(spark, str(tmp_path / "delivery"), str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
 def test_every_taxi_row_gets_the_first_outcome_that_applies(spark, tmp_path):
     good = {
         "pickup_at": datetime(2024, 1, 31, 23, 50),
