@@ -38,6 +38,8 @@ class CsvFormat:
             "encoding": self.encoding,
             "multiLine": self.multiline,
             "escape": '"',
+            # Left at its default, this would swallow NUL characters in quoted cells.
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }

@@ -1,4 +1,5 @@
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,7 @@ from macadam.sources.delimited import CsvFormat, read_csv, write_csv
 from macadam.sources.scratch import materialize, scratch_folder
 from macadam.sources.versioned import VersionedTable
 from macadam.spec import schema_of
-from tests.awkward_tables import LINE_BREAKS, TEXTS
+from tests.awkward_tables import TEXTS
 from tests.support import assert_rows, data_files, write_lines
 
 SCHEMA = schema_of("dep string, n int")
@@ -44,7 +45,8 @@ def test_plain_and_gzip_files_in_latin1_read_as_one_table(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_csv_files_give_back_what_was_written(spark, tmp_path, multiline):
-    texts = [*TEXTS, "#", '"', '""', "\t", "x" * 20_000, *(LINE_BREAKS if multiline else [])]
+    alphabet = '# ;"\\\t\0' + ("\r\n" if multiline else "")
+    texts = [*TEXTS, *alphabet, *map("".join, product(alphabet, repeat=4)), "x" * 20_000]
     moment = datetime(2024, 3, 10, 2, 30, 0, 123_456)
     schema = schema_of("text string, moment timestamp_ntz, amount double")
     csv_format = CsvFormat(";", multiline=multiline)
