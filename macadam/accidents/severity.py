@@ -47,10 +47,10 @@ def accident_conditions(caract: DataFrame, *columns: str) -> DataFrame:
     return count_by(caract, ["num_acc", *columns], "n_rows")
 
 
-def pair_up(tolls: DataFrame, conditions: DataFrame) -> DataFrame:
+def pair_up(tolls: DataFrame, conditions: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``toll_per_accident`` to ``accident_conditions``; the toll then counts pairs of rows."""
     pairs = {name: F.col(name) * F.col("n_rows") for name in TOLL}
-    return tolls.join(conditions, "num_acc").withColumns(pairs).drop("n_rows")
+    return tolls.join(conditions, "num_acc", how).withColumns(pairs).drop("n_rows")
 
 
 def toll_by(caract: DataFrame, usagers: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -45,8 +45,9 @@ def toll_by_weather(
     weather = materialize(severity.accident_conditions(caract, "atm"), "weather")
 
     def summarise(batch: DataFrame) -> DataFrame:
-        pairs = severity.pair_up(severity.toll_per_accident(batch), weather)
-        return sum_by(pairs, ["atm"], *severity.TOLL)
+        # With an inner join and no accidents, Spark would not bother to read the batch.
+        pairs = severity.pair_up(severity.toll_per_accident(batch), weather, "left")
+        return sum_by(pairs, ["atm"], *severity.TOLL).where(F.col("n_people") > 0)
 
     schema = schema_of("atm int, n_people bigint, n_killed bigint")
     live = sinks.accumulate(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from macadam.ml.top_items import top_items
 from macadam.operators.joins import SLICE, HotKeys, lookup_join, skew_join
 from macadam.runtime import concurrently, shuffle_partitions
-from macadam.sources.scratch import checkpoint
+from macadam.sources.scratch import checkpoint, materialize
 
 _VOTES_PER_BLOCK = 2_000_000
 _MIN_VOTES_PER_BLOCK = 30_000
@@ -72,7 +72,7 @@ class RatingModel:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             seed=0,
-        ).fit(residuals)
+        ).fit(materialize(residuals.select("user_index", "item_index", "rating"), "residuals"))
         bias, one = F.col("bias"), F.lit(1.0)
         sides = [
             _vectors(users, "user", factors.userFactors, rank, bias + mean, one),

@@ -78,6 +78,7 @@ def accumulate(
     """Add what ``summarise`` makes of each batch to stored totals per group.
 
     All columns of the table but ``groups`` are summed. The table itself is the running state.
+    ``summarise`` must read the whole batch, or Spark cannot save the state of the stream.
     """
     measures = [name for name in table.schema.fieldNames() if name not in groups]
     return _merge(stream, table, summarise, lambda rows: sum_by(rows, groups, *measures), interval)

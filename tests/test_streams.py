@@ -69,6 +69,16 @@ def test_toll_by_weather(spark, awkward_tables, check_stream):
     check_stream(USAGERS, job, sql.TOLL_BY_WEATHER)
 
 
+def test_toll_by_weather_reads_its_batches_even_without_accidents(spark, empty_tables, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    write_table(tmp_path / "inbox", USAGERS, ({"num_acc": number} for number in range(100_000)))
+    usagers = watch_folder(spark, str(tmp_path / "inbox"), USAGERS.schema)
+    caract = read_table(spark, empty_tables, CARACT)
+    live = streams.toll_by_weather(usagers, caract, str(tmp_path / "table"))
+    assert_rows(live.result(), [])
+    assert live.query.lastProgress.stateOperators[0].numRowsUpdated == 100_000
+
+
 def test_silver_ingest(check_stream):
     check_stream(CARACT, streams.ingest_silver, sql.STORED_ACCIDENTS)
 
