@@ -41,11 +41,11 @@ class Archive:
     def scan_checked(self, spec: TableSpec, refused_dir: str) -> DataFrame:
         """The typed rows of a table's files that have the right header, with their ``file_name``.
 
-        The other files are listed with their header as CSV, in the new folder ``refused_dir``.
+        The other files are listed with their header in one CSV file in the new ``refused_dir``.
         """
         files = self._files(rf"\A{spec.name}-")
         refused = files.refused_files(spec.schema)
-        write_csv(refused, refused_dir)
+        write_csv(refused.repartition(1).sortWithinPartitions("file_name"), refused_dir)
         if not refused.isEmpty():
             log.warning("some %s files have a wrong header; see %s", spec.name, refused_dir)
         return files.read_checked(spec.schema).drop("malformed_line")
