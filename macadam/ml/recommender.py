@@ -1,28 +1,27 @@
 """A latent-factor model of ratings, and each user's best unseen items.
 
 A rating is estimated as the overall mean, plus a bias of the item and one of the user, plus the
-product of their factors. MLlib's ALS has no biases, and without them it predicts poorly for users
-and items with few votes; so they are taken out first and ALS learns what is left.
+product of their factors. Alternating least squares learns biases and factors together.
+
+Each step sums every id's normal equations in an ordinary aggregation and solves them once. Unlike
+with MLlib's ALS, the votes of a hot id thus never meet in one task, ids may have 64 bits, and the
+model does not depend on how the work is partitioned.
 
 All tables here use the columns ``user``, ``item`` and ``rating``.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.ml.top_items import top_items
-from macadam.operators.joins import SLICE, HotKeys, lookup_join, skew_join
-from macadam.runtime import concurrently, shuffle_partitions
-from macadam.sources.scratch import checkpoint, materialize
-
-_VOTES_PER_BLOCK = 2_000_000
-_MIN_VOTES_PER_BLOCK = 30_000
+from macadam.operators.joins import lookup_join, size_in_bytes, skew_join
+from macadam.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -45,40 +44,30 @@ class RatingModel:
 
         ``damping`` is the number of imaginary average votes that shrink each bias.
         """
-        spark = votes.sparkSession
         n_votes, mean = votes.agg(F.count("*"), F.avg("rating")).first()
         if n_votes == 0:
             nothing = F.array().cast("array<double>").alias("vector")
             return cls(votes.select("user", nothing), votes.select("item", nothing))
 
-        # Counted rather than sampled: the indexes seed ALS, and equal votes should give one model.
-        hot_items, hot_users = concurrently(
-            spark, lambda key: HotKeys.find(votes, [key], fraction=1.0), ["item", "user"]
+        rating = F.col("rating") - mean
+        bias = F.sum(rating) / (F.count("*") + damping)
+        start = (F.xxhash64("item", F.lit(place)) / 2.0**65 for place in range(rank))
+        items = votes.groupBy("item").agg(bias.alias("bias"), F.array(*start).alias("factors"))
+        sides, sizes = {"item": checkpoint(items)}, {}
+        for own, other in [("user", "item"), ("item", "user")] * iterations:
+            if other not in sizes:
+                sizes[other] = size_in_bytes(sides[other])
+            known = lookup_join(votes, sides[other], [other], "inner", size=sizes[other])
+            known = known.withColumn("residual", rating - F.col("bias"))
+            sides[own] = checkpoint(_least_squares(known, own, rank, regularization, damping))
+
+        def vector(*bias_terms: Column) -> Column:
+            return F.concat("factors", F.array(*bias_terms)).alias("vector")
+
+        return cls(
+            sides["user"].select("user", vector(F.col("bias") + mean, F.lit(1.0))),
+            sides["item"].select("item", vector(F.lit(1.0), F.col("bias"))),
         )
-        residuals = votes.withColumn("rating", F.col("rating") - mean)
-        items, residuals = _remove_bias(residuals, "item", hot_items, damping)
-        users, residuals = _remove_bias(residuals, "user", hot_users, damping)
-
-        blocks = max(
-            math.ceil(n_votes / _VOTES_PER_BLOCK),
-            min(math.ceil(n_votes / _MIN_VOTES_PER_BLOCK), shuffle_partitions(spark)),
-        )
-        factors = ALS(
-            userCol="user_index",
-            itemCol="item_index",
-            rank=rank,
-            maxIter=iterations,
-            regParam=regularization,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=0,
-        ).fit(materialize(residuals.select("user_index", "item_index", "rating"), "residuals"))
-        bias, one = F.col("bias"), F.lit(1.0)
-        sides = [
-            _vectors(users, "user", factors.userFactors, rank, bias + mean, one),
-            _vectors(items, "item", factors.itemFactors, rank, one, bias),
-        ]
-        return cls(*concurrently(spark, checkpoint, sides))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``score`` to the pairs whose user and item the model knows."""
@@ -94,31 +83,27 @@ class RatingModel:
         return top_items(self.users, items, seen, n)
 
 
-def _remove_bias(
-    votes: DataFrame, key: str, hot: HotKeys, damping: float
-) -> tuple[DataFrame, DataFrame]:
-    """Give each user or item a ``bias`` and an index; return these, and the votes less the bias.
-
-    ALS needs 32-bit ids, and holds all votes of one id in one task. A hot id therefore gets
-    several indexes that share its votes.
-    """
-    shrunk_mean = F.sum("rating") / (F.count("*") + damping)
-    biases = hot.replicate(votes.groupBy(key).agg(shrunk_mean.alias("bias")))
-
-    # Numbering inside hash buckets gives unique, nearly dense indexes without a global sort.
-    n_buckets = shuffle_partitions(votes.sparkSession)
-    bucket = F.pmod(F.xxhash64(key, SLICE), F.lit(n_buckets))
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(key, SLICE)).cast("bigint")
-    indexed = checkpoint(biases.withColumn(f"{key}_index", place * n_buckets + bucket))
-
-    joined = hot.scatter(votes, unique=["user", "item"]).join(indexed, [key, SLICE])
-    return indexed, joined.withColumn("rating", F.col("rating") - F.col("bias")).drop(SLICE, "bias")
-
-
-def _vectors(
-    indexed: DataFrame, key: str, factors: DataFrame, rank: int, *tail: Column
+def _least_squares(
+    votes: DataFrame, key: str, rank: int, regularization: float, damping: float
 ) -> DataFrame:
-    """Each id's factors, averaged over its indexes, followed by the terms that carry the biases."""
-    joined = indexed.join(factors.withColumnRenamed("id", f"{key}_index"), f"{key}_index")
-    averages = (F.avg(F.col("features")[place]) for place in range(rank))
-    return joined.groupBy(key, "bias").agg(F.array(*averages, *tail).alias("vector")).drop("bias")
+    """Each id's best ``bias`` and ``factors``, given ``votes`` with the other side's factors."""
+    inputs, upper = [*(f"factors[{n}]" for n in range(rank)), "1"], np.triu_indices(rank + 1)
+    terms = [f"{value} * residual" for value in inputs]
+    terms += [f"{inputs[i]} * {inputs[j]}" for i, j in zip(*upper)]
+    totals = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+
+    @F.arrow_udf("bias double, factors array<double>")
+    def solve(sums: pa.Array) -> pa.Array:
+        table = sums.flatten().to_numpy().reshape(len(sums), len(terms))
+        targets, products, n_votes = table[:, : rank + 1], table[:, rank + 1 :], table[:, -1:]
+        matrices = np.empty((len(table), rank + 1, rank + 1))
+        matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = products
+        matrices[:, range(rank), range(rank)] += regularization * n_votes
+        matrices[:, rank, rank] += damping
+        solved = np.linalg.solve(matrices, targets[:, :, None])[:, :, 0]
+        offsets = np.arange(len(table) + 1, dtype=np.int32) * rank
+        factors = pa.ListArray.from_arrays(offsets, solved[:, :rank].ravel())
+        return pa.StructArray.from_arrays([pa.array(solved[:, rank]), factors], ["bias", "factors"])
+
+    equations = votes.groupBy(key).agg(totals.alias("totals"))
+    return equations.select(key, solve("totals").alias("solved")).select(key, "solved.*")

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.runtime import shuffle_partitions
@@ -20,6 +22,10 @@ SLICES_PER_PARTITION = 16
 SLICE = "_slice"
 _SLICES = "_slices"
 
+_KEYS_PER_CELL_BITS = 10
+_MAX_KEY_CELLS = 10_000
+_MAX_KEY_RANGES = 64
+
 
 def join_on(
     left: DataFrame,
@@ -59,14 +65,13 @@ class HotKeys:
         hot = counts.select(*keys, slices).where(is_hot).toArrow()
         return cls(tuple(keys), spark.createDataFrame(hot) if hot.num_rows else None)
 
-    def scatter(self, rows: DataFrame, unique: Sequence[str] = ()) -> DataFrame:
+    def scatter(self, rows: DataFrame) -> DataFrame:
         """Assign each row to one slice of its key, in the column ``SLICE``.
 
         The choice depends on the row's content and input partition, not on row order or chance,
-        so a task that is run again sends every row to the same place. If some columns are
-        ``unique``, they alone decide, and the choice is also the same from run to run.
+        so a task that is run again sends every row to the same place.
         """
-        spread = F.xxhash64(*(unique or [F.spark_partition_id(), *rows.columns]))
+        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
         chosen = F.when(F.col(_SLICES) > 1, F.pmod(spread, _SLICES)).otherwise(0)
         return self._with_slices(rows).withColumn(SLICE, chosen).drop(_SLICES)
 
@@ -109,13 +114,37 @@ def lookup_join(
     how: str = "left",
     match_nulls: bool = False,
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    size: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Enrich ``rows`` from a stored or checkpointed table that is usually small.
 
-    The lookup is measured first. Up to ``limit_bytes`` it is broadcast and ``rows`` is not
-    shuffled at all; beyond that, this is a ``skew_join``.
+    The lookup is measured first, unless a ``size`` that it cannot exceed was measured before. Up
+    to ``limit_bytes`` it is broadcast and ``rows`` is not shuffled at all; beyond that, this is a
+    ``skew_join``.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit_bytes:
+    if (size_in_bytes(lookup) if size is None else size) <= limit_bytes:
         return join_on(rows, F.broadcast(lookup), keys, how, match_nulls)
-    return skew_join(rows, lookup, keys, how, match_nulls)
+    return skew_join(rows, lookup, keys, how, match_nulls, hot)
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The length of all rows as JSON text."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def near_keys_of(rows: DataFrame, key: str) -> Column:
+    """A few ranges of the whole number ``key`` that hold all its values in ``rows``.
+
+    As a filter on a table sorted by that key, this lets Parquet skip everything in between. Keys
+    that lie all over the place give a filter that passes every row.
+    """
+    value = F.col(key)
+    cells = rows.where(value.isNotNull()).groupBy(F.shiftright(value, _KEYS_PER_CELL_BITS))
+    cells = sorted(cells.agg(F.min(value), F.max(value)).take(_MAX_KEY_CELLS + 1))
+    if not 0 < len(cells) <= _MAX_KEY_CELLS:
+        return F.lit(bool(cells))
+    _, lows, highs = zip(*cells)
+    widest_gaps = sorted(range(1, len(cells)), key=lambda n: highs[n - 1] - lows[n])
+    cuts = [0, *sorted(widest_gaps[: _MAX_KEY_RANGES - 1]), len(cells)]
+    return reduce(or_, (value.between(lows[a], highs[b - 1]) for a, b in zip(cuts, cuts[1:])))
