@@ -70,11 +70,6 @@ def whole_cents(amount: ColumnOrName) -> Column:
     return F.rint(F.round(amount, 2) * 100)
 
 
-def without_float_noise(value: ColumnOrName) -> Column:
-    """A double cut to twelve significant digits, so that sums taken in any order compare equal."""
-    return F.format_string("%.11e", value).cast("double")
-
-
 def wilson_interval(hits: ColumnOrName, trials: ColumnOrName, z: float) -> tuple[Column, Column]:
     """The ends, in percent, of Wilson's score interval for a rate. It suits rare events too."""
     hits, trials = as_column(hits).cast("double"), as_column(trials).cast("double")

@@ -31,6 +31,33 @@ def sum_by(rows: DataFrame, groups: Sequence[ColumnOrName], *measures: str) -> D
     return rows.groupBy(*groups).agg(*(total(name).alias(name) for name in measures))
 
 
+def exact_mean_by(
+    rows: DataFrame, groups: Sequence[str], value: str, size: str = "n", mean: str = "mean"
+) -> DataFrame:
+    """Each group's size and the mean of a positive, finite ``value``, whatever the row order.
+
+    A sum of doubles changes in its last bits with that order, which would break ties. Here values
+    of like magnitude are summed as whole multiples of a power of two, and rounded only at the end.
+    """
+    whole = "decimal(38,0)"
+    exponent = F.floor(F.log2(value) / 8) * 8 - 53
+    multiple = (F.col(value) / F.pow(F.lit(2), exponent)).cast("bigint").cast(whole)
+    parts = rows.groupBy(*groups, exponent.alias("exponent")).agg(
+        F.count("*").alias("n"), F.sum(multiple).alias("sum")
+    )
+    finest = F.max("exponent") - 16
+
+    def add(so_far: Column, part: Column) -> Column:
+        coarser = (part["exponent"] - finest).cast("int")
+        factor = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.abs(coarser))
+        scaled = F.when(coarser >= 0, part["sum"] * factor).when(coarser < -62, 0)
+        return so_far + scaled.otherwise((part["sum"] / factor).cast(whole))
+
+    summed = F.aggregate(F.collect_list(F.struct("exponent", "sum")), F.lit(0).cast(whole), add)
+    quotient = (summed / F.sum("n")).cast("double") * F.pow(F.lit(2), finest)
+    return parts.groupBy(*groups).agg(F.sum("n").alias(size), quotient.alias(mean))
+
+
 def rate_by(
     rows: DataFrame,
     groups: Sequence[ColumnOrName],

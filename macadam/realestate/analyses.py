@@ -5,12 +5,12 @@ All functions take valid sales. Exact medians read them several times, so give t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.functions.dates import month_number, month_start
-from macadam.functions.numbers import percent, without_float_noise
-from macadam.operators.aggregates import count_by, grand_total, sum_by, with_share
+from macadam.functions.numbers import percent
+from macadam.operators.aggregates import count_by, exact_mean_by, grand_total, sum_by, with_share
 from macadam.operators.cleaning import require_key
 from macadam.operators.joins import join_on
 from macadam.operators.quantiles import exact_quantiles
@@ -39,11 +39,19 @@ def price_per_m2(sales: DataFrame) -> DataFrame:
 
 def commune_ranking(sales: DataFrame, ranks: int = 5) -> DataFrame:
     """The communes with the highest mean price in each department."""
-    communes = require_key(sales, *COMMUNE).groupBy(*COMMUNE).agg(
-        F.count("*").alias("n_sales"), F.avg("price_m2").alias("mean_price")
-    )
-    comparable = communes.withColumn("level", without_float_noise("mean_price"))
-    return top_ranked(comparable, "level", [DEPARTMENT], ranks).drop("level")
+    communes = _mean_prices(require_key(sales, *COMMUNE), COMMUNE)
+    return top_ranked(communes, "mean_price", [DEPARTMENT], ranks)
+
+
+def department_breakdown(sales: DataFrame, by: str) -> DataFrame:
+    """Sales, mean price and share of the department's sales, per department and value of ``by``."""
+    groups = _mean_prices(sales, [DEPARTMENT, by])
+    in_department = F.sum("n_sales").over(Window.partitionBy(DEPARTMENT))
+    return groups.withColumn("pct_of_department", percent("n_sales", in_department))
+
+
+def _mean_prices(sales: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return exact_mean_by(sales, groups, "price_m2", "n_sales", "mean_price")
 
 
 def deed_prices(sales: DataFrame) -> DataFrame:
