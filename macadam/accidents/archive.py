@@ -4,18 +4,22 @@ Such files differ in encoding and column layout, and some of their lines are bro
 """
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macadam.accidents.severity import fatality_rate
 from macadam.accidents.tables import CARACT, CSV_FORMAT, SPECS, USAGERS
+from macadam.operators.aggregates import stack
+from macadam.operators.cleaning import to_silver
 from macadam.operators.file_audits import file_encodings, header_differences
-from macadam.plans import bronze, silver
+from macadam.operators.profiling import null_profile
+from macadam.plans import bronze, gold, silver
 from macadam.runtime import concurrently
 from macadam.sources.delimited import write_csv
-from macadam.sources.raw_files import RawFiles, read_lines
+from macadam.sources.raw_files import RawFiles
 from macadam.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -23,11 +27,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Archive:
-    """The raw accident files in ``folder``; give ``line_end="\\r\\n"`` for files from Windows."""
+    """The raw accident files in ``folder``; with ``any_line_end``, some may be from Windows."""
 
     spark: SparkSession
     folder: str
-    line_end: str = "\n"
+    any_line_end: bool = False
 
     def audit_headers(self) -> DataFrame:
         """The missing, extra and misplaced columns in the header of each table's files."""
@@ -36,7 +40,7 @@ class Archive:
 
     def audit_encodings(self) -> DataFrame:
         """For every file, whether its bytes are ASCII, UTF-8, Latin-1 or a mix."""
-        return file_encodings(read_lines(self.spark, self.folder))
+        return file_encodings(self._files().lines())
 
     def scan_checked(self, spec: TableSpec, refused_dir: str) -> DataFrame:
         """The typed rows of a table's files that have the right header, with their ``file_name``.
@@ -60,18 +64,37 @@ class Archive:
         """Load the four bronze tables, quarantine bad lines and files, and report on every file."""
         return bronze.load_bronze(self._files(bronze.files_of(*SPECS)), SPECS, output_dir)
 
+    def load_silver(self, output_dir: str) -> DataFrame:
+        """Replace the four tables in ``silver``; give each stored column's rows and nulls.
+
+        Columns are matched by name, so every file loads. ``header_report`` lists those whose
+        header lacks a declared column or has an unknown one.
+        """
+        files = self._files(bronze.files_of(*SPECS))
+        stored = self._store(files, SPECS, f"{output_dir}/silver")
+        differences = header_differences(files.headers, bronze.expected_names(SPECS))
+        faults = differences.where(F.col("is_missing") | F.col("is_extra"))
+        report_dir = f"{output_dir}/header_report"
+        if not gold.publish_summary(faults, ["file_name", "position"], report_dir).isEmpty():
+            log.warning("some files have missing or unknown columns; see %s", report_dir)
+        profiles = {spec.name: null_profile(rows) for spec, rows in zip(SPECS, stored)}
+        return stack(profiles, "table_name").withColumnRenamed("n_nulls", "n_null")
+
     def fatality_by_year(self, silver_dir: str) -> DataFrame:
         """Store accidents and people as silver; give the percentage killed per year and weather."""
-        specs = [replace(CARACT, partition_by="an"), USAGERS]
-        files = self._files(bronze.files_of(*specs))
+        specs = [CARACT, USAGERS]
+        stored = self._store(self._files(bronze.files_of(*specs)), specs, silver_dir)
+        return fatality_rate(*stored, by=["an", "atm"])
 
-        def load(spec: TableSpec) -> DataFrame:
+    def _store(self, files: RawFiles, specs: Sequence[TableSpec], folder: str) -> list[DataFrame]:
+        def store(spec: TableSpec) -> None:
             rows = files.matching(rf"\A{spec.name}-").read_by_name(spec.schema)
-            silver.load_silver(rows.drop("file_name"), spec, silver_dir)
-            return silver.read_silver(self.spark, silver_dir, spec)
+            tables.store(to_silver(rows.drop("file_name"), spec), spec)
 
-        return fatality_rate(*concurrently(self.spark, load, specs), by=["an", "atm"])
+        with silver.SilverLoad(self.spark, folder) as tables:
+            concurrently(self.spark, store, specs)
+        return [silver.read_silver(self.spark, folder, spec) for spec in specs]
 
-    def _files(self, names: str) -> RawFiles:
-        lines = read_lines(self.spark, self.folder, names, self.line_end)
-        return RawFiles.of(lines, CSV_FORMAT.separator)
+    def _files(self, names: str = "") -> RawFiles:
+        separator = CSV_FORMAT.separator
+        return RawFiles.open(self.spark, self.folder, separator, names, self.any_line_end)

@@ -1,10 +1,9 @@
 """The accident job: CSV files to a quality report, silver tables and three gold summaries."""
 
-import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +13,11 @@ from macadam.accidents.severity import fatality_rate_by_weather
 from macadam.accidents.tables import CARACT, CSV_FORMAT, SPECS, USAGERS
 from macadam.accidents.timeline import accidents_by_weekday_hour
 from macadam.operators.aggregates import stack
+from macadam.operators.cleaning import to_silver
 from macadam.operators.ranking import top_n
-from macadam.plans import silver
-from macadam.plans.gold import publish_summary
+from macadam.plans import gold, silver
 from macadam.runtime import concurrently
-from macadam.sources.delimited import CsvFormat, read_csv
-from macadam.sources.storage import Location
+from macadam.sources.delimited import CsvFormats, read_delivery
 from macadam.spec import Bounds, TableSpec
 
 log = logging.getLogger(__name__)
@@ -34,54 +32,50 @@ _SUMMARY_ORDER = {
 }
 
 
-class EtlResult(NamedTuple):
-    """The stored summaries by name, and the quality report."""
-
-    summaries: dict[str, DataFrame]
-    report: dict[str, Any]
-
-
 def run(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    csv_format: CsvFormat = CSV_FORMAT,
+    csv_format: CsvFormats = CSV_FORMAT,
     bounds: Mapping[str, Bounds] | None = None,
-) -> EtlResult:
+) -> gold.JobResult:
     """Run the whole job, replacing ``silver``, ``gold`` and ``report.json`` in ``output_dir``.
 
     Each file is parsed once: the report is gathered while silver is written, and the summaries
     are computed from the stored silver tables. A wrong header fails the job. ``bounds`` overrides
     plausible ranges by column name, such as the birth years for a newer delivery.
     """
-    silver_dir = f"{output_dir}/silver"
+    report = load(spark, input_dir, output_dir, csv_format, bounds)
+    return gold.JobResult(summarise(spark, f"{output_dir}/silver", f"{output_dir}/gold"), report)
+
+
+def load(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    csv_format: CsvFormats = CSV_FORMAT,
+    bounds: Mapping[str, Bounds] | None = None,
+) -> dict[str, Any]:
+    """Replace ``silver`` and ``report.json``. If one table fails, all four stay as they were."""
     raw = {spec.name: read_delivery(spark, input_dir, spec, csv_format) for spec in SPECS}
 
-    def load(spec: TableSpec) -> tuple[str, dict[str, Any]]:
-        rules = spec.with_bounds(bounds or {})
-        profile = silver.load_and_profile(raw[spec.name], rules, silver_dir)
+    def store(spec: TableSpec) -> tuple[str, dict[str, Any]]:
+        profile = tables.store_profiled(raw[spec.name], spec.with_bounds(bounds or {}))
         log.info("%s: %s", spec.name, profile.cleaning)
         return spec.name, asdict(profile)
 
-    report = {
-        "preview": [row.asDict() for row in raw[CARACT.name].take(PREVIEW_ROWS)],
-        "tables": dict(concurrently(spark, load, SPECS)),
-    }
-    (Location(spark, output_dir) / "report.json").write_text(json.dumps(report, indent=2))
-
-    caract, usagers = (silver.read_silver(spark, silver_dir, spec) for spec in (CARACT, USAGERS))
-    return EtlResult(publish_gold(caract, usagers, f"{output_dir}/gold"), report)
+    with silver.SilverLoad(spark, f"{output_dir}/silver") as tables:
+        report = {
+            "preview": [row.asDict() for row in raw[CARACT.name].take(PREVIEW_ROWS)],
+            "tables": dict(concurrently(spark, store, SPECS)),
+        }
+    return gold.publish_report(spark, report, output_dir)
 
 
-def read_delivery(
-    spark: SparkSession, input_dir: str, spec: TableSpec, csv_format: CsvFormat = CSV_FORMAT
-) -> DataFrame:
-    """Read a table from the files or folders named after it, such as ``caract-2024.csv``."""
-    names = Location(spark, input_dir).names()
-    paths = [f"{input_dir}/{name}" for name in names if name.startswith(f"{spec.name}-")]
-    if not paths:
-        raise FileNotFoundError(f"{input_dir} holds no file named {spec.name}-...")
-    return read_csv(spark, paths, spec.schema, csv_format)
+def summarise(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[str, DataFrame]:
+    """Store the three summaries of the silver tables as they are now."""
+    caract, usagers = (silver.read_silver(spark, silver_dir, spec) for spec in (CARACT, USAGERS))
+    return publish_gold(caract, usagers, gold_dir)
 
 
 def load_table(
@@ -89,7 +83,7 @@ def load_table(
     input_dir: str,
     silver_dir: str,
     spec: TableSpec,
-    csv_format: CsvFormat = CSV_FORMAT,
+    csv_format: CsvFormats = CSV_FORMAT,
 ) -> DataFrame:
     """Replace one silver table from its CSV files, and return the stored rows."""
     silver.load_silver(read_delivery(spark, input_dir, spec, csv_format), spec, silver_dir)
@@ -101,15 +95,19 @@ def load_tables(
     input_dir: str,
     silver_dir: str,
     specs: Sequence[TableSpec] = SPECS,
-    csv_format: CsvFormat = CSV_FORMAT,
+    csv_format: CsvFormats = CSV_FORMAT,
 ) -> DataFrame:
     """Replace the silver tables from their CSV files, and report what each partition holds."""
 
-    def load(spec: TableSpec) -> tuple[str, DataFrame]:
-        stored = load_table(spark, input_dir, silver_dir, spec, csv_format)
-        return spec.name, silver.partition_report(stored, spec)
+    def store(spec: TableSpec) -> None:
+        tables.store(to_silver(read_delivery(spark, input_dir, spec, csv_format), spec), spec)
 
-    reports = dict(concurrently(spark, load, specs))
+    with silver.SilverLoad(spark, silver_dir) as tables:
+        concurrently(spark, store, specs)
+    reports = {
+        spec.name: silver.partition_report(silver.read_silver(spark, silver_dir, spec), spec)
+        for spec in specs
+    }
     return stack(reports, "table_name").withColumnRenamed("n_keys", "n_accidents")
 
 
@@ -120,11 +118,8 @@ def publish_gold(caract: DataFrame, usagers: DataFrame, gold_dir: str) -> dict[s
         "weekday_hour": accidents_by_weekday_hour(caract),
         "department": department_ranking(caract),
     }
-
-    def publish(name: str) -> tuple[str, DataFrame]:
-        return name, publish_summary(summaries[name], _order(name), f"{gold_dir}/{name}")
-
-    return dict(concurrently(caract.sparkSession, publish, summaries))
+    ordered = {name: (rows, _order(name)) for name, rows in summaries.items()}
+    return gold.publish_summaries(caract.sparkSession, ordered, gold_dir)
 
 
 def combined(summaries: Mapping[str, DataFrame]) -> DataFrame:

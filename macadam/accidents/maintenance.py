@@ -1,5 +1,7 @@
 """Keeping stored silver tables right without rewriting them: reloads, corrections, recodings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,47 +9,63 @@ from macadam.accidents.tables import CARACT, PERSON_KEY, UPDATE_ORDER, USAGERS
 from macadam.operators.aggregates import latest_per_key, sum_by, union_all
 from macadam.operators.cleaning import repair_values, require_key
 from macadam.plans import merge
-from macadam.sources import parquet
-from macadam.sources.versioned import VersionedTable
-from macadam.spec import extend
+from macadam.plans.silver import silver_table
+from macadam.sources.versioned import VersionedTable, partition_of
+from macadam.spec import extend, schema_of
 
 # Old department codes and their present form: a leading zero, and letters for Corsica.
 DEPARTMENT_RENAMES = {digit: f"0{digit}" for digit in "123456789"} | {"201": "2A", "202": "2B"}
 
 _MONTHLY_SCHEMA = extend(CARACT.silver_schema, "load_name string")
 
+# A load writes files without these columns, which therefore read as null until a correction.
+_CORRECTED_PEOPLE = replace(
+    USAGERS, silver_columns=schema_of("status string, issued_at timestamp_ntz, update_id bigint")
+)
+
+
+def monthly_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Silver accidents by year and month, each with the name of the load that wrote it."""
+    return VersionedTable(spark, path, _MONTHLY_SCHEMA, "an", "mois")
+
 
 def load_months(caract: DataFrame, path: str, load_name: str) -> None:
     """Store silver accidents by year and month, replacing just the months that occur in them."""
-    rows = caract.withColumn("load_name", F.lit(load_name))
-    parquet.overwrite_partitions(rows, path, "an", "mois")
+    table = monthly_table(caract.sparkSession, path)
+    added = table.stage(caract.withColumn("load_name", F.lit(load_name)))
+    months = set(map(partition_of, added))
+    table.publish(added, [file for file in table.files() if partition_of(file) in months])
 
 
-def reload_year(caract: DataFrame, path: str, year: int, load_name: str) -> None:
+def reload_year(
+    caract: DataFrame, path: str, year: int, load_name: str, allow_empty: bool = False
+) -> None:
     """Replace one year of the monthly table with the silver accidents of that year.
 
-    The year's folder is replaced as a whole, so a month that a corrected delivery no longer has
-    goes too. No file of another year is touched, and a stopped load can simply be run again.
+    The year is replaced as a whole, so a month that a corrected delivery no longer has goes too.
+    A stored year is not replaced with nothing unless ``allow_empty``. No file of another year is
+    touched, and a stopped load changes nothing.
     """
-    rows = caract.where(F.col("an") == year).drop("an").withColumn("load_name", F.lit(load_name))
-    parquet.overwrite_table(rows, f"{path}/an={year:d}", "mois")
+    table = monthly_table(caract.sparkSession, path)
+    added = table.stage(caract.where(F.col("an") == year).withColumn("load_name", F.lit(load_name)))
+    stored = table.files([year])
+    if stored and not added and not allow_empty:
+        raise ValueError(f"the delivery has no accident of {year}, which would erase that year")
+    table.publish(added, stored)
 
 
 def stored_months(spark: SparkSession, path: str) -> DataFrame:
     """Per month of the monthly table, the load that wrote it and what it holds."""
-    stored = parquet.read_partitioned(spark, path, _MONTHLY_SCHEMA)
-    return stored.groupBy("an", "mois", "load_name").agg(
+    months = monthly_table(spark, path).read().groupBy("an", "mois", "load_name")
+    return months.agg(
         F.count("*").alias("n_rows"), F.count_distinct("num_acc").alias("n_accidents")
     )
 
 
-def accident_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Silver accidents by department, open to changes while being read."""
-    return VersionedTable(spark, path, CARACT.silver_schema, CARACT.partition_by)
-
-
-def modernise_departments(table: VersionedTable) -> DataFrame:
+def modernise_departments(spark: SparkSession, silver_dir: str) -> DataFrame:
     """Correct old-style department codes; give each department's rows and how many it gained."""
+    table = silver_table(spark, silver_dir, CARACT)
+    table.check_published()
     moved = merge.rename_partitions(table, DEPARTMENT_RENAMES)
     tallies = [
         table.read().select("dep", F.lit(1).alias("n_rows")),
@@ -56,18 +74,14 @@ def modernise_departments(table: VersionedTable) -> DataFrame:
     return sum_by(union_all(tallies), ["dep"], "n_rows", "n_changed")
 
 
-def person_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Silver people by category. ``status`` is kept from the first load, updated or inserted."""
-    schema = extend(USAGERS.silver_schema, "status string")
-    return VersionedTable(spark, path, schema, USAGERS.partition_by, USAGERS.few_partitions)
-
-
-def load_people(table: VersionedTable, usagers: DataFrame) -> None:
-    """Replace the whole person table with silver people."""
-    table.replace(usagers.withColumn("status", F.lit("kept")))
+def apply_corrections(updates: DataFrame, silver_dir: str) -> DataFrame:
+    """Merge each person's latest correction into the silver people, and return all stored people.
 
-
-def apply_corrections(table: VersionedTable, updates: DataFrame) -> None:
-    """Merge each person's latest correction into the person table. Keyless ones are ignored."""
+    Their ``status`` is kept, updated or inserted. Corrections without a key are ignored, and so
+    are those that are no newer than one which an earlier call merged.
+    """
+    table = silver_table(updates.sparkSession, silver_dir, _CORRECTED_PEOPLE)
+    table.check_published()
     latest = latest_per_key(require_key(updates, *PERSON_KEY), PERSON_KEY, UPDATE_ORDER)
-    merge.upsert(table, repair_values(latest.select(*USAGERS.columns), USAGERS), PERSON_KEY)
+    merge.upsert(table, repair_values(latest, USAGERS), PERSON_KEY, UPDATE_ORDER)
+    return table.read().drop(*UPDATE_ORDER).fillna({"status": "kept"})

@@ -1,10 +1,12 @@
-"""The accident analyses, run on a folder of typed but uncleaned Parquet tables.
+"""The accident analyses, run on a folder of raw Parquet tables or on a silver folder.
 
-Each function takes a session and that folder, cleans what it needs and returns a DataFrame. Those
-that store a table do so in a scratch folder; call the underlying job to choose the place.
+Each function takes a session and that folder and returns a DataFrame. Raw tables are cleaned on
+the way; silver ones are read as they are. Audits of raw rows need raw tables. Functions that store
+a table do so in a scratch folder; call the underlying job to choose the place.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from macadam.accidents.tables import (
     CARACT,
     LIEUX,
     NOT_RECORDED,
+    SPECS,
     USAGERS,
     USAGERS_UPDATES,
     VEHICULES,
@@ -30,9 +33,10 @@ from macadam.accidents.tables import (
 )
 from macadam.operators import cleaning, profiling
 from macadam.operators.joins import HotKeys
-from macadam.plans.silver import load_silver
-from macadam.sources.parquet import read_partitions, read_table
+from macadam.plans.silver import load_silver, silver_or_raw, silver_table
+from macadam.sources.parquet import read_table
 from macadam.sources.scratch import materialize, scratch_folder
+from macadam.sources.versioned import partition_of
 from macadam.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -45,11 +49,16 @@ def _raw_tables(spark: SparkSession, tables_dir: str) -> AccidentTables:
 
 
 def _silver_tables(spark: SparkSession, tables_dir: str) -> AccidentTables:
-    return _raw_tables(spark, tables_dir).apply(cleaning.to_silver)
+    return AccidentTables(*_silver(spark, tables_dir, *SPECS))
 
 
 def _silver(spark: SparkSession, tables_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    return [cleaning.to_silver(read_table(spark, tables_dir, spec), spec) for spec in specs]
+    return [silver_or_raw(spark, tables_dir, s, partial(cleaning.to_silver, spec=s)) for s in specs]
+
+
+def _located_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents with bounded coordinates, for analyses that repeated rows do not affect."""
+    return silver_or_raw(spark, tables_dir, CARACT, partial(cleaning.repair_values, spec=CARACT))
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,8 +169,8 @@ def severity_revision_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def four_table_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per person, with their accident, road location and vehicle."""
-    raw = _raw_tables(spark, tables_dir)
-    return relations.people_in_context(raw.apply(cleaning.to_silver), stored_people=raw.usagers)
+    people = silver_or_raw(spark, tables_dir, USAGERS)
+    return relations.people_in_context(_silver_tables(spark, tables_dir), stored_people=people)
 
 
 def accident_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +180,7 @@ def accident_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_category_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which vehicle categories meet in accidents, and how often someone is killed."""
-    vehicules, usagers = (read_table(spark, tables_dir, spec) for spec in (VEHICULES, USAGERS))
+    vehicules, usagers = (silver_or_raw(spark, tables_dir, spec) for spec in (VEHICULES, USAGERS))
     return relations.vehicle_category_pairs(vehicules, usagers)
 
 
@@ -214,19 +223,18 @@ def misplaced_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accident_hotspot_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 grid cells with the most accidents."""
-    caract = cleaning.repair_values(read_table(spark, tables_dir, CARACT), CARACT)
-    return geography.hotspot_grid(caract, read_table(spark, tables_dir, USAGERS))
+    people = silver_or_raw(spark, tables_dir, USAGERS)
+    return geography.hotspot_grid(_located_accidents(spark, tables_dir), people)
 
 
 def accident_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Touching accident-prone grid cells joined into black-spot areas."""
-    caract = cleaning.repair_values(read_table(spark, tables_dir, CARACT), CARACT)
-    return geography.hotspot_clusters(caract)
+    return geography.hotspot_clusters(_located_accidents(spark, tables_dir))
 
 
 def fatality_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each person of the newest year with a chance of death learnt from the earlier years."""
-    hot_accidents = HotKeys.find(read_table(spark, tables_dir, USAGERS), ["num_acc"])
+    hot_accidents = HotKeys.find(silver_or_raw(spark, tables_dir, USAGERS), ["num_acc"])
     examples = risk.risk_examples(*_silver(spark, tables_dir, CARACT, USAGERS), hot_accidents)
     return risk.score_from_year(examples, NEWEST_YEAR)
 
@@ -248,12 +256,18 @@ def gold_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_scan_pruned(
     spark: SparkSession, tables_dir: str, departments: tuple[str, ...] = ("01", "2A", "75")
 ) -> DataFrame:
-    """A few departments read back from the stored silver table, without touching the others."""
+    """A few departments read back from the stored silver table, without touching the others.
+
+    The metadata of the column ``dep`` lists the ``partitions_read``.
+    """
     silver_dir = scratch_folder(spark, "silver")
     load_silver(read_table(spark, tables_dir, CARACT), CARACT, silver_dir)
-    scan = read_partitions(spark, CARACT.path_in(silver_dir), CARACT.silver_schema, departments)
-    log.info("reading the partitions %s", scan.folders)
-    return scan.rows.select("num_acc", "dep", "com", "an", "mois", "jour", "hrmn", "atm")
+    table = silver_table(spark, silver_dir, CARACT)
+    files = table.files(departments)
+    partitions = sorted(set(map(partition_of, files)))
+    log.info("reading the partitions %s", partitions)
+    rows = table.read_files(files).withMetadata("dep", {"partitions_read": partitions})
+    return rows.select("num_acc", "dep", "com", "an", "mois", "jour", "hrmn", "atm")
 
 
 def silver_year_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,15 +282,13 @@ def silver_year_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_department_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per department after correcting old-style codes in the stored silver table."""
-    raw = cleaning.null_empty_text(read_table(spark, tables_dir, CARACT))
-    table = maintenance.accident_table(spark, scratch_folder(spark, "accidents"))
-    table.replace(cleaning.to_silver(raw, CARACT))
-    return maintenance.modernise_departments(table)
+    silver_dir = scratch_folder(spark, "silver")
+    load_silver(cleaning.null_empty_text(read_table(spark, tables_dir, CARACT)), CARACT, silver_dir)
+    return maintenance.modernise_departments(spark, silver_dir)
 
 
 def usagers_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored silver person table after merging corrected and newly reported people."""
-    table = maintenance.person_table(spark, scratch_folder(spark, "people"))
-    maintenance.load_people(table, *_silver(spark, tables_dir, USAGERS))
-    maintenance.apply_corrections(table, read_table(spark, tables_dir, USAGERS_UPDATES))
-    return table.read()
+    silver_dir = scratch_folder(spark, "silver")
+    load_silver(read_table(spark, tables_dir, USAGERS), USAGERS, silver_dir)
+    return maintenance.apply_corrections(read_table(spark, tables_dir, USAGERS_UPDATES), silver_dir)

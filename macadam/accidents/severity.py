@@ -49,8 +49,12 @@ def accident_conditions(caract: DataFrame, *columns: str) -> DataFrame:
 
 def pair_up(tolls: DataFrame, conditions: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``toll_per_accident`` to ``accident_conditions``; the toll then counts pairs of rows."""
-    pairs = {name: F.col(name) * F.col("n_rows") for name in TOLL}
-    return tolls.join(conditions, "num_acc", how).withColumns(pairs).drop("n_rows")
+    return counting_pairs(tolls.join(conditions, "num_acc", how))
+
+
+def counting_pairs(joined: DataFrame) -> DataFrame:
+    """Multiply the toll by the ``n_rows`` of the conditions that it has been joined to."""
+    return joined.withColumns({name: F.col(name) * F.col("n_rows") for name in TOLL}).drop("n_rows")
 
 
 def toll_by(caract: DataFrame, usagers: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -23,6 +23,7 @@ from macadam.operators import aggregates, cleaning, ranking
 from macadam.operators.joins import HotKeys, skew_join
 from macadam.sources import parquet
 from macadam.sources.scratch import scratch_folder
+from macadam.sources.versioned import VersionedTable
 from macadam.spec import TableSpec
 
 
@@ -75,9 +76,9 @@ def bounded_speed_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicles_stored_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw vehicles, read back from a Parquet table partitioned by their category."""
     path = VEHICULES.path_in(scratch_folder(spark, "partitioned"))
-    vehicles = parquet.read_table(spark, tables_dir, VEHICULES)
-    parquet.overwrite_table(vehicles, path, VEHICULES.partition_by)
-    return parquet.read_partitioned(spark, path, VEHICULES.schema)
+    table = VersionedTable(spark, path, VEHICULES.schema, VEHICULES.partition_by)
+    table.replace(parquet.read_table(spark, tables_dir, VEHICULES))
+    return table.read()
 
 
 def accident_hours(spark: SparkSession, tables_dir: str) -> DataFrame:

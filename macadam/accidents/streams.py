@@ -5,25 +5,21 @@ Its result does not depend on how rows are split into files, on their order, or
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from macadam.accidents import severity
-from macadam.accidents.maintenance import accident_table
 from macadam.accidents.tables import CARACT, PERSON_KEY, UPDATE_ORDER, USAGERS, USAGERS_UPDATES
 from macadam.functions.numbers import rounded_percent
 from macadam.operators.aggregates import count_by, sum_by
 from macadam.operators.cleaning import repair_values, require_key
+from macadam.operators.joins import lookup_join, near_keys_of
+from macadam.plans.silver import silver_table
 from macadam.sources.scratch import materialize
 from macadam.sources.versioned import VersionedTable
-from macadam.spec import extend, schema_of
+from macadam.spec import schema_of
 from macadam.streaming import sinks
 from macadam.streaming.arrivals import first_arrivals
 from macadam.streaming.sinks import LiveTable
 
-# Corrections cluster on recent accidents, so neighbouring accident numbers share a partition.
-_ACCIDENTS_PER_RANGE = 1_000_000
-_MAX_RANGES = 4096
-
 
 def department_counts(caract: DataFrame, path: str, interval: str | None = None) -> LiveTable:
     """Keep the number of clean accidents per department and year."""
@@ -41,41 +37,40 @@ def department_counts(caract: DataFrame, path: str, interval: str | None = None)
 def toll_by_weather(
     usagers: DataFrame, caract: DataFrame, path: str, interval: str | None = None
 ) -> LiveTable:
-    """Keep the people involved and killed per weather code; ``caract`` is clean and complete."""
-    weather = materialize(severity.accident_conditions(caract, "atm"), "weather")
+    """Keep the people involved and killed per weather code; ``caract`` is clean and complete.
+
+    The accidents' weather is stored once, sorted by number. A batch reads only the ranges that it
+    touches, and is broadcast to them if it is small enough.
+    """
+    weather = materialize(severity.accident_conditions(caract, "atm").orderBy("num_acc"), "weather")
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        # With an inner join and no accidents, Spark would not bother to read the batch.
-        pairs = severity.pair_up(severity.toll_per_accident(batch), weather, "left")
-        return sum_by(pairs, ["atm"], *severity.TOLL).where(F.col("n_people") > 0)
+    def by_weather(tolls: DataFrame) -> DataFrame:
+        nearby = weather.where(near_keys_of(tolls, "num_acc"))
+        pairs = severity.counting_pairs(lookup_join(nearby, tolls, ["num_acc"], "inner"))
+        return sum_by(pairs, ["atm"], *severity.TOLL)
 
     schema = schema_of("atm int, n_people bigint, n_killed bigint")
     live = sinks.accumulate(
         first_arrivals(require_key(usagers, USAGERS.key), ["num_acc", "grav"]),
         VersionedTable(usagers.sparkSession, path, schema),
         ["atm"],
-        summarise,
+        severity.toll_per_accident,
         interval,
+        regroup=by_weather,
     )
     return live.showing("*", rounded_percent("n_killed", "n_people").alias("pct_killed"))
 
 
-def ingest_silver(caract: DataFrame, path: str, interval: str | None = None) -> LiveTable:
-    """Clean accidents as they arrive, and append the new ones to the silver table."""
+def ingest_silver(caract: DataFrame, silver_dir: str, interval: str | None = None) -> LiveTable:
+    """Clean accidents as they arrive, and append to the silver table those new to this stream."""
     new_rows = repair_values(first_arrivals(require_key(caract, CARACT.key)), CARACT)
-    return sinks.append_rows(new_rows, accident_table(caract.sparkSession, path), interval)
+    table = silver_table(caract.sparkSession, silver_dir, CARACT)
+    return sinks.append_rows(new_rows, table, interval)
 
 
 def latest_corrections(updates: DataFrame, path: str, interval: str | None = None) -> LiveTable:
     """Keep each corrected person's latest version, from a feed that arrives out of order."""
-    number_range = F.pmod(F.floor(F.col("num_acc") / _ACCIDENTS_PER_RANGE), F.lit(_MAX_RANGES))
     keyed = repair_values(require_key(updates, *PERSON_KEY), USAGERS)
-    schema = extend(USAGERS_UPDATES.schema, "number_range bigint")
-    live = sinks.keep_latest(
-        keyed.withColumn("number_range", number_range),
-        VersionedTable(updates.sparkSession, path, schema, "number_range"),
-        PERSON_KEY,
-        UPDATE_ORDER,
-        interval,
-    )
-    return live.showing(*USAGERS_UPDATES.columns)
+    schema = USAGERS_UPDATES.schema
+    table = VersionedTable(updates.sparkSession, path, schema, cluster_by=PERSON_KEY)
+    return sinks.keep_latest(keyed, table, PERSON_KEY, UPDATE_ORDER, interval)

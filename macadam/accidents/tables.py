@@ -14,6 +14,8 @@ from macadam.sources.delimited import CsvFormat
 from macadam.spec import Bounds, TableSpec, schema_of
 
 CSV_FORMAT = CsvFormat(separator=";")
+PERSON_KEY = ("num_acc", "id_usager")
+VEHICLE_KEY = ("num_acc", "id_vehicule")
 
 # The layouts of the four yearly files, in file order, with the plausible range of their measures.
 # The coordinates span mainland France and the overseas territories.
@@ -59,7 +61,7 @@ USAGERS = TableSpec(
     key="num_acc",
     bounds={"an_nais": Bounds(1900, 2024)},
     partition_by="catu",
-    few_partitions=True,
+    cluster_by=PERSON_KEY,
 )
 SPECS = (CARACT, LIEUX, VEHICULES, USAGERS)
 
@@ -68,8 +70,6 @@ USAGERS_UPDATES = TableSpec(
     name="usagers_updates",
     schema=StructType([*schema_of("update_id bigint, issued_at timestamp_ntz"), *USAGERS.schema]),
 )
-PERSON_KEY = ("num_acc", "id_usager")
-VEHICLE_KEY = ("num_acc", "id_vehicule")
 UPDATE_ORDER = ("issued_at", "update_id")
 
 # Injury classes in ``grav``: 1 unhurt, 2 killed, 3 in hospital, 4 slightly hurt.

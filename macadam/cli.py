@@ -9,22 +9,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from macadam.accidents import etl as accident_etl
+from macadam.accidents import maintenance, steps, streams
 from macadam.accidents import queries as accident_queries
-from macadam.accidents import steps, streams
 from macadam.accidents.archive import Archive
-from macadam.accidents.tables import CARACT, CSV_FORMAT, USAGERS
+from macadam.accidents.tables import CARACT, CSV_FORMAT, SPECS, USAGERS, USAGERS_UPDATES
 from macadam.films import etl as film_etl
 from macadam.films import queries as film_queries
+from macadam.films.tables import MOVIES, RATINGS
+from macadam.operators.aggregates import count_by
+from macadam.plans.silver import read_silver, silver_table
 from macadam.realestate import etl as property_etl
 from macadam.realestate import queries as property_queries
+from macadam.realestate.tables import MUTATIONS
 from macadam.streaming.arrivals import watch_folder
 from macadam.taxi import etl as taxi_etl
 from macadam.taxi import queries as taxi_queries
+from macadam.taxi.tables import TRIPS, ZONES
 
 Query = Callable[[SparkSession, str], DataFrame]
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _BIRTH_YEARS = USAGERS.bounds["an_nais"]
+_DATASETS = {"accidents": accident_etl, "taxi": taxi_etl, "sales": property_etl, "films": film_etl}
+_SILVER_SPECS = (*SPECS, TRIPS, ZONES, MUTATIONS, RATINGS, MOVIES)
 
 
 def named_queries() -> dict[str, Query]:
@@ -45,9 +52,59 @@ def accidents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return accident_etl.headlines(result.summaries)
 
 
+def taxi(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn Parquet files of trips and zones into silver tables and gold summaries."""
+    return taxi_etl.combined(taxi_etl.run(spark, args.input_dir, args.output_dir).summaries)
+
+
+def sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn gzip or plain CSV files of property sales into a silver table and gold summaries."""
+    return property_etl.combined(property_etl.run(spark, args.input_dir, args.output_dir).summaries)
+
+
+def films(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn CSV files of ratings and films into silver tables and gold summaries."""
+    return film_etl.combined(film_etl.run(spark, args.input_dir, args.output_dir).summaries)
+
+
+def summarise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a dataset's gold summaries anew from its silver tables."""
+    job = _DATASETS[args.dataset]
+    return job.combined(job.summarise(spark, args.silver_dir, args.gold_dir))
+
+
+def correct_people(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a Parquet file or folder of corrections into the silver people."""
+    updates = spark.read.schema(USAGERS_UPDATES.schema).parquet(args.updates_path)
+    return count_by(maintenance.apply_corrections(updates, args.silver_dir), ["status"])
+
+
+def recode_departments(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Correct old-style department codes in the silver accidents."""
+    return maintenance.modernise_departments(spark, args.silver_dir)
+
+
+def reload_year(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add or replace one year of a monthly accident table from the silver accidents."""
+    caract = read_silver(spark, args.silver_dir, CARACT)
+    maintenance.reload_year(caract, args.table_dir, args.year, args.load_name, args.allow_empty)
+    return maintenance.stored_months(spark, args.table_dir)
+
+
+def unused_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the files in a silver folder that its tables no longer read."""
+    tables = (silver_table(spark, args.silver_dir, spec) for spec in _SILVER_SPECS)
+    paths = [(path,) for table in tables for path in table.unused_files()]
+    return spark.createDataFrame(paths, "path string")
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> Archive:
+    return Archive(spark, args.archive_dir, any_line_end=not args.line_feeds_only)
+
+
 def audit_headers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the wrong columns in the headers of raw accident files."""
-    return Archive(spark, args.archive_dir).audit_headers()
+    return _archive(spark, args).audit_headers()
 
 
 def audit_encodings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -57,32 +114,22 @@ def audit_encodings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def load_archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load raw accident files into bronze tables and a quarantine."""
-    return Archive(spark, args.archive_dir).load_bronze(args.output_dir)
-
-
-def watch_accidents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Append the new rows of arriving accident CSV files to a silver table."""
-    arrivals = watch_folder(spark, args.inbox_dir, CARACT.schema, CSV_FORMAT)
-    return streams.ingest_silver(arrivals, args.table_dir, args.interval).result()
+    return _archive(spark, args).load_bronze(args.output_dir)
 
 
-def load_taxi(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store the valid trips of monthly Parquet files."""
-    return taxi_etl.load_silver(spark, [args.input_path], args.silver_dir)
+def clean_archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load raw accident files of any layout into the four silver tables."""
+    return _archive(spark, args).load_silver(args.output_dir)
 
 
-def load_property(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store the sales of gzip or plain CSV files."""
-    return property_etl.load_silver(spark, args.input_path, args.silver_dir)
-
-
-def load_ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store the votes of rating and film CSV files."""
-    return film_etl.load_silver(spark, args.ratings_path, args.movies_path, args.silver_dir)
+def watch_accidents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the new rows of arriving accident CSV files to the silver accidents."""
+    arrivals = watch_folder(spark, args.inbox_dir, CARACT.schema, CSV_FORMAT)
+    return streams.ingest_silver(arrivals, args.silver_dir, args.interval).result()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one analysis on a folder of Parquet tables."""
+    """Run one analysis on a silver folder, or on a folder of raw Parquet tables."""
     return named_queries()[args.name](spark, args.tables_dir)
 
 
@@ -103,18 +150,29 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"])
     command.add_argument("--multiline", action="store_true", help="cells may hold line breaks")
     command.add_argument("--latest-birth-year", type=int, default=_BIRTH_YEARS.high)
-    add(audit_headers, "archive_dir")
-    add(audit_encodings, "archive_dir")
-    add(load_archive, "archive_dir", "output_dir")
-    command = add(watch_accidents, "inbox_dir", "table_dir")
+    for job in (taxi, sales, films):
+        add(job, "input_dir", "output_dir")
+
+    command = add(summarise, "silver_dir", "gold_dir")
+    command.add_argument("--dataset", choices=_DATASETS, default="accidents")
+    add(correct_people, "silver_dir", "updates_path")
+    add(recode_departments, "silver_dir")
+    command = add(reload_year, "silver_dir", "table_dir")
+    command.add_argument("year", type=int)
+    command.add_argument("--load-name", default="current")
+    command.add_argument("--allow-empty", action="store_true", help="erase a year without rows")
+    add(unused_files, "silver_dir")
+    command = add(watch_accidents, "inbox_dir", "silver_dir")
     command.add_argument("--interval", help='keep watching, for instance every "1 minute"')
-    add(load_taxi, "input_path", "silver_dir")
-    add(load_property, "input_path", "silver_dir")
-    add(load_ratings, "ratings_path", "movies_path", "silver_dir")
+
+    add(audit_encodings, "archive_dir")
+    loads = (add(job, "archive_dir", "output_dir") for job in (load_archive, clean_archive))
+    for command in (add(audit_headers, "archive_dir"), *loads):
+        command.add_argument("--line-feeds-only", action="store_true", help="keep carriage returns")
 
     names = add(query).add_subparsers(required=True, metavar="NAME", dest="name")
     for name, function in named_queries().items():
-        names.add_parser(name, help=function.__doc__).add_argument("tables_dir")
+        names.add_parser(name, help=function.__doc__.partition("\n")[0]).add_argument("tables_dir")
     return parser
 
 

@@ -1,33 +1,58 @@
-"""From rating and film files to the silver vote table."""
+"""The film job: rating and film files to silver tables and three gold summaries."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macadam.films.tables import MOVIES, RATINGS, SILVER_SCHEMA, valid_votes
+from macadam.films import analyses
+from macadam.films.tables import MOVIES, RATINGS, vote_rules
+from macadam.operators.aggregates import stack
 from macadam.operators.joins import lookup_join
-from macadam.plans.silver import write_silver
-from macadam.sources import parquet
-from macadam.sources.delimited import CsvFormat, read_csv
+from macadam.plans import gold, silver
+from macadam.sources.delimited import CsvFormat, CsvFormats, read_delivery
+
 
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, csv_format: CsvFormats = CsvFormat()
+) -> gold.JobResult:
+    """Replace ``silver``, ``gold`` and ``report.json`` from files ``ratings`` and ``movies``."""
+    silver_dir = f"{output_dir}/silver"
+    report = gold.publish_report(spark, load(spark, input_dir, silver_dir, csv_format), output_dir)
+    return gold.JobResult(summarise(spark, silver_dir, f"{output_dir}/gold"), report)
 
-def load_silver(
-    spark: SparkSession,
-    ratings_path: str,
-    movies_path: str,
-    silver_dir: str,
-    csv_format: CsvFormat = CsvFormat(),
-) -> DataFrame:
-    """Replace the silver table with the votes and their film's details; return the stored rows.
+
+def load(
+    spark: SparkSession, input_dir: str, silver_dir: str, csv_format: CsvFormats = CsvFormat()
+) -> dict[str, int]:
+    """Replace the silver films, and the votes with their film's details; count the ratings.
 
     Votes for films that are not listed stay, without a title or genres.
     """
-    votes = valid_votes(read_csv(spark, ratings_path, RATINGS.schema, csv_format))
-    movies = read_csv(spark, movies_path, MOVIES.schema, csv_format)
-    dated = votes.withColumn("rating_year", F.year("rated_at"))
-    detailed = lookup_join(dated, movies, ["movieid"]).to(SILVER_SCHEMA)
-    write_silver(detailed, RATINGS, silver_dir)
-    return read_silver(spark, silver_dir)
+    ratings, movies = (read_delivery(spark, input_dir, s, csv_format) for s in (RATINGS, MOVIES))
+
+    def with_details(votes: DataFrame) -> DataFrame:
+        return lookup_join(votes.withColumn("rating_year", F.year("rated_at")), movies, ["movieid"])
+
+    with silver.SilverLoad(spark, silver_dir) as tables:
+        tables.store(movies, MOVIES)
+        return tables.store_valid(ratings, RATINGS, vote_rules(), with_details)
+
+
+def summarise(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[str, DataFrame]:
+    """Store the best films, the genres' popularity and their rankings, from the silver tables."""
+    votes, movies = (silver.read_silver(spark, silver_dir, spec) for spec in (RATINGS, MOVIES))
+    summaries = {
+        "top_rated": (analyses.top_rated(votes, movies), ["position"]),
+        "genre": (analyses.genre_popularity(votes, movies), [F.desc("n_votes"), "genre"]),
+        "genre_ranking": (analyses.ranking_by_genre(votes, movies), ["genre", "rank", "movieid"]),
+    }
+    return gold.publish_summaries(spark, summaries, gold_dir)
 
 
-def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    return parquet.read_partitioned(spark, RATINGS.path_in(silver_dir), SILVER_SCHEMA)
+def combined(summaries: Mapping[str, DataFrame]) -> DataFrame:
+    """The summaries as one table, told apart by ``analysis``."""
+    rank = F.coalesce("rank", "position").alias("rank")
+    return stack(summaries, "analysis").select(
+        "analysis", "genre", "movieid", "title", "n_votes", "mean_rating", rank
+    )

@@ -1,4 +1,4 @@
-"""The film analyses, run on a folder of typed but uncleaned Parquet tables."""
+"""The film analyses, run on a folder of raw Parquet tables or on a silver folder."""
 
 from datetime import date
 
@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from macadam.films import analyses, recommendations
 from macadam.films.tables import MOVIES, RATINGS, valid_votes
-from macadam.sources.parquet import read_table
+from macadam.plans.silver import silver_or_raw
 
 HOLDOUT_START = date(2024, 1, 1)
 
 
 def _votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_votes(read_table(spark, tables_dir, RATINGS))
+    return silver_or_raw(spark, tables_dir, RATINGS, valid_votes).select(*RATINGS.columns)
 
 
 def _undated_votes_and_films(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Rows of one user and film are copies, so the time need not be read to tell votes apart."""
-    ratings = read_table(spark, tables_dir, RATINGS).drop("rated_at")
-    return valid_votes(ratings), read_table(spark, tables_dir, MOVIES)
+    votes = silver_or_raw(spark, tables_dir, RATINGS, lambda raw: valid_votes(raw.drop("rated_at")))
+    return votes, silver_or_raw(spark, tables_dir, MOVIES)
 
 
 def movies_top_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def rating_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_genre_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The estimated number of users who rate each genre, per year and over all years."""
-    return analyses.genre_audience(_votes(spark, tables_dir), read_table(spark, tables_dir, MOVIES))
+    movies = silver_or_raw(spark, tables_dir, MOVIES)
+    return analyses.genre_audience(_votes(spark, tables_dir), movies)
 
 
 def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +57,11 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendations.recommend_films(*_undated_votes_and_films(spark, tables_dir))
 
 
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every film, the ten films most liked by the same people."""
+    return recommendations.similar_films(*_undated_votes_and_films(spark, tables_dir))
+
+
 def rating_prediction_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last year's ratings, predicted from the earlier ones."""
     return recommendations.predict_later(_votes(spark, tables_dir), HOLDOUT_START)

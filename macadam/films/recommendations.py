@@ -2,14 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.films.tables import RATING_SCALE
+from macadam.ml.cooccurrence import common_users
 from macadam.ml.recommender import RatingModel
 from macadam.operators.aggregates import count_by
-from macadam.operators.joins import lookup_join
-from macadam.sources.scratch import materialize
+from macadam.operators.joins import lookup_join, size_in_bytes
+from macadam.sources.scratch import checkpoint, materialize
+
+FAN_FROM_STARS = 4
 
 _MODEL_NAMES = {"userid": "user", "movieid": "item"}
 _FILM_NAMES = {"user": "userid", "item": "movieid"}
@@ -19,8 +22,7 @@ def recommend_films(
     votes: DataFrame, movies: DataFrame, n: int = 10, min_votes: int = 5
 ) -> DataFrame:
     """For every user, the ``n`` best listed films with enough votes that they have not rated."""
-    votes = materialize(votes.select(*_MODEL_NAMES, "rating"), "votes")
-    votes = votes.withColumnsRenamed(_MODEL_NAMES)
+    votes = _stored_by_user(votes.select(*_MODEL_NAMES, "rating"))
     titles = movies.select("movieid", "title").withColumnsRenamed(_MODEL_NAMES)
     well_known = count_by(votes, ["item"]).where(F.col("n") >= min_votes)
     candidates = well_known.join(titles, "item", "left_semi")
@@ -30,16 +32,52 @@ def recommend_films(
     return titled.select("userid", "position", "movieid", "title", "score")
 
 
+def similar_films(
+    votes: DataFrame, movies: DataFrame, n: int = 10, min_common: int = 3
+) -> DataFrame:
+    """Each listed film's ``n`` nearest, by the fans of both over the fans of either.
+
+    A fan gave four stars or more, and every fan counts, however many films they like. Films with
+    fewer than ``min_common`` fans in common are not compared. Ties go to the smaller id.
+    """
+    likes = votes.where(F.col("rating") >= FAN_FROM_STARS).select(*_MODEL_NAMES)
+    likes = materialize(likes, "likes").withColumnsRenamed(_MODEL_NAMES)
+    titles = movies.select("movieid", "title").withColumnsRenamed(_MODEL_NAMES)
+    films = count_by(likes, ["item"], "fans").where(F.col("fans") >= min_common)
+    films = checkpoint(films.join(titles, "item"))
+    size = size_in_bytes(films)
+
+    likes = lookup_join(likes, films, ["item"], "left_semi", size=size)
+    pairs = common_users(likes, films.count(), min_common)
+    for details in (films, films.toDF("other", "other_fans", "similar_title")):
+        pairs = lookup_join(pairs, details, details.columns[:1], "inner", size=size)
+    similarity = F.col("n_common") / (F.col("fans") + F.col("other_fans") - F.col("n_common"))
+    nearest_first = Window.partitionBy("item").orderBy(similarity.desc(), "other")
+    return pairs.select(
+        F.col("item").alias("movieid"),
+        "title",
+        F.row_number().over(nearest_first).alias("position"),
+        F.col("other").alias("similar_movieid"),
+        "similar_title",
+        "n_common",
+        similarity.alias("similarity"),
+    ).where(F.col("position") <= n)
+
+
 def predict_later(votes: DataFrame, cutoff: date) -> DataFrame:
     """The votes from ``cutoff`` on, each with a ``predicted_rating`` learnt from earlier ones.
 
     Votes of users or for films without an earlier vote are left out.
     """
     is_earlier = F.col("rated_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    votes = materialize(votes.select(*_MODEL_NAMES, "rating", is_earlier.alias("earlier")), "votes")
-    votes = votes.withColumnsRenamed(_MODEL_NAMES)
+    votes = _stored_by_user(votes.select(*_MODEL_NAMES, "rating", is_earlier.alias("earlier")))
 
     model = RatingModel.fit(votes.where("earlier").drop("earlier"))
     scored = model.predict(votes.where(~F.col("earlier"))).withColumnsRenamed(_FILM_NAMES)
     clipped = F.greatest(F.lit(RATING_SCALE.low), F.least(F.lit(RATING_SCALE.high), "score"))
     return scored.select("userid", "movieid", "rating", clipped.alias("predicted_rating"))
+
+
+def _stored_by_user(votes: DataFrame) -> DataFrame:
+    """With a user's votes together, a step of the fit shuffles a row per user and not per vote."""
+    return materialize(votes.withColumnsRenamed(_MODEL_NAMES).hint("rebalance", "user"), "votes")

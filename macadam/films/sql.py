@@ -56,6 +56,22 @@ SELECT genre, year(rated_at)::INT AS rating_year, count(*) AS n_votes,
 FROM votes JOIN film_genres USING (movieid) GROUP BY genre, ROLLUP (rating_year)
 """
 
+SIMILAR_FILMS = f"""{VOTES},
+fans AS (
+    SELECT userid, movieid, title, count(*) OVER (PARTITION BY movieid) AS n
+    FROM votes JOIN movies USING (movieid) WHERE rating >= 4),
+pairs AS (
+    SELECT a.movieid, a.title, b.movieid AS similar_movieid, b.title AS similar_title,
+        count(*) AS n_common, count(*) / (max(a.n) + max(b.n) - count(*)) AS similarity
+    FROM fans a JOIN fans b ON a.userid = b.userid AND a.movieid <> b.movieid
+    GROUP BY ALL HAVING n_common >= 3)
+SELECT movieid, title,
+    row_number() OVER (PARTITION BY movieid ORDER BY similarity DESC, similar_movieid)::INT
+        AS position,
+    similar_movieid, similar_title, n_common, similarity
+FROM pairs QUALIFY position <= 10
+"""
+
 EARLIER_VOTES = f"{VOTES} FROM votes WHERE rated_at < '2024-01-01'"
 
 VOTES_TO_PREDICT = f"""{VOTES}, earlier AS ({EARLIER_VOTES})

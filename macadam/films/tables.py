@@ -4,26 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.functions.text import distinct_pieces
-from macadam.spec import Bounds, TableSpec, extend, schema_of
+from macadam.operators.cleaning import Rules, drop_duplicate_rows, drop_invalid_rows
+from macadam.spec import Bounds, TableSpec, schema_of
 
 RATINGS = TableSpec(
     name="ratings",
     schema=schema_of("userid bigint, movieid bigint, rating double, rated_at timestamp_ntz"),
     partition_by="rating_year",
     few_partitions=True,
+    silver_columns=schema_of("rating_year int, title string, genres string"),
 )
 MOVIES = TableSpec(
     name="movies", schema=schema_of("movieid bigint, title string, genres string"), key="movieid"
 )
-SILVER_SCHEMA = extend(RATINGS.schema, "rating_year int, title string, genres string")
 
 HALF_STARS = [halves / 2 for halves in range(1, 11)]
 RATING_SCALE = Bounds(min(HALF_STARS), max(HALF_STARS))
 
 
+def vote_rules() -> Rules:
+    return {"off_scale": F.col("rating").isin(HALF_STARS)}
+
+
 def valid_votes(raw: DataFrame) -> DataFrame:
     """The distinct ratings that lie on the scale of half stars."""
-    return raw.where(F.col("rating").isin(HALF_STARS)).distinct()
+    return drop_duplicate_rows(drop_invalid_rows(raw, vote_rules()))
 
 
 def genre_list() -> Column:

@@ -22,6 +22,11 @@ def decode_line(raw_line: ColumnOrName) -> Column:
     return F.when(F.is_valid_utf8(raw_line), raw_line).otherwise(_as_latin1(raw_line))
 
 
+def decode_uri(path: ColumnOrName) -> Column:
+    """Undo the escapes in a path of Spark's file metadata, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def has_non_ascii(raw_line: ColumnOrName) -> Column:
     """Whether a raw line holds a byte above 127."""
     return _as_latin1(raw_line).rlike(r"[\x80-\xff]")

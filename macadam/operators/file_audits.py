@@ -3,12 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macadam.functions.numbers import indicator
 from macadam.functions.text import has_non_ascii
 
-_COMPRESSED = r"\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)\z"
-_BYTE_ORDER_MARK_BYTES = 3
-
 
 def header_differences(headers: DataFrame, expected: Column) -> DataFrame:
     """One row per file of ``RawFiles.headers`` and ``position`` that differs from ``expected``.
@@ -32,31 +28,13 @@ def header_differences(headers: DataFrame, expected: Column) -> DataFrame:
 def file_encodings(lines: DataFrame) -> DataFrame:
     """Per file, counts of its lines and whether it is ascii, utf8, latin1 or mixed.
 
-    ``lines`` comes from ``read_lines``, split at line feeds. Spark hides a byte order mark, so it
-    is inferred from the bytes that the lines leave unexplained. That cannot be done for compressed
-    files, whose ``has_bom`` is null.
+    ``lines`` comes from ``RawFiles.lines``.
     """
-    ordered = lines.withColumns(
-        {"order": F.monotonically_increasing_id(), "non_ascii": has_non_ascii("line")}
-    )
-    order_in_head = F.when(F.col("split_start") == 0, F.col("order"))
-    parts = ordered.groupBy("file_name", "part", "part_bytes").agg(
+    files = lines.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        F.count_if("non_ascii").alias("n_non_ascii"),
+        F.count_if(has_non_ascii("line")).alias("n_non_ascii"),
         F.count_if(~F.is_valid_utf8("line")).alias("n_invalid"),
-        F.sum(F.octet_length("line")).alias("line_bytes"),
-        F.min_by("non_ascii", order_in_head).alias("starts_non_ascii"),
-    )
-
-    # The last line may lack its line feed.
-    unexplained = F.col("part_bytes") - F.col("line_bytes") - (F.col("n_lines") - 1)
-    marked = F.when(~F.col("part").rlike(_COMPRESSED), unexplained >= _BYTE_ORDER_MARK_BYTES)
-    only_by_mark = F.min_by(marked & ~F.col("starts_non_ascii"), "part")
-    files = parts.groupBy("file_name").agg(
-        F.sum("n_lines").alias("n_lines"),
-        (F.sum("n_non_ascii") + indicator(only_by_mark)).alias("n_non_ascii"),
-        F.sum("n_invalid").alias("n_invalid"),
-        F.min_by(marked, "part").alias("has_bom"),
+        F.max("has_bom").alias("has_bom"),
     )
 
     n_non_ascii, n_invalid = F.col("n_non_ascii"), F.col("n_invalid")

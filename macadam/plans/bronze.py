@@ -43,32 +43,32 @@ def load_bronze(files: RawFiles, specs: Sequence[TableSpec], output_dir: str) ->
         stored = store(own.read_checked(spec.schema), f"{output_dir}/bronze/{spec.name}")
         return stored.select("file_name", "malformed_line"), own.refused_lines(spec.schema)
 
-    loaded, refused = map(union_all, zip(*concurrently(files.lines.sparkSession, load, specs)))
+    loaded, refused = map(union_all, zip(*concurrently(files.headers.sparkSession, load, specs)))
     malformed = loaded.where(F.isnotnull("malformed_line")).toDF("file_name", "line")
     rejects = stack({"malformed_line": malformed, "wrong_header": refused}, "reason")
     quarantine = store(rejects.hint("rebalance"), f"{output_dir}/quarantine")
-    return _report(files.matching(files_of(*specs)).headers, specs, loaded, quarantine)
+    return _report(files.matching(files_of(*specs)), specs, loaded, quarantine)
 
 
 def _report(
-    headers: DataFrame, specs: Sequence[TableSpec], loaded: DataFrame, quarantine: DataFrame
+    files: RawFiles, specs: Sequence[TableSpec], loaded: DataFrame, quarantine: DataFrame
 ) -> DataFrame:
     one = F.lit(1)
-    refused = quarantine.where((F.col("reason") == "wrong_header") & (F.length("line") > 0))
+    is_record = ~F.col("is_header") & (files.text_of(F.col("line").cast("string")) != "")
+    refused = quarantine.where((F.col("reason") == "wrong_header") & is_record)
     tallies = [
         loaded.withColumns({"n": one, "n_malformed": indicator(F.isnotnull("malformed_line"))}),
         refused.select("file_name", one.alias("n")),
     ]
     counts = sum_by(union_all(tallies), ["file_name"], "n", "n_malformed")
-    counted = headers.join(counts, "file_name", "left").fillna(0)
+    counted = files.headers.join(counts, "file_name", "left").fillna(0)
 
     header_ok = F.col("names") == expected_names(specs)
-    quarantined_header = indicator(~header_ok & (F.col("header") != ""))
     return counted.select(
         "file_name",
         table_name().alias("table_name"),
         header_ok.alias("header_ok"),
-        (F.col("n") - quarantined_header).alias("n_lines"),
+        F.col("n").alias("n_lines"),
         (F.col("n") * indicator(header_ok)).alias("n_loaded"),
         "n_malformed",
     )

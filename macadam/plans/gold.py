@@ -1,12 +1,42 @@
 """Publishing summaries as single files that people can open."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from macadam.functions import ColumnOrName
+from macadam.runtime import concurrently
 from macadam.sources.delimited import write_csv
-from macadam.sources.storage import check_replaceable
+from macadam.sources.storage import Location, check_replaceable
+
+Summaries = Mapping[str, tuple[DataFrame, Sequence[ColumnOrName]]]
+"""Summaries by name, each with the order of its rows."""
+
+
+class JobResult(NamedTuple):
+    """A job's stored summaries by name, and its report on the load."""
+
+    summaries: dict[str, DataFrame]
+    report: dict[str, Any]
+
+
+def publish_report(spark: SparkSession, report: dict[str, Any], output_dir: str) -> dict[str, Any]:
+    """Write ``report.json``, and hand the report back."""
+    (Location(spark, output_dir) / "report.json").write_text(json.dumps(report, indent=2))
+    return report
+
+
+def publish_summaries(
+    spark: SparkSession, summaries: Summaries, gold_dir: str
+) -> dict[str, DataFrame]:
+    """Publish each summary in a folder of its name, all side by side; return the stored rows."""
+
+    def publish(name: str) -> tuple[str, DataFrame]:
+        return name, publish_summary(*summaries[name], f"{gold_dir}/{name}")
+
+    return dict(concurrently(spark, publish, summaries))
 
 
 def publish_summary(summary: DataFrame, order: Sequence[ColumnOrName], path: str) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Changing a stored table by rewriting only the partitions concerned."""
+"""Changing a stored table by rewriting only the files concerned."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macadam.operators.joins import lookup_join
-from macadam.sources.scratch import materialize
+from macadam.operators.joins import lookup_join, near_keys_of, size_in_bytes
+from macadam.runtime import cached
 from macadam.sources.versioned import VersionedTable
 
 
@@ -15,36 +15,52 @@ def partitions_in(rows: DataFrame, table: VersionedTable) -> list | None:
 
     This fetches one value per partition folder, no more than a listing of the table would.
     """
-    if table.partition_by is None:
+    if not table.partition_by:
         return None
-    return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
+    return [row[0] for row in rows.select(table.partition_by[0]).distinct().collect()]
 
 
-def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
+def upsert(
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    batch_id: int | None = None,
+) -> None:
     """Let each change replace all stored rows of its key, or add it if the key is new.
 
-    ``changes`` has one row per key and all of the table's columns but ``status``, which becomes
-    ``updated`` or ``inserted``. Partitions that neither lose nor gain a row are not rewritten.
+    ``changes`` has one row per key, whose first column is a whole number. A change is ignored
+    unless its ``version`` is above the stored one, null being lowest, so the order of calls does
+    not matter. If the table has a column ``status``, it becomes ``updated`` or ``inserted``.
+
+    Only keys near the changed ones are read, and only files that lose a row are rewritten.
     """
-    partition = table.partition_by
-    changes = materialize(changes, "changes")
-    changed_keys = changes.select(*keys)
-    located = lookup_join(table.read().select(*keys, partition), changed_keys, keys, "left_semi")
-    located = materialize(located.distinct(), "located")
+    keys = list(keys)
+    with cached(changes):
+        offers = changes.select(*keys, F.struct(*version).alias("offered"))
+        size = size_in_bytes(offers)
+        nearby = table.read_files(table.files(), "file").where(near_keys_of(changes, keys[0]))
+        met = lookup_join(nearby, offers, keys, "inner", size=size)
+        is_outdated = (F.struct(*version) < F.col("offered")).alias("is_outdated")
+        with cached(met.select(*keys, "file", is_outdated).distinct()) as met:
+            losers = met.where("is_outdated")
+            files = [row.file for row in losers.select("file").distinct().collect()]
+            staying = table.read_files(files)
+            staying = lookup_join(staying, losers.select(*keys), keys, "left_anti", size=size)
 
-    known = located.select(*keys).distinct().withColumn("status", F.lit("updated"))
-    incoming = changes.join(known, list(keys), "left").fillna({"status": "inserted"})
-    losing = partitions_in(located, table)
-    staying = lookup_join(table.read(losing), changed_keys, keys, "left_anti")
-    table.replace(staying.unionByName(incoming), losing)
+            verdicts = met.groupBy(*keys).agg(F.bool_and("is_outdated").alias("replaces"))
+            status = F.when(F.isnull("replaces"), "inserted").when(F.col("replaces"), "updated")
+            incoming = changes.join(verdicts, keys, "left").withColumn("status", status)
+            incoming = incoming.where(F.isnotnull("status")).select(*staying.columns)
+            table.publish(table.stage(staying.union(incoming)), files, batch_id)
 
 
 def rename_partitions(table: VersionedTable, renames: Mapping[str, str]) -> DataFrame:
-    """Change values of the partition column, and return the rows that moved, as they are now.
+    """Change values of the first partition column; return the rows that moved, as they are now.
 
     Only the partitions that lose their rows are read. Those that gain rows just get new files.
     """
-    moved = table.read(renames.keys()).replace(dict(renames), subset=[table.partition_by])
-    if table.folders(renames.keys()):
+    moved = table.read(renames.keys()).replace(dict(renames), subset=[table.partition_by[0]])
+    if table.files(renames.keys()):
         table.replace(moved, renames.keys())
     return moved

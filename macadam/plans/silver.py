@@ -1,17 +1,24 @@
-"""From typed raw rows to a partitioned silver table."""
+"""From typed raw rows to silver tables. Loads, merges and streams all use the same layout."""
+
+from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from macadam.operators import profiling
-from macadam.operators.cleaning import bound_values, parse_values, require_key, to_silver
-from macadam.sources import parquet
+from macadam.functions.numbers import total
+from macadam.operators import cleaning, profiling
+from macadam.sources.parquet import read_table
+from macadam.sources.storage import Location
+from macadam.sources.versioned import Files, VersionedTable
 from macadam.spec import TableSpec
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadProfile:
@@ -28,37 +35,90 @@ class LoadProfile:
     nulls: list[dict[str, Any]]
 
 
-def read_silver(spark: SparkSession, silver_dir: str, spec: TableSpec) -> DataFrame:
-    return parquet.read_partitioned(spark, spec.path_in(silver_dir), spec.silver_schema)
+def silver_table(spark: SparkSession, silver_dir: str, spec: TableSpec) -> VersionedTable:
+    """The table ``<silver_dir>/<name>``, laid out as ``spec`` says."""
+    return VersionedTable(
+        spark,
+        spec.path_in(silver_dir),
+        spec.silver_schema,
+        *filter(None, [spec.partition_by]),
+        cluster_by=spec.cluster_by,
+        few_partitions=spec.few_partitions,
+    )
 
 
-def write_silver(rows: DataFrame, spec: TableSpec, silver_dir: str) -> None:
-    """Replace the table ``<silver_dir>/<name>`` with clean rows, laid out as ``spec`` says."""
-    path = spec.path_in(silver_dir)
-    parquet.overwrite_table(rows, path, spec.partition_by, gather=not spec.few_partitions)
+def read_silver(spark: SparkSession, silver_dir: str, spec: TableSpec) -> DataFrame:
+    table = silver_table(spark, silver_dir, spec)
+    table.check_published()
+    return table.read()
+
+
+def silver_or_raw(
+    spark: SparkSession, folder: str, spec: TableSpec, clean: Transform = lambda raw: raw
+) -> DataFrame:
+    """The folder's silver table as it is, or else its raw ``<name>.parquet`` after ``clean``."""
+    if Location(spark, spec.path_in(folder)).exists():
+        return read_silver(spark, folder, spec)
+    return clean(read_table(spark, folder, spec))
+
+
+class SilverLoad:
+    """Replaces some silver tables at the end of a ``with`` block, and none if the block fails."""
+
+    def __init__(self, spark: SparkSession, silver_dir: str):
+        self._table = lambda spec: silver_table(spark, silver_dir, spec)
+        self._staged: list[tuple[VersionedTable, Files]] = []
+
+    def __enter__(self) -> SilverLoad:
+        return self
+
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        if failure is None:
+            for table, files in self._staged:
+                table.publish(files, table.files())
+
+    def store(self, rows: DataFrame, spec: TableSpec, arranged: bool = False) -> None:
+        """Write rows that are clean already."""
+        table = self._table(spec)
+        self._staged.append((table, table.stage(rows, arranged)))
+
+    def store_profiled(self, raw: DataFrame, spec: TableSpec) -> LoadProfile:
+        """Clean, repair and write ``raw``, and profile the rows on their way, in a single pass.
+
+        All figures are observed after the last shuffle. Spark counts each task of that stage once,
+        whereas earlier stages would count again whatever is recomputed after an executor is lost.
+        """
+        seen = removed, before_bounds, nulls = Observation(), Observation(), Observation()
+        rows = self._table(spec).arrange(profiling.count_copies(raw))
+        rows = _observe(rows, removed, F.struct(*profiling.cleaning_measures(spec.key)))
+        rows = cleaning.require_key(rows, spec.key).drop(profiling.COPIES)
+        rows = cleaning.parse_values(rows, spec)
+        rows = _observe(rows, before_bounds, profiling.summary_measures(spec.bounds))
+        rows = cleaning.bound_values(rows, spec)
+        rows = _observe(rows, nulls, profiling.null_measures(spec.columns))
+        self.store(rows, spec, arranged=True)
+        return LoadProfile(*(json.loads(observation.get["json"]) for observation in seen))
+
+    def store_valid(
+        self,
+        raw: DataFrame,
+        spec: TableSpec,
+        rules: cleaning.Rules,
+        enrich: Transform = lambda rows: rows,
+    ) -> dict[str, int]:
+        """Write the distinct rows that meet the ``rules``; count those read, removed and kept."""
+        read, kept = total(profiling.COPIES), F.count_if(cleaning.first_fault(rules).isNull())
+        counts = read.alias("n_read"), (read - kept).alias("n_removed"), kept.alias("n_kept")
+        seen = Observation()
+        rows = self._table(spec).arrange(profiling.count_copies(raw))
+        rows = cleaning.drop_invalid_rows(_observe(rows, seen, F.struct(*counts)), rules)
+        self.store(enrich(rows), spec, arranged=True)
+        return json.loads(seen.get["json"])
 
 
 def load_silver(raw: DataFrame, spec: TableSpec, silver_dir: str) -> None:
     """Clean and repair ``raw``, and replace its silver table with the result."""
-    write_silver(to_silver(raw, spec), spec, silver_dir)
-
-
-def load_and_profile(raw: DataFrame, spec: TableSpec, silver_dir: str) -> LoadProfile:
-    """Do what ``load_silver`` does and profile the rows on their way, in the same single pass.
-
-    All figures are observed after the last shuffle. Spark counts each task of that stage once,
-    whereas earlier stages would count again whatever is recomputed after an executor is lost.
-    """
-    cleaning, before_bounds, nulls = Observation(), Observation(), Observation()
-    rows = profiling.count_copies(raw)
-    if not spec.few_partitions:
-        rows = parquet.gather_partitions(rows, spec.partition_by)
-    rows = _observe(rows, cleaning, F.struct(*profiling.cleaning_measures(spec.key)))
-    rows = parse_values(require_key(rows, spec.key).drop(profiling.COPIES), spec)
-    rows = _observe(rows, before_bounds, profiling.summary_measures(spec.bounds))
-    rows = _observe(bound_values(rows, spec), nulls, profiling.null_measures(spec.columns))
-    parquet.overwrite_table(rows, spec.path_in(silver_dir), spec.partition_by, gather=False)
-    return LoadProfile(*(json.loads(seen.get["json"]) for seen in (cleaning, before_bounds, nulls)))
+    silver_table(raw.sparkSession, silver_dir, spec).replace(cleaning.to_silver(raw, spec))
 
 
 def _observe(rows: DataFrame, observation: Observation, measures: Column) -> DataFrame:

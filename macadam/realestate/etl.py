@@ -1,26 +1,54 @@
-"""From compressed files of deeds to the silver sales table."""
+"""The property job: compressed files of deeds to the silver sales and three gold summaries."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macadam.plans.silver import write_silver
-from macadam.realestate.tables import MUTATIONS, SALES_SCHEMA, valid_sales
-from macadam.sources import parquet
-from macadam.sources.delimited import CsvFormat, read_csv
+from macadam.functions.dates import month_start
+from macadam.operators.aggregates import stack
+from macadam.operators.cleaning import require_key
+from macadam.operators.ranking import with_rank
+from macadam.plans import gold, silver
+from macadam.realestate.analyses import COMMUNE, DEPARTMENT, department_breakdown
+from macadam.realestate.tables import MUTATIONS, sale_rules, with_price
+from macadam.sources.delimited import CsvFormat, CsvFormats, read_delivery
 
 
-def load_silver(
-    spark: SparkSession,
-    csv_paths: str | Sequence[str],
-    silver_dir: str,
-    csv_format: CsvFormat = CsvFormat(),
-) -> DataFrame:
-    """Replace the silver table with the sales in gzip or plain CSV files, and return its rows."""
-    raw = read_csv(spark, csv_paths, MUTATIONS.schema, csv_format)
-    write_silver(valid_sales(raw), MUTATIONS, silver_dir)
-    return read_silver(spark, silver_dir)
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, csv_format: CsvFormats = CsvFormat()
+) -> gold.JobResult:
+    """Replace ``silver``, ``gold`` and ``report.json`` from the files named ``mutations``."""
+    silver_dir = f"{output_dir}/silver"
+    report = gold.publish_report(spark, load(spark, input_dir, silver_dir, csv_format), output_dir)
+    return gold.JobResult(summarise(spark, silver_dir, f"{output_dir}/gold"), report)
 
 
-def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    return parquet.read_partitioned(spark, MUTATIONS.path_in(silver_dir), SALES_SCHEMA)
+def load(
+    spark: SparkSession, input_dir: str, silver_dir: str, csv_format: CsvFormats = CsvFormat()
+) -> dict[str, int]:
+    """Replace the silver table with the sales in gzip or plain CSV files, and count the rows."""
+    raw = read_delivery(spark, input_dir, MUTATIONS, csv_format)
+    with silver.SilverLoad(spark, silver_dir) as tables:
+        return tables.store_valid(raw, MUTATIONS, sale_rules(), with_price)
+
+
+def summarise(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[str, DataFrame]:
+    """Store each department's sales by commune, month and type, from the silver table."""
+    sales = silver.read_silver(spark, silver_dir, MUTATIONS)
+    sales = sales.withColumn("month", month_start("date_mutation"))
+    communes = require_key(department_breakdown(sales, "nom_commune"), *COMMUNE)
+    ranked = with_rank(communes, "mean_price", [DEPARTMENT])
+    summaries = {
+        "commune": (ranked, [DEPARTMENT, "rank", "nom_commune"]),
+        "month": (department_breakdown(sales, "month"), [DEPARTMENT, "month"]),
+        "type": (department_breakdown(sales, "type_local"), [DEPARTMENT, "type_local"]),
+    }
+    return gold.publish_summaries(spark, summaries, gold_dir)
+
+
+def combined(summaries: Mapping[str, DataFrame]) -> DataFrame:
+    """The summaries as one table, told apart by ``analysis``."""
+    groups = [*COMMUNE, "month", "type_local"]
+    return stack(summaries, "analysis").select(
+        "analysis", *groups, "n_sales", "mean_price", "pct_of_department", "rank"
+    )

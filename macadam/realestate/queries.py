@@ -1,15 +1,15 @@
-"""The property analyses, run on a folder of typed but uncleaned Parquet tables."""
+"""The property analyses, run on a folder of raw Parquet tables or on a silver folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from macadam.plans.silver import silver_or_raw
 from macadam.realestate import analyses
 from macadam.realestate.tables import MUTATIONS, valid_sales
-from macadam.sources.parquet import read_table
 from macadam.sources.scratch import materialize
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_sales(read_table(spark, tables_dir, MUTATIONS))
+    return silver_or_raw(spark, tables_dir, MUTATIONS, valid_sales)
 
 
 def property_price_per_m2(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macadam.functions.numbers import is_finite
 from macadam.operators.cleaning import Rules, drop_duplicate_rows, drop_invalid_rows
-from macadam.spec import TableSpec, extend, schema_of
+from macadam.spec import TableSpec, schema_of
 
 MUTATIONS = TableSpec(
     name="mutations",
@@ -16,8 +16,8 @@ MUTATIONS = TableSpec(
     ),
     key="id_mutation",
     partition_by="code_departement",
+    silver_columns=schema_of("price_m2 double"),
 )
-SALES_SCHEMA = extend(MUTATIONS.schema, "price_m2 double")
 
 # Gifts and transfers between public bodies are recorded as sales for one euro.
 TOKEN_PRICE = 1
@@ -33,5 +33,8 @@ def sale_rules() -> Rules:
 
 def valid_sales(raw: DataFrame) -> DataFrame:
     """The distinct rows that meet every rule, each with its ``price_m2``."""
-    sales = drop_duplicate_rows(drop_invalid_rows(raw, sale_rules()))
+    return with_price(drop_duplicate_rows(drop_invalid_rows(raw, sale_rules())))
+
+
+def with_price(sales: DataFrame) -> DataFrame:
     return sales.withColumn("price_m2", F.try_divide("valeur_fonciere", "surface_reelle_bati"))

@@ -3,12 +3,15 @@
 For files of unknown quality, with mixed encodings or drifting headers, see ``raw_files``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from macadam.spec import TableSpec
+
 # Spark's default format for writing would cut timestamps to milliseconds.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -45,6 +48,10 @@ class CsvFormat:
         }
 
 
+CsvFormats = CsvFormat | Mapping[str, CsvFormat]
+"""One dialect for all tables of a delivery, or one per table name."""
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -61,6 +68,19 @@ def read_csv(
     return spark.read.schema(schema).options(**csv_format.options).csv(paths)
 
 
+def read_delivery(
+    spark: SparkSession, input_dir: str, spec: TableSpec, csv_format: CsvFormats = CsvFormat()
+) -> DataFrame:
+    """Read the files or folders named after a table, such as ``caract-2024.csv``."""
+    dialect = csv_format if isinstance(csv_format, CsvFormat) else csv_format[spec.name]
+    try:
+        return read_csv(spark, spec.files_in(input_dir), spec.schema, dialect)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"{input_dir} holds no file named after {spec.name}") from error
+
+
 def write_csv(
     rows: DataFrame,
     path: str,

@@ -1,99 +1,16 @@
-"""Plain Parquet tables, with one folder per partition value."""
-
-from collections.abc import Collection, Iterable
-from datetime import date
-from typing import NamedTuple
-from urllib.parse import unquote
+"""Plain Parquet files and folders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from macadam.sources.storage import Location, check_replaceable
 from macadam.spec import TableSpec
 
-PartitionValues = Collection[str | int | date | None]
-
-# The name that Spark gives to the partition of null and of empty text.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def read_table(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
     """Read the file or folder ``<tables_dir>/<name>.parquet``."""
     return spark.read.schema(spec.schema).parquet(f"{tables_dir}/{spec.name}.parquet")
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned table with its declared types and column order.
-
-    Left to itself, Spark would read the partition ``01`` as the number 1 and move its column last.
-    """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def read_folders(
-    spark: SparkSession, path: str, folders: Iterable[str], schema: StructType
-) -> DataFrame:
-    """Read the given subfolders of a partitioned table; no folders give no rows."""
-    paths = [f"{path}/{folder}" for folder in folders]
-    if not paths:
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*paths).select(*schema.fieldNames())
-
-
-def partition_value(folder: str) -> str | None:
-    """The value, as text, of a folder named ``.../column=value``."""
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
-
-
-def folders_holding(folders: Iterable[str], values: PartitionValues) -> list[str]:
-    """Those of the folders that hold one of the partition ``values``."""
-    wanted = {None if value in (None, "") else str(value) for value in values}
-    return [name for name in folders if "=" in name and partition_value(name) in wanted]
-
-
-class PrunedScan(NamedTuple):
-    """Rows of some partitions, and the folders they come from."""
-
-    rows: DataFrame
-    folders: list[str]
-
-
-def read_partitions(
-    spark: SparkSession, path: str, schema: StructType, values: PartitionValues
-) -> PrunedScan:
-    """Read some top-level partitions. Unlike with a filter, the others are not even listed."""
-    folders = folders_holding(Location(spark, path).names(), values)
-    return PrunedScan(read_folders(spark, path, folders, schema), folders)
-
-
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a new, unpartitioned table and return its stored rows."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def gather_partitions(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Shuffle rows for writing: few files for small partitions, many tasks for hot ones."""
-    return rows.hint("rebalance", *partition_by)
-
-
-def overwrite_table(rows: DataFrame, path: str, *partition_by: str, gather: bool = True) -> None:
-    """Replace the whole table, leaving no partition of an earlier run.
-
-    Without ``gather``, each task writes the rows that it has, as one file per partition.
-    """
-    check_replaceable(rows.sparkSession, path, *partition_by)
-    if gather:
-        rows = gather_partitions(rows, *partition_by)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-
-
-def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the partitions that occur in ``rows`` and leave the files of all others alone."""
-    writer = gather_partitions(rows, *partition_by).write
-    writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))

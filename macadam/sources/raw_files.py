@@ -7,79 +7,69 @@ own encoding and each file its own columns. Large plain files are still split ov
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from macadam.functions.numbers import indicator, parse_integer
+from macadam.functions import ColumnOrName
+from macadam.functions.numbers import parse_integer
 from macadam.functions.text import decode_line, empty_to_null, split_cells
 from macadam.operators.cleaning import computed_once
-from macadam.operators.joins import lookup_join
+from macadam.sources.lines import read_heads, read_lines
 from macadam.sources.scratch import checkpoint
 
 _MAX_NAMES_IN_FILTER = 1000
 
 
-def read_lines(
-    spark: SparkSession, folder: str, names: str = "", line_end: str = "\n"
-) -> DataFrame:
-    """Each raw ``line`` of the plain or compressed files whose name matches the regex ``names``.
-
-    Other files are never opened. A line comes with its ``file_name`` and its input split, but
-    without a leading byte order mark, which Spark drops.
-
-    Files too large for one writer may instead be subfolders ``file_name=<name>`` whose parts, in
-    name order, make up the file. A folder holds either kind, not both.
-    """
-    text = spark.read.text(folder, lineSep=line_end)
-    # Spark gives a plain file's name as in a URI, where a plus sign stands for itself.
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    name = F.col("file_name").cast("string") if "file_name" in text.columns else own_name
-    return text.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_size").alias("part_bytes"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    ).where(F.col("file_name").rlike(names))
-
-
 @dataclass(frozen=True)
 class RawFiles:
     """Some files, each with a header.
 
     Attributes:
-        lines: All their lines, as ``read_lines`` gives them.
+        folder: Where they lie.
+        names: A regex that their names match.
         headers: Per file, its raw first line ``header`` and the lower-case ``names`` in it.
         separator: The character between cells.
+        any_line_end: Whether carriage returns that end a line are dropped, so that files from
+            Windows may lie among the others. Otherwise they belong to the last cell.
     """
 
-    lines: DataFrame
+    folder: str
+    names: str
     headers: DataFrame
     separator: str
+    any_line_end: bool
 
     @classmethod
-    def of(cls, lines: DataFrame, separator: str) -> RawFiles:
-        """Find each file's header now, and keep it for all later reads."""
-        heads = lines.where(F.col("split_start") == 0)
-        heads = heads.withColumn("order", F.monotonically_increasing_id())
-        firsts = heads.groupBy("file_name").agg(
-            F.min(F.struct("part", "order", "line")).alias("first")
-        )
-        headers = firsts.select(
-            "file_name",
-            F.col("first.part").alias("first_part"),
-            F.col("first.line").alias("header"),
-            split_cells(F.lower(decode_line("first.line")), separator).alias("names"),
-        )
-        return cls(lines, checkpoint(headers), separator)
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        separator: str,
+        names: str = "",
+        any_line_end: bool = False,
+    ) -> RawFiles:
+        """Read each file's header now, and keep it for all later reads."""
+        files = cls(folder, names, read_heads(spark, folder, names), separator, any_line_end)
+        cells = split_cells(F.lower(files.text_of("header")), separator)
+        return replace(files, headers=checkpoint(files.headers.withColumn("names", cells)))
 
     def matching(self, names: str) -> RawFiles:
         """Those of the files whose name matches the regex ``names``."""
-        chosen = F.col("file_name").rlike(names)
-        return RawFiles(self.lines.where(chosen), self.headers.where(chosen), self.separator)
+        headers = self.headers.where(F.col("file_name").rlike(names))
+        return replace(self, names=names, headers=headers)
+
+    def lines(self, headers: DataFrame | None = None) -> DataFrame:
+        """The lines of all files, or of those in ``headers``, as ``read_lines`` gives them."""
+        headers = self.headers if headers is None else headers
+        return read_lines(headers.sparkSession, self.folder, self.names, headers.drop("names"))
+
+    def text_of(self, line: ColumnOrName) -> Column:
+        """A raw line as readable text."""
+        text = decode_line(line)
+        return F.rtrim(text, F.lit("\r")) if self.any_line_end else text
 
     def read_checked(self, schema: StructType) -> DataFrame:
         """Typed rows, led by ``file_name``, of the files whose header is exactly ``schema``'s.
@@ -102,19 +92,19 @@ class RawFiles:
     def refused_files(self, schema: StructType) -> DataFrame:
         """The ``file_name`` and readable ``header`` of each file that ``read_checked`` skips."""
         wrong = self.headers.where(~header_matches(schema))
-        return wrong.select("file_name", decode_line("header").alias("header"))
+        return wrong.select("file_name", self.text_of("header").alias("header"))
 
     def refused_lines(self, schema: StructType) -> DataFrame:
         """The ``file_name`` and bytes of every ``line`` in the files that ``read_checked`` skips.
 
         Usually these files are few enough to name in a filter, which spares reading the others.
         """
-        lines = self.lines.select("file_name", F.col("line").cast("binary"))
-        files = self.refused_files(schema).select("file_name")
-        named = [row.file_name for row in files.take(_MAX_NAMES_IN_FILTER + 1)]
+        wrong = self.headers.where(~header_matches(schema))
+        lines = self.lines(wrong).select("file_name", F.col("line").cast("binary"), "is_header")
+        named = [row.file_name for row in wrong.select("file_name").take(_MAX_NAMES_IN_FILTER + 1)]
         if len(named) <= _MAX_NAMES_IN_FILTER:
             return lines.where(F.col("file_name").isin(named))
-        return lookup_join(lines, files, ["file_name"], "left_semi")
+        return lines
 
     def read_by_name(self, schema: StructType) -> DataFrame:
         """Typed rows, led by ``file_name``, of all files, whatever their column order.
@@ -131,19 +121,8 @@ class RawFiles:
 
         Columns that were added to ``headers`` are passed on.
         """
-        lines = self.lines.where(F.col("line") != "").drop("part_bytes")
-        tagged = lookup_join(lines, headers.drop("names"), ["file_name"], "inner")
-        is_header = F.col("line") == F.col("header")
-
-        # Lines carry no number, and ids from an earlier scan are void if Spark splits the files
-        # differently this time. So take out all copies of the header, and put back all but one.
-        at_start = (F.col("part") == F.col("first_part")) & (F.col("split_start") == 0)
-        n_repeats = (F.col("count") - indicator(at_start)).cast("int")
-        copies = tagged.where(is_header).groupBy(*tagged.columns).count()
-        repeats = copies.withColumn("line", F.explode(F.array_repeat("line", n_repeats)))
-        body = tagged.where(~is_header).unionByName(repeats.drop("count"))
-
-        decoded = body.withColumn("text", decode_line("line"))
+        decoded = self.lines(headers).withColumn("text", self.text_of("line"))
+        decoded = computed_once(decoded, "text").where(~F.col("is_header") & (F.col("text") != ""))
         split = decoded.withColumn("cells", split_cells("text", self.separator))
         return computed_once(split, "cells")
 

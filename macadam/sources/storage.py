@@ -5,6 +5,7 @@ Any path that Spark can read therefore works here too, with the same credentials
 
 from __future__ import annotations
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,11 +20,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_of(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._path = self._path_of(child.path)
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -34,6 +39,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob, by its path below this folder."""
+        depth = pattern.count("/") + 1
+        entries = self._fs.globStatus((self / pattern)._path) or ()
+        return {"/".join(e.getPath().toString().split("/")[-depth:]): e.getLen() for e in entries}
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -53,6 +64,9 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
+    def remove_file(self) -> None:
+        self._fs.delete(self._path, False)
+
     def temporary_folder(self, label: str) -> Location:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
         folder = self / f"{label}-{uuid4().hex}"
@@ -61,12 +75,12 @@ class Location:
         return folder
 
 
-def check_replaceable(spark: SparkSession, path: str, *partition_by: str) -> None:
-    """Refuse to overwrite a folder unless it is new or holds only a table of the same layout.
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder unless it is new or holds only files written by Spark.
 
     A mistyped output path then fails the job instead of wiping whatever lies there.
     """
-    own = (*_COMMIT_MARKERS, f"{partition_by[0]}=" if partition_by else "part-")
+    own = (*_COMMIT_MARKERS, "part-")
     foreign = [name for name in Location(spark, path).names() if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output of this job: it holds {foreign[0]}")

@@ -1,45 +1,62 @@
-"""A Parquet table that stays readable while some of its partitions are replaced.
+"""A Parquet table that stays readable while it is replaced or changed.
 
-Each change writes new folders and then publishes the list of current folders with one rename::
+Each change writes new files and then publishes the list of current files with one rename::
 
     data/change=<id>/dep=01/part-....parquet
     versions/0000000001.json
 
-A job that stops before that rename has changed nothing. The table expects one writer at a time
-and never deletes: ``unused_folders`` tells a retention job what is no longer read.
+A job that stops before that rename has changed nothing. The table expects one writer at a time.
+It never deletes what another run wrote: ``unused_files`` tells a retention job what can go.
 """
 
 import json
-from collections import Counter
+import time
+from collections import defaultdict, deque
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macadam.sources.parquet import (
-    PartitionValues,
-    folders_holding,
-    gather_partitions,
-    partition_value,
-    read_folders,
-)
+from macadam.functions.text import decode_uri
 from macadam.sources.storage import Location
 
+Files = dict[str, int]
+"""Sizes in bytes, by path below ``data``."""
+
+PartitionValues = Collection[str | int | date | None]
+
+# This bounds what a change to one row rewrites.
+ROWS_PER_FILE = 8_000_000
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
+# The name that Spark gives to the partition of null and of empty text.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up the table, and the last stream batch they include."""
+    """The files that make up the table, and the last stream batch they include."""
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    files: Files = field(default_factory=dict)
     batch_id: int = -1
 
 
+def partition_of(file: str) -> str:
+    """The partition folders in a file's path, such as ``an=2024/mois=1``."""
+    return "/".join(file.split("/")[1:-1])
+
+
 class VersionedTable:
-    """A table at ``path``, optionally partitioned by one text, integer or date column.
+    """A table at ``path``, with a level of folders for each column in ``partition_by``.
 
-    With ``few_partitions``, rows are written by the task that has them, without a shuffle.
+    With ``cluster_by``, each file holds a sorted range of those columns. Otherwise, with
+    ``few_partitions``, rows are written by the task that has them, without a shuffle.
     """
 
     def __init__(
@@ -47,37 +64,98 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition_by: str | None = None,
+        *partition_by: str,
+        cluster_by: Sequence[str] = (),
         few_partitions: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
         self.few_partitions = few_partitions
-        self._data = Location(spark, path) / "data"
-        self._versions = Location(spark, path) / "versions"
-        self._newest: int | None = None
+        self._folder = Location(spark, path)
+        self._newest = 0
+        self._written: set[str] = set()
+        self._superseded: deque[tuple[float, str]] = deque()
+
+    @property
+    def stream_checkpoint(self) -> str:
+        return f"{self._folder.path}/stream"
 
     def current(self) -> Version:
-        """The newest version. The log is listed once; later calls only look for successors."""
-        if self._newest is None:
-            published = [name for name in self._versions.names() if name.endswith(".json")]
-            self._newest = int(published[-1].removesuffix(".json")) if published else 0
-        while self._version_file(self._newest + 1).exists():
+        """The newest version. A folder that holds anything but such a table is refused."""
+        if not self._newest or not (self._folder / _version_name(self._newest)).exists():
+            if foreign := set(self._folder.names()) - {"data", "versions", "stream"}:
+                raise FileExistsError(f"{self.path} is not an earlier output: {min(foreign)}")
+            numbers = (name.removesuffix(".json") for name in (self._folder / "versions").names())
+            self._newest = max(map(int, filter(str.isdigit, numbers)), default=0)
+        while (self._folder / _version_name(self._newest + 1)).exists():
             self._newest += 1
         if self._newest == 0:
             return Version()
-        return Version(**json.loads(self._version_file(self._newest).read_text()))
+        return Version(**json.loads((self._folder / _version_name(self._newest)).read_text()))
+
+    def check_published(self) -> None:
+        """Fail if nothing was ever stored, so that a mistyped path does not pass as empty."""
+        if self.current().number == 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
 
-    def folders(self, partitions: PartitionValues | None = None) -> list[str]:
-        """The current folders of the given partitions, or of the whole table."""
-        folders = self.current().folders
-        return folders if partitions is None else folders_holding(folders, partitions)
+    def files(self, partitions: PartitionValues | None = None) -> list[str]:
+        """The current files with the given values in the first partition column, or all."""
+        files = list(self.current().files)
+        if partitions is None:
+            return files
+        wanted = {_NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
+        return [file for file in files if unquote(file.split("/")[1].partition("=")[2]) in wanted]
 
     def read(self, partitions: PartitionValues | None = None) -> DataFrame:
         """A snapshot of the given partitions, or of the whole table; later changes leave it be."""
-        return read_folders(self.spark, self._data.path, self.folders(partitions), self.schema)
+        return self.read_files(self.files(partitions))
+
+    def read_files(self, files: Collection[str], file_column: str | None = None) -> DataFrame:
+        """The rows of some files, in the declared types and order; optionally with their file."""
+        data = f"{self._folder.path}/data"
+        if files:
+            reader = self.spark.read.schema(self.schema).option("basePath", data)
+            rows = reader.parquet(*(f"{data}/{file}" for file in files))
+            path = decode_uri(F.col("_metadata.file_path"))
+        else:
+            nulls = {f.name: F.lit(None).cast(f.dataType) for f in self.schema}
+            rows, path = self.spark.range(0).withColumns(nulls), F.lit("")
+        file = F.substring_index(path, "/", -len(self.partition_by) - 2)
+        return rows.select(*self.schema.names, *([file.alias(file_column)] if file_column else []))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows for writing: few files for small partitions, many tasks for hot ones."""
+        if self.cluster_by:
+            return rows.repartitionByRange(*self.partition_by, *self.cluster_by)
+        return rows if self.few_partitions else rows.hint("rebalance", *self.partition_by)
+
+    def stage(self, rows: DataFrame, arranged: bool = False) -> Files:
+        """Write rows to new files, which no reader sees until they are published."""
+        rows = (rows if arranged else self.arrange(rows)).to(self.schema)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        change = f"change=c{self.current().number + 1}-{uuid4().hex}"
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(f"{self._folder.path}/data/{change}", partitionBy=list(self.partition_by))
+        files = self._files_of(change)
+        self._written.update(f"data/{file}" for file in files)
+        return files
+
+    def publish(self, added: Files, removed: Iterable[str], batch_id: int | None = None) -> None:
+        """In one step, add staged files and drop current ones."""
+        base, removed = self.current(), set(removed)
+        files = {file: size for file, size in base.files.items() if file not in removed} | added
+        version = Version(base.number + 1, files, base.batch_id if batch_id is None else batch_id)
+        draft = self._folder / f"versions/draft-{uuid4().hex}"
+        draft.write_text(json.dumps(asdict(version)))
+        draft.move_to(self._folder / _version_name(version.number))
+
+        old = self._written & {_version_name(base.number), *(f"data/{file}" for file in removed)}
+        self._superseded.extend((time.monotonic(), name) for name in old)
+        self._written = self._written - old | {_version_name(version.number)}
 
     def replace(
         self,
@@ -89,48 +167,37 @@ class VersionedTable:
 
         Rows that belong to other partitions are added to those without rewriting them.
         """
-        base = self.current()
-        dropped = base.folders if partitions is None else folders_holding(base.folders, partitions)
-        folders = sorted(set(base.folders).difference(dropped)) + self._write(rows)
-        last_batch = base.batch_id if batch_id is None else batch_id
-        self._publish(Version(base.number + 1, folders, last_batch))
+        self.publish(self.stage(rows), self.files(partitions), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self.replace(rows, partitions=[], batch_id=batch_id)
+        self.publish(self.stage(rows), [], batch_id)
+
+    def compact(self, max_small_files: int = 8) -> None:
+        """Merge the small files of each partition that has too many. Large files are left alone."""
+        small = defaultdict(list)
+        for file, size in self.current().files.items():
+            if size < SMALL_FILE_BYTES:
+                small[partition_of(file)].append(file)
+        files = [file for some in small.values() if len(some) > max_small_files for file in some]
+        if files:
+            rows = self.read_files(files).withColumn("_together", F.lit(0))
+            rows = rows.hint("rebalance", "_together", *self.partition_by)
+            self.publish(self.stage(rows, arranged=True), files)
+
+    def remove_superseded(self, grace_seconds: float) -> None:
+        """Delete the files that this very object wrote and replaced at least that long ago."""
+        while self._superseded and self._superseded[0][0] + grace_seconds <= time.monotonic():
+            (self._folder / self._superseded.popleft()[1]).remove_file()
+
+    def unused_files(self) -> list[str]:
+        """Paths left by earlier versions and by stopped jobs. Ask while no writer is running."""
+        data, current = self._folder / "data", self.current().files
+        return [f"{data.path}/{file}" for file in self._files_of("*") if file not in current]
 
-    def compact(self, max_folders: int = 16) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
-        if self.partition_by:
-            counts = Counter(map(partition_value, self.folders()))
-            scattered = [value for value, count in counts.items() if count > max_folders]
-        else:
-            scattered = None if len(self.folders()) > max_folders else []
-        if self.folders(scattered):
-            self.replace(self.read(scattered), scattered)
+    def _files_of(self, change: str) -> Files:
+        levels = [change, *(f"{name}=*" for name in self.partition_by), "part-*"]
+        return (self._folder / "data").sizes("/".join(levels))
 
-    def unused_folders(self) -> list[str]:
-        """Paths left by earlier versions and by stopped jobs. Ask while no writer is running."""
-        current = set(self.folders())
-        written = (leaf for change in self._data.names() for leaf in self._leaves(change))
-        return [f"{self._data.path}/{folder}" for folder in written if folder not in current]
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        change = f"change=c{uuid4().hex}"
-        columns = [self.partition_by] if self.partition_by else []
-        if not self.few_partitions:
-            rows = gather_partitions(rows, *columns)
-        rows.to(self.schema).write.parquet(f"{self._data.path}/{change}", partitionBy=columns)
-        return self._leaves(change)
-
-    def _leaves(self, change: str) -> list[str]:
-        if not self.partition_by:
-            return [change]
-        return [f"{change}/{name}" for name in (self._data / change).names() if "=" in name]
-
-    def _publish(self, version: Version) -> None:
-        draft = self._versions / f"draft-{uuid4().hex}"
-        draft.write_text(json.dumps(asdict(version)))
-        draft.move_to(self._version_file(version.number))
 
-    def _version_file(self, number: int) -> Location:
-        return self._versions / f"{number:010d}.json"
+def _version_name(number: int) -> str:
+    return f"versions/{number:010d}.json"

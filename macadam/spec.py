@@ -50,6 +50,8 @@ class TableSpec:
         partition_by: Column by which the silver table is partitioned.
         few_partitions: Whether that column has only a handful of values. Every task can then write
             a good-sized file for each, which saves the shuffle that gathers partitions.
+        cluster_by: Columns by which rows are corrected later. Each file holds a range of them.
+        silver_columns: Columns that silver has beyond the raw ones.
     """
 
     name: str
@@ -59,6 +61,8 @@ class TableSpec:
     bounds: Mapping[str, Bounds] = field(default_factory=dict)
     partition_by: str | None = None
     few_partitions: bool = False
+    cluster_by: tuple[str, ...] = ()
+    silver_columns: T.StructType = field(default_factory=T.StructType)
 
     @property
     def columns(self) -> list[str]:
@@ -66,14 +70,18 @@ class TableSpec:
 
     @property
     def silver_schema(self) -> T.StructType:
-        """The schema once decimal-comma text has become numbers."""
+        """The stored schema, in which decimal-comma text has become numbers."""
         return T.StructType(
             [
                 T.StructField(f.name, T.DoubleType()) if f.name in self.decimal_comma else f
-                for f in self.schema
+                for f in (*self.schema, *self.silver_columns)
             ]
         )
 
+    def files_in(self, input_dir: str) -> str:
+        """A glob for the delivered files and folders: this name, then a hyphen or a dot."""
+        return f"{input_dir}/{self.name}{{-,.}}*"
+
     def path_in(self, layer_dir: str) -> str:
         """Where this table lies in the folder of a layer."""
         return f"{layer_dir}/{self.name}"

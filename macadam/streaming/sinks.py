@@ -6,6 +6,9 @@ numberings together.
 
 Without an ``interval``, such as ``"1 minute"``, a stream works off the files that are there and
 ends; started again, it resumes.
+
+After each batch, small files are merged where they have piled up, so a table's list of files grows
+with its data and not with the number of batches.
 """
 
 from __future__ import annotations
@@ -18,12 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from macadam.functions import ColumnOrName
 from macadam.operators.aggregates import latest_per_key, sum_by
-from macadam.plans.merge import partitions_in
-from macadam.runtime import settings
+from macadam.plans.merge import partitions_in, upsert
+from macadam.runtime import cached, settings
 from macadam.sources.versioned import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Readers have this long to finish with files that a running stream wrote and has since replaced.
+RETENTION_SECONDS = 24 * 3600
+
 # State that is never evicted must live on disk, not on the executors' heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,14 +80,25 @@ def accumulate(
     groups: Sequence[str],
     summarise: Transform,
     interval: str | None = None,
+    regroup: Transform = lambda summary: summary,
 ) -> LiveTable:
-    """Add what ``summarise`` makes of each batch to stored totals per group.
+    """Add what ``summarise`` and then ``regroup`` make of each batch to stored totals per group.
 
-    All columns of the table but ``groups`` are summed. The table itself is the running state.
-    ``summarise`` must read the whole batch, or Spark cannot save the state of the stream.
+    All columns of the table but ``groups`` are summed. The table itself is the running state, and
+    a batch rewrites the partitions that it touches. The summary is computed once and in full,
+    which Spark needs to save the state of the stream; ``regroup`` may read it as often as it likes.
     """
     measures = [name for name in table.schema.fieldNames() if name not in groups]
-    return _merge(stream, table, summarise, lambda rows: sum_by(rows, groups, *measures), interval)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(summarise(batch)) as summary:
+            summary.count()
+            change = regroup(summary)
+            touched = partitions_in(change, table)
+            totals = sum_by(table.read(touched).unionByName(change), groups, *measures)
+            table.replace(totals, touched, batch_id)
+
+    return _start(stream, table, apply, interval)
 
 
 def keep_latest(
@@ -93,31 +110,11 @@ def keep_latest(
 ) -> LiveTable:
     """Keep each key's row of the highest ``version``, in whatever order the rows arrive.
 
-    The table's partition column must follow from the key.
+    A batch rewrites only the files in which it replaces a row.
     """
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, keys, version)
-
-    return _merge(stream, table, latest, latest, interval)
-
-
-def _merge(
-    stream: DataFrame,
-    table: VersionedTable,
-    summarise: Transform,
-    combine: Transform,
-    interval: str | None,
-) -> LiveTable:
-    """Combine each summarised batch with the stored partitions that it touches."""
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        change = summarise(batch).persist()
-        try:
-            touched = partitions_in(change, table)
-            table.replace(combine(table.read(touched).unionByName(change)), touched, batch_id)
-        finally:
-            change.unpersist()
+        upsert(table, latest_per_key(batch, keys, version), keys, version, batch_id)
 
     return _start(stream, table, apply, interval)
 
@@ -132,6 +129,8 @@ def _start(
         if batch_id > table.current().batch_id:
             with settings(batch.sparkSession, _BATCH_SETTINGS):
                 apply(batch, batch_id)
+            table.compact()
+            table.remove_superseded(RETENTION_SECONDS)
         else:
             # The table has this batch, but Spark saves its own state only if the rows are read.
             batch.write.format("noop").mode("append").save()
@@ -141,4 +140,4 @@ def _start(
     spark = stream.sparkSession
     left_open = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
     with settings(spark, left_open):
-        return LiveTable(writer.option("checkpointLocation", f"{table.path}/stream").start(), table)
+        return LiveTable(writer.start(checkpointLocation=table.stream_checkpoint), table)

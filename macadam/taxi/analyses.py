@@ -1,14 +1,13 @@
 """Measures, routes, revenue and tips of valid trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.functions import ColumnOrName
 from macadam.functions.dates import minutes_between, month_number, month_start, weekday_label
 from macadam.functions.numbers import percent, whole_cents
-from macadam.operators.aggregates import count_by
 from macadam.operators.cleaning import require_key
-from macadam.operators.joins import lookup_join
+from macadam.operators.joins import lookup_join, size_in_bytes
 from macadam.operators.ranking import top_n, with_rank
 from macadam.operators.timeseries import earlier_value
 from macadam.taxi.tables import fare_per_km
@@ -39,23 +38,27 @@ def with_measures(trips: DataFrame) -> DataFrame:
 def with_zone_names(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the borough and name of both zones of each trip; an unknown zone gives nulls."""
     names = zones.select("locationid", "borough", "zone_name")
+    size = size_in_bytes(names)
     for key, end in zip(ROUTE, ("pickup", "dropoff")):
-        trips = lookup_join(trips, names.toDF(key, f"{end}_borough", f"{end}_zone"), [key])
+        of_end = names.toDF(key, f"{end}_borough", f"{end}_zone")
+        trips = lookup_join(trips, of_end, [key], size=size)
     return trips
 
 
 def top_routes(trips: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most travelled routes from zone to zone. Only these get their names looked up."""
-    routes = count_by(require_key(trips, *ROUTE), ROUTE, "n_trips")
+    routes = revenue_by(require_key(trips, *ROUTE), *ROUTE)
     named = with_zone_names(top_n(routes, [F.desc("n_trips"), *ROUTE], n), zones)
-    return named.select("position", *ROUTE, "pickup_zone", "dropoff_zone", "n_trips")
+    return named.select("position", *ROUTE, "pickup_zone", "dropoff_zone", "n_trips", "revenue")
 
 
 def revenue_by(trips: DataFrame, *groups: ColumnOrName) -> DataFrame:
     """``n_trips`` and their ``revenue`` per group."""
-    return trips.groupBy(*groups).agg(
-        F.count("*").alias("n_trips"), F.sum("total_amount").alias("revenue")
-    )
+    return trips.groupBy(*groups).agg(*_takings())
+
+
+def _takings() -> tuple[Column, Column]:
+    return F.count("*").alias("n_trips"), F.sum("total_amount").alias("revenue")
 
 
 def revenue_by_weekday_hour(trips: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def zone_tip_ranking(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Tips are summed in whole cents, so that equal means tie instead of differing in the last bit.
     """
     tips = trips.groupBy(F.col("pulocationid").alias("locationid")).agg(
-        F.count("*").alias("n_trips"), (F.avg(whole_cents("tip_amount")) / 100).alias("mean_tip")
+        *_takings(), (F.avg(whole_cents("tip_amount")) / 100).alias("mean_tip")
     )
     listed = zones.select("locationid", "borough", "zone_name").join(tips, "locationid")
     ranked = with_rank(listed, "mean_tip", name="rank_overall")

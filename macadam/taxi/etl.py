@@ -1,15 +1,59 @@
-"""From monthly trip files to the silver trip table."""
+"""The taxi job: monthly trip files to silver tables and three gold summaries."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macadam.operators.aggregates import count_by, sum_by, union_all
+from macadam.operators.aggregates import count_by, stack, sum_by, union_all
 from macadam.operators.cleaning import drop_duplicate_rows, first_fault
-from macadam.plans.silver import write_silver
-from macadam.sources import parquet
-from macadam.taxi.tables import TRIPS, trip_rules, valid_trips
+from macadam.plans import gold, silver
+from macadam.spec import TableSpec
+from macadam.taxi import analyses
+from macadam.taxi.tables import TRIPS, ZONES, trip_rules, valid_trips
+
+
+def run(spark: SparkSession, input_dir: str, output_dir: str) -> gold.JobResult:
+    """Replace ``silver``, ``gold`` and ``report.json`` from Parquet files or folders.
+
+    Their names start with their table's, as in ``taxi_trips-2024-01`` and ``taxi_zones.parquet``.
+    """
+    silver_dir = f"{output_dir}/silver"
+    trips, zones = (_read(spark, [spec.files_in(input_dir)], spec) for spec in (TRIPS, ZONES))
+    with silver.SilverLoad(spark, silver_dir) as tables:
+        tables.store(zones, ZONES)
+        counts = tables.store_valid(trips, TRIPS, trip_rules())
+    report = gold.publish_report(spark, counts, output_dir)
+    return gold.JobResult(summarise(spark, silver_dir, f"{output_dir}/gold"), report)
+
+
+def summarise(spark: SparkSession, silver_dir: str, gold_dir: str) -> dict[str, DataFrame]:
+    """Store revenue by time slot, the top routes and the zones' tips, from the silver tables."""
+    trips, zones = (silver.read_silver(spark, silver_dir, spec) for spec in (TRIPS, ZONES))
+    slots, tips = analyses.revenue_by_weekday_hour(trips), analyses.zone_tip_ranking(trips, zones)
+    summaries = {
+        "weekday_hour": (slots, [F.desc("revenue"), "weekday", "hour"]),
+        "route": (analyses.top_routes(trips, zones), ["position"]),
+        "zone_tip": (tips, ["rank_overall", "locationid"]),
+    }
+    return gold.publish_summaries(spark, summaries, gold_dir)
+
+
+def combined(summaries: Mapping[str, DataFrame]) -> DataFrame:
+    """The summaries as one table, told apart by ``analysis``."""
+    return stack(summaries, "analysis").select(
+        "analysis",
+        "weekday",
+        "hour",
+        F.coalesce("pulocationid", "locationid").alias("pulocationid"),
+        "dolocationid",
+        F.coalesce("pickup_zone", "zone_name").alias("pickup_zone"),
+        "dropoff_zone",
+        "n_trips",
+        "revenue",
+        "mean_tip",
+        F.coalesce("position", "rank_overall").alias("rank"),
+    )
 
 
 def load_silver(spark: SparkSession, monthly_paths: Sequence[str], silver_dir: str) -> DataFrame:
@@ -18,13 +62,13 @@ def load_silver(spark: SparkSession, monthly_paths: Sequence[str], silver_dir: s
     Returns the number of rows per ``file_month`` and ``outcome``: kept, duplicate, or the first
     rule that the trip breaks.
     """
-    raw = spark.read.schema(TRIPS.schema).parquet(*monthly_paths, recursiveFileLookup=True)
-    write_silver(valid_trips(raw), TRIPS, silver_dir)
-    return _outcomes(raw, read_silver(spark, silver_dir))
+    raw, table = _read(spark, monthly_paths, TRIPS), silver.silver_table(spark, silver_dir, TRIPS)
+    table.replace(valid_trips(raw))
+    return _outcomes(raw, table.read())
 
 
-def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    return parquet.read_partitioned(spark, TRIPS.path_in(silver_dir), TRIPS.schema)
+def _read(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
+    return spark.read.schema(spec.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def _outcomes(raw: DataFrame, stored: DataFrame) -> DataFrame:

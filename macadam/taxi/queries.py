@@ -1,10 +1,10 @@
-"""The taxi analyses, run on a folder of typed but uncleaned Parquet tables."""
+"""The taxi analyses, run on a folder of raw Parquet tables or on a silver folder."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macadam.sources.parquet import read_table
+from macadam.plans.silver import silver_or_raw
 from macadam.sources.scratch import materialize
 from macadam.taxi import analyses, anomalies, tips
 from macadam.taxi.tables import TRIPS, ZONES, valid_trips
@@ -13,7 +13,7 @@ HOLDOUT_START = date(2024, 6, 1)
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_trips(read_table(spark, tables_dir, TRIPS))
+    return silver_or_raw(spark, tables_dir, TRIPS, valid_trips)
 
 
 def _stored_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,8 +28,8 @@ def taxi_trip_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def taxi_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw trip with the borough and name of its pickup and drop-off zones."""
-    trips, zones = (read_table(spark, tables_dir, spec) for spec in (TRIPS, ZONES))
+    """Every trip, valid or not, with the borough and name of its pickup and drop-off zones."""
+    trips, zones = (silver_or_raw(spark, tables_dir, spec) for spec in (TRIPS, ZONES))
     own = ["pickup_at", *analyses.ROUTE, "file_month"]
     return analyses.with_zone_names(trips.select(*own), zones).select(
         *own, "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"
@@ -38,7 +38,8 @@ def taxi_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taxi_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most travelled zone-to-zone routes, with zone names."""
-    return analyses.top_routes(_trips(spark, tables_dir), read_table(spark, tables_dir, ZONES))
+    zones = silver_or_raw(spark, tables_dir, ZONES)
+    return analyses.top_routes(_trips(spark, tables_dir), zones).drop("revenue")
 
 
 def taxi_revenue_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def taxi_revenue_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFr
 
 def taxi_zone_tip_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickup zones ranked by mean tip, overall and within their borough."""
-    zones = read_table(spark, tables_dir, ZONES)
-    return analyses.zone_tip_ranking(_trips(spark, tables_dir), zones)
+    zones = silver_or_raw(spark, tables_dir, ZONES)
+    return analyses.zone_tip_ranking(_trips(spark, tables_dir), zones).drop("revenue")
 
 
 def taxi_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

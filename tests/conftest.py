@@ -31,9 +31,15 @@ def spark():
     session.stop()
 
 
+def generated_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds {scale}", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def typical_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,12 +3,14 @@ import csv
 import pytest
 from pyspark.sql import functions as F
 
+from macadam import cli
 from macadam.accidents.archive import Archive
 from macadam.accidents.tables import CARACT, SPECS, USAGERS
+from macadam.plans.silver import read_silver
 from macadam.runtime import settings
 from macadam.sources import raw_files
 from tests.awkward_files import BOM, FILES, accident, bare, person
-from tests.support import assert_rows, write_lines
+from tests.support import assert_rows, records_read, write_lines
 
 
 @pytest.fixture(scope="module")
@@ -100,10 +102,12 @@ def test_a_byte_order_mark_is_found_with_or_without_a_last_line_feed(spark, tmp_
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     write_lines(tmp_path / "e.gz", [b"x"])
+    write_lines(tmp_path / "f.gz", [BOM + b"x"])
     audit = Archive(spark, str(tmp_path)).audit_encodings()
     assert_rows(
         audit.select("file_name", "has_bom", "n_non_ascii"),
-        [("a", True, 1), ("b", False, 0), ("c", True, 1), ("d", False, 1), ("e.gz", None, 0)],
+        [("a", True, 1), ("b", False, 0), ("c", True, 1), ("d", False, 1)]
+        + [("e.gz", False, 0), ("f.gz", True, 1)],
     )
 
 
@@ -111,7 +115,7 @@ def test_gzip_files_and_windows_line_ends(spark, tmp_path):
     for name, number in (("caract-2019-1.csv", 1), ("caract-2020-1.csv.gz", 2)):
         lines = [BOM + bare(*CARACT.columns), bare(*accident(number, 2019, 1))]
         write_lines(tmp_path / name, [line + b"\r" for line in lines])
-    rows = Archive(spark, str(tmp_path), line_end="\r\n").scan_years(CARACT)
+    rows = Archive(spark, str(tmp_path), any_line_end=True).scan_years(CARACT)
     assert_rows(
         rows.select("file_name", "num_acc", "long"),
         [("caract-2019-1.csv", 1, "2,35"), ("caract-2020-1.csv.gz", 2, "2,35")],
@@ -134,6 +138,64 @@ def test_a_file_may_come_in_parts(spark, tmp_path):
     assert_rows(rows.select("num_acc"), [(1,), (None,), (2,)])
 
 
+@pytest.mark.parametrize("n_parts, ending", [(1, ""), (8, ""), (8, ".gz")])
+def test_marks_on_later_lines_survive_however_a_file_is_cut(spark, tmp_path, n_parts, ending):
+    lines = [BOM + bare(*USAGERS.columns), *(BOM + bare(*person(n)) for n in range(39))]
+    parts, size = tmp_path / "archive" / "file_name=usagers-2019-1.csv", 40 // n_parts
+    for part in range(n_parts):
+        write_lines(parts / f"part-{part}{ending}", lines[part * size : (part + 1) * size])
+    archive = Archive(spark, str(parts.parent))
+    assert_rows(archive.audit_encodings().drop("file_name"), [(40, 40, 0, True, "utf8")])
+    assert_rows(archive.audit_headers(), [])
+    for rows in (archive.scan_checked(USAGERS, str(tmp_path / "no")), archive.scan_years(USAGERS)):
+        assert_rows(rows.select("num_acc"), [(None,)] * 39)
+    report = archive.load_bronze(str(tmp_path / "bronze"))
+    assert_rows(report.select("n_loaded", "n_malformed"), [(39, 39)])
+    archive.fatality_by_year(str(tmp_path / "silver"))
+    assert_rows(read_silver(spark, str(tmp_path / "silver"), USAGERS), [])
+
+
+def test_headers_cost_a_line_per_file_and_parsing_one_pass(spark, tmp_path):
+    for number in range(3):
+        lines = [bare(*USAGERS.columns), *[bare(*person(number))] * 10_000]
+        write_lines(tmp_path / "archive" / f"usagers-2019-{number}.csv", lines)
+    archive = Archive(spark, str(tmp_path / "archive"))
+    assert records_read(spark, lambda: archive.audit_headers().collect()) < 30
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        rows = archive.scan_checked(USAGERS, str(tmp_path / "refused"))
+        tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("num_acc"))
+        assert 30_000 < records_read(spark, tasks.collect) < 30_100
+        assert tasks.count() > 3
+
+
+def test_a_store_that_only_spark_reads_gives_the_same_rows(spark, folder):
+    mount = "fs.viewfs.mounttable.archive.link./raw"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, f"file://{folder}")
+    local, mounted = Archive(spark, folder), Archive(spark, "viewfs://archive/raw")
+    assert_rows(mounted.audit_encodings(), local.audit_encodings().collect())
+    assert_rows(mounted.scan_years(USAGERS), local.scan_years(USAGERS).collect())
+
+
+def test_the_command_line_loads_mixed_line_ends(spark, tmp_path):
+    for number, end in enumerate([b"", b"\r"]):
+        lines = [bare(*CARACT.columns), b"", bare(*accident(number, 2019, 1))]
+        write_lines(tmp_path / "in" / f"caract-2019-{number}.csv", [line + end for line in lines])
+    write_lines(tmp_path / "in" / "lieux-2019-1.csv", [b"vma;gps;num_acc\r", b"901;M;1\r"])
+    folder, output = str(tmp_path / "in"), str(tmp_path / "out")
+
+    cli.main(["--save", f"{output}/report", "load-archive", folder, output])
+    report = spark.read.parquet(f"{output}/report").select("header_ok", "n_lines", "n_malformed")
+    assert_rows(report, [(True, 1, 0), (True, 1, 0), (False, 1, 0)])
+
+    cli.main(["--save", f"{output}/nulls", "clean-archive", folder, output])
+    stored = read_silver(spark, f"{output}/silver", CARACT)
+    assert_rows(stored.select("num_acc", "long"), [(0, 2.35), (1, 2.35)])
+    nulls = spark.read.parquet(f"{output}/nulls").where("column_name IN ('vma', 'grav')")
+    assert_rows(nulls, [("lieux", "vma", 1, 1), ("usagers", "grav", 0, 0)])
+    faults = spark.read.parquet(f"{output}/header_report/parquet")
+    assert_rows(faults.select("file_name").distinct(), [("lieux-2019-1.csv",)])
+
+
 @pytest.mark.parametrize("names_in_filter", [1000, 0], ids=["few_refused", "many_refused"])
 def test_bronze_load_quarantines_what_does_not_fit(
     spark, folder, tmp_path, monkeypatch, names_in_filter

@@ -9,16 +9,35 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from macadam import cli
-from macadam.accidents import etl, sql
-from macadam.accidents.tables import CARACT, SPECS
+from macadam.accidents import etl, revision, sql
+from macadam.accidents import queries as accident_queries
+from macadam.accidents.tables import CARACT, SPECS, USAGERS, USAGERS_UPDATES
 from macadam.films import etl as film_etl
+from macadam.films import queries as film_queries
+from macadam.films import sql as film_sql
+from macadam.films.tables import MOVIES, RATINGS
 from macadam.plans.silver import read_silver
 from macadam.realestate import etl as property_etl
+from macadam.realestate import queries as property_queries
+from macadam.realestate import sql as property_sql
 from macadam.realestate.tables import MUTATIONS
+from macadam.runtime import settings
+from macadam.sources.delimited import write_csv
+from macadam.sources.parquet import read_table
 from macadam.taxi import etl as taxi_etl
+from macadam.taxi import queries as taxi_queries
+from macadam.taxi import sql as taxi_sql
 from macadam.taxi.tables import TRIPS
 from tests.awkward_files import BOM, accident, bare, person, quoted
-from tests.support import assert_matches_sql, assert_rows, sql_rows, write_lines, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    final_plan,
+    sql_rows,
+    table_of,
+    write_lines,
+    write_table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +110,8 @@ def test_a_second_run_leaves_nothing_of_the_first(spark, tmp_path):
 
     cli.main(["accidents", first, str(output)])
     result = etl.run(spark, second, str(output))
-    assert [path.name for path in output.glob("silver/caract/dep=*")] == ["dep=01"]
+    files = read_silver(spark, str(output / "silver"), CARACT).inputFiles()
+    assert [name.split("/")[-2] for name in files] == ["dep=01"]
     assert set(result.report["tables"]["lieux"]["cleaning"].values()) == {0}
     assert_rows(
         etl.combined(result.summaries),
@@ -103,16 +123,102 @@ def test_a_second_run_leaves_nothing_of_the_first(spark, tmp_path):
     )
 
 
-def test_a_wrong_header_fails_the_load_before_silver_is_touched(spark, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_wrong_header_in_one_file_leaves_every_silver_table_as_it_was(spark, tmp_path, adaptive):
     delivery = deliver(tmp_path / "delivery", caract=[accident(1, 2024, 1)])
     silver_dir = str(tmp_path / "silver")
     assert_rows(etl.load_tables(spark, delivery, silver_dir), [("caract", "01", 1, 1, 0)])
 
+    deliver(tmp_path / "delivery", usagers=[person(2)])
     swapped = [bare(*reversed(CARACT.columns)), bare(*reversed(accident(2, 2024, 1)))]
     write_lines(tmp_path / "delivery" / "caract-2025.csv", swapped)
-    with pytest.raises(Py4JJavaError, match="CSV header"):
-        etl.load_table(spark, delivery, silver_dir, CARACT)
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        with pytest.raises(Py4JJavaError, match="CSV header"):
+            etl.run(spark, delivery, str(tmp_path))
     assert_rows(read_silver(spark, silver_dir, CARACT).select("num_acc"), [(1,)])
+    assert_rows(read_silver(spark, silver_dir, USAGERS), [])
+
+
+def test_every_job_works_on_the_silver_folder_that_the_load_wrote(spark, tmp_path):
+    old_code = accident(1, 2024, 5)
+    old_code[CARACT.columns.index("dep")] = "1"
+    delivery = deliver(tmp_path / "delivery", caract=[old_code], usagers=[person(1)])
+    issued = {"update_id": 1, "issued_at": datetime(2025, 1, 1)}
+    death = {**issued, "num_acc": 1, "id_usager": "p", "grav": 2}
+    write_table(tmp_path, USAGERS_UPDATES, [death])
+    output = str(tmp_path / "output")
+
+    etl.run(spark, delivery, output)
+    cli.main(["correct-people", f"{output}/silver", str(tmp_path / "usagers_updates.parquet")])
+    cli.main(["recode-departments", f"{output}/silver"])
+    cli.main(["summarise", f"{output}/silver", f"{output}/gold"])
+    reload = ["reload-year", f"{output}/silver", f"{output}/monthly", "2024"]
+    cli.main(["--save", f"{output}/months", *reload])
+    assert_rows(read_silver(spark, f"{output}/silver", USAGERS).select("grav"), [(2,)])
+    assert_rows(spark.read.parquet(f"{output}/gold/weather/parquet"), [(5, 1, 100.0)])
+    assert_rows(spark.read.parquet(f"{output}/gold/department/parquet"), [("01", 1, 1)])
+    assert_rows(spark.read.parquet(f"{output}/months"), [(2024, 1, "current", 1, 1)])
+
+    stale = {**death, "update_id": 2, "issued_at": datetime(2022, 1, 1), "grav": 1}
+    deliveries = [table_of(spark, USAGERS_UPDATES.schema, [update]) for update in (death, stale)]
+    assert_rows(
+        revision.run(spark, delivery, deliveries, output).drop("n_accidents", "rank"),
+        [("loaded", "1", 1, 0), ("corrected", "1", 1, 1), ("recoded", "01", 1, 1)],
+    )
+    assert_rows(etl.run(spark, delivery, output).summaries["weather"], [(5, 1, 0.0)])
+    cli.main(["--save", f"{output}/unused", "unused-files", f"{output}/silver"])
+    assert spark.read.parquet(f"{output}/unused").count() == 8
+
+
+def assert_reads_silver_as_it_is(result, statement, tables):
+    assert_matches_sql(result, statement, tables)
+    assert "functions=[]" not in final_plan(result)
+
+
+def test_accident_analyses_do_not_clean_silver_again(spark, typical_tables, finished_run):
+    silver_dir, query = str(finished_run[0] / "silver"), accident_queries.person_profile
+    assert "functions=[]" in final_plan(query(spark, typical_tables))
+    assert_reads_silver_as_it_is(query(spark, silver_dir), sql.PERSON_PROFILE, typical_tables)
+    wide = accident_queries.four_table_join(spark, silver_dir)
+    assert_reads_silver_as_it_is(wide, sql.PEOPLE_IN_CONTEXT, typical_tables)
+
+
+JOBS = {
+    "taxi": (TRIPS, f"{taxi_sql.VALID} FROM trips"),
+    "sales": (MUTATIONS, f"{property_sql.SALES} FROM sales"),
+    "films": (RATINGS, f"{film_sql.VOTES} FROM votes"),
+}
+
+
+@pytest.mark.parametrize(
+    ("job", "query", "statement"),
+    [
+        ("taxi", taxi_queries.taxi_top_routes, taxi_sql.TOP_ROUTES),
+        ("sales", property_queries.property_type_share, property_sql.TYPE_SHARES),
+        ("films", film_queries.genre_popularity, film_sql.GENRE_POPULARITY),
+    ],
+    ids=list(JOBS),
+)
+def test_a_job_reports_its_load_and_leaves_silver_for_later_analyses(
+    spark, typical_tables, tmp_path, job, query, statement
+):
+    (spec, valid), delivery, output = JOBS[job], typical_tables, tmp_path / "output"
+    if job != "taxi":
+        delivery = str(tmp_path / "delivery")
+        for table in (spec, MOVIES):
+            rows = read_table(spark, typical_tables, table)
+            write_csv(rows, f"{delivery}/{table.name}-1", compression="gzip")
+
+    cli.main(["--save", str(tmp_path / "first"), job, delivery, str(output)])
+    read, kept = (len(sql_rows(rows, typical_tables)) for rows in (f"FROM {spec.name}", valid))
+    report = json.loads((output / "report.json").read_text())
+    assert report == {"n_read": read, "n_removed": read - kept, "n_kept": kept}
+    assert_reads_silver_as_it_is(query(spark, f"{output}/silver"), statement, typical_tables)
+
+    alone = ["summarise", "--dataset", job, f"{output}/silver", f"{output}/gold"]
+    cli.main(["--save", str(tmp_path / "again"), *alone])
+    first, again = (spark.read.parquet(str(tmp_path / name)) for name in ("first", "again"))
+    assert_rows(again, first.collect())
 
 
 def test_an_incomplete_delivery_writes_nothing(spark, tmp_path):
@@ -150,7 +256,7 @@ def test_every_taxi_row_gets_the_first_outcome_that_applies(spark, tmp_path):
             ("2024-02", "bad_amount", 1),
         ],
     )
-    stored = taxi_etl.read_silver(spark, silver_dir).select("file_month", "pickup_at")
+    stored = read_silver(spark, silver_dir, TRIPS).select("file_month", "pickup_at")
     assert_rows(stored, [(month, good["pickup_at"]) for month in months])
 
 
@@ -162,8 +268,9 @@ def test_sales_come_from_gzip_files_without_token_prices(spark, tmp_path):
         "c,2024-05-01,100000,01000,,01,Maison,0,2",
         "d,,100000,01000,,01,Maison,50,2",
     ]
-    (tmp_path / "deeds.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    stored = property_etl.load_silver(spark, str(tmp_path / "*.gz"), str(tmp_path / "silver"))
+    (tmp_path / "mutations.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    property_etl.load(spark, str(tmp_path), str(tmp_path / "silver"))
+    stored = read_silver(spark, str(tmp_path / "silver"), MUTATIONS)
     sale = ("a", date(2024, 5, 1), 1e5, "01000", None, "01", "Local, commerce", 50, None, 2000.0)
     assert_rows(stored, [sale])
 
@@ -172,9 +279,9 @@ def test_votes_are_stored_with_their_film_or_without_one(spark, tmp_path):
     votes = [b"1,7,4.5,2023-12-31 23:59:59"] * 2 + [b"1,8,1,2024-01-01", b"2,7,45,2024-01-01"]
     write_lines(tmp_path / "ratings.csv", [b"userId,movieId,rating,rated_at", *votes])
     write_lines(tmp_path / "movies.csv", [b"movieId,title,genres", '7,"É, ""2""",War'.encode()])
-    paths = (str(tmp_path / name) for name in ("ratings.csv", "movies.csv", "silver"))
+    film_etl.load(spark, str(tmp_path), str(tmp_path / "silver"))
     assert_rows(
-        film_etl.load_silver(spark, *paths),
+        read_silver(spark, str(tmp_path / "silver"), RATINGS),
         [
             (1, 7, 4.5, datetime(2023, 12, 31, 23, 59, 59), 2023, 'É, "2"', "War"),
             (1, 8, 1.0, datetime(2024, 1, 1), 2024, None, None),

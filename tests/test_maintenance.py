@@ -1,11 +1,15 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from macadam.accidents import maintenance
 from macadam.accidents.tables import CARACT, USAGERS, USAGERS_UPDATES
+from macadam.plans.silver import load_silver, silver_table
+from macadam.sources import versioned
 from macadam.sources.storage import Location
-from tests.support import assert_rows, data_files, table_of
+from tests.support import assert_rows, data_files, records_read, table_of
 
 
 def accidents(spark, columns, values):
@@ -27,28 +31,44 @@ def test_reloading_a_year_replaces_all_of_it_and_nothing_else(spark, tmp_path):
     )
 
 
+def test_a_reload_that_fails_or_brings_nothing_keeps_the_stored_year(spark, tmp_path):
+    path, delivery = str(tmp_path), accidents(spark, ["an", "mois"], [(2024, 1)])
+    maintenance.reload_year(delivery, path, 2024, "first")
+    with pytest.raises(ValueError, match="erase"):
+        maintenance.reload_year(delivery.withColumn("an", F.lit(2023)), path, 2024, "wrong")
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        failing = delivery.withColumn("lum", F.when(F.col("an") > 0, F.raise_error("lost")) + 1)
+        maintenance.reload_year(failing, path, 2024, "broken")
+    assert_rows(maintenance.stored_months(spark, path), [(2024, 1, "first", 1, 1)])
+
+    maintenance.reload_year(delivery.limit(0), path, 2024, "meant", allow_empty=True)
+    assert_rows(maintenance.stored_months(spark, path), [])
+
+
 def test_recoding_departments_writes_only_the_rows_that_move(spark, tmp_path):
-    table = maintenance.accident_table(spark, str(tmp_path))
+    silver_dir = str(tmp_path)
+    table = silver_table(spark, silver_dir, CARACT)
     table.replace(accidents(spark, ["dep"], [("1",), ("01",), ("201",), ("0",), ("75",), (None,)]))
-    untouched = table.folders(["01", "0", "75", None])
+    untouched = table.files(["01", "0", "75", None])
 
     assert_rows(
-        maintenance.modernise_departments(table),
+        maintenance.modernise_departments(spark, silver_dir),
         [("01", 2, 1), ("2A", 1, 1), ("0", 1, 0), ("75", 1, 0), (None, 1, 0)],
     )
-    assert set(untouched) < set(table.folders())
+    assert set(untouched) < set(table.files())
 
     files = data_files(tmp_path)
-    assert {row.n_changed for row in maintenance.modernise_departments(table).collect()} == {0}
+    again = maintenance.modernise_departments(spark, silver_dir)
+    assert {row.n_changed for row in again.collect()} == {0}
     assert data_files(tmp_path) == files
 
 
 @pytest.fixture
 def people(spark, tmp_path):
-    table = maintenance.person_table(spark, str(tmp_path))
+    table = silver_table(spark, str(tmp_path), USAGERS)
     stored = [("a", 1, 1), ("a", 2, 4), ("b", 1, 1), (None, 1, 1), ("c", 3, 1)]
     rows = (dict(zip(["id_usager", "catu", "grav"], values), num_acc=1) for values in stored)
-    maintenance.load_people(table, table_of(spark, USAGERS.schema, rows))
+    load_silver(table_of(spark, USAGERS.schema, rows), USAGERS, str(tmp_path))
     return table
 
 
@@ -68,11 +88,11 @@ def corrections(spark):
     return table_of(spark, USAGERS_UPDATES.schema, rows)
 
 
-def test_the_latest_correction_replaces_all_rows_of_a_person(people, corrections):
-    pedestrians = people.folders([3])
-    maintenance.apply_corrections(people, corrections)
+def test_the_latest_correction_replaces_all_rows_of_a_person(people, corrections, tmp_path):
+    pedestrians = people.files([3])
+    corrected = maintenance.apply_corrections(corrections, str(tmp_path))
     assert_rows(
-        people.read().select("id_usager", "catu", "grav", "an_nais", "status"),
+        corrected.select("id_usager", "catu", "grav", "an_nais", "status"),
         [
             ("a", None, 2, None, "updated"),
             ("new", 3, 3, None, "inserted"),
@@ -81,20 +101,45 @@ def test_the_latest_correction_replaces_all_rows_of_a_person(people, corrections
             ("c", 3, 1, None, "kept"),
         ],
     )
-    assert set(pedestrians) < set(people.folders([3]))
+    assert set(pedestrians) < set(people.files([3]))
+
+    once = people.read().collect()
+    maintenance.apply_corrections(corrections, str(tmp_path))
+    assert_rows(people.read(), once)
+
+
+def test_an_older_correction_in_a_later_call_changes_nothing(people, corrections, tmp_path):
+    newest = maintenance.apply_corrections(corrections.where("update_id = 2"), str(tmp_path))
+    files = people.files()
+    older = corrections.where("update_id IN (1, 9)")
+    assert_rows(maintenance.apply_corrections(older, str(tmp_path)), newest.collect())
+    assert people.files() == files
+
+
+def test_one_correction_reads_and_rewrites_one_range(spark, corrections, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 1000)
+    rows = ({"num_acc": n * 7919 % 20_000, "id_usager": "a", "catu": 1} for n in range(20_000))
+    load_silver(table_of(spark, USAGERS.schema, rows), USAGERS, str(tmp_path))
+    table = silver_table(spark, str(tmp_path), USAGERS)
+    before, one = set(table.files()), corrections.where("update_id = 9")
+
+    assert records_read(spark, lambda: maintenance.apply_corrections(one, str(tmp_path))) < 5000
+    assert len(before) == 20 and len(before - set(table.files())) == 1
+    assert_rows(table.read().groupBy("grav").count(), [(None, 19_999), (3, 1)])
+
 
-    once = people.read().drop("status").collect()
-    maintenance.apply_corrections(people, corrections)
-    assert_rows(people.read().drop("status"), once)
+def test_corrections_need_a_stored_table(corrections, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        maintenance.apply_corrections(corrections, str(tmp_path))
 
 
-def test_a_merge_that_stops_before_publishing_changes_nothing(people, corrections, monkeypatch):
+def test_a_merge_that_stops_midway_changes_nothing(people, corrections, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     before = people.read().collect()
     monkeypatch.setattr(Location, "move_to", stop)
     with pytest.raises(InterruptedError):
-        maintenance.apply_corrections(people, corrections)
+        maintenance.apply_corrections(corrections, str(tmp_path))
     assert_rows(people.read(), before)
-    assert people.unused_folders()
+    assert people.unused_files()

@@ -1,5 +1,6 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -13,10 +14,11 @@ from macadam.films import queries as films
 from macadam.films import recommendations
 from macadam.films.sql import EARLIER_VOTES, VOTES, VOTES_TO_PREDICT
 from macadam.films.tables import RATINGS, valid_votes
-from macadam.ml import top_items
+from macadam.ml import cooccurrence, top_items
 from macadam.ml.logistic import LogisticModel
 from macadam.ml.recommender import RatingModel
 from macadam.operators.cleaning import to_silver
+from macadam.runtime import settings
 from macadam.sources.parquet import read_table
 from macadam.taxi import tips
 from macadam.taxi.tables import TRIPS
@@ -182,6 +184,30 @@ def test_later_ratings_are_predicted_better_than_by_the_mean(spark, tables):
         assert rmse(later.predicted_rating - later.rating) <= 0.8 * rmse(mean - later.rating)
 
 
+def test_predictions_do_not_depend_on_the_number_of_partitions(spark, typical_tables):
+    def predictions(partitions):
+        layout = {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+        with settings(spark, layout):
+            return films.rating_prediction_holdout(spark, typical_tables).collect()
+
+    assert_rows(predictions("200"), predictions("8"))
+
+
+@pytest.mark.parametrize("block, likes_per_task", [(1000, 10**6), (7, 50)], ids=["one", "many"])
+def test_common_users_equal_counting_every_pair(spark, monkeypatch, block, likes_per_task):
+    monkeypatch.setattr(cooccurrence, "_PAIRS_IN_MEMORY", 20)
+    rng = np.random.default_rng(0)
+    baskets = [range(30), *({0, *rng.choice(30, 5).tolist()} for _ in range(100))]
+    pairs = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    rows = [(user, item) for user, basket in enumerate(baskets) for item in basket]
+    likes = spark.createDataFrame(rows, "user bigint, item bigint")
+    counted = cooccurrence.common_users(likes, 30, 3, block, likes_per_task)
+    assert_rows(counted, [(*pair, n) for pair, n in pairs.items() if n >= 3])
+
+
 def test_later_ratings_do_not_influence_their_prediction(spark, awkward_tables):
     cutoff = date(2024, 1, 1)
     votes = valid_votes(read_table(spark, awkward_tables, RATINGS))

@@ -87,6 +87,7 @@ STATEMENTS = {
     films.ratings_per_user: film_sql.USER_ACTIVITY,
     films.rating_monthly_trend: film_sql.MONTHLY_TREND,
     films.movie_ranking_by_genre: film_sql.RANKING_BY_GENRE,
+    films.similar_movies: film_sql.SIMILAR_FILMS,
 }
 
 

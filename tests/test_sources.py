@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from macadam.runtime import settings
-from macadam.sources import parquet
+from macadam.sources import versioned
 from macadam.sources.delimited import CsvFormat, read_csv, write_csv
 from macadam.sources.scratch import materialize, scratch_folder
 from macadam.sources.versioned import VersionedTable
@@ -56,53 +56,57 @@ def test_csv_files_give_back_what_was_written(spark, tmp_path, multiline):
     assert_rows(read_csv(spark, str(tmp_path / "rows"), schema, csv_format), expected)
 
 
-@pytest.mark.parametrize("departments", [["01", "75"], ["2A", "2a", None, "a/b=%", " "]])
+def stored(spark, folder, rows):
+    table = VersionedTable(spark, str(folder), SCHEMA, "dep")
+    table.replace(spark.createDataFrame(rows, SCHEMA) if isinstance(rows, list) else rows)
+    return table
+
+
+@pytest.mark.parametrize("departments", [["01", "75"], ["2A", "2a", None, "a/b=%+*}", " "]])
 def test_partition_values_keep_their_type_and_place(spark, tmp_path, departments):
     rows = [(dep, 1) for dep in departments]
-    parquet.overwrite_table(spark.createDataFrame(rows, SCHEMA), str(tmp_path), "dep")
-    assert_rows(parquet.read_partitioned(spark, str(tmp_path), SCHEMA), rows)
-    assert_rows(parquet.read_partitions(spark, str(tmp_path), SCHEMA, departments).rows, rows)
+    table = stored(spark, tmp_path, rows)
+    assert_rows(table.read(), rows)
+    assert_rows(table.read(departments), rows)
+    assert_rows(table.read_files(table.files(), "file").select("file"), zip(table.files()))
 
 
 def test_overwriting_a_table_drops_old_partitions_whatever_the_session_says(spark, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        for dep in ("01", "02"):
-            parquet.overwrite_table(spark.createDataFrame([(dep, 1)], SCHEMA), str(tmp_path), "dep")
-    assert_rows(parquet.read_partitioned(spark, str(tmp_path), SCHEMA), [("02", 1)])
+        first, second = (stored(spark, tmp_path, [(dep, 1)]) for dep in ("01", "02"))
+    assert_rows(first.read().union(second.read()), [("02", 1)] * 2)
 
 
-@pytest.mark.parametrize("name", ["thesis.txt", "year=2024/part-0.parquet"])
-def test_a_folder_that_holds_something_else_is_not_overwritten(spark, tmp_path, name):
+@pytest.mark.parametrize("name", ["thesis.txt", "dep=01/part-0.parquet"])
+def test_a_folder_that_holds_something_else_is_neither_read_nor_written(spark, tmp_path, name):
     write_lines(tmp_path / name, [b"keep"])
     with pytest.raises(FileExistsError, match="not an earlier output"):
-        parquet.overwrite_table(spark.createDataFrame([("01", 1)], SCHEMA), str(tmp_path), "dep")
-    assert (tmp_path / name).exists()
+        stored(spark, tmp_path, [("01", 1)])
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        VersionedTable(spark, str(tmp_path), SCHEMA, "dep").read()
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [tmp_path / name]
 
 
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
     dep = F.when(F.col("id") < 10, "01").otherwise("75")
     rows = spark.range(200_000, numPartitions=8).select(dep.alias("dep"), F.hash("id").alias("n"))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        parquet.overwrite_table(rows, str(tmp_path), "dep")
-    assert len(data_files(tmp_path / "dep=75")) >= 4
-    assert len(data_files(tmp_path / "dep=01")) == 1
+        table = stored(spark, tmp_path, rows)
+    assert len(table.files(["75"])) >= 4
+    assert len(table.files(["01"])) == 1
 
 
 def test_a_pruned_scan_knows_only_the_wanted_folders(spark, tmp_path):
-    rows = spark.createDataFrame([("01", 1), ("1", 2), ("75", 3)], SCHEMA)
-    parquet.overwrite_table(rows, str(tmp_path), "dep")
-    scan = parquet.read_partitions(spark, str(tmp_path), SCHEMA, ["01", "2A"])
-    assert scan.folders == ["dep=01"]
-    assert [Path(name).parent.name for name in scan.rows.inputFiles()] == ["dep=01"]
-    assert_rows(scan.rows, [("01", 1)])
-    assert_rows(parquet.read_partitions(spark, str(tmp_path), SCHEMA, ["2A"]).rows, [])
+    table = stored(spark, tmp_path, [("01", 1), ("1", 2), ("75", 3)])
+    rows = table.read(["01", "2A"])
+    assert [Path(name).parent.name for name in rows.inputFiles()] == ["dep=01"]
+    assert_rows(rows, [("01", 1)])
+    assert_rows(table.read(["2A"]), [])
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    versioned = VersionedTable(spark, str(tmp_path), SCHEMA, "dep")
-    versioned.replace(spark.createDataFrame([("01", 1), ("75", 2), (None, 3)], SCHEMA))
-    return versioned
+    return stored(spark, tmp_path, [("01", 1), ("75", 2), (None, 3)])
 
 
 def test_replacing_partitions_leaves_others_and_earlier_snapshots_alone(spark, tmp_path, table):
@@ -111,7 +115,7 @@ def test_replacing_partitions_leaves_others_and_earlier_snapshots_alone(spark, t
     assert_rows(table.read(), [("01", 10), ("75", 2), ("75", 20)])
     assert_rows(snapshot, [("01", 1), ("75", 2), (None, 3)])
     assert files.items() <= data_files(tmp_path).items()
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_files()) == 2
 
 
 def test_a_change_that_fails_midway_leaves_the_table_as_it_was(table):
@@ -125,14 +129,35 @@ def test_a_change_that_fails_midway_leaves_the_table_as_it_was(table):
 def test_compaction_rewrites_only_scattered_partitions(spark, table):
     for batch_id in range(3):
         table.append(spark.createDataFrame([("75", 9)], SCHEMA), batch_id)
-    untouched, rows = table.folders(["01", None]), table.read().collect()
-    table.compact(max_folders=2)
-    assert len(table.folders(["75"])) == 1
-    assert table.folders(["01", None]) == untouched
+    untouched, rows = table.files(["01", None]), table.read().collect()
+    table.compact(max_small_files=2)
+    assert len(table.files(["75"])) == 1
+    assert table.files(["01", None]) == untouched
     assert table.current().batch_id == 2
     assert_rows(table.read(), rows)
 
 
+def test_compaction_leaves_large_files_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "SMALL_FILE_BYTES", 5000)
+    table.replace(spark.range(5000).select(F.lit("75").alias("dep"), F.hash("id").alias("n")))
+    large = table.files()
+    for _ in range(3):
+        table.append(spark.createDataFrame([("75", 9)], SCHEMA))
+    table.compact(max_small_files=2)
+    assert set(large) < set(table.files()) and len(table.files()) == 2
+
+
+def test_only_files_that_this_run_wrote_and_replaced_are_ever_removed(spark, tmp_path, table):
+    earlier_run = data_files(tmp_path)
+    writer = stored(spark, tmp_path, [("01", 4)])
+    writer.replace(spark.createDataFrame([("01", 5)], SCHEMA))
+    writer.remove_superseded(grace_seconds=3600)
+    assert len(writer.unused_files()) == len(earlier_run) + 1
+    writer.remove_superseded(grace_seconds=0)
+    assert {str(tmp_path / name) for name in earlier_run} == set(writer.unused_files())
+    assert_rows(table.read(), [("01", 5)])
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     stored = materialize(spark.range(3), "numbers")

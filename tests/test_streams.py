@@ -11,17 +11,27 @@ from pyspark.errors import StreamingQueryException
 
 from macadam import cli
 from macadam.accidents import sql, streams
-from macadam.accidents.maintenance import accident_table
 from macadam.accidents.tables import CARACT, USAGERS, USAGERS_UPDATES
 from macadam.operators.cleaning import clean_rows
+from macadam.plans.silver import read_silver
+from macadam.runtime import settings
+from macadam.sources import versioned
 from macadam.sources.parquet import read_table
 from macadam.sources.storage import Location
+from macadam.streaming import sinks
 from macadam.streaming.arrivals import watch_folder
 from macadam.taxi import sql as taxi_sql
 from macadam.taxi import streams as taxi_streams
 from macadam.taxi.tables import TRIPS, ZONES
 from tests.awkward_files import accident, bare
-from tests.support import assert_matches_sql, assert_rows, write_lines, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    records_read_by_group,
+    table_of,
+    write_lines,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -87,6 +97,48 @@ def test_latest_corrections(check_stream):
     check_stream(USAGERS_UPDATES, streams.latest_corrections, sql.LATEST_CORRECTIONS)
 
 
+def arrive(spark, inbox, spec, name, rows):
+    (inbox / name).mkdir(parents=True)
+    write_table(inbox / name, spec, rows)
+    return watch_folder(spark, str(inbox), spec.schema, files_per_batch=1)
+
+
+def test_a_small_batch_reads_only_the_accidents_near_its_own(spark, tmp_path):
+    caract = table_of(spark, CARACT.schema, ({"num_acc": n, "atm": n % 2} for n in range(30_000)))
+    usagers = arrive(spark, tmp_path / "in", USAGERS, "a", [{"num_acc": 1}, {"num_acc": 29_999}])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        live = streams.toll_by_weather(usagers, caract, str(tmp_path / "table"))
+    assert_rows(live.result(), [(1, 2, 0, 0.0)])
+    assert 2000 <= records_read_by_group(spark, live.query.runId) < 3000
+
+
+def test_a_late_correction_rewrites_one_range(spark, tmp_path, monkeypatch):
+    def merge(name, numbers, update_id):
+        stamp = {"update_id": update_id, "issued_at": datetime(2024, 1, 1), "id_usager": "a"}
+        rows = ({**stamp, "num_acc": number} for number in numbers)
+        updates = arrive(spark, tmp_path / "in", USAGERS_UPDATES, name, rows)
+        live = streams.latest_corrections(updates, str(tmp_path / "table"))
+        return live.result(), set(live.table.files())
+
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 500)
+    monkeypatch.setattr(versioned, "SMALL_FILE_BYTES", 500)
+    _, before = merge("a", range(10_000), update_id=1)
+    stored, after = merge("b", [1234, 20_000], update_id=2)
+    assert len(before) == 20 and len(before - after) == 1
+    assert_rows(stored.groupBy("update_id").count(), [(1, 9999), (2, 2)])
+
+
+def test_many_small_batches_leave_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "RETENTION_SECONDS", 0)
+    for number in range(11):
+        caract = arrive(spark, tmp_path / "in", CARACT, str(number), [{"num_acc": number}])
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        live = streams.ingest_silver(caract, str(tmp_path / "silver"))
+    assert_rows(live.result().select("num_acc"), zip(range(11)))
+    assert len(live.table.files()) == 3 and not live.table.unused_files()
+    assert len(list(tmp_path.glob("silver/caract/versions/*.json"))) == 1
+
+
 def test_hourly_taxi_revenue(spark, awkward_tables, check_stream):
     def job(trips, path):
         return taxi_streams.hourly_revenue(trips, read_table(spark, awkward_tables, ZONES), path)
@@ -118,5 +170,5 @@ def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path):
         write_lines(path, [bare(*CARACT.columns), bare(*accident(number, 2024, 1))])
         os.utime(path, (written.timestamp(), written.timestamp()))
         cli.main(["watch-accidents", str(inbox), table])
-    stored = accident_table(spark, table).read()
+    stored = read_silver(spark, table, CARACT)
     assert_rows(stored.select("num_acc", "lat"), [(1, 48.85), (2, 48.85)])
