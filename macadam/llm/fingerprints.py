@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.llm.arrays import Bags, list_array, offsets_of, owners
-from macadam.llm.frames import as_bytes, document_key, pieces, stored
+from macadam.llm.frames import as_bytes, document_key, pieces, stored, totals_by
 from macadam.llm.linking import Similarity, link_buckets
 from macadam.llm.words import SPACED, Words, set_digests, shingle_sets, split_words
 from macadam.operators.joins import join_on, lookup_join
@@ -98,7 +98,7 @@ def class_leaders(
         .select("digest", "document", F.coalesce("component", "item").alias("component"))
     )
     classed = stored(classed, "classed")
-    leaders = stored(classed.groupBy("component").agg(F.min("document").alias("leader")), "leaders")
+    leaders = totals_by(classed, "component", F.min("document").alias("leader"))
     return classed.join(leaders, "component").select("digest", "leader")
 
 

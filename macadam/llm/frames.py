@@ -1,5 +1,6 @@
 """The Spark plumbing that the corpus operators share."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import TypeVar
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from macadam.llm.arrays import offsets_of
 from macadam.operators.joins import lookup_join
-from macadam.runtime import settings
+from macadam.runtime import settings, shuffle_partitions
 from macadam.sources.scratch import materialize
 
 Value = TypeVar("Value")
@@ -21,23 +22,46 @@ Value = TypeVar("Value")
 # Tasks work on this much text at a time, so that their arrays stay in the processor's cache.
 PIECE_BYTES = 512 * 1024
 
+_FILE_BYTES = 8 * 1024 * 1024
+_PARTITIONS_PER_FILE = 16
+
 _WHILE_STORING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared checkpoint folder and release its shuffle files.
 
-    A lost executor then costs at most the running step. Spark also splits the hot keys of a join
-    only if both sides are shuffled for it, so an aggregate is stored before it is joined back.
+    A lost executor then costs at most the running step. A step with little input writes a few
+    files, not one for each of many shuffle partitions.
     """
-    with settings(rows.sparkSession, _WHILE_STORING):
+    spark, n_files = rows.sparkSession, max(math.ceil(_input_bytes(rows) / _FILE_BYTES), 1)
+    if n_files * _PARTITIONS_PER_FILE <= shuffle_partitions(spark):
+        rows = rows.repartition(n_files)
+    with settings(spark, _WHILE_STORING):
         return materialize(rows, label)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the tables behind ``rows``; huge if it has none."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+
+
+def totals_by(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """Aggregate by a whole-number ``key``, for a join back to rows among which a key may be hot.
+
+    Spark splits the hot keys of a join only if both sides are shuffled for that join. Grouping by
+    the key's complement makes it shuffle the few totals once more.
+    """
+    complement = F.bitwise_not(key)
+    return rows.groupBy(complement.alias(key)).agg(*measures).withColumn(key, complement)
+
+
 def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
     """Broadcast a model of bounded size, classes included; tasks call the result to get it."""
     shared, loaded = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []

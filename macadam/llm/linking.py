@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from macadam.llm.arrays import locate, offsets_of
 from macadam.llm.components import connected_components
-from macadam.llm.frames import as_bytes, pieces, stored
+from macadam.llm.frames import as_bytes, pieces, stored, totals_by
 from macadam.llm.words import SPACED, shingle_sets, split_words
 
 # Each side of a tile holds about this much text, a row counting for at least _ROW_BYTES.
@@ -46,8 +46,7 @@ class Similarity:
 
 def colliding(members: DataFrame) -> DataFrame:
     """The members that are not alone in their bucket, with its number of members as ``crowd``."""
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    crowds = stored(crowds.where(F.col("crowd") > 1), "crowds")
+    crowds = totals_by(members, "bucket", F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     return stored(members.join(crowds, "bucket"), "colliding")
 
 
@@ -77,7 +76,7 @@ def _around_hubs(members: DataFrame) -> DataFrame:
     """
     ranked = members.withColumn("collisions", F.sum("crowd").over(Window.partitionBy("item")))
     hub = F.max_by("item", F.struct("collisions", "item")).alias("group")
-    seated = members.join(stored(ranked.groupBy("bucket").agg(hub), "hubs"), "bucket")
+    seated = members.join(totals_by(ranked, "bucket", hub), "bucket")
     item = F.col("item")
     return seated.withColumns({"component": item, "is_guest": item == F.col("group")})
 
@@ -88,17 +87,14 @@ def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
     That component is one group however many buckets it leads, so its texts travel once.
     """
     placed = members.where(F.col("crowd") > 2).join(components, "item", "left")
-    placed = stored(placed.withColumn("component", F.coalesce("component", "item")), "placed")
-    cores = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("core"),
-            F.count("*").alias("parts"),
-        )
+    placed = placed.withColumn("component", F.coalesce("component", "item"))
+    cores = totals_by(
+        placed.groupBy("bucket", "component").count(),
+        "bucket",
+        F.max_by("component", F.struct("count", "component")).alias("core"),
+        F.count("*").alias("parts"),
     )
-    unsettled = placed.join(stored(cores.where(F.col("parts") > 1), "cores"), "bucket")
+    unsettled = placed.join(cores.where(F.col("parts") > 1), "bucket")
 
     def seat(group: str, is_guest: Column) -> Column:
         return F.struct(F.col(group).alias("group"), is_guest.alias("is_guest"))
@@ -127,11 +123,9 @@ def _compare(
         own = F.array(F.pmod(F.xxhash64("item"), F.col(count)))
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    shapes = seats.groupBy("group").agg(
-        slices(is_guest).alias("guest_slices"), slices(~is_guest).alias("host_slices")
-    )
+    shape = slices(is_guest).alias("guest_slices"), slices(~is_guest).alias("host_slices")
     tiles = (
-        seats.join(stored(shapes, "shapes"), "group")
+        seats.join(totals_by(seats, "group", *shape), "group")
         .withColumn("guests", met(is_guest, "guest_slices"))
         .withColumn("hosts", met(~is_guest, "host_slices"))
         .select(F.xxhash64("group", "guests", "hosts").alias("tile"), is_guest, "item", "component")

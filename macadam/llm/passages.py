@@ -23,7 +23,15 @@ from macadam.llm.fingerprints import (
     keyed_texts,
     revisit,
 )
-from macadam.llm.frames import annotate, as_bytes, document_key, map_texts, pieces, stored
+from macadam.llm.frames import (
+    annotate,
+    as_bytes,
+    document_key,
+    map_texts,
+    pieces,
+    stored,
+    totals_by,
+)
 from macadam.llm.linking import Similarity, colliding
 from macadam.llm.words import SPACED, Phrases, Words, minhashes, split_words, without_spans
 
@@ -112,11 +120,9 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     """
     schema = f"{_PHRASES}, anchor bigint"
     stretches = stored(keyed_texts(docs).mapInArrow(partial(_stretches, size), schema), "stretches")
-    anchors = stretches.groupBy("anchor").agg(
-        F.count("*").alias("count"), (F.min("phrase") != F.max("phrase")).alias("varies")
-    )
-    shared = stretches.join(stored(anchors.where(F.col("count") > 1), "anchors"), "anchor")
-    shared = _with_lateness(shared)
+    varies = (F.min("phrase") != F.max("phrase")).alias("varies")
+    anchors = totals_by(stretches, "anchor", F.count("*").alias("count"), varies)
+    shared = _with_lateness(stretches.join(anchors.where(F.col("count") > 1), "anchor"))
 
     def each_window(rows: pa.RecordBatch, words: Words, firsts: np.ndarray) -> pa.RecordBatch:
         counts = rows["n_words"].to_numpy() - size + 1
@@ -165,7 +171,7 @@ def _stretches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def _with_lateness(phrases: DataFrame) -> DataFrame:
     """Add ``is_late``: whether an earlier document holds the same ``phrase``."""
     phrases = stored(phrases, "phrases")
-    leaders = stored(phrases.groupBy("phrase").agg(F.min(document()).alias("leader")), "leaders")
+    leaders = totals_by(phrases, "phrase", F.min(document()).alias("leader"))
     return phrases.join(leaders, "phrase").withColumn("is_late", F.col("leader") != document())
 
 
