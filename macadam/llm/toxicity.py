@@ -3,12 +3,14 @@
 With a discount ``D``, a class gives the word ``w`` after ``h`` the probability::
 
     P(w | h) = max(count(h, w) - D, 0) / count(h) + rest(h) * P(w)
-    P(w)     = max(contexts(w) - D, 0) / bigrams  + rest    * Shared(w)
+    P(w)     = max(contexts(w) - D, 0) / bigrams  + rest    * P(stem) * Shared(w | stem)
+    P(stem)  = max(contexts(stem) - D, 0) / bigrams + rest' * Shared(stem)
 
 ``contexts(w)`` counts the different words that ``w`` has followed, and ``Shared`` is that count in
-both classes together, normalised. A class uses its own count only for the words and bigrams in
-which the classes clearly differ. All others go into ``rest``, so that a rare expression is judged
-by the shared counts and not by the class in which it happened to turn up.
+both classes together, normalised. A class uses its own count only for the bigrams, words and stems
+in which the classes clearly differ. All others go into ``rest``, so that a rare expression is
+judged by the shared counts and not by the class in which it happened to turn up. A stem is a word's
+first six bytes; it pools the forms that are too rare to be clear on their own.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macadam.llm.arrays import HashSet, offsets_of, ranges
+from macadam.llm.arrays import HashSet, mix, offsets_of, ranges
 from macadam.llm.frames import as_bytes, map_texts, pieces, share, spare_name, stored
 from macadam.llm.words import ALPHANUMERIC, split_words
 from macadam.operators.joins import lookup_join
@@ -34,6 +36,9 @@ _CLASSES = ("toxic", "ordinary")
 _SETTING_BITS = 32
 _MIN_SETTINGS = 4
 _RATIO_DECIMALS = 3
+# A word's 32-bit id is a hash of its stem, followed by this many bits of a hash of the whole word.
+_FORM_BITS = 12
+_STEM_BYTES = 6
 
 
 class _LikelihoodRatio:
@@ -42,18 +47,32 @@ class _LikelihoodRatio:
     ``Shared`` cancels for a word without counts of its own, so only the others are held.
     """
 
-    def __init__(self, words: pa.Table, pairs: pa.Table, totals: dict[str, int]):
-        words, pairs = words.sort_by("word"), pairs.sort_by("bigram")
+    def __init__(self, stems: pa.Table, words: pa.Table, pairs: pa.Table, totals: dict[str, int]):
+        stems, words, pairs = stems.sort_by("stem"), words.sort_by("word"), pairs.sort_by("bigram")
+        self._stems = HashSet(stems["stem"].to_numpy())
         self._words = HashSet(words["word"].to_numpy())
         self._pairs = HashSet(pairs["bigram"].to_numpy())
 
         def by_class(table: pa.Table, name: str) -> np.ndarray:
             return np.array([table[f"{kind}_{name}"].to_numpy() for kind in _CLASSES], float)
 
-        own = (by_class(words, "contexts") - DISCOUNT).clip(0) * words["is_clear"].to_numpy()
-        own /= [[totals[f"{kind}_contexts"]] for kind in _CLASSES]
+        def own_and_shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            bigrams = [[totals[f"{kind}_contexts"]] for kind in _CLASSES]
+            discounted = (by_class(table, "contexts") - DISCOUNT).clip(0) / bigrams
+            return discounted, table["contexts"].to_numpy() / totals["contexts"]
+
+        # A stem's lift is its probability in a class over its shared one.
+        own, shared = own_and_shared(stems)
+        other_lift = 1 - own.sum(axis=1, keepdims=True)
+        stem_lift = own / shared + other_lift
+        lift = np.repeat(other_lift, len(words), axis=1)
+        found, entries = self._stems.locate(self._words.keys >> _FORM_BITS)
+        lift[:, found] = stem_lift[:, entries]
+
+        own, shared = own_and_shared(words)
+        own *= words["is_clear"].to_numpy()
         rest = 1 - own.sum(axis=1, keepdims=True)
-        unigram = own + rest * words["contexts"].to_numpy() / totals["contexts"]
+        unigram = own + rest * lift * shared
 
         before, word = (self._words.keys.searchsorted(half) for half in _halves(self._pairs.keys))
         own = (by_class(pairs, "count") - DISCOUNT).clip(0)
@@ -61,12 +80,15 @@ class _LikelihoodRatio:
         backoff = 1 - np.array([np.bincount(before, part, len(words)) for part in own])
         bigram = own + backoff[:, before] * unigram[:, word]
 
-        ratios = (np.log(toxic / ordinary) for toxic, ordinary in (rest, unigram, backoff, bigram))
-        self._other, self._unigram, self._backoff, self._bigram = ratios
+        levels = rest * other_lift, rest * stem_lift, unigram, backoff, bigram
+        ratios = (np.log(toxic / ordinary) for toxic, ordinary in levels)
+        self._other, self._stem, self._unigram, self._backoff, self._bigram = ratios
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         tokens, offsets = _tokens(texts)
         ratios, backoffs = np.full(len(tokens), self._other), np.zeros(len(tokens))
+        found, entries = self._stems.locate(tokens >> _FORM_BITS)
+        ratios[found] = self._stem[entries]
         found, entries = self._words.locate(tokens)
         ratios[found], backoffs[found] = self._unigram[entries], self._backoff[entries]
         ratios = backoffs[:-1] + ratios[1:]
@@ -102,8 +124,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 100_00
     """Fit the models on all ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Words end at any ASCII character but a letter or digit, and A-Z counts as a-z. The clearest
-    ``max_entries`` words, and as many bigrams, keep their own counts, which bounds the broadcast
-    model. Other labels, and null ids, are ignored; a document labelled both ways is toxic.
+    ``max_entries`` words, and as many stems and bigrams, keep their own counts, which bounds the
+    broadcast model. Other labels and null ids are ignored; a document labelled both ways is toxic.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     marks = stored(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
@@ -126,13 +148,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 100_00
     pairs = clearest(pairs, _bigram_evidence(toxic_share("count")), "bigram")
     words = stored(counts.groupBy("word").agg(*sums), "words")
     clear = clearest(words, _word_evidence(toxic_share("contexts")), "word")
+    stems = clearest(_stems(words, clear), _word_evidence(toxic_share("contexts")), "stem")
     in_pairs = F.explode(F.array(F.shiftrightunsigned("bigram", 32), "word"))
     needed = clear.select("word", F.lit(True).alias("is_clear")).union(
         pairs.select(in_pairs, F.lit(False))
     )
     needed = needed.groupBy("word").agg(F.max("is_clear").alias("is_clear"))
     entries = words.join(F.broadcast(needed), "word").toArrow()
-    ratio = _LikelihoodRatio(entries, pairs.toArrow(), totals)
+    ratio = _LikelihoodRatio(stems.toArrow(), entries, pairs.toArrow(), totals)
 
     # Ratios of probabilities lie within about 100 of zero, which bounds the number of bins.
     rounded = F.round(_ratio_of_text(docs, ratio), _RATIO_DECIMALS).alias("ratio")
@@ -152,7 +175,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     n_words = np.diff(words.offsets)
     offsets = offsets_of(n_words + 1)
     tokens = np.zeros(offsets[-1] + 1, np.int64)
-    tokens[ranges(offsets[:-1] + 1, n_words)] = np.maximum(words.hashes >> 32, 1)
+    stems = np.maximum(mix(words.prefixes(_STEM_BYTES)) >> (32 + _FORM_BITS), 1)
+    forms = words.hashes >> (64 - _FORM_BITS)
+    tokens[ranges(offsets[:-1] + 1, n_words)] = (stems << _FORM_BITS) | forms
     return tokens, offsets
 
 
@@ -196,6 +221,17 @@ def _count(examples: DataFrame) -> DataFrame:
     return stored(counts, "counts")
 
 
+def _stems(words: DataFrame, clear: DataFrame) -> DataFrame:
+    """Per ``stem``, the shared count of all its words, and each class's of those not ``clear``."""
+    marked = words.join(F.broadcast(clear.select("word", "evidence")), "word", "left")
+    is_rare = F.isnull("evidence").cast("int")
+    names = [f"{kind}_contexts" for kind in _CLASSES]
+    return marked.groupBy(F.shiftright("word", _FORM_BITS).alias("stem")).agg(
+        *(F.sum(is_rare * F.col(name)).alias(name) for name in names),
+        F.sum("contexts").alias("contexts"),
+    )
+
+
 def _evidence(ours: Column, theirs: Column, our_share: float) -> Column:
     """The G statistic of two counts if ours has ``MIN_RATE_RATIO`` times their rate, else 0."""
 

@@ -43,6 +43,11 @@ class Words(NamedTuple):
     def phrase(self, first: int, count: int) -> bytes:
         return self.data[self.starts[first] : self.ends[first + count - 1]]
 
+    def prefixes(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes of each word, eight at most, as one integer."""
+        lengths = np.minimum(self.ends - self.starts, size)
+        return eight_bytes(self.data)[self.starts] & _LOW_BYTES[lengths]
+
 
 def eight_bytes(data: bytes) -> np.ndarray:
     """The eight bytes from each position of ``data`` as one integer, without a copy."""

@@ -64,8 +64,11 @@ def test_the_ratio_equals_two_whole_kneser_ney_models(spark):
     shared = Counter(word for _, word in counts[0] + counts[1])
 
     def probability(before: str, word: str, own: Counter) -> float:
-        kept = max(sum(last == "grok" for _, last in own) - DISCOUNT, 0) / len(own)
-        single = kept * (word == "grok") + (1 - kept) * shared[word] / shared.total()
+        # The clearest stem is "away", the clearest word "grok" and the clearest bigram "go away".
+        single = shared[word] / shared.total()
+        for clear in ("away", "grok"):
+            kept = max(sum(last == clear for _, last in own) - DISCOUNT, 0) / len(own)
+            single = kept * (word == clear) + (1 - kept) * single
         if before != "go":
             return single
         kept = max(own["go", "away"] - DISCOUNT, 0) / sum(own[b] for b in own if b[0] == "go")
@@ -91,6 +94,15 @@ def test_words_phrases_and_odd_rows_have_defined_results(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_rare_forms_of_one_stem_are_learnt_together(spark):
+    # The insults "grokster0", "grokster4" and so on are made up, and each occurs once.
+    rows = [(n, f"{prose(n, 30)} {'' if n % 4 else f'grokster{n}'}") for n in range(400)]
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(400)])
+    docs = documents(spark, [(1, "all those groksters"), (2, "all those grocers")])
+    kept = learn_toxicity(documents(spark, rows), labels).drop_toxic(docs)
+    assert_rows(kept.select("doc_id"), [(2,)])
+
+
 def test_one_class_alone_decides_nothing(spark):
     docs = documents(spark, [(1, "grok"), (2, None)])
     scored = learn_toxicity(docs, labels_of(spark, [(1, 1)])).score(docs)
