@@ -59,12 +59,18 @@ _FURNITURE_WORDS = frozenset(
     notice pagination popup promo related replies reply share sharing sidebar social sponsor
     sponsored subscribe""".split()
 )
+# Whole classes and ids that mark an article, and headings that end one.
+_ARTICLE_NAME = re.compile(r"(?i)(?<!\S)(article|entry|post|story)([-_]?(body|content))?(?!\S)")
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\d ]*(?:(?:reader )?comments?|leave a (?:comment|reply)|commentaires?|kommentare?"
+    r"|comentarios?)[\d ():]*"
+)
 # Classes such as has-sidebar or tag-cookies describe an element's content, not its purpose.
 _DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-Zone = Enum("Zone", "PAGE ARTICLE TITLE FURNITURE UNSEEN")
+Zone = Enum("Zone", "PAGE ARTICLE TITLE FORM FURNITURE UNSEEN")
 Label = Enum("Label", "GOOD BAD FURNITURE LIKELY SHORT")
 
 
@@ -104,6 +110,8 @@ def _main_texts(rules: BlockRules, pages: pa.Array) -> pa.Array:
     for html in pages.to_pylist():
         blocks = _BlockReader().read(html or "")
         labels = [_classify(block, rules) for block in blocks]
+        end = _start_of_comments(blocks, labels)
+        blocks, labels = blocks[:end], labels[:end]
         kept = _settle_article(blocks, labels) or _settle_page(blocks, labels)
         texts.append("\n".join(block.text for block in kept))
     return pa.array(texts, pa.string())
@@ -113,7 +121,7 @@ def _classify(block: _Block, rules: BlockRules) -> Label:
     """The first pass, which sees one block at a time."""
     in_article = block.zone is Zone.ARTICLE
     many_links = rules.many_links_in_article if in_article else rules.many_links
-    if block.zone in (Zone.TITLE, Zone.FURNITURE):
+    if block.zone in (Zone.TITLE, Zone.FORM, Zone.FURNITURE):
         return Label.FURNITURE
     if block.link_share > many_links:
         return Label.BAD
@@ -129,9 +137,26 @@ def _classify(block: _Block, rules: BlockRules) -> Label:
     return Label.LIKELY if density >= rules.few_stop_words or in_article else Label.BAD
 
 
+def _start_of_comments(blocks: list[_Block], labels: list[Label]) -> int | None:
+    """Readers' comments read like prose, so only a heading after the article gives them away."""
+    after_prose = False
+    for number, (block, label) in enumerate(zip(blocks, labels)):
+        is_section = block.is_heading and label is Label.SHORT
+        if after_prose and is_section and _COMMENTS_HEADING.fullmatch(block.text):
+            return number
+        after_prose |= label in (Label.GOOD, Label.LIKELY)
+    return None
+
+
 def _settle_article(blocks: list[_Block], labels: list[Label]) -> list[_Block]:
-    """The second pass within a marked article, whose two ends count as good neighbours."""
+    """The second pass within a marked article, whose two ends count as good neighbours.
+
+    An article without a headline of its own takes the heading right before it.
+    """
     inside = [number for number, block in enumerate(blocks) if block.zone is Zone.ARTICLE]
+    before = inside[0] - 1 if inside else -1
+    if before >= 0 and blocks[before].is_heading and labels[before] is not Label.FURNITURE:
+        inside = inside if blocks[inside[0]].is_heading else [before, *inside]
     around = _neighbours([labels[number] for number in inside], edge=Label.GOOD)
     return [blocks[number] for number, pair in zip(inside, around) if Label.GOOD in pair]
 
@@ -237,15 +262,20 @@ def _zone(tag: str, attrs: dict[str, str | None], outer: Zone) -> Zone:
         return Zone.UNSEEN
     if "main" in (tag, attrs.get("role")) or attrs.get("itemprop") == "articleBody":
         return Zone.ARTICLE
+    is_article = tag == "article"
     marks = {tag} & _FURNITURE_TAGS | {attrs.get("role")} & _FURNITURE_ROLES
     if ("class" in attrs or "id" in attrs) and tag not in ("html", "body"):
         names = _DESCRIPTIVE_CLASS.sub("", f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+        is_article |= tag in _BLOCKS and bool(_ARTICLE_NAME.search(names))
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
     if marks and tag not in _BLOCKS:
         return Zone.UNSEEN
     # An article's own header holds its headline, beside bylines and dates.
     if marks == {"header"} and outer in (Zone.ARTICLE, Zone.TITLE):
         return Zone.ARTICLE if tag in _HEADINGS else Zone.TITLE
+    # Some sites wrap the whole page in one form.
+    if marks == {"form"} and outer is Zone.PAGE:
+        return Zone.FORM
     if marks or outer is Zone.FURNITURE:
         return Zone.FURNITURE
-    return Zone.ARTICLE if tag == "article" or outer is Zone.TITLE and tag in _HEADINGS else outer
+    return Zone.ARTICLE if is_article or outer is Zone.TITLE and tag in _HEADINGS else outer

@@ -35,6 +35,9 @@ PAGES = {
     <a href="/x">link</a><br>same<br> <br>next<ul><li>one<li>two</ul><style>p {}</style>""": (
         "R&D été bold &lt; link same\nnext\none\ntwo"
     ),
+    f'<form><p>{REMARK}</p><div class="post"><p>{TAGS}</p></div></form>': TAGS,
+    f'<p>{REMARK}</p><h1>Closed</h1><div class="entry-content"><p>Yes.</p></div>': "Closed\nYes.",
+    f"<h1>Comments</h1><p>{PROSE}</p><h3>2 Comments</h3><p>{REMARK}</p>": f"Comments\n{PROSE}",
     "<div>" * 20_000 + f"<p>{PROSE}</p></i>" * 3000: "\n".join([PROSE] * 3000),
 }
 
