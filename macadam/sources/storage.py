@@ -64,8 +64,14 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
-    def remove_file(self) -> None:
-        self._fs.delete(self._path, False)
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, unless this lies in a store such as HDFS or S3."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def remove(self, recursive: bool = False) -> None:
+        """Delete something that this run has made."""
+        self._fs.delete(self._path, recursive)
 
     def temporary_folder(self, label: str) -> Location:
         """Make a new, uniquely named subfolder that is removed when the application ends."""

@@ -187,7 +187,7 @@ class VersionedTable:
     def remove_superseded(self, grace_seconds: float) -> None:
         """Delete the files that this very object wrote and replaced at least that long ago."""
         while self._superseded and self._superseded[0][0] + grace_seconds <= time.monotonic():
-            (self._folder / self._superseded.popleft()[1]).remove_file()
+            (self._folder / self._superseded.popleft()[1]).remove()
 
     def unused_files(self) -> list[str]:
         """Paths left by earlier versions and by stopped jobs. Ask while no writer is running."""
