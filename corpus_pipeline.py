@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macadam.llm.decontamination import drop_contaminated
-from macadam.llm.frames import stored
 from macadam.llm.linking import Similarity
 from macadam.llm.near_duplicates import drop_near_duplicates
 from macadam.llm.passages import remove_repeated_passages
 from macadam.llm.queries import TOXIC_FROM, standard_mix, toxicity_model
+from macadam.llm.steps import stored_by_spark
 from macadam.llm.tables import BENCHMARK, DOCUMENTS
 from macadam.sources.parquet import read_table
 
@@ -61,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each reading the Parquet table that the last one wrote."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_by_spark(stage(spark, docs, sf_dir), name)
     return docs

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macadam.llm.frames import stored
+from macadam.llm.steps import stored
 
 TASK_LINKS = 1_000_000
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.llm.arrays import HashSet, owners
-from macadam.llm.frames import as_bytes, bounded_blocks, map_texts, share, spare_name, stored
+from macadam.llm.frames import as_bytes, bounded_blocks, map_texts, share, spare_name
+from macadam.llm.steps import stored_by_spark
 from macadam.llm.words import ALPHANUMERIC, Phrases, Words, split_words, windows_of, without_spans
 
 # The benchmark text that is broadcast at a time. A larger benchmark takes several passes.
@@ -78,7 +79,7 @@ def _scan(
     for block in bounded_blocks(items, size, block_bytes):
         windows = share(docs.sparkSession, _Windows(block.toArrow(), window))
         found = map_texts(partial(_findings, windows), _FINDINGS, F.col("text"), *earlier)
-        docs = (stored(docs, "scanned") if earlier else docs).withColumn(findings, found)
+        docs = (stored_by_spark(docs, "scanned") if earlier else docs).withColumn(findings, found)
         earlier = [F.col(findings)]
     return docs, findings
 

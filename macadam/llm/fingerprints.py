@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.llm.arrays import Bags, list_array, offsets_of, owners
-from macadam.llm.frames import as_bytes, document_key, pieces, stored, totals_by
+from macadam.llm.frames import as_bytes, document_key, pieces, totals_by
 from macadam.llm.linking import Similarity, link_buckets
+from macadam.llm.steps import stored
 from macadam.llm.words import SPACED, Words, set_digests, shingle_sets, split_words
 from macadam.operators.joins import join_on, lookup_join
 

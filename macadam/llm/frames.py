@@ -1,6 +1,5 @@
 """The Spark plumbing that the corpus operators share."""
 
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import TypeVar
@@ -13,44 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macadam.llm.arrays import offsets_of
+from macadam.llm.steps import stored_by_spark
 from macadam.operators.joins import lookup_join
-from macadam.runtime import settings, shuffle_partitions
-from macadam.sources.scratch import materialize
 
 Value = TypeVar("Value")
 
 # Tasks work on this much text at a time, so that their arrays stay in the processor's cache.
 PIECE_BYTES = 512 * 1024
 
-_FILE_BYTES = 8 * 1024 * 1024
-_PARTITIONS_PER_FILE = 16
-
-_WHILE_STORING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
-
-
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to the shared checkpoint folder and release its shuffle files.
-
-    A lost executor then costs at most the running step. A step with little input writes a few
-    files, not one for each of many shuffle partitions.
-    """
-    spark, n_files = rows.sparkSession, max(math.ceil(_input_bytes(rows) / _FILE_BYTES), 1)
-    if n_files * _PARTITIONS_PER_FILE <= shuffle_partitions(spark):
-        rows = rows.repartition(n_files)
-    with settings(spark, _WHILE_STORING):
-        return materialize(rows, label)
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the tables behind ``rows``; huge if it has none."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
-
 
 def totals_by(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
     """Aggregate by a whole-number ``key``, for a join back to rows among which a key may be hot.
@@ -133,7 +102,7 @@ def annotate(docs: DataFrame, keys: Mapping[str, Column], facts: DataFrame) -> D
 def with_sum_before(rows: DataFrame, amount: Column, name: str) -> DataFrame:
     """Add the sum of ``amount`` over all earlier rows, without gathering the rows in one task."""
     place = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    placed = stored(rows.withColumns(place).withColumn("_amount", amount), "placed")
+    placed = stored_by_spark(rows.withColumns(place).withColumn("_amount", amount), "placed")
 
     def before(window: Window) -> Column:
         return F.sum("_amount").over(window) - F.col("_amount")
@@ -150,7 +119,7 @@ def bounded_blocks(rows: DataFrame, size: Column, limit: int) -> list[DataFrame]
     total = rows.agg(F.sum(size)).first()[0] or 0
     if total <= limit:
         return [rows]
-    placed = stored(with_sum_before(rows, size, "_start"), "blocks")
+    placed = stored_by_spark(with_sum_before(rows, size, "_start"), "blocks")
     start = F.col("_start")
     return [
         placed.where((start >= low) & (start < low + limit)).drop("_start")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.llm.arrays import mix, offsets_of, owners
-from macadam.llm.frames import as_bytes, map_texts, pieces, share, spare_name, stored
+from macadam.llm.frames import as_bytes, map_texts, pieces, share, spare_name
+from macadam.llm.steps import stored
 from macadam.llm.words import alphabet, eight_bytes
 
 UNDETERMINED = "und"

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from macadam.llm.arrays import locate, offsets_of
 from macadam.llm.components import connected_components
-from macadam.llm.frames import as_bytes, pieces, stored, totals_by
+from macadam.llm.frames import as_bytes, pieces, totals_by
+from macadam.llm.steps import stored
 from macadam.llm.words import SPACED, shingle_sets, split_words
 
 # Each side of a tile holds about this much text, a row counting for at least _ROW_BYTES.

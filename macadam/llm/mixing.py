@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macadam.llm.frames import annotate, spare_name, stored, with_sum_before
+from macadam.llm.frames import annotate, spare_name, with_sum_before
+from macadam.llm.steps import stored_by_spark
 from macadam.operators.joins import join_on, lookup_join
 
 _HASH_BITS = 60
@@ -69,7 +70,7 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights in ``cycle`` to the sources in code point order, null last, and repeat."""
-    sources = stored(docs.select("source").distinct(), "sources")
+    sources = stored_by_spark(docs.select("source").distinct(), "sources")
     ranked = with_sum_before(sources.orderBy(F.asc_nulls_last("source")), F.lit(1), "rank")
     turn = (F.col("rank") % len(cycle)).cast("int")
     return ranked.select("source", F.get(F.lit([float(w) for w in cycle]), turn).alias("weight"))
@@ -95,13 +96,14 @@ def plan_mix(
     if not budgets or min(budgets) < 0 or max_epochs <= 0:
         raise ValueError("give at least one budget, none negative, and a positive max_epochs")
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sizes = stored_by_spark(docs.select("doc_id", "source", size.alias("size")), "sizes")
     hashed = sizes.where(F.col("size") > 0).select("source", "size", _hash(seed).alias("hash"))
 
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    sources = join_on(totals, weights, ["source"], "left", match_nulls=True).fillna({"weight": 0})
-    sources = stored(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
+    sources = join_on(totals, weights, ["source"], "left", match_nulls=True)
+    sources = sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    sources = stored_by_spark(sources, "sources")
 
     ceiling = F.col("source_size") * float(max_epochs)
     levels = [_level(sources, budget, ceiling) for budget in budgets]
@@ -115,7 +117,7 @@ def plan_mix(
     thresholds = _thresholds(hashed, targets.select("source", "budget", "wanted"))
     quotas = join_on(targets, thresholds, ["source", "budget"], "left", match_nulls=True)
     quotas = quotas.select("source", "budget", "source_size", "target", "epochs", "threshold")
-    return Mix(sizes, stored(quotas.fillna({"threshold": 0}), "quotas"), budgets, seed)
+    return Mix(sizes, stored_by_spark(quotas.fillna({"threshold": 0}), "quotas"), budgets, seed)
 
 
 def _hash(seed: int) -> Column:
@@ -158,7 +160,7 @@ def _thresholds(hashed: DataFrame, searches: DataFrame) -> DataFrame:
         )
         cells = join_on(histogram, searches, keys, match_nulls=True)
         cells = cells.withColumn("wanted", wanted - before)
-        boundaries = stored(cells.where((wanted > 0) & (wanted <= words)), "boundaries")
+        boundaries = stored_by_spark(cells.where((wanted > 0) & (wanted <= words)), "boundaries")
         found.append(boundaries.where(is_single).select("source", "budget", threshold))
 
         searches = boundaries.where(~is_single).select(
@@ -168,5 +170,5 @@ def _thresholds(hashed: DataFrame, searches: DataFrame) -> DataFrame:
             break
         inside = hashed.withColumn("prefix", bucket)
         inside = lookup_join(inside, searches.select(*keys), keys, "left_semi", match_nulls=True)
-        hashed = stored(inside.drop("prefix"), "boundary-rows")
+        hashed = stored_by_spark(inside.drop("prefix"), "boundary-rows")
     return reduce(DataFrame.unionByName, found)

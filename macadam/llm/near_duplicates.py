@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from macadam.llm.arrays import GOLDEN, Bags, mix, ranges, seeds
 from macadam.llm.fingerprints import class_leaders, distinct_sets, document, fingerprint_units
-from macadam.llm.frames import annotate, document_key, spare_name, stored
+from macadam.llm.frames import annotate, document_key, spare_name
 from macadam.llm.linking import Similarity, colliding
+from macadam.llm.steps import self_contained, stored
 from macadam.llm.words import minhashes
 
 TOKENS = 128
@@ -85,6 +86,7 @@ def trees_needed(threshold: float, depth: int, recall: float) -> int:
     return next(trees for trees in count(1) if chance @ parted**trees <= 1 - recall)
 
 
+@self_contained
 def _with_leaders(
     docs: DataFrame, similarity: Similarity, recall: float, leaf_size: int
 ) -> DataFrame:
@@ -92,7 +94,8 @@ def _with_leaders(
     sets = distinct_sets(units)
     leaves = _leaves(sets, similarity.threshold, recall, leaf_size)
     led = units.join(class_leaders(docs, sets, leaves, similarity), "digest", "left")
-    return led.withColumn("leader", F.coalesce("leader", document()))
+    leader = F.coalesce("leader", document()).alias("leader")
+    return led.select(*document_key(), "n_shingles", leader)
 
 
 def _minwise_tokens(sets: Bags) -> np.ndarray:

@@ -23,16 +23,9 @@ from macadam.llm.fingerprints import (
     keyed_texts,
     revisit,
 )
-from macadam.llm.frames import (
-    annotate,
-    as_bytes,
-    document_key,
-    map_texts,
-    pieces,
-    stored,
-    totals_by,
-)
+from macadam.llm.frames import annotate, as_bytes, document_key, map_texts, pieces, totals_by
 from macadam.llm.linking import Similarity, colliding
+from macadam.llm.steps import self_contained, stored
 from macadam.llm.words import SPACED, Phrases, Words, minhashes, split_words, without_spans
 
 MAX_MINHASHES = 64
@@ -94,6 +87,7 @@ def tune_bands(threshold: float, recall: float) -> tuple[int, int]:
     return bands(rows), rows
 
 
+@self_contained
 def repeated_paragraphs(docs: DataFrame, similarity: Similarity, recall: float) -> DataFrame:
     """The spans of the paragraphs whose component starts in an earlier document."""
     bands, rows = tune_bands(similarity.threshold, recall)
@@ -112,6 +106,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: Similarity, recall: float)
     return led.where(F.col("leader") != document()).select(*_SPAN)
 
 
+@self_contained
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     """Spans that cover exactly the runs of ``size`` words that an earlier document holds.
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from macadam.llm.frames import annotate, share, stored
+from macadam.llm.frames import annotate, share
+from macadam.llm.steps import stored
 
 SIDES = ("chosen", "rejected")
 # Conversations are gathered this many turn numbers at a time, so that none can overload a task.

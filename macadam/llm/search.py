@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.llm.arrays import Bags, bags_of, list_array, locate, offsets_of, ranges
-from macadam.llm.frames import as_bytes, bounded_blocks, map_texts, pieces, share, stored
+from macadam.llm.frames import as_bytes, bounded_blocks, map_texts, pieces, share
+from macadam.llm.steps import stored
 from macadam.llm.wand import SCORE_UNIT, Bm25, Leaders, Queries, Shard
 from macadam.llm.words import ALPHANUMERIC, split_words
 

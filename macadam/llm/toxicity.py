@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macadam.llm.arrays import HashSet, mix, offsets_of, ranges
-from macadam.llm.frames import as_bytes, map_texts, pieces, share, spare_name, stored
+from macadam.llm.frames import as_bytes, map_texts, pieces, share, spare_name
+from macadam.llm.steps import stored
 from macadam.llm.words import ALPHANUMERIC, split_words
 from macadam.operators.joins import lookup_join
 

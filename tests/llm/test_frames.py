@@ -1,7 +1,13 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 from pyspark.sql import functions as F
 
-from macadam.llm.frames import bounded_blocks, stored, totals_by
+from macadam.llm.frames import bounded_blocks, totals_by
+from macadam.llm.steps import self_contained, stored, stored_by_spark
 from macadam.runtime import settings
+from macadam.sources.storage import Location
 from tests.support import assert_rows, final_plan
 
 
@@ -20,13 +26,31 @@ def test_spark_can_split_a_hot_key_that_meets_its_totals(spark):
     assert_rows(joined.select("key", "n").distinct(), rows.groupBy("key").count().collect())
 
 
-def test_a_small_step_writes_one_file_however_many_partitions_it_has(spark):
+@pytest.mark.parametrize("keep", [stored, stored_by_spark])
+def test_a_small_step_writes_one_file_however_many_partitions_it_has(spark, keep):
     with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
-        numbers = stored(spark.range(1000).repartition(100), "numbers")
+        numbers = keep(spark.range(1000).repartition(100), "numbers")
     assert len(numbers.inputFiles()) == 1
     assert_rows(numbers, zip(range(1000)))
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_step_removes_its_own_tables_and_no_others(spark, monkeypatch, is_mounted):
+    def exists(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    @self_contained
+    def doubled(rows):
+        inner.append(stored(rows, "inner"))
+        return inner[0].select((F.col("id") * 2).alias("id"))
+
+    if not is_mounted:
+        monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    given, inner = stored(spark.range(3), "given"), []
+    assert_rows(doubled(given), [(0,), (2,), (4,)])
+    assert exists(given) and not exists(inner[0])
+
+
 def test_blocks_are_bounded_and_hold_every_row_once(spark):
     blocks = [block.collect() for block in bounded_blocks(spark.range(40), F.col("id"), 200)]
     assert max(sum(row.id for row in block) for block in blocks) < 200 + 39

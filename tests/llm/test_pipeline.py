@@ -1,5 +1,5 @@
 import corpus_pipeline
-from macadam.llm.frames import stored
+from macadam.llm.steps import stored
 from macadam.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clashes
 from tests.support import assert_rows, sql_rows, table_of, write_table
