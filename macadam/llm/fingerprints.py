@@ -114,7 +114,7 @@ def revisit(
     ``examine`` gets rows of ``units``, their documents' words, and where in these each row starts.
     """
     keys = list(document_key())
-    wanted = units.groupBy(*keys).agg(F.collect_list(F.struct("*")).alias("units"))
+    wanted = units.groupBy(*keys).agg(F.collect_set(F.struct("*")).alias("units"))
     wanted = stored(wanted, "wanted")
     holders = lookup_join(keyed_texts(docs), wanted.select(*keys), keys, "inner", match_nulls=True)
     found = join_on(holders, wanted, keys, match_nulls=True)

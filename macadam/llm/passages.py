@@ -171,13 +171,19 @@ def _with_lateness(phrases: DataFrame) -> DataFrame:
 
 
 def _merge(spans: DataFrame, min_words: int) -> DataFrame:
-    """Join each document's touching spans into passages, and list those that are long enough."""
+    """Join each document's touching spans into passages, and list those that are long enough.
+
+    The spans of a much repeated row collapse before the shuffle, so a text bounds its group.
+    """
     keys = list(document_key())
     end = F.col("first_word") + F.col("n_words")
     in_order = Window.partitionBy(*keys).orderBy("first_word", "n_words")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("after_gap", F.col("first_word") > reached)
+        spans.groupBy(*keys)
+        .agg(F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
+        .select(*keys, F.inline("spans"))
+        .withColumn("after_gap", F.col("first_word") > reached)
         .withColumn("passage", F.count_if("after_gap").over(in_order))
         .groupBy(*keys, "passage")
         .agg(
