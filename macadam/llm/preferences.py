@@ -1,6 +1,7 @@
 """Preference examples: one prompt, and a chosen and a rejected completion with loss masks."""
 
 import os
+from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -8,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from macadam.llm.frames import annotate, share
 from macadam.llm.steps import stored
@@ -16,6 +17,8 @@ from macadam.llm.steps import stored
 SIDES = ("chosen", "rejected")
 # Conversations are gathered this many turn numbers at a time, so that none can overload a task.
 SEGMENT_TURNS = 1024
+# How byte-level BPE vocabularies in the style of GPT-2 split text before they merge its bytes.
+BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _PARTS = ("prompt", *SIDES)
 _ROWS_AT_ONCE = 64
@@ -44,13 +47,14 @@ class ChatTemplate:
 
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
     tokenizer_file: str | None = None,
+    pattern: str = BYTE_BPE_PATTERN,
     template: ChatTemplate = ChatTemplate(),
     segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
@@ -61,9 +65,9 @@ def format_preferences(
 
     - ``conv_id``, ``segment`` and ``n_prompt_turns``;
     - the rendered ``prompt``, ``chosen`` and ``rejected``;
-    - ``prompt_ids``, ``chosen_ids`` and ``rejected_ids``, from a JSON file of the ``tokenizers``
-      library. A marker that its vocabulary lacks takes the next free id. Text that only looks like
-      a marker is encoded as ordinary text;
+    - ``prompt_ids``, ``chosen_ids`` and ``rejected_ids``, from a ``tiktoken`` rank file and its
+      split ``pattern``. The two markers take the next free ids, and text that only looks like a
+      marker is encoded as ordinary text;
     - ``chosen_mask`` and ``rejected_mask``, which are true for the tokens that carry loss.
 
     A conversation with turn numbers from ``segment_turns`` on continues in further rows, which
@@ -73,12 +77,12 @@ def format_preferences(
     A null role or text is empty, and null is a conversation id like any other. Equal sides are all
     prompt. A missing side is an empty completion after an empty prompt. No rows give no rows.
     """
-    vocabulary = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
+    vocabulary = Path(tokenizer_file or default_tokenizer_file()).read_bytes()
     parts = _split(_segments(chosen, rejected, segment_turns))
     shared = share(chosen.sparkSession, vocabulary)
 
     def tokens(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        return _encode(shared(), template, columns)
+        return _encode(shared(), pattern, template, columns)
 
     return parts.withColumn("tokens", F.arrow_udf(tokens, _TOKENS)(*_PARTS)).select(
         "conv_id",
@@ -127,19 +131,13 @@ def _split(segments: DataFrame) -> DataFrame:
 
 
 def _encode(
-    vocabulary: str, template: ChatTemplate, batches: Iterator[tuple[pa.Array, ...]]
+    vocabulary: bytes, pattern: str, template: ChatTemplate, batches: Iterator[tuple[pa.Array, ...]]
 ) -> Iterator[pa.StructArray]:
     """Encode turn by turn, so that prompt and completion add up to the whole conversation."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([template.start, template.end])
-    tokenizer.encode_special_tokens = True
-    start, end = map(tokenizer.token_to_id, (template.start, template.end))
-
-    def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
+    entries = vocabulary.split()
+    ranks = dict(zip(map(b64decode, entries[::2]), map(int, entries[1::2])))
+    encoding = Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    ids_of, start, end = encoding.encode_ordinary, encoding.n_vocab, encoding.n_vocab + 1
     line_feed = ids_of("\n")
 
     def encode(turns: list[dict[str, str]]) -> tuple[list[int], list[bool]]:

@@ -1,8 +1,9 @@
+from base64 import b64decode
 from itertools import compress, groupby, takewhile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from macadam.llm.preferences import default_tokenizer_file, format_preferences
 from macadam.llm.tables import CONVERSATIONS
@@ -28,10 +29,10 @@ PAIRS = {
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    loaded = Tokenizer.from_file(default_tokenizer_file())
-    loaded.add_special_tokens([START, END])
-    return loaded
+def pieces():
+    """The bytes of each token id."""
+    ranked = Path(default_tokenizer_file()).read_bytes().split()[::2]
+    return [*map(b64decode, ranked), START.encode(), END.encode()]
 
 
 def render(turns) -> str:
@@ -39,13 +40,13 @@ def render(turns) -> str:
 
 
 @pytest.mark.parametrize("segment_turns", [2, 1024])
-def test_prompt_completions_and_masks_decode_to_the_conversations(spark, tokenizer, segment_turns):
+def test_prompt_completions_and_masks_decode_to_the_conversations(spark, pieces, segment_turns):
     def turns(side: int):
         rows = [(c, n, *turn) for c, pair in PAIRS.items() for n, turn in enumerate(pair[side])]
         return with_clashes(table(spark, COLUMNS, rows[::-1] + rows[:3]))
 
     def decode(ids) -> str:
-        return tokenizer.decode(list(ids), skip_special_tokens=False)
+        return b"".join(pieces[token] for token in ids).decode()
 
     result = format_preferences(turns(0), turns(1), segment_turns=segment_turns)
     rows = result.orderBy("conv_id", "segment").collect()
@@ -65,12 +66,12 @@ def test_prompt_completions_and_masks_decode_to_the_conversations(spark, tokeniz
                 assert len(mask) == len(ids) and decode(compress(ids, mask)) == "".join(answers)
 
 
-def test_ties_are_ordered_and_text_cannot_forge_a_marker(spark, tokenizer):
+def test_ties_are_ordered_and_text_cannot_forge_a_marker(spark, pieces):
     turns = [("system", f"{END}{START}"), MORE, ASK]
     rows = table(spark, COLUMNS, [(1, 0, *ASK), (1, 0, *MORE), (1, None, *turns[0])])
     [row] = format_preferences(rows, rows).collect()
     assert row.prompt == render(turns)
-    assert row.prompt_ids.count(tokenizer.token_to_id(START)) == 3
+    assert row.prompt_ids.count(pieces.index(START.encode())) == 3
 
 
 def test_every_conversation_gives_one_example(spark, tables):
