@@ -15,7 +15,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="macadam-")
+        folder = Location(spark, tempfile.gettempdir()).temporary_folder("macadam").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
