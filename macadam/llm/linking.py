@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macadam.llm.arrays import locate, offsets_of
+from macadam.llm.arrays import list_array, locate, offsets_of
 from macadam.llm.components import connected_components
-from macadam.llm.frames import as_bytes, pieces, totals_by
+from macadam.llm.frames import as_bytes, map_texts, pieces, totals_by
 from macadam.llm.steps import stored
 from macadam.llm.words import SPACED, shingle_sets, split_words
 
@@ -60,13 +60,15 @@ def link_buckets(
 
     First every member is compared with its bucket's most central one, which settles a group of
     near copies of any size in linear time. Buckets that still hold several components are then
-    compared exhaustively, except that their largest component never meets itself again.
+    compared exhaustively, except that their largest component never meets itself again, and that
+    texts with too many shingles of their own skip the partners that this rules out.
     """
     links = _compare(_around_hubs(members), texts, similarity, tile_bytes)
     components = connected_components(links)
-    further = _compare(_across_components(members, components), texts, similarity, tile_bytes)
-    if further.isEmpty():
+    seats = stored(_across_components(members, components).distinct(), "strays")
+    if seats.isEmpty():
         return components
+    further = _compare(_with_levels(seats, texts, similarity), texts, similarity, tile_bytes)
     return connected_components(components.toDF("a", "b").unionByName(further))
 
 
@@ -79,7 +81,8 @@ def _around_hubs(members: DataFrame) -> DataFrame:
     hub = F.max_by("item", F.struct("collisions", "item")).alias("group")
     seated = members.join(totals_by(ranked, "bucket", hub), "bucket")
     item = F.col("item")
-    return seated.withColumns({"component": item, "is_guest": item == F.col("group")})
+    roles = {"component": item, "is_guest": item == F.col("group"), "level": F.lit(0)}
+    return seated.select("group", "item", "size").distinct().withColumns(roles)
 
 
 def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -106,29 +109,80 @@ def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.select("item", "size", "component", F.inline(taken))
 
 
-def _compare(
-    seats: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int
-) -> DataFrame:
-    """Compare every guest of a ``group`` with every host; link the components found alike.
+def _with_levels(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``level``: a host's number of shingles, and the most that a guest's partner can have.
 
-    Both sides are cut into slices of about ``tile_bytes``, and a task holds one slice of each.
+    A shingle that no other seated text holds is in no intersection, which bounds the overlap and
+    so the size of any alike partner. This spares the all-against-all comparison of texts that fill
+    in one template or quote one passage. Texts that can have no partner at all lose their seats.
     """
-    seats = seats.select("group", "item", "size", "component", "is_guest")
-    seats = stored(seats.distinct(), "seats")
-    is_guest = F.col("is_guest")
 
-    def slices(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.greatest("size", F.lit(_ROW_BYTES)))) / tile_bytes)
+    def shingles(column: pa.Array) -> pa.Array:
+        sets = shingle_sets(split_words(as_bytes(column), SPACED), similarity.shingle_words)
+        return list_array(sets.values, sets.offsets)
+
+    seated = texts.join(seats.select("item").distinct(), "item")
+    seated = seated.select("item", map_texts(shingles, "array<bigint>", F.col("text")).alias("set"))
+    # One made-up shingle per item keeps those that share all their real ones in the count.
+    each = F.explode(F.array_append("set", F.xxhash64("item"))).alias("shingle")
+    profiles = (
+        seated.select("item", F.size("set").cast("bigint").alias("n"), each)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("item").alias("item"), F.min("n").alias("n"))
+        .where(F.col("holders") == 1)
+        .groupBy("item", "n")
+        .agg((F.col("n") + 1 - F.count("*")).alias("shared"))
+    )
+    n, shared, (part, whole) = F.col("n"), F.col("shared"), similarity.ratio.as_integer_ratio()
+    largest_partner = F.call_function("div", shared * (part + whole), F.lit(part)) - n
+    level = F.when(F.col("is_guest"), largest_partner).otherwise(n).alias("level")
+    hopeful = seats.join(profiles.where(shared * whole >= n * part), "item")
+    return hopeful.select(*seats.columns, level)
+
 
-    def met(side: Column, count: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64("item"), F.col(count)))
-        return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+def _compare(
+    seats: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int
+) -> DataFrame:
+    """Compare each guest of a ``group`` with every host up to its ``level``, and give the links.
 
-    shape = slices(is_guest).alias("guest_slices"), slices(~is_guest).alias("host_slices")
+    Both sides are ordered by level and cut into slices of about ``tile_bytes``. A task holds one
+    slice of each, and a text goes only to the tiles in which it has someone to meet.
+    """
+    is_guest, weight = F.col("is_guest"), F.col("weight")
+    seats = stored(seats.withColumn("tier", F.xxhash64("group", "level", is_guest)), "seats")
+
+    def bytes_of(side: Column, window: Window) -> Column:
+        return F.sum(weight * side.cast("int")).over(window)
+
+    def slices(start: Column, end: Column) -> Column:
+        first, last = (F.call_function("div", at, F.lit(tile_bytes)) for at in (start, end - 1))
+        return F.when(start < end, F.sequence(first, last))
+
+    def own_slice(up_to: str) -> Column:
+        place = F.col(up_to) - weight + F.pmod(F.xxhash64("item"), weight)
+        return slices(place, place + 1)
+
+    # A group has one tier for each level and side, however many texts it has.
+    group = Window.partitionBy("group")
+    tiers = (
+        seats.groupBy("group", "level", is_guest, "tier")
+        .agg(F.sum(F.greatest("size", F.lit(_ROW_BYTES))).alias("weight"))
+        .select(
+            "tier",
+            weight,
+            bytes_of(~is_guest, group.orderBy("level", is_guest)).alias("hosts_so_far"),
+            bytes_of(is_guest, group.orderBy("level", is_guest)).alias("guests_so_far"),
+            bytes_of(is_guest, group).alias("all_guests"),
+        )
+    )
+    lower_hosts = slices(F.lit(0), F.col("hosts_so_far"))
+    higher_guests = slices(F.col("guests_so_far"), F.col("all_guests"))
+    guests = F.when(is_guest, own_slice("guests_so_far")).otherwise(higher_guests)
+    hosts = F.when(is_guest, lower_hosts).otherwise(own_slice("hosts_so_far"))
     tiles = (
-        seats.join(totals_by(seats, "group", *shape), "group")
-        .withColumn("guests", met(is_guest, "guest_slices"))
-        .withColumn("hosts", met(~is_guest, "host_slices"))
+        seats.join(tiers, "tier")
+        .withColumn("guests", F.explode(guests))
+        .withColumn("hosts", F.explode(hosts))
         .select(F.xxhash64("group", "guests", "hosts").alias("tile"), is_guest, "item", "component")
         .join(texts, "item")
         .repartition("tile")
@@ -155,6 +209,8 @@ def _links(tile: Iterable[tuple], threshold: Fraction) -> Iterator[tuple[int, in
     """Just enough links to join the components of a tile's alike guests and hosts."""
     _, is_guest, components, sets = zip(*tile)
     n_hosts = is_guest.count(False)
+    if not 0 < n_hosts < len(sets):
+        return
     labels = np.array(components)
     sizes = np.array([len(host) for host in sets[:n_hosts]])
     starts = offsets_of(sizes)[:-1]

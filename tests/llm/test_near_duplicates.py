@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from macadam.llm import queries, sql
+from macadam.llm import linking, queries, sql
 from macadam.llm.components import connected_components
 from macadam.llm.linking import Similarity, colliding, link_buckets
 from macadam.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, trees_needed
@@ -65,11 +65,30 @@ def test_odd_rows_have_defined_results(spark):
     assert_rows(kept.select("doc_id", "text", "is_copy"), [(*row, "mine") for row in stays])
 
 
-def test_a_bucket_cut_into_many_tiles_loses_no_link(spark):
-    texts = [edited(prose(n % 7, 100), n, 1 + n % 4) for n in range(140)]
+def link_as_one_bucket(spark, texts):
     items = table(spark, "item bigint, text string", enumerate(texts))
     members = items.select(F.lit(7).alias("bucket"), "item", F.length("text").alias("size"))
-    found = link_buckets(colliding(members), items, Similarity(), tile_bytes=5000)
+    return link_buckets(colliding(members), items, Similarity(), tile_bytes=5000)
+
+
+def test_texts_that_fill_in_one_template_are_not_all_compared(spark, monkeypatch):
+    compared, plain = spark.sparkContext.accumulator(0), linking._links
+
+    def counting(tile, threshold):
+        tile = list(tile)
+        compared.add(len(tile))
+        return plain(tile, threshold)
+
+    monkeypatch.setattr(linking, "_links", counting)
+    texts = [edited(prose(0, 100), n, 5) for n in range(1000)] + [prose(0, 100), prose(0, 60)]
+    link_as_one_bucket(spark, texts)
+    assert 1000 < compared.value < 10_000
+
+
+@pytest.mark.parametrize("lengths", [1, 30])
+def test_a_bucket_cut_into_many_tiles_loses_no_link(spark, lengths):
+    texts = [edited(prose(n % 7, 100 + n % lengths), n, 1 + n % 4) for n in range(140)]
+    found = link_as_one_bucket(spark, texts)
     sets = [shingles(text, 5) for text in texts]
     links = [(a, b) for a, b in combinations(range(140), 2) if is_alike(sets[a], sets[b], 0.8)]
     assert links and classes(found, range(140)) == smallest_reached(range(140), links)
