@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from macadam.llm import frames, queries
+from macadam.llm import queries, steps
 from macadam.llm.mixing import cyclic_weights, plan_mix
 from tests.llm.corpus import ODD_TEXTS, prose, spaced_words, table, with_clashes
 from tests.support import assert_rows, final_plan, sql_rows
@@ -75,12 +75,14 @@ def test_weights_follow_code_points_with_null_last(spark):
 
 
 def test_no_step_runs_python_on_the_executors(spark, typical_tables, monkeypatch):
-    plans, materialize = [], frames.materialize
+    plans, store = [], steps.store
 
-    def watched(rows, label):
+    def watched(rows, path):
         plans.append(final_plan(rows))
-        return materialize(rows, label)
+        return store(rows, path)
 
-    monkeypatch.setattr(frames, "materialize", watched)
+    monkeypatch.setattr(steps, "store", watched)
+    monkeypatch.delattr(steps, "_store_through_arrow")
     plans.append(final_plan(queries.source_mix(spark, typical_tables)))
+    assert len(plans) > 5
     assert not any(word in "".join(plans) for word in ("Python", "Arrow", "Pandas", "RDD"))
