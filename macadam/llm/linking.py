@@ -21,8 +21,8 @@ from macadam.llm.steps import stored
 from macadam.llm.words import SPACED, shingle_sets, split_words
 
 # Each side of a tile holds about this much text, a row counting for at least _ROW_BYTES.
-TILE_BYTES = 1024 * 1024
-_ROW_BYTES = 256
+TILE_BYTES = 512 * 1024
+_ROW_BYTES = 512
 
 
 @dataclass(frozen=True)
