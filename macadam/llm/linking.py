@@ -65,7 +65,7 @@ def link_buckets(
     """
     links = _compare(_around_hubs(members), texts, similarity, tile_bytes)
     components = connected_components(links)
-    seats = stored(_across_components(members, components).distinct(), "strays")
+    seats = stored(_across_components(members, components), "strays")
     if seats.isEmpty():
         return components
     further = _compare(_with_levels(seats, texts, similarity), texts, similarity, tile_bytes)
@@ -98,15 +98,22 @@ def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
         F.max_by("component", F.struct("count", "component")).alias("core"),
         F.count("*").alias("parts"),
     )
-    unsettled = placed.join(cores.where(F.col("parts") > 1), "bucket")
+    is_stray = F.col("component") != F.col("core")
+    unsettled = (
+        placed.join(cores.where(F.col("parts") > 1), "bucket")
+        .groupBy("item", "size", "component", "core")
+        .agg(F.collect_list(F.when(is_stray & (F.col("parts") > 2), F.col("bucket"))).alias("met"))
+    )
 
-    def seat(group: str, is_guest: Column) -> Column:
-        return F.struct(F.col(group).alias("group"), is_guest.alias("is_guest"))
+    def seat(group: Column, is_guest: Column) -> Column:
+        return F.struct(group.alias("group"), is_guest.alias("is_guest"))
 
-    is_stray = F.col("component") != F.col("core")
-    seats = [seat("core", is_stray), seat("bucket", F.lit(True)), seat("bucket", F.lit(False))]
-    taken = F.when(is_stray & (F.col("parts") > 2), F.array(*seats)).otherwise(F.array(seats[0]))
-    return unsettled.select("item", "size", "component", F.inline(taken))
+    def both_seats(bucket: Column) -> Column:
+        return F.array(seat(bucket, F.lit(True)), seat(bucket, F.lit(False)))
+
+    with_strays = F.flatten(F.transform("met", both_seats))
+    seats = F.array_append(with_strays, seat(F.col("core"), is_stray))
+    return unsettled.select("item", "size", "component", F.inline(seats))
 
 
 def _with_levels(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
