@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macadam.llm.steps import stored
+from macadam.llm.steps import stored, stored_map
 
 TASK_LINKS = 1_000_000
 
@@ -28,8 +28,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         links = stored(links.where(F.col("a") != F.col("b")).select(*ends).distinct(), "links")
 
-    labels = links.select("a", "b").coalesce(1).mapInArrow(_label, "item bigint, component bigint")
-    labels = stored(labels, "components")
+    labels = stored_map(links.coalesce(1), _label, "item bigint, component bigint", "components")
     for move in reversed(moves):
         followed = move.join(labels.toDF("moved", "component"), "moved", "left")
         component = F.coalesce("component", "moved").alias("component")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from macadam.llm.arrays import Bags, list_array, offsets_of, owners
 from macadam.llm.frames import as_bytes, document_key, pieces, totals_by
 from macadam.llm.linking import Similarity, link_buckets
-from macadam.llm.steps import stored
+from macadam.llm.steps import stored, stored_map
 from macadam.llm.words import SPACED, Words, set_digests, shingle_sets, split_words
 from macadam.operators.joins import join_on, lookup_join
 
@@ -63,7 +63,7 @@ def fingerprint_units(
             }
             yield pa.record_batch(columns)
 
-    return stored(keyed_texts(docs).mapInArrow(describe, _UNITS), "units")
+    return stored_map(keyed_texts(docs), describe, _UNITS, "units")
 
 
 def distinct_sets(units: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def revisit(
     examine: Callable[[pa.RecordBatch, Words, np.ndarray], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Go back to the texts of some ``units``.
+    """Go back to the texts of some ``units``, and store what ``examine`` makes of them.
 
     ``examine`` gets rows of ``units``, their documents' words, and where in these each row starts.
     """
@@ -126,7 +126,7 @@ def revisit(
             bases = np.repeat(words.offsets[:-1], piece["units"].value_lengths().to_numpy())
             yield examine(rows, words, bases + rows["first_word"].to_numpy())
 
-    return found.select("text", "units").mapInArrow(run, schema)
+    return stored_map(found.select("text", "units"), run, schema, "revisited")
 
 
 def _item_texts(units: pa.RecordBatch, words: Words, firsts: np.ndarray) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from macadam.llm.arrays import list_array, locate, offsets_of
 from macadam.llm.components import connected_components
 from macadam.llm.frames import as_bytes, map_texts, pieces, totals_by
-from macadam.llm.steps import stored
+from macadam.llm.steps import stored, stored_map
 from macadam.llm.words import SPACED, shingle_sets, split_words
 
 # Each side of a tile holds about this much text, a row counting for at least _ROW_BYTES.
@@ -202,7 +202,7 @@ def _compare(
         while pairs := list(islice(found, 65_536)):
             yield pa.record_batch([pa.array(end, pa.int64()) for end in zip(*pairs)], ["a", "b"])
 
-    return stored(tiles.mapInArrow(link, "a bigint, b bigint"), "links")
+    return stored_map(tiles, link, "a bigint, b bigint", "links")
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple]:

@@ -25,7 +25,7 @@ from macadam.llm.fingerprints import (
 )
 from macadam.llm.frames import annotate, as_bytes, document_key, map_texts, pieces, totals_by
 from macadam.llm.linking import Similarity, colliding
-from macadam.llm.steps import self_contained, stored
+from macadam.llm.steps import self_contained, stored, stored_map
 from macadam.llm.words import SPACED, Phrases, Words, minhashes, split_words, without_spans
 
 MAX_MINHASHES = 64
@@ -114,10 +114,11 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     therefore shuffled by the stretch, and singly only where one anchor has different stretches.
     """
     schema = f"{_PHRASES}, anchor bigint"
-    stretches = stored(keyed_texts(docs).mapInArrow(partial(_stretches, size), schema), "stretches")
+    stretches = stored_map(keyed_texts(docs), partial(_stretches, size), schema, "stretches")
     varies = (F.min("phrase") != F.max("phrase")).alias("varies")
     anchors = totals_by(stretches, "anchor", F.count("*").alias("count"), varies)
-    shared = _with_lateness(stretches.join(anchors.where(F.col("count") > 1), "anchor"))
+    shared = stretches.join(anchors.where(F.col("count") > 1), "anchor")
+    shared = _with_lateness(stored(shared, "shared"))
 
     def each_window(rows: pa.RecordBatch, words: Words, firsts: np.ndarray) -> pa.RecordBatch:
         counts = rows["n_words"].to_numpy() - size + 1
@@ -164,8 +165,7 @@ def _stretches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _with_lateness(phrases: DataFrame) -> DataFrame:
-    """Add ``is_late``: whether an earlier document holds the same ``phrase``."""
-    phrases = stored(phrases, "phrases")
+    """Add to stored rows ``is_late``: whether an earlier document holds the same ``phrase``."""
     leaders = totals_by(phrases, "phrase", F.min(document()).alias("leader"))
     return phrases.join(leaders, "phrase").withColumn("is_late", F.col("leader") != document())
 

@@ -13,12 +13,18 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from macadam.runtime import settings, shuffle_partitions
 from macadam.sources.parquet import store
 from macadam.sources.scratch import scratch_folder
 from macadam.sources.storage import Location
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+# Spark's default batches of long texts would take hundreds of megabytes beside an executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _FILE_BYTES = 8 * 1024 * 1024
 _PARTITIONS_PER_FILE = 16
 
@@ -26,7 +32,7 @@ _WHILE_STORING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    **SMALL_BATCHES,
 }
 # Most stored values are hashes, which a dictionary would only make larger.
 _HASH_COLUMNS = {"use_dictionary": False, "compression": "zstd"}
@@ -35,16 +41,25 @@ _intermediates: ContextVar[list[Location]] = ContextVar("intermediates")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and return them as stored.
+    """Compute ``rows`` once and return them as stored."""
+    return stored_map(rows, None, rows.schema, label)
+
+
+def stored_map(
+    rows: DataFrame, task: Task | None, schema: StructType | str, label: str
+) -> DataFrame:
+    """Store what ``task`` makes of each partition, as ``mapInArrow`` would call it.
 
     In a mounted folder, Hadoop without its native library starts three processes for every file,
-    so tasks write there through Arrow. Any other store is left to Spark's own writer.
+    so the task's Python worker writes there itself. Any other store is left to Spark's own writer.
     """
     folder = _new_folder(rows, label)
     with settings(rows.sparkSession, _WHILE_STORING):
         if mounted := folder.mounted_path():
-            return _store_through_arrow(_in_few_files(rows), mounted)
-        return store(_in_few_files(rows), f"{folder.path}/rows")
+            source = rows if task else _in_few_files(rows)
+            return _store_through_arrow(source, task or iter, schema, mounted)
+        results = rows.mapInArrow(task, schema) if task else rows
+        return store(_in_few_files(results), f"{folder.path}/rows")
 
 
 def stored_by_spark(rows: DataFrame, label: str) -> DataFrame:
@@ -87,10 +102,13 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_files) if is_small else rows
 
 
-def _store_through_arrow(rows: DataFrame, folder: str) -> DataFrame:
+def _store_through_arrow(
+    rows: DataFrame, task: Task, schema: StructType | str, folder: str
+) -> DataFrame:
     """Only the files that successful tasks name are read, so a repeated task does no harm."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = task(batches)
         first = next(batches, None)
         if first is not None:
             path = f"{folder}/part-{uuid4().hex}.parquet"
@@ -100,4 +118,4 @@ def _store_through_arrow(rows: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch({"path": [f"file:{path}"]})
 
     paths = [row.path for row in rows.mapInArrow(write, "path string").collect()]
-    return rows.sparkSession.read.schema(rows.schema).parquet(*paths or [f"file:{folder}"])
+    return rows.sparkSession.read.schema(schema).parquet(*paths or [f"file:{folder}"])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macadam.llm.frames import bounded_blocks, totals_by
-from macadam.llm.steps import self_contained, stored, stored_by_spark
+from macadam.llm.steps import self_contained, stored, stored_by_spark, stored_map
 from macadam.runtime import settings
 from macadam.sources.storage import Location
 from tests.support import assert_rows, final_plan
@@ -41,7 +41,7 @@ def test_a_step_removes_its_own_tables_and_no_others(spark, monkeypatch, is_moun
 
     @self_contained
     def doubled(rows):
-        inner.append(stored(rows, "inner"))
+        inner.append(stored_map(rows, lambda batches: batches, "id bigint", "inner"))
         return inner[0].select((F.col("id") * 2).alias("id"))
 
     if not is_mounted:
