@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes what the one before it kept, and the folder that holds the other tables. All but
-the last keep the columns of ``documents``.
+the last keep the columns of ``documents``. Unless the session has its own size for Arrow batches,
+the stages that scan texts in Python set a small one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,21 @@ from macadam.llm.linking import Similarity
 from macadam.llm.near_duplicates import drop_near_duplicates
 from macadam.llm.passages import remove_repeated_passages
 from macadam.llm.queries import TOXIC_FROM, standard_mix, toxicity_model
-from macadam.llm.steps import stored_by_spark
+from macadam.llm.steps import SMALL_BATCHES, stored_by_spark
 from macadam.llm.tables import BENCHMARK, DOCUMENTS
 from macadam.sources.parquet import read_table
 
 SIMILARITY = Similarity(shingle_words=5, threshold=0.8)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learnt from ``labels`` rejects; without labels, none."""
+    _prefer_small_batches(spark)
     return toxicity_model(spark, docs, sf_dir).drop_toxic(docs, TOXIC_FROM)
 
 
@@ -40,6 +47,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ``benchmark``; a null or empty text quotes nothing."""
+    _prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
