@@ -10,12 +10,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macadam.llm.arrays import Bags, bags_of, list_array, locate, offsets_of, ranges
 from macadam.llm.frames import as_bytes, bounded_blocks, map_texts, pieces, share
-from macadam.llm.steps import stored
+from macadam.llm.steps import stored, stored_map
 from macadam.llm.wand import SCORE_UNIT, Bm25, Leaders, Queries, Shard
 from macadam.llm.words import ALPHANUMERIC, split_words
 
@@ -26,7 +27,7 @@ BLOCK_TERMS = 2_000_000
 _SCOUT_ONE_IN = 8
 
 _SHARDS = """doc_ids array<bigint>, lengths array<bigint>, terms array<bigint>,
-    list_sizes array<bigint>, postings binary, frequencies binary"""
+    list_sizes array<bigint>, postings binary, frequencies binary, is_scout boolean"""
 
 
 @dataclass(frozen=True)
@@ -105,9 +106,7 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Search
     are left out, and every other row is a document of its own. No rows give an empty index.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    shards = texts.mapInArrow(partial(_shards, shard_postings), _SHARDS)
-    turn = F.spark_partition_id() + F.monotonically_increasing_id()
-    shards = stored(shards.withColumn("is_scout", turn % _SCOUT_ONE_IN == 0), "index")
+    shards = stored_map(texts, partial(_scouted_shards, shard_postings), _SHARDS, "index")
 
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes"))).toDF("term", "n_docs")
     vocabulary = stored(lists.groupBy("term").agg(F.sum("n_docs").alias("n_docs")), "vocabulary")
@@ -126,6 +125,11 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return list_array(bags.values, bags.offsets)
 
 
+def _scouted_shards(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for turn, shard in enumerate(_shards(limit, batches), TaskContext.get().partitionId()):
+        yield shard.append_column("is_scout", pa.array([turn % _SCOUT_ONE_IN == 0]))
+
+
 def _shards(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, size = [], 0
     for piece in pieces(batches):
