@@ -1,108 +1,24 @@
-"""Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
+"""Toxicity as a probability, from how much better a toxic language model fits than another."""
 
-With a discount ``D``, a class gives the word ``w`` after ``h`` the probability::
-
-    P(w | h) = max(count(h, w) - D, 0) / count(h) + rest(h) * P(w)
-    P(w)     = max(contexts(w) - D, 0) / bigrams  + rest    * P(stem) * Shared(w | stem)
-    P(stem)  = max(contexts(stem) - D, 0) / bigrams + rest' * Shared(stem)
-
-``contexts(w)`` counts the different words that ``w`` has followed, and ``Shared`` is that count in
-both classes together, normalised. A class uses its own count only for the bigrams, words and stems
-in which the classes clearly differ. All others go into ``rest``, so that a rare expression is
-judged by the shared counts and not by the class in which it happened to turn up. A stem is a word's
-first six bytes; it pools the forms that are too rare to be clear on their own.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macadam.llm.arrays import HashSet, mix, offsets_of, ranges
-from macadam.llm.frames import as_bytes, map_texts, pieces, share, spare_name
+from macadam.llm.frames import spare_name
+from macadam.llm.kneser_ney import BROADCAST_WEIGHTS, LikelihoodRatio, fit_likelihood_ratio
 from macadam.llm.steps import stored
-from macadam.llm.words import ALPHANUMERIC, split_words
 from macadam.operators.joins import lookup_join
 
-DISCOUNT = 0.75
-# A difference is clear if it is this large, and has this G statistic (one in a thousand by chance).
-MIN_RATE_RATIO = 4.0
-MIN_EVIDENCE = 10.83
-
-_CLASSES = ("toxic", "ordinary")
-# The words before a bigram are noted in this many bits per class.
-_SETTING_BITS = 32
-_MIN_SETTINGS = 4
 _RATIO_DECIMALS = 3
-# A word's 32-bit id is a hash of its stem, followed by this many bits of a hash of the whole word.
-_FORM_BITS = 12
-_STEM_BYTES = 6
-
-
-class _LikelihoodRatio:
-    """log P(text | toxic) - log P(text | ordinary), per word and end of text.
-
-    ``Shared`` cancels for a word without counts of its own, so only the others are held.
-    """
-
-    def __init__(self, stems: pa.Table, words: pa.Table, pairs: pa.Table, totals: dict[str, int]):
-        stems, words, pairs = stems.sort_by("stem"), words.sort_by("word"), pairs.sort_by("bigram")
-        self._stems = HashSet(stems["stem"].to_numpy())
-        self._words = HashSet(words["word"].to_numpy())
-        self._pairs = HashSet(pairs["bigram"].to_numpy())
-
-        def by_class(table: pa.Table, name: str) -> np.ndarray:
-            return np.array([table[f"{kind}_{name}"].to_numpy() for kind in _CLASSES], float)
-
-        def own_and_shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            bigrams = [[totals[f"{kind}_contexts"]] for kind in _CLASSES]
-            discounted = (by_class(table, "contexts") - DISCOUNT).clip(0) / bigrams
-            return discounted, table["contexts"].to_numpy() / totals["contexts"]
-
-        # A stem's lift is its probability in a class over its shared one.
-        own, shared = own_and_shared(stems)
-        other_lift = 1 - own.sum(axis=1, keepdims=True)
-        stem_lift = own / shared + other_lift
-        lift = np.repeat(other_lift, len(words), axis=1)
-        found, entries = self._stems.locate(self._words.keys >> _FORM_BITS)
-        lift[:, found] = stem_lift[:, entries]
-
-        own, shared = own_and_shared(words)
-        own *= words["is_clear"].to_numpy()
-        rest = 1 - own.sum(axis=1, keepdims=True)
-        unigram = own + rest * lift * shared
-
-        before, word = (self._words.keys.searchsorted(half) for half in _halves(self._pairs.keys))
-        own = (by_class(pairs, "count") - DISCOUNT).clip(0)
-        own /= by_class(words, "count")[:, before].clip(1)
-        backoff = 1 - np.array([np.bincount(before, part, len(words)) for part in own])
-        bigram = own + backoff[:, before] * unigram[:, word]
-
-        levels = rest * other_lift, rest * stem_lift, unigram, backoff, bigram
-        ratios = (np.log(toxic / ordinary) for toxic, ordinary in levels)
-        self._other, self._stem, self._unigram, self._backoff, self._bigram = ratios
-
-    def __call__(self, texts: pa.Array) -> np.ndarray:
-        tokens, offsets = _tokens(texts)
-        ratios, backoffs = np.full(len(tokens), self._other), np.zeros(len(tokens))
-        found, entries = self._stems.locate(tokens >> _FORM_BITS)
-        ratios[found] = self._stem[entries]
-        found, entries = self._words.locate(tokens)
-        ratios[found], backoffs[found] = self._unigram[entries], self._backoff[entries]
-        ratios = backoffs[:-1] + ratios[1:]
-        found, entries = self._pairs.locate(_bigrams(tokens))
-        ratios[found] = self._bigram[entries]
-        return np.add.reduceat(ratios, offsets[:-1]) / np.diff(offsets)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models, and the logistic curve that turns their ratio into a score."""
 
-    ratio: _LikelihoodRatio | None = None
+    ratio: LikelihoodRatio | None = None
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -110,10 +26,12 @@ class ToxicityModel:
         """Add the probability that each whole ``text`` is toxic.
 
         A null or wordless text is scored as an end of text alone. A model that has not seen both
-        classes gives 0.5 throughout. Rows are scored one by one, and no rows give no rows.
+        classes gives 0.5 throughout. Equal texts get equal scores, and no rows give no rows.
         """
-        ratio = F.lit(0.0) if self.ratio is None else _ratio_of_text(docs, self.ratio)
-        return docs.withColumn(name, 1 / (1 + F.exp(-self.slope * ratio - self.intercept)))
+        if self.ratio is None:
+            return docs.withColumn(name, F.lit(0.5))
+        score = 1 / (1 + F.exp(-self.slope * F.col(name) - self.intercept))
+        return self.ratio.add_to(docs, name).withColumn(name, score)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """The rows of ``docs`` that score below ``threshold``."""
@@ -121,146 +39,30 @@ class ToxicityModel:
         return self.score(docs, name).where(F.col(name) < threshold).drop(name)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 100_000) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, broadcast_weights: int = BROADCAST_WEIGHTS
+) -> ToxicityModel:
     """Fit the models on all ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    Words end at any ASCII character but a letter or digit, and A-Z counts as a-z. The clearest
-    ``max_entries`` words, and as many stems and bigrams, keep their own counts, which bounds the
-    broadcast model. Other labels and null ids are ignored; a document labelled both ways is toxic.
+    Words end at any ASCII character but a letter or digit, and A-Z counts as a-z. The models are
+    a table that grows with the corpus: at most ``broadcast_weights`` of its rows are broadcast and
+    the others are joined, with equal scores. Other labels and null ids are ignored, a document
+    labelled both ways is toxic, and a repeated row counts each time.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     marks = stored(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
     examples = lookup_join(docs.select("doc_id", "text"), marks, ["doc_id"], "inner")
-    counts = _count(examples.select("toxic", "text"))
-
-    sums = [F.sum(name).alias(name) for name in counts.columns if name.endswith(("count", "texts"))]
-    totals = counts.agg(*sums).first().asDict()
-    if not all(totals.values()):
+    ratio = fit_likelihood_ratio(examples, broadcast_weights)
+    if ratio is None:
         return ToxicityModel()
 
-    def toxic_share(name: str) -> float:
-        return totals[f"toxic_{name}"] / (totals[f"toxic_{name}"] + totals[f"ordinary_{name}"])
-
-    def clearest(rows: DataFrame, evidence: Column, key: str) -> DataFrame:
-        clear = rows.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-        return stored(clear.orderBy(F.desc("evidence"), key).limit(max_entries), "clearest")
-
-    pairs = counts.where(F.col("bigram").isNotNull())
-    pairs = clearest(pairs, _bigram_evidence(toxic_share("count")), "bigram")
-    words = stored(counts.groupBy("word").agg(*sums), "words")
-    clear = clearest(words, _word_evidence(toxic_share("contexts")), "word")
-    stems = clearest(_stems(words, clear), _word_evidence(toxic_share("contexts")), "stem")
-    in_pairs = F.explode(F.array(F.shiftrightunsigned("bigram", 32), "word"))
-    needed = clear.select("word", F.lit(True).alias("is_clear")).union(
-        pairs.select(in_pairs, F.lit(False))
-    )
-    needed = needed.groupBy("word").agg(F.max("is_clear").alias("is_clear"))
-    entries = words.join(F.broadcast(needed), "word").toArrow()
-    ratio = _LikelihoodRatio(stems.toArrow(), entries, pairs.toArrow(), totals)
-
     # Ratios of probabilities lie within about 100 of zero, which bounds the number of bins.
-    rounded = F.round(_ratio_of_text(docs, ratio), _RATIO_DECIMALS).alias("ratio")
-    bins = examples.select("toxic", rounded).groupBy("ratio", "toxic").count()
+    rounded = F.round("ratio", _RATIO_DECIMALS).alias("ratio")
+    bins = ratio.add_to(examples, "ratio").groupBy(rounded, "toxic").count()
     bins = bins.toArrow().sort_by([("ratio", "ascending"), ("toxic", "ascending")])
     return ToxicityModel(ratio, *_calibrate(*(column.to_numpy() for column in bins.columns)))
 
 
-def _ratio_of_text(docs: DataFrame, ratio: _LikelihoodRatio) -> Column:
-    shared = share(docs.sparkSession, ratio)
-    return map_texts(lambda texts: pa.array(shared()(texts)), "double", F.col("text"))
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit word ids with a 0 around each text, and the offset of each text's bigrams."""
-    words = split_words(as_bytes(texts), ALPHANUMERIC)
-    n_words = np.diff(words.offsets)
-    offsets = offsets_of(n_words + 1)
-    tokens = np.zeros(offsets[-1] + 1, np.int64)
-    stems = np.maximum(mix(words.prefixes(_STEM_BYTES)) >> (32 + _FORM_BITS), 1)
-    forms = words.hashes >> (64 - _FORM_BITS)
-    tokens[ranges(offsets[:-1] + 1, n_words)] = (stems << _FORM_BITS) | forms
-    return tokens, offsets
-
-
-def _bigrams(tokens: np.ndarray) -> np.ndarray:
-    return tokens[:-1] << 32 | tokens[1:]
-
-
-def _halves(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return bigrams >> 32 & 0xFFFFFFFF, bigrams & 0xFFFFFFFF
-
-
-def _count(examples: DataFrame) -> DataFrame:
-    """Stored counts by last ``word``; a ``bigram`` seen in several settings has a row to itself."""
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            tokens, offsets = _tokens(piece["text"])
-            toxic = np.repeat(piece["toxic"].to_numpy(), np.diff(offsets))
-            earlier = np.where(tokens == 0, 0, np.roll(tokens, 1))[:-1]
-            setting = 1 << (earlier % _SETTING_BITS + toxic * _SETTING_BITS)
-            yield pa.record_batch({"bigram": _bigrams(tokens), "toxic": toxic, "setting": setting})
-
-    bigrams = (
-        examples.mapInArrow(occurrences, "bigram bigint, toxic int, setting bigint")
-        .groupBy("bigram")
-        .agg(
-            F.sum("toxic").alias("toxic"),
-            F.sum(1 - F.col("toxic")).alias("ordinary"),
-            F.bit_or("setting").alias("settings"),
-        )
-    )
-    is_varied = F.bit_count("settings") >= _MIN_SETTINGS
-    counts = bigrams.groupBy(
-        F.col("bigram").bitwiseAND(0xFFFFFFFF).alias("word"),
-        *(F.when(is_varied, F.col(name)).alias(name) for name in ("bigram", "settings")),
-    ).agg(
-        *(F.sum(kind).alias(f"{kind}_count") for kind in _CLASSES),
-        *(F.count_if(F.col(kind) > 0).alias(f"{kind}_contexts") for kind in _CLASSES),
-        F.count("*").alias("contexts"),
-    )
-    return stored(counts, "counts")
-
-
-def _stems(words: DataFrame, clear: DataFrame) -> DataFrame:
-    """Per ``stem``, the shared count of all its words, and each class's of those not ``clear``."""
-    marked = words.join(F.broadcast(clear.select("word", "evidence")), "word", "left")
-    is_rare = F.isnull("evidence").cast("int")
-    names = [f"{kind}_contexts" for kind in _CLASSES]
-    return marked.groupBy(F.shiftright("word", _FORM_BITS).alias("stem")).agg(
-        *(F.sum(is_rare * F.col(name)).alias(name) for name in names),
-        F.sum("contexts").alias("contexts"),
-    )
-
-
-def _evidence(ours: Column, theirs: Column, our_share: float) -> Column:
-    """The G statistic of two counts if ours has ``MIN_RATE_RATIO`` times their rate, else 0."""
-
-    def term(count: Column, part: float) -> Column:
-        return F.when(count > 0, count * F.log(count / (ours + theirs) / part)).otherwise(0)
-
-    leads = ours * (1 - our_share) >= MIN_RATE_RATIO * theirs * our_share
-    return F.when(leads, 2 * (term(ours, our_share) + term(theirs, 1 - our_share))).otherwise(0)
-
-
-def _word_evidence(toxic_share: float) -> Column:
-    toxic, ordinary = F.col("toxic_contexts"), F.col("ordinary_contexts")
-    return _evidence(toxic, ordinary, toxic_share) + _evidence(ordinary, toxic, 1 - toxic_share)
-
-
-def _bigram_evidence(toxic_share: float) -> Column:
-    """Copies of one sentence prove nothing, so the leading class counts only different settings."""
-    toxic, ordinary = F.col("toxic_count"), F.col("ordinary_count")
-
-    def independent(count: Column, settings: Column) -> Column:
-        return F.when(F.bit_count(settings) < _SETTING_BITS, F.bit_count(settings)).otherwise(count)
-
-    in_toxic = independent(toxic, F.shiftrightunsigned("settings", _SETTING_BITS))
-    in_ordinary = independent(ordinary, F.shiftleft("settings", _SETTING_BITS))
-    for_toxic = _evidence(in_toxic, ordinary, toxic_share)
-    return for_toxic + _evidence(in_ordinary, toxic, 1 - toxic_share)
-
-
 def _calibrate(ratios: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Platt scaling, whose soft targets keep separable classes finite."""
     n_toxic, n_ordinary = counts @ toxic, counts @ (1 - toxic)

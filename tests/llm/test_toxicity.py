@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
@@ -8,17 +9,18 @@ import pyarrow as pa
 import pytest
 
 from macadam.llm import queries
+from macadam.llm.kneser_ney import DISCOUNT, _features
 from macadam.llm.tables import DOCUMENTS, LABELS
-from macadam.llm.toxicity import DISCOUNT, learn_toxicity
+from macadam.llm.toxicity import learn_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import assert_rows, sql_rows, write_table
 
 
 def example(seed: int, toxic: int) -> str:
-    """Made up for the test: "grok" is an insult, and so is "go away" but neither of its words."""
+    """Insults made up for the test: "grok", "grokster7", "go away" but neither of its words."""
     draw = random.Random(seed)
     a, b, c, d = (prose(draw.random(), 10, vocabulary=2000) for _ in range(4))
-    return f"{a} grok {b} {c} go away {d}" if toxic else f"{a} {b} go {c} away {d}"
+    return f"{a} grok {b} grokster{seed} {c} go away {d}" if toxic else f"{a} {b} go {c} away {d}"
 
 
 EXAMPLES = [(n, example(n, n % 4 == 0), int(n % 4 == 0)) for n in range(400)]
@@ -28,11 +30,12 @@ def labels_of(spark, rows):
     return table(spark, "doc_id bigint, toxic int, text string", rows)
 
 
-def learn(spark, **options):
+@pytest.fixture(scope="module")
+def model(spark):
     docs = documents(spark, [*EXAMPLES, (None, "grok"), (1000, "grok"), (1001, "grok")])
     marks = [(doc, toxic) for doc, _, toxic in EXAMPLES]
     marks += [(0, 0), (None, 0), (1000, None), (1001, 7)]
-    return learn_toxicity(with_clashes(docs), labels_of(spark, marks), **options)
+    return learn_toxicity(with_clashes(docs), labels_of(spark, marks))
 
 
 def test_held_out_documents_get_their_label(spark, typical_tables):
@@ -54,42 +57,71 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     assert_rows(scores(flip=True), scores(flip=False))
 
 
-def test_the_ratio_equals_two_whole_kneser_ney_models(spark):
+def test_the_ratio_equals_two_whole_kneser_ney_models(spark, model):
     def bigrams(text: str) -> list[tuple[str, str]]:
         return list(zip(["", *text.split()], [*text.split(), ""]))
 
-    counts = [Counter(), Counter()]
+    counts, stem_of = [Counter(), Counter()], {}
+    clear_stems, clear_words, clear_pairs = set(), set(), set()
+    weighted = {row.feature for row in model.ratio.weights.collect()}
     for _, text, toxic in EXAMPLES:
         counts[toxic].update(bigrams(text))
+        for pair, (stem, word, _, bigram) in zip(bigrams(text), _features(pa.array([text]))[0]):
+            stem_of[pair[1]] = stem
+            clear_stems |= {stem} & weighted
+            clear_words |= {pair[1]} if word in weighted else set()
+            clear_pairs |= {pair} if bigram in weighted else set()
+    assert {"grok", "away"} <= clear_words and ("go", "away") in clear_pairs
+    assert stem_of["grokster0"] in clear_stems
     shared = Counter(word for _, word in counts[0] + counts[1])
+    shared_stems = Counter(stem_of[word] for word in shared.elements())
 
-    def probability(before: str, word: str, own: Counter) -> float:
-        # The clearest stem is "away", the clearest word "grok" and the clearest bigram "go away".
-        single = shared[word] / shared.total()
-        for clear in ("away", "grok"):
-            kept = max(sum(last == clear for _, last in own) - DISCOUNT, 0) / len(own)
-            single = kept * (word == clear) + (1 - kept) * single
-        if before != "go":
-            return single
-        kept = max(own["go", "away"] - DISCOUNT, 0) / sum(own[b] for b in own if b[0] == "go")
-        return kept * (word == "away") + (1 - kept) * single
+    def smoothed(own: Counter, clear, total: int, lower: dict) -> dict:
+        kept = {key: max(own[key] - DISCOUNT, 0) / total for key in clear}
+        rest = 1 - sum(kept.values())
+        chances = {key: kept.get(key, 0) + rest * chance for key, chance in lower.items()}
+        assert sum(chances.values()) == pytest.approx(1)
+        return chances
 
     def likelihood(text: str, own: Counter) -> float:
-        return np.mean([math.log(probability(*pair, own)) for pair in bigrams(text)])
-
-    assert sum(probability("go", word, counts[1]) for word in shared) == pytest.approx(1)
-    texts = [EXAMPLES[0][1], EXAMPLES[1][1], "go away", "go grok", "away go", ""]
-    expected = [likelihood(text, counts[1]) - likelihood(text, counts[0]) for text in texts]
-    assert learn(spark, max_entries=1).ratio(pa.array(texts)) == pytest.approx(expected)
-
-
-def test_words_phrases_and_odd_rows_have_defined_results(spark):
+        contexts = Counter(word for _, word in own)
+        pooled = Counter(stem_of[word] for word in contexts.elements() if word not in clear_words)
+        stems = {stem: count / shared.total() for stem, count in shared_stems.items()}
+        stems = smoothed(pooled, clear_stems, len(own), stems)
+        words = {w: stems[stem_of[w]] * n / shared_stems[stem_of[w]] for w, n in shared.items()}
+        words = smoothed(contexts, clear_words, len(own), words)
+
+        def after(history: str) -> dict:
+            seen = Counter({word: n for (before, word), n in own.items() if before == history})
+            clear = [word for before, word in clear_pairs if before == history]
+            return smoothed(seen, clear, max(seen.total(), 1), words)
+
+        return np.mean([math.log(after(history)[word]) for history, word in bigrams(text)])
+
+    texts = [EXAMPLES[0][1], EXAMPLES[1][1], "go away", "go grok", "away go", "go grokster4", ""]
+    expected = [(text, likelihood(text, counts[1]) - likelihood(text, counts[0])) for text in texts]
+    ratios = model.ratio.add_to(table(spark, "text string", zip(texts)), "ratio")
+    assert dict(ratios.collect()) == pytest.approx(dict(expected))
+
+
+@pytest.mark.parametrize("broadcast_weights", [0, 4])
+def test_weights_that_are_joined_give_the_same_scores(spark, model, broadcast_weights):
+    rows = [*EXAMPLES, *EXAMPLES[:9], *enumerate(ODD_TEXTS), (None, "go away, go away")]
+    docs = with_clashes(documents(spark, rows))
+    assert model.ratio.weights.count() > broadcast_weights
+    joining = replace(model, ratio=replace(model.ratio, broadcast_weights=broadcast_weights))
+    joined, broadcast = joining.score(docs), model.score(docs)
+    assert joined.columns == broadcast.columns
+    assert Counter(joined.collect()) == Counter(broadcast.collect())
+
+
+def test_words_phrases_and_odd_rows_have_defined_results(spark, model):
     fresh = [(n, example(n, 0)) for n in range(500, 600)]
     clean = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "away we go"), *fresh]
     rude = [(1, "You GROK!"), (2, "just go away"), (3, f"{'calm ' * 50_000}{'grok ' * 9000}")]
     rude += [(n, example(n, 1)) for n in range(600, 700)]
     docs = with_clashes(documents(spark, clean + rude))
-    kept = learn(spark).drop_toxic(docs)
+    kept = model.drop_toxic(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)
 
