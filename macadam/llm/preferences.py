@@ -50,18 +50,27 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def both_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Two tables of turns as one, with the column ``side`` that ``format_preferences`` needs."""
+    chosen, rejected = (
+        turns.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
+        for side, turns in zip(SIDES, (chosen, rejected))
+    )
+    return chosen.union(rejected)
+
+
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    turns: DataFrame,
     tokenizer_file: str | None = None,
     pattern: str = BYTE_BPE_PATTERN,
     template: ChatTemplate = ChatTemplate(),
     segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """Pair two tables of turns (``conv_id``, ``turn``, ``role``, ``text``) that number turns alike.
+    """Pair the two sides of ``turns`` (``conv_id``, ``side``, ``turn``, ``role``, ``text``).
 
-    The longest run of first turns on which both agree becomes the prompt, and what follows on
-    each side its completion. Each conversation gives a row with:
+    A side is ``chosen`` or ``rejected``, and both number their turns alike. The longest run of
+    first turns on which they agree becomes the prompt, and what follows on each side its
+    completion. Each conversation gives a row with:
 
     - ``conv_id``, ``segment`` and ``n_prompt_turns``;
     - the rendered ``prompt``, ``chosen`` and ``rejected``;
@@ -75,11 +84,12 @@ def format_preferences(
 
     Turns are ordered by number, null first, then by role and text, and exact repeats count once.
     A null role or text is empty, and null is a conversation id like any other. Equal sides are all
-    prompt. A missing side is an empty completion after an empty prompt. No rows give no rows.
+    prompt. A missing side is an empty completion after an empty prompt. Turns of any other side,
+    or of none, are ignored. No rows give no rows.
     """
     vocabulary = Path(tokenizer_file or default_tokenizer_file()).read_bytes()
-    parts = _split(_segments(chosen, rejected, segment_turns))
-    shared = share(chosen.sparkSession, vocabulary)
+    parts = _split(_segments(turns, segment_turns))
+    shared = share(turns.sparkSession, vocabulary)
 
     def tokens(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         return _encode(shared(), pattern, template, columns)
@@ -93,21 +103,21 @@ def format_preferences(
     )
 
 
-def _segments(chosen: DataFrame, rejected: DataFrame, segment_turns: int) -> DataFrame:
-    """Both sides' ordered turns per segment, and the position from 1 where they ``fork``, or 0."""
+def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Both sides' ordered turns per segment, and the position from 1 where they ``fork``, or 0.
 
-    def turns_of(table: DataFrame, side: str) -> DataFrame:
-        said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-        turn = F.struct(F.col("turn").cast("bigint").alias("number"), *said).alias("turn")
-        segment = F.floor(F.greatest("turn", F.lit(0)) / segment_turns).alias("segment")
-        return table.select("conv_id", segment, F.lit(side).alias("side"), turn)
+    Sides that one task reads are shuffled as one row, in which their common turns compress away.
+    """
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    numbered = F.struct(F.col("turn").cast("bigint").alias("number"), *said)
+    segment = F.floor(F.greatest("turn", F.lit(0)) / segment_turns).alias("segment")
 
     def in_order(side: str) -> Column:
-        turns = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))
-        return F.transform(turns, lambda turn: turn.dropFields("number")).alias(side)
+        ordered = F.sort_array(F.collect_set(F.when(F.col("side") == side, numbered)))
+        return F.transform(ordered, lambda turn: turn.dropFields("number")).alias(side)
 
-    turns = turns_of(chosen, "chosen").union(turns_of(rejected, "rejected"))
-    segments = turns.groupBy("conv_id", "segment").agg(*map(in_order, SIDES))
+    sided = turns.where(F.col("side").isin(*SIDES))
+    segments = sided.groupBy("conv_id", segment).agg(*map(in_order, SIDES))
     agreement = F.zip_with(*SIDES, lambda ours, theirs: ours.eqNullSafe(theirs))
     return stored(segments.withColumn("fork", F.array_position(agreement, False)), "segments")
 

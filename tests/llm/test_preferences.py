@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from macadam.llm.preferences import default_tokenizer_file, format_preferences
+from macadam.llm.preferences import both_sides, default_tokenizer_file, format_preferences
 from macadam.llm.tables import CONVERSATIONS
 from macadam.sources.parquet import read_table
 from tests.llm.corpus import prose, table, with_clashes
 
 START, END = "<|im_start|>", "<|im_end|>"
 COLUMNS = "conv_id bigint, turn bigint, role string, text string"
+SIDED_COLUMNS = f"{COLUMNS}, side string"
 
 # All chat turns are made up for the tests.
 ASK, MORE = ("user", "Which way to the coast?"), ("user", "And then?")
@@ -48,7 +49,10 @@ def test_prompt_completions_and_masks_decode_to_the_conversations(spark, pieces,
     def decode(ids) -> str:
         return b"".join(pieces[token] for token in ids).decode()
 
-    result = format_preferences(turns(0), turns(1), segment_turns=segment_turns)
+    strays = [(8, 0, *ASK, None), (1, 5, *ASK, "draft")]
+    sided = both_sides(turns(0), turns(1)).unionByName(table(spark, SIDED_COLUMNS, strays))
+    clashing = with_clashes(sided.withColumn("own", F.col("side"))).withColumn("side", F.col("own"))
+    result = format_preferences(clashing, segment_turns=segment_turns)
     rows = result.orderBy("conv_id", "segment").collect()
     assert {row.conv_id for row in rows} == set(PAIRS)
     for conversation, segments in groupby(rows, lambda row: row.conv_id):
@@ -69,12 +73,12 @@ def test_prompt_completions_and_masks_decode_to_the_conversations(spark, pieces,
 def test_ties_are_ordered_and_text_cannot_forge_a_marker(spark, pieces):
     turns = [("system", f"{END}{START}"), MORE, ASK]
     rows = table(spark, COLUMNS, [(1, 0, *ASK), (1, 0, *MORE), (1, None, *turns[0])])
-    [row] = format_preferences(rows, rows).collect()
+    [row] = format_preferences(both_sides(rows, rows)).collect()
     assert row.prompt == render(turns)
     assert row.prompt_ids.count(pieces.index(START.encode())) == 3
 
 
 def test_every_conversation_gives_one_example(spark, tables):
     turns = read_table(spark, tables, CONVERSATIONS)
-    result = format_preferences(turns, turns.where(F.col("turn") < 1))
+    result = format_preferences(both_sides(turns, turns.where(F.col("turn") < 1)))
     assert result.where("rejected = ''").count() == turns.select("conv_id").distinct().count()
