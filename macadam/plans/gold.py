@@ -3,14 +3,18 @@
 import json
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macadam.functions import ColumnOrName
 from macadam.runtime import concurrently
 from macadam.sources.delimited import write_csv
+from macadam.sources.parquet import store
 from macadam.sources.storage import Location, check_replaceable
 
+_FORMATS = ("parquet", "csv")
+
 Summaries = Mapping[str, tuple[DataFrame, Sequence[ColumnOrName]]]
 """Summaries by name, each with the order of its rows."""
 
@@ -44,11 +48,24 @@ def publish_summary(summary: DataFrame, order: Sequence[ColumnOrName], path: str
 
     The summary is computed once and in parallel. Only its result passes through the one task that
     writes a file, so this is for aggregates, not for row-level data.
+
+    Both files are written aside first, so a summary that fails leaves the earlier ones in place.
+    On success, the earlier ones are kept under ``<path>/_replaced``.
     """
-    spark, parquet_path, csv_path = summary.sparkSession, f"{path}/parquet", f"{path}/csv"
-    check_replaceable(spark, parquet_path)
-    check_replaceable(spark, csv_path)
-    summary.repartition(1).sortWithinPartitions(*order).write.parquet(parquet_path, "overwrite")
-    stored = spark.read.schema(summary.schema).parquet(parquet_path)
-    write_csv(stored.coalesce(1).sortWithinPartitions(*order), csv_path, mode="overwrite")
-    return stored
+    spark = summary.sparkSession
+    folder = Location(spark, path)
+    for name in _FORMATS:
+        check_replaceable(spark, (folder / name).path)
+
+    draft = folder.temporary_folder("_draft")
+    try:
+        rows = store(summary.repartition(1).sortWithinPartitions(*order), f"{draft.path}/parquet")
+        write_csv(rows.coalesce(1).sortWithinPartitions(*order), f"{draft.path}/csv")
+        earlier = folder / f"_replaced/{uuid4().hex}"
+        for name in _FORMATS:
+            if (folder / name).exists():
+                (folder / name).move_to(earlier / name)
+            (draft / name).move_to(folder / name)
+    finally:
+        draft.remove(recursive=True)
+    return spark.read.schema(summary.schema).parquet(f"{folder.path}/parquet")

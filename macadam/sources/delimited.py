@@ -86,8 +86,7 @@ def write_csv(
     path: str,
     csv_format: CsvFormat = CsvFormat(),
     compression: str = "none",
-    mode: str = "errorifexists",
 ) -> None:
     """Write a folder of CSV files that ``read_csv`` reads back unchanged."""
     writer = rows.write.options(**csv_format.options, timestampNTZFormat=_MICROSECONDS)
-    writer.csv(path, mode=mode, compression=compression)
+    writer.csv(path, compression=compression)

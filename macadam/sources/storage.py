@@ -60,7 +60,8 @@ class Location:
             stream.close()
 
     def move_to(self, target: Location) -> None:
-        """Rename, refusing to replace anything."""
+        """Rename, making the target's folder if need be and refusing to replace anything."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
@@ -82,9 +83,9 @@ class Location:
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite a folder unless it is new or holds only files written by Spark.
+    """Refuse to replace a folder unless it is new or holds only files written by Spark.
 
-    A mistyped output path then fails the job instead of wiping whatever lies there.
+    A mistyped output path then fails the job instead of displacing whatever lies there.
     """
     own = (*_COMMIT_MARKERS, "part-")
     foreign = [name for name in Location(spark, path).names() if not name.startswith(own)]

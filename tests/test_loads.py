@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from macadam import cli
 from macadam.accidents import etl, revision, sql
@@ -16,6 +17,7 @@ from macadam.films import etl as film_etl
 from macadam.films import queries as film_queries
 from macadam.films import sql as film_sql
 from macadam.films.tables import MOVIES, RATINGS
+from macadam.plans.gold import publish_summary
 from macadam.plans.silver import read_silver
 from macadam.realestate import etl as property_etl
 from macadam.realestate import queries as property_queries
@@ -85,6 +87,27 @@ def test_a_summary_is_one_parquet_and_one_csv_file(typical_tables, finished_run,
     assert list(csv.reader(text_file.read_text().splitlines())) == [summary.columns, *as_text]
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_summary_gives_way_only_to_one_that_succeeds(spark, tmp_path, adaptive):
+    def published(folder) -> tuple[list[int], list[str]]:
+        (text_file,) = (folder / "csv").glob("*.csv")
+        rows = spark.read.parquet(str(folder / "parquet")).collect()
+        return [row.id for row in rows], text_file.read_text().split()
+
+    failing = spark.range(5).where("assert_true(id < 4) is null")
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        publish_summary(spark.range(2), ["id"], str(tmp_path))
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            publish_summary(failing, ["id"], str(tmp_path))
+        assert published(tmp_path) == ([0, 1], ["id", "0", "1"])
+        publish_summary(spark.range(7, 8), ["id"], str(tmp_path))
+
+    assert published(tmp_path) == ([7], ["id", "7"])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "csv", "parquet"]
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert published(earlier) == ([0, 1], ["id", "0", "1"])
+
+
 def test_the_report_of_the_load_equals_separate_audits(typical_tables, finished_run):
     output, result = finished_run
     report = json.loads((output / "report.json").read_text())
