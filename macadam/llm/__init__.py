@@ -2,7 +2,8 @@
 
 Nothing else in the library imports this package. Its operators take documents with the columns
 ``doc_id`` and ``text``. Other columns pass through, unless an operator adds one of the same name,
-which then replaces it. Rows that are equal in id and text are one document and share one verdict.
+which then replaces it. Rows that are equal in id and text are one document and share one verdict;
+only the removal of near duplicates reduces them to one row.
 """
 
 import sys

@@ -63,12 +63,21 @@ def drop_near_duplicates(
     recall: float = 0.999,
     leaf_size: int = 32,
 ) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_classes`` keeps, with all their columns."""
-    units = _with_leaders(docs, similarity, recall, leaf_size)
+    """One row of ``docs``, with all its columns, for each of the ``near_duplicate_classes``.
+
+    If the kept id and text come in several rows, a hash of the whole row picks one. Null and blank
+    texts are copies of nothing, so all their rows stay.
+    """
+    units = _with_leaders(docs, similarity, recall, leaf_size).where(F.col("n_shingles") > 0)
     mark = spare_name(docs, "is_copy")
-    copies = units.where(F.col("leader") != document()).select(*document_key()).distinct()
-    marked = annotate(docs, document_key(), stored(copies.withColumn(mark, F.lit(True)), "copies"))
-    return marked.where(F.col(mark).isNull()).drop(mark)
+    is_copy = F.col(mark)
+    tally = units.groupBy(*document_key(), (F.col("leader") != document()).alias(mark)).count()
+    copies = stored(tally.where(is_copy | (F.col("count") > 1)).drop("count"), "copies")
+    marked = annotate(docs, document_key(), copies)
+    single = marked.where(is_copy.isNull()).drop(mark)
+    if copies.where(~is_copy).isEmpty():
+        return single
+    return single.union(_one_row_each(marked.where(~is_copy).drop(mark)))
 
 
 def trees_needed(threshold: float, depth: int, recall: float) -> int:
@@ -98,6 +107,13 @@ def _with_leaders(
     return led.select(*document_key(), "n_shingles", leader)
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    keys = [key.alias(name) for name, key in document_key().items()]
+    rows = docs.select(*keys, F.struct("*").alias("row"))
+    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return rows.groupBy(*document_key()).agg(chosen).select("row.*")
+
+
 def _minwise_tokens(sets: Bags) -> np.ndarray:
     """Sixteen bits of each MinHash value, packed four to an integer."""
     return minhashes(sets, TOKENS).astype(np.uint16).view(np.int64)

@@ -77,7 +77,8 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near duplicates, by 85% of their three-word shingles."""
     docs = read_table(spark, tables_dir, DOCUMENTS)
-    return near_duplicate_classes(docs, Similarity(shingle_words=3, threshold=0.85))
+    classes = near_duplicate_classes(docs, Similarity(shingle_words=3, threshold=0.85))
+    return classes.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), "kept"))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def test_pairs_on_the_threshold_reach_the_recall_and_those_below_stay_apart(spar
 
 def test_odd_rows_have_defined_results(spark):
     a, b = prose("a", 40_000), prose("b", 60)
-    stays = [*enumerate(ODD_TEXTS), (20, None), (21, ""), (30, a), (30, a), (30, b), (None, "lone")]
-    goes = [(40, "ONE"), (None, b), (41, edited(a, 0, 50)), (41, b)]
+    stays = [*enumerate(ODD_TEXTS), (20, None), (1, ""), (21, ""), (30, a), (30, b), (None, "lone")]
+    goes = [(40, "ONE"), (None, b), (41, edited(a, 0, 50)), (41, b), (30, a), (None, "lone")]
     docs = with_clashes(documents(spark, stays + goes))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

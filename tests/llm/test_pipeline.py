@@ -8,7 +8,8 @@ from tests.support import assert_rows, sql_rows, table_of, write_table
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     passage, question = prose("passage", 60), prose("question", 20)
     clean = [(n, prose(n, 100)) for n in range(150)] + [(150, f"{prose(150, 30)} {passage}")]
-    clean += [*enumerate(ODD_TEXTS, 160), (None, prose("long", 30_000)), clean[0]]
+    clean += [*enumerate(ODD_TEXTS, 160), (None, prose("long", 30_000))]
+    repeat = clean[0]
     # "grok" is an insult made up for the test.
     toxic = [(n, f"{prose(n, 50)} grok {prose(-n, 50)} grok") for n in range(200, 240)]
     copies = [(300, clean[1][1]), (301, edited(clean[2][1], 0, 1))]
@@ -24,13 +25,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     )
     docs = table_of(spark, DOCUMENTS.schema, rows)
     expected = [
-        [*clean, *copies, quoting, excerpt, leak],
+        [*clean, repeat, *copies, quoting, excerpt, leak],
         [*clean, quoting, excerpt, leak],
-        [*clean, shortened, leak],
-        [*clean, shortened],
-        [*clean, shortened],
+        [*clean, repeat, shortened, leak],
+        [*clean, repeat, shortened],
+        [*clean, repeat, shortened],
     ]
     for (name, stage), kept in zip(corpus_pipeline.STAGES, expected, strict=True):
+        docs = stored(docs.distinct().union(docs.where("doc_id = 0").distinct()), "repeated")
         docs = stage(spark, with_clashes(docs), str(tmp_path))
         docs = stored(docs.select(DOCUMENTS.columns), name)
         sized = [(n, text, text and len(text) or None) for n, text in kept]
