@@ -42,24 +42,26 @@ def people_in_context(silver: AccidentTables, stored_people: DataFrame | None =
 def accident_summary(silver: AccidentTables) -> DataFrame:
     """One row per accident, with its numbers of locations, vehicles, people and deaths.
 
-    The tables are aggregated together instead of joined: one shuffle, and nothing multiplies.
+    The three tables are counted together, so nothing multiplies. The accident numbers are joined
+    to those counts and share their tasks: alone, they compress so well that Spark would hand many
+    millions to one task. Both sides grow with the accidents, so neither is broadcast.
     """
     parts = {
-        "accident": silver.caract.select("num_acc").distinct(),
         "location": silver.lieux.select("num_acc", "vma"),
         "vehicle": silver.vehicules.select("num_acc"),
         "person": silver.usagers.select("num_acc", "grav"),
     }
     kind = F.col("kind")
-    summary = stack(parts, "kind").groupBy("num_acc").agg(
-        F.bool_or(kind == "accident").alias("is_known"),
-        F.count_if(kind == "location").alias("n_locations"),
-        F.count_if(kind == "vehicle").alias("n_vehicles"),
-        F.count_if(kind == "person").alias("n_people"),
-        F.count_if(is_killed()).alias("n_killed"),
-        F.max("vma").alias("max_vma"),
-    )
-    return summary.where("is_known").drop("is_known")
+    counted = {
+        "n_locations": kind == "location",
+        "n_vehicles": kind == "vehicle",
+        "n_people": kind == "person",
+        "n_killed": is_killed(),
+    }
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    details = stack(parts, "kind").groupBy("num_acc").agg(*counts, F.max("vma").alias("max_vma"))
+    accidents = silver.caract.select("num_acc").distinct()
+    return accidents.join(details.hint("merge"), "num_acc", "left").fillna(0, list(counted))
 
 
 def vehicle_category_pairs(vehicules: DataFrame, usagers: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        # Tests read stage metrics, and at its limit Spark forgets even the newest skipped stages.
+        .config("spark.ui.retainedStages", "100000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -99,22 +99,36 @@ def data_files(folder: Path) -> dict[str, int]:
 
 def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The input records of all tasks that an action runs, by Spark's own metrics."""
+    return records_read_by_group(spark, _run_in_group(spark, action))
+
+
+def records_read_by_group(spark: SparkSession, group: str) -> int:
+    return sum(stage.inputRecords() for stage in _stages_of(spark, group))
+
+
+def records_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The records that all tasks of an action write to shuffles."""
+    stages = _stages_of(spark, _run_in_group(spark, action))
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def _run_in_group(spark: SparkSession, action: Callable[[], object]) -> str:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    return records_read_by_group(spark, group)
+    return group
 
 
-def records_read_by_group(spark: SparkSession, group: str) -> int:
+def _stages_of(spark: SparkSession, group: str) -> list:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def final_plan(rows: DataFrame) -> str:
