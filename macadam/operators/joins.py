@@ -137,7 +137,8 @@ def near_keys_of(rows: DataFrame, key: str) -> Column:
     """A few ranges of the whole number ``key`` that hold all its values in ``rows``.
 
     As a filter on a table sorted by that key, this lets Parquet skip everything in between. Keys
-    that lie all over the place give a filter that passes every row.
+    that lie all over the place give a filter that passes every row. Each range is tested on every
+    row that is read, so a gap that would skip next to nothing does not end one.
     """
     value = F.col(key)
     cells = rows.where(value.isNotNull()).groupBy(F.shiftright(value, _KEYS_PER_CELL_BITS))
@@ -146,5 +147,12 @@ def near_keys_of(rows: DataFrame, key: str) -> Column:
         return F.lit(bool(cells))
     _, lows, highs = zip(*cells)
     widest_gaps = sorted(range(1, len(cells)), key=lambda n: highs[n - 1] - lows[n])
-    cuts = [0, *sorted(widest_gaps[: _MAX_KEY_RANGES - 1]), len(cells)]
+    cuts, covered = [0, len(cells)], highs[-1] - lows[0]
+    for n in widest_gaps[: _MAX_KEY_RANGES - 1]:
+        gap = lows[n] - highs[n - 1]
+        if gap * _MAX_KEY_RANGES < covered:
+            break
+        cuts.append(n)
+        covered -= gap
+    cuts.sort()
     return reduce(or_, (value.between(lows[a], highs[b - 1]) for a, b in zip(cuts, cuts[1:])))

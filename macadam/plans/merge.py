@@ -1,13 +1,26 @@
 """Changing a stored table by rewriting only the files concerned."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macadam.operators.joins import lookup_join, near_keys_of, size_in_bytes
-from macadam.runtime import cached
-from macadam.sources.versioned import VersionedTable
+from macadam.operators.bitmaps import bitmap_bytes, bitmap_filter
+from macadam.operators.joins import BROADCAST_LIMIT_BYTES, lookup_join, near_keys_of, size_in_bytes
+from macadam.runtime import cached, settings
+from macadam.sources.versioned import POSITION, URI, Files, VersionedTable
+
+# Smaller files are sorted in with the changes when they lose a row, so that they do not pile up.
+STANDALONE_FILE_BYTES = 1024 * 1024
+
+# A bitmap of this many hash values takes 16 MB at most.
+_KEY_HASHES = 2**27
+
+# Spark packs no two files into one task if opening one costs more than any task may read.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1t"}
 
 
 def partitions_in(rows: DataFrame, table: VersionedTable) -> list | None:
@@ -33,26 +46,55 @@ def upsert(
     unless its ``version`` is above the stored one, null being lowest, so the order of calls does
     not matter. If the table has a column ``status``, it becomes ``updated`` or ``inserted``.
 
-    Only keys near the changed ones are read, and only files that lose a row are rewritten.
+    Only keys near the changed ones are read, and only files that lose a row are rewritten. The
+    rows that stay in a large file are not shuffled.
     """
     keys = list(keys)
-    with cached(changes):
+    with cached(changes), ExitStack() as caches:
         offers = changes.select(*keys, F.struct(*version).alias("offered"))
-        size = size_in_bytes(offers)
-        nearby = table.read_files(table.files(), "file").where(near_keys_of(changes, keys[0]))
+        size, stored = size_in_bytes(offers), table.current().files
+        nearby = table.read_files(stored, located=True).where(near_keys_of(changes, keys[0]))
+        nearby = nearby.select(*keys, *version, URI, POSITION)
+        if size > BROADCAST_LIMIT_BYTES:
+            # The join will shuffle, so spare it the rows whose key hashes like that of no change.
+            hashed = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+            candidates = bitmap_filter(nearby, offers, F.pmod(hashed, _KEY_HASHES))
+            nearby = caches.enter_context(cached(candidates))
         met = lookup_join(nearby, offers, keys, "inner", size=size)
         is_outdated = (F.struct(*version) < F.col("offered")).alias("is_outdated")
-        with cached(met.select(*keys, "file", is_outdated).distinct()) as met:
-            losers = met.where("is_outdated")
-            files = [row.file for row in losers.select("file").distinct().collect()]
-            staying = table.read_files(files)
-            staying = lookup_join(staying, losers.select(*keys), keys, "left_anti", size=size)
-
-            verdicts = met.groupBy(*keys).agg(F.bool_and("is_outdated").alias("replaces"))
-            status = F.when(F.isnull("replaces"), "inserted").when(F.col("replaces"), "updated")
-            incoming = changes.join(verdicts, keys, "left").withColumn("status", status)
-            incoming = incoming.where(F.isnotnull("status")).select(*staying.columns)
-            table.publish(table.stage(staying.union(incoming)), files, batch_id)
+        place = table.file_at(F.col(URI)).alias("file"), URI, POSITION
+        met = caches.enter_context(cached(met.select(*keys, *place, is_outdated)))
+
+        losers = met.where("is_outdated")
+        last_lost = dict(losers.groupBy("file").agg(F.max(POSITION)).collect())
+        large = {file: n for file, n in last_lost.items() if stored[file] >= STANDALONE_FILE_BYTES}
+        staying = table.read_files([file for file in last_lost if file not in large])
+        lost_keys = losers.select(*keys).distinct()
+        staying = lookup_join(staying, lost_keys, keys, "left_anti", size=size)
+
+        verdicts = met.groupBy(*keys).agg(F.bool_and("is_outdated").alias("replaces"))
+        status = F.when(F.isnull("replaces"), "inserted").when(F.col("replaces"), "updated")
+        incoming = changes.join(verdicts, keys, "left").withColumn("status", status)
+        incoming = incoming.where(F.isnotnull("status")).select(*staying.columns)
+        added = table.stage(staying.union(incoming)) | _stage_without(table, losers, large)
+        table.publish(added, last_lost, batch_id)
+
+
+def _stage_without(table: VersionedTable, losers: DataFrame, last_lost: Mapping[str, int]) -> Files:
+    """Copy files without the ``losers``, given the last position that each of those files loses.
+
+    Each file is copied on its own and so keeps its key range. One job takes as many files as
+    their bitmaps of lost positions fit into a broadcast.
+    """
+    jobs, added = defaultdict(list), {}
+    for file, end in zip(last_lost, accumulate(map(bitmap_bytes, last_lost.values()))):
+        jobs[end // BROADCAST_LIMIT_BYTES].append(file)
+    for files in jobs.values():
+        rows, lost = table.read_files(files, located=True), losers.where(F.col("file").isin(files))
+        staying = bitmap_filter(rows, lost, F.col(POSITION), [URI], keep_members=False)
+        with settings(table.spark, _ONE_FILE_PER_TASK):
+            added |= table.stage(staying, arranged=True)
+    return added
 
 
 def rename_partitions(table: VersionedTable, renames: Mapping[str, str]) -> DataFrame:

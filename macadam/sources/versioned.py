@@ -18,7 +18,7 @@ from datetime import date
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,9 @@ PartitionValues = Collection[str | int | date | None]
 ROWS_PER_FILE = 8_000_000
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+URI = "_uri"
+POSITION = "_position"
+
 # The name that Spark gives to the partition of null and of empty text.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -113,18 +116,28 @@ class VersionedTable:
         """A snapshot of the given partitions, or of the whole table; later changes leave it be."""
         return self.read_files(self.files(partitions))
 
-    def read_files(self, files: Collection[str], file_column: str | None = None) -> DataFrame:
-        """The rows of some files, in the declared types and order; optionally with their file."""
+    def read_files(
+        self, files: Collection[str], file_column: str | None = None, located: bool = False
+    ) -> DataFrame:
+        """The rows of some files, in the declared types and order; optionally with their file.
+
+        If ``located``, each has the ``URI`` of its file and its ``POSITION`` there, from 0.
+        """
         data = f"{self._folder.path}/data"
         if files:
             reader = self.spark.read.schema(self.schema).option("basePath", data)
             rows = reader.parquet(*(f"{data}/{file}" for file in files))
-            path = decode_uri(F.col("_metadata.file_path"))
+            uri, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
         else:
             nulls = {f.name: F.lit(None).cast(f.dataType) for f in self.schema}
-            rows, path = self.spark.range(0).withColumns(nulls), F.lit("")
-        file = F.substring_index(path, "/", -len(self.partition_by) - 2)
-        return rows.select(*self.schema.names, *([file.alias(file_column)] if file_column else []))
+            rows, uri, position = self.spark.range(0).withColumns(nulls), F.lit(""), F.lit(0)
+        file = [self.file_at(uri).alias(file_column)] if file_column else []
+        place = [uri.alias(URI), position.alias(POSITION)] if located else []
+        return rows.select(*self.schema.names, *file, *place)
+
+    def file_at(self, uri: Column) -> Column:
+        """The file at ``uri``, named as in ``files``."""
+        return F.substring_index(decode_uri(uri), "/", -len(self.partition_by) - 2)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows for writing: few files for small partitions, many tasks for hot ones."""
